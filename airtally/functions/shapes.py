@@ -1,6 +1,6 @@
-"""Turning one wide row into several labelled ones."""
+"""Arranging expressions: naming them, choosing among them, and unfolding them into labelled rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with a costly `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def row_per(label: str, rows: LabelledRows) -> Column:
     """One output row for each entry of `rows`: its key in the column `label`, followed by its columns."""
     return F.inline(F.array(*(F.struct(F.lit(key).alias(label), *named(row)) for key, row in rows.items())))

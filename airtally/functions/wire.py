@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtally.functions.shapes import evaluated_once
+from airtally.functions.values import is_finite, or_zero
 from airtally.schemas import WIRE_FIELDS, WIRE_READING
 
-_NUMERIC_NAMES = "|".join(name for name, kind in WIRE_FIELDS.items() if kind == "double")
+_NUMBERS = [name for name, kind in WIRE_FIELDS.items() if kind == "double"]
+_NUMERIC_NAMES = "|".join(_NUMBERS)
 _MISTYPED_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*+:)(?=\s*+["tf\[{{])'
 _ENVELOPE = f"body array<struct<{WIRE_READING}>>, closed boolean, damage string"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
@@ -13,20 +16,28 @@ _UTC_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSS
 
 
 def parse_payload(payload: Column) -> Column:
-    """Parse payload bytes into an envelope; `wire_reading` takes the reading out of it.
+    """The struct of wire fields; null unless the bytes are exactly one well-formed UTF-8 JSON object.
 
-    Left to itself, `from_json` ignores whatever follows the first value, reads a quoted "NaN" as a number and
-    treats a mistyped field like broken JSON. So a mistyped value is first moved to a nameless field, leaving null
-    behind, and the text is put in an envelope whose last field is only reached if nothing trails the object.
+    `from_json` treats a mistyped number like broken JSON, and reads a quoted "NaN" as a number. So the few payloads
+    that fail, or give a number that is not finite, are parsed again with each mistyped value moved to a nameless field.
     """
-    text = F.regexp_replace(F.try_validate_utf8(payload.cast("string")), _MISTYPED_NUMBER, '$1null,"":')
-    return F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')), _ENVELOPE, _STRICT)
+    text = F.try_validate_utf8(payload.cast("string"))
+    repaired = F.regexp_replace(text, _MISTYPED_NUMBER, '$1null,"":')
+    return F.coalesce(_parse(text, finite_only=True), _parse(repaired, finite_only=False))
 
 
-def wire_reading(envelope: Column) -> Column:
-    """The struct of wire fields; null unless the payload was exactly one well-formed UTF-8 JSON object."""
-    intact = envelope["damage"].isNull() & envelope["closed"] & (F.size(envelope["body"]) == 1)
-    return F.when(intact, F.get(envelope["body"], 0))
+def _parse(text: Column, finite_only: bool) -> Column:
+    """`from_json` ignores whatever trails the first value, but inside an envelope that breaks the envelope."""
+
+    def unpack(envelope: Column) -> Column:
+        reading = F.get(envelope["body"], 0)
+        usable = envelope["damage"].isNull() & envelope["closed"] & (F.size(envelope["body"]) == 1)
+        if finite_only:
+            usable &= is_finite(sum(or_zero(reading[name]) for name in _NUMBERS))
+        return F.when(usable, reading)
+
+    envelope = F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')), _ENVELOPE, _STRICT)
+    return evaluated_once(envelope, unpack)
 
 
 def encode_payload(time: str = "event_time") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.analytics.anomalies import SPIKY_METRICS
-from airtally.functions.shapes import aggregate_per, named
+from airtally.functions.shapes import aggregate_per, evaluated_once, named
 from airtally.functions.values import finite
 from airtally.operators.readings import current_readings
 from airtally.operators.skew import BusyKeys, join_lookup
@@ -58,9 +58,8 @@ def _clip_in_arrays(readings: DataFrame, fields: Sequence[str], clipping: Clippi
 
     def clip(state: Column, _: Column) -> Column:
         near = F.filter(state["kept"], lambda value: F.abs(value - state["baseline"]) <= clipping.reach(state["spread"]))
-        # Passing the survivors through a one-element array has them filtered once, not at every use.
-        measured = F.transform(F.array(near), lambda kept: F.when(F.size(kept) > 0, measure(kept, F.size(state["kept"]))))
-        return F.when(state["settled"], state).otherwise(F.coalesce(measured[0], state))
+        measured = evaluated_once(near, lambda kept: F.when(F.size(kept) > 0, measure(kept, F.size(state["kept"]))))
+        return F.when(state["settled"], state).otherwise(F.coalesce(measured, state))
 
     arrays = {field: {"values": F.collect_list(field)} for field in fields}
     passes = F.array_repeat(F.lit(0), clipping.most_passes)

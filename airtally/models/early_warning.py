@@ -3,15 +3,14 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR, day_angle, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag
 from airtally.functions.shapes import named
 from airtally.functions.values import finite
-from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around
+from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around, linear_score
 from airtally.operators.readings import current_readings
 from airtally.sources.scratch import materialize
 
@@ -42,9 +41,8 @@ def anomaly_risk(archive: DataFrame, learn_before: datetime, rules: Rules = DEFA
     if training.isEmpty():
         probability = F.col("previous").cast("double")
     else:
-        ahead = LogisticRegression(labelCol="actual", regParam=0.01, maxIter=30).fit(training).transform(ahead)
-        # Training data without a single anomaly gives a model that knows only the first class.
-        probability = 1 - vector_to_array("probability")[0]
+        model = LogisticRegression(labelCol="actual", regParam=0.01, maxIter=30).fit(training)
+        probability = 1 / (1 + F.exp(-linear_score(list(features), model.coefficients, model.intercept)))
     return ahead.select("sensor_id", "hour_start", "actual", "previous", probability.alias("probability"))
 
 
@@ -59,7 +57,7 @@ def _margin(rules: Rules) -> Column:
 def _features() -> dict[str, Column]:
     """Every window ends before its row's hour, so nothing of that hour leaks in."""
 
-    def before(first: int, last: int = -1):
+    def before(first: int, last: int = -1) -> WindowSpec:
         return hours_around(["sensor_id"], first, last)
 
     lately = F.avg("mean_margin").over(before(-3))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import HOUR, day_angle, shifted
 from airtally.functions.values import has_known_location, is_finite
 from airtally.models.daily_wave import fit_waves, wave_at
-from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around
+from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around, linear_score
 from airtally.operators.readings import current_readings
 from airtally.sources.scratch import materialize
 
@@ -35,15 +35,16 @@ def forecast_temperature(archive: DataFrame, learn_before: datetime, hours_ahead
     is_past = shifted("hour_start", HOUR) <= learn_before
     waves = fit_waves(_without_spikes(hours.where(is_past)), "location", "hour_start", "actual")
     examples = materialize(_first_guesses(hours.join(waves, "location", "left"), hours_ahead), "forecast-examples")
-    examples = examples.withColumn("features", feature_vector(_features()))
 
-    training = examples.where(is_past).withColumn("label", _surprise(F.col("actual")))
+    features, forecast = _features(), F.col("guess")
+    training = examples.where(is_past).select(
+        feature_vector(features).alias("features"), _surprise(F.col("actual")).alias("label")
+    )
+    if not training.isEmpty():
+        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+        forecast += linear_score(features, model.coefficients, model.intercept)
     ahead = examples.where(F.col("hour_start") >= learn_before)
-    if training.isEmpty():
-        ahead = ahead.withColumn("prediction", F.lit(0.0))
-    else:
-        ahead = LinearRegression(solver="normal", regParam=0.01).fit(training).transform(ahead)
-    return ahead.select("location", "hour_start", "actual", "naive", (F.col("guess") + F.col("prediction")).alias("forecast"))
+    return ahead.select("location", "hour_start", "actual", "naive", forecast.alias("forecast"))
 
 
 def _without_spikes(hours: DataFrame) -> DataFrame:

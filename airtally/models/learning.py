@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,8 +15,18 @@ SEED = 7
 
 def feature_vector(features: Sequence[Column | str], missing: float = 0.0) -> Column:
     """An MLlib vector of the features, with `missing` for any that is null or not finite."""
+    return array_to_vector(F.array(*_filled(features, missing)))
+
+
+def linear_score(features: Sequence[Column | str], weights: Vector, intercept: float) -> Column:
+    """A linear model as plain arithmetic, which needs neither a vector per row nor the model on the executors."""
+    terms = (float(weight) * value for weight, value in zip(weights.toArray(), _filled(features, 0.0), strict=True))
+    return sum(terms, F.lit(intercept))
+
+
+def _filled(features: Sequence[Column | str], missing: float) -> list[Column]:
     values = [(F.col(feature) if isinstance(feature, str) else feature).cast("double") for feature in features]
-    return array_to_vector(F.array(*(F.when(is_finite(value), value).otherwise(missing) for value in values)))
+    return [F.when(is_finite(value), value).otherwise(missing) for value in values]
 
 
 def bounded(value: Column, low: float, high: float) -> Column:

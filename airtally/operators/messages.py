@@ -19,10 +19,9 @@ def decode(messages: DataFrame) -> DataFrame:
     The reason is the first that applies of `empty`, `not_object`, `no_sensor_id` and `bad_time`. Only the messages
     with a reason keep their `payload`. No payload raises an error.
     """
-    # Filters do not pass a generator, so they cannot copy the parser: each payload is parsed once.
-    parsed = messages.withColumn("envelope", F.explode(F.array(wire.parse_payload(F.col("payload")))))
-    opened = parsed.withColumn("reading", wire.wire_reading(F.col("envelope")))
-    timed = opened.withColumn("event_time", F.explode(F.array(parse_instant(F.col("reading.timestamp")))))
+    # A filter pushed below a projection would take a copy of the parser along. It cannot pass a generator.
+    parsed = messages.withColumn("reading", F.explode(F.array(wire.parse_payload(F.col("payload")))))
+    timed = parsed.withColumn("event_time", F.explode(F.array(parse_instant(F.col("reading.timestamp")))))
     reason = (
         F.when(or_zero(F.octet_length("payload")) == 0, "empty")
         .when(F.col("reading").isNull(), "not_object")

@@ -12,7 +12,7 @@ from airtally.operators import messages
 from airtally.plans.moments import RESTART_CUTS, TOPIC_CUTS
 from airtally.schemas import METRICS, WIRE_FIELDS
 from airtally.sources import files
-from airtally.sources.dataset import read_catalog, read_messages, read_table, stream_path
+from airtally.sources.dataset import read_catalog, read_messages, read_table, recorded_topic
 from airtally.sources.quarantine import QUARANTINE_TABLE, sort_out
 from airtally.sources.scratch import new_folder
 from airtally.sources.store import POINT_COLUMNS, Store
@@ -27,7 +27,7 @@ from airtally.streaming.targets import LINE_FILES_PREFIX
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed reading in each message that names a sensor; an unreadable time is null."""
-    decoded = messages.decode(read_messages(spark, data_dir)).where(F.col("sensor_id").isNotNull())
+    decoded = messages.decode(recorded_topic(data_dir).read(spark)).where(F.col("sensor_id").isNotNull())
     return decoded.select("msg_partition", "msg_offset", *WIRE_FIELDS, "event_time")
 
 
@@ -35,7 +35,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into accepted readings and a quarantine, and list the quarantined messages with their reasons."""
     home = new_folder(spark, "quarantine")
     quarantine = KeyedTable(spark, f"{home}/rejects", QUARANTINE_TABLE)
-    sort_out(read_messages(spark, data_dir), quarantine, f"{home}/accepted")
+    sort_out(recorded_topic(data_dir).read(spark), quarantine, f"{home}/accepted")
     size = or_zero(F.octet_length("payload")).cast("bigint")
     return quarantine.read().select("msg_partition", "msg_offset", "arrived_at", "reason", size.alias("payload_bytes"))
 
@@ -120,7 +120,7 @@ def live_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backlog_settings(home: str, data_dir: str, **targets: str) -> ProcessorSettings:
-    return ProcessorSettings.under(home, stream_path(data_dir, "sensor_messages"), drain=True, **targets)
+    return ProcessorSettings.under(home, recorded_topic(data_dir).path, drain=True, **targets)
 
 
 def _inbox_settings(home: str) -> ProcessorSettings:

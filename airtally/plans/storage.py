@@ -12,7 +12,7 @@ from airtally.operators.versions import VERSION_COUNT
 from airtally.operators.windows import window_statistics
 from airtally.plans.moments import ARCHIVE_CUTS, NOW
 from airtally.schemas import METRICS, SERIES_TAGS
-from airtally.sources.dataset import read_archive, read_messages
+from airtally.sources.dataset import read_archive, recorded_topic
 from airtally.sources.frames import replace_table
 from airtally.sources.line_sinks import READING_MEASUREMENT, WINDOW_MEASUREMENT, Measurement, write_line_files
 from airtally.sources.scratch import materialize, new_folder
@@ -31,7 +31,7 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic dump into a reading table made from the archive, and say where each point came from."""
     store = Store(spark, new_folder(spark, "store"))
     store.load_archive(read_archive(spark, data_dir))
-    store.merge_messages(read_messages(spark, data_dir))
+    store.merge_messages(recorded_topic(data_dir).read(spark))
     return store.points_with_origin()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.plans.moments import ARCHIVE_CUTS, RESTART_CUTS, TOPIC_CUTS
-from airtally.sources.dataset import read_archive, read_catalog, read_messages, stream_table
+from airtally.sources.dataset import read_archive, read_catalog, read_messages, recorded_topic, stream_table
 from airtally.sources.frames import read_or_empty
 from airtally.sources.scratch import new_folder
 from airtally.sources.tables import KeyedTable, Layout
@@ -66,7 +66,7 @@ def stream_live_totals(spark: SparkSession, data_dir: str, cuts: Sequence[dateti
 def _on_backlog(spark: SparkSession, data_dir: str, start: Start, layout: Layout) -> DataFrame:
     home = new_folder(spark, "stream")
     table = KeyedTable(spark, f"{home}/table", layout)
-    await_all(start(stream_table(spark, data_dir, "sensor_messages"), table, Run(f"{home}/progress")))
+    await_all(start(recorded_topic(data_dir).subscribe(spark), table, Run(f"{home}/progress")))
     return table.read()
 
 

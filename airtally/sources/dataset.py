@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import schemas
+from airtally.sources.topic import FolderTopic
 
 TABLES = {
     "sensor_readings": schemas.READINGS,
@@ -37,6 +38,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_messages")
 
 
+def recorded_topic(data_dir: str) -> FolderTopic:
+    """The same recording as a topic, for jobs that decode it."""
+    return FolderTopic(stream_path(data_dir, "sensor_messages"))
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered sensors and where they were installed."""
     return read_table(spark, data_dir, "sensor_catalog")

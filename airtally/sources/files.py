@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is reached through the operating system, as a disk or a network mount is."""
+    system, _ = hadoop_path(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     system, location = hadoop_path(spark, folder)

@@ -19,6 +19,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty(spark, schema)
 
 
+def spread(rows: DataFrame, by: str, like: DataFrame | None = None) -> DataFrame:
+    """Shuffle `rows` over all cores, but only if they come in too few splits to occupy half of them.
+
+    A stream has no splits to count, so for one `like` names the same files read as a batch.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if 2 * (like or rows).rdd.getNumPartitions() < cores else rows
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the content of the Parquet table at `path`, and return it as stored."""
     rows.write.parquet(path, "overwrite")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.schemas import MESSAGES
-from airtally.sources.frames import read_or_empty
+from airtally.sources.frames import spread
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -56,10 +56,12 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = {"maxFilesPerTrigger": self.max_per_batch} if self.max_per_batch else {}
-        return spark.readStream.schema(MESSAGES).options(**options).parquet(self.path)
+        stream = spark.readStream.schema(MESSAGES).options(**options).parquet(self.path)
+        return spread(stream, "msg_offset", like=spark.read.schema(MESSAGES).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.path, MESSAGES)
+        """All messages so far. Decoding costs far more than reading, so a few files are spread over the cores."""
+        return spread(spark.read.schema(MESSAGES).parquet(self.path), "msg_offset")
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, stamped with the time of the call and with positions that are unique within it."""

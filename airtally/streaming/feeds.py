@@ -59,7 +59,7 @@ def start_deduplication(
 
 def start_enrichment(samples: DataFrame, catalog: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append each sample with its catalog place to the Parquet table at `path`, exactly once."""
-    return run.start(with_catalog_place(samples, catalog).writeStream.format("parquet").option("path", path))
+    return run.append_to(with_catalog_place(samples, catalog), path)
 
 
 def start_latest_state(

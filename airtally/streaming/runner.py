@@ -1,15 +1,19 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.functions.clock import interval_text
+from airtally.sources import files
 
 _POLL_SECONDS = 0.05
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -19,15 +23,36 @@ class Run:
     checkpoint: str
     trigger: timedelta | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        pace = {"availableNow": True} if self.trigger is None else {"processingTime": interval_text(self.trigger)}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
-
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call `handle` with each batch and its id. After a failure it gets the same batch again."""
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
+        """Append every row exactly once to the Parquet table at `path`."""
+        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        pace = {"availableNow": True} if self.trigger is None else {"processingTime": interval_text(self.trigger)}
+        with _checkpointing_suited_to(spark, self.checkpoint):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+
+
+@contextmanager
+def _checkpointing_suited_to(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+    """On a mounted folder Spark's default starts several processes per checkpoint file, though a rename is atomic there.
+
+    A query copies the session's settings when it starts, so the session is left as it was.
+    """
+    if not files.is_mounted(spark, checkpoint) or spark.conf.get(_FILE_MANAGER_SETTING, None):
+        yield
+        return
+    spark.conf.set(_FILE_MANAGER_SETTING, _PLAIN_RENAMES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FILE_MANAGER_SETTING)
 
 
 def await_all(*queries: StreamingQuery) -> None:
