@@ -1,6 +1,5 @@
 """Comparing results, and building small inputs."""
 
-import inspect
 import json
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -123,12 +122,6 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     return pa.table(columns).sort_by([(name, "ascending") for name in order])
 
 
-def jobs_of(module) -> list:
-    """The public functions that a module of `airtally.plans` defines."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")]
-
-
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}
