@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from airtally.functions import bands
 from airtally.functions.clock import Span, bucket_end
-from airtally.functions.shapes import by_label, row_per
+from airtally.functions.shapes import by_label, row_per, union_all
 from airtally.operators import series
-from airtally.operators.skew import BusyKeys, union_all
+from airtally.operators.skew import BusyKeys
 from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.store import Store
 

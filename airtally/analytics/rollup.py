@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR, bucket_start, utc_day
+from airtally.functions.shapes import union_all
 from airtally.functions.values import finite
 from airtally.operators.readings import READING_KEY, identified, located
-from airtally.operators.skew import join_lookup, union_all
+from airtally.operators.skew import join_lookup
 from airtally.operators.versions import latest
 from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout

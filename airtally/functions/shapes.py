@@ -1,6 +1,7 @@
-"""Arranging expressions: naming them, choosing among them, and unfolding them into labelled rows."""
+"""Arranging columns and rows: naming expressions, choosing among them, unfolding them, and stacking results."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,9 @@ def aggregate_per(rows: DataFrame, keys: Sequence[str], label: str, aggregates:
 def by_label(label: str, choices: Mapping[str, Column]) -> Column:
     """The choice that the column `label` names; null if it names none."""
     return F.coalesce(*(F.when(F.col(label) == key, choice) for key, choice in choices.items()))
+
+
+def union_all(*parts: DataFrame | None) -> DataFrame:
+    """The parts that exist, stacked by column name. A column that a part lacks is null there."""
+    present = (part for part in parts if part is not None)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)

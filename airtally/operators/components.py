@@ -6,7 +6,7 @@ The number of passes grows with the logarithm of a component's size, not with it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.skew import union_all
+from airtally.functions.shapes import union_all
 from airtally.sources.scratch import materialize
 
 

@@ -12,8 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.functions.shapes import named
-from airtally.operators.skew import BusyKeys, max_group_rows, union_all
+from airtally.functions.shapes import named, union_all
+from airtally.operators.skew import BusyKeys, max_group_rows
 from airtally.sources.scratch import materialize
 
 _BLOCK = "_block"

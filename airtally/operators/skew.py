@@ -5,7 +5,6 @@ Both limits are session settings. They choose between plans and never change a r
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +24,6 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
 
 
-def union_all(*parts: DataFrame | None) -> DataFrame:
-    """The parts that exist, stacked by column name. A column that a part lacks is null there."""
-    present = (part for part in parts if part is not None)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
-
-
 @dataclass(frozen=True)
 class BusyKeys:
     """The keys with more rows than one task should take.

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.operators.skew import join_lookup
-
 VERSION_COUNT = "version_count"
 
 
@@ -27,22 +25,23 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return top_per_group(rows, key, [F.desc(name) for name in version], 1, "_age").drop("_age")
 
 
-def latest_with_count(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Like `latest`, and `version_count` says how many distinct versions the key has had.
+def latest_with_count(fresh: DataFrame, earlier: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Like `latest` over both inputs, and `version_count` says how many distinct versions the key has had.
 
-    A row that already has a count is the outcome of an earlier call and stands for all versions up to its own, so
-    seeing one of those again adds nothing.
+    `earlier` is the outcome of an earlier call. Each of its rows stands for all versions up to its own, so seeing one
+    of those again in `fresh` adds nothing.
     """
-    stamp, count = F.struct(*version), F.col(VERSION_COUNT)
-    counted = rows.where(count > 1).groupBy(*key).agg(F.max(stamp).alias("_counted"))
-    is_new = F.col("_counted").isNull() | (stamp > F.col("_counted")) | ((stamp == F.col("_counted")) & (count > 1))
-    values = [name for name in rows.columns if name not in (*key, VERSION_COUNT)]
+    values = [name for name in fresh.columns if name not in (*key, VERSION_COUNT)]
+    stamp = F.struct(*version)
+    known = earlier.select(F.struct(*key).alias("_key"), stamp.alias("_stamp"))
+    is_known = (F.struct(*key) == F.col("_key")) & (stamp <= F.col("_stamp"))
+    news = fresh.select(*key, *values).distinct().join(known, is_known, "left_anti")
     return (
-        join_lookup(rows, counted, key, "left")
-        .where(is_new)
-        .select(*key, *values, F.coalesce(count, F.lit(1)).alias(VERSION_COUNT))
-        .distinct()
+        union_all(news, earlier)
         .groupBy(*key)
-        .agg(F.max_by(F.struct(*values), stamp).alias("_winner"), F.sum(count).alias(VERSION_COUNT))
+        .agg(
+            F.max_by(F.struct(*values), stamp).alias("_winner"),
+            F.sum(F.coalesce(VERSION_COUNT, F.lit(1))).alias(VERSION_COUNT),
+        )
         .select(*key, "_winner.*", VERSION_COUNT)
     )

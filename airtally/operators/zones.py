@@ -8,12 +8,13 @@ cell has more, both are halved along every axis and the halves that are close en
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions import geo
+from airtally.functions.shapes import union_all
 from airtally.operators.components import component_roots
-from airtally.operators.skew import join_lookup, union_all
+from airtally.operators.skew import join_lookup
 from airtally.operators.versions import top_per_group
 from airtally.sources.scratch import materialize
 

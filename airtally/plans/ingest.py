@@ -13,14 +13,15 @@ from airtally.plans.moments import RESTART_CUTS, TOPIC_CUTS
 from airtally.schemas import METRICS, WIRE_FIELDS
 from airtally.sources import files
 from airtally.sources.dataset import read_catalog, read_messages, read_table, recorded_topic
+from airtally.sources.frames import small_table
 from airtally.sources.quarantine import QUARANTINE_TABLE, sort_out
 from airtally.sources.scratch import new_folder
 from airtally.sources.store import POINT_COLUMNS, Store
 from airtally.sources.tables import KeyedTable
 from airtally.sources.topic import FolderTopic
-from airtally.streaming.processor import READING_BRANCH, WINDOW_BRANCH, BatchReport, Processor
-from airtally.streaming.replay import deliver
-from airtally.streaming.runner import await_all
+from airtally.streaming.processor import READING_BRANCH, WINDOW_BRANCH, BatchReport, Processor, run_from_environment
+from airtally.streaming.replay import Replay
+from airtally.streaming.runner import WITHOUT_PAUSE, await_all
 from airtally.streaming.settings import ProcessorSettings
 from airtally.streaming.targets import LINE_FILES_PREFIX
 
@@ -74,35 +75,39 @@ def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_stats_late_data(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = TOPIC_CUTS) -> DataFrame:
     """Stream the topic through the window branch delivery by delivery, so that closed windows miss late readings."""
-    home = new_folder(spark, "late-windows")
-    settings = _inbox_settings(home)
-    for _ in deliver(read_messages(spark, data_dir), cuts, settings.source):
-        await_all(Processor(spark, settings).start_windows())
+    home, replay = new_folder(spark, "late-windows"), Replay(read_messages(spark, data_dir), cuts)
+    replay.play_to(Processor(spark, _replay_settings(home, replay)).start_windows())
     return Store(spark, home).windows.read()
 
 
 def run_processor_with_restart(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RESTART_CUTS
 ) -> DataFrame:
-    """Run the whole processor, stop and restart it at each cut, and account for both tables per location."""
-    home = new_folder(spark, "processor")
-    settings = _inbox_settings(home)
-    for _ in deliver(read_messages(spark, data_dir), cuts, settings.source):
-        Processor(spark, settings).run()
+    """Run the whole processor, stop and restart it at each cut, and account for both tables per location.
+
+    It is started as `airtally process` starts it, but with an environment of its own, so that a replay cannot reach
+    the live tables.
+    """
+    home, replay = new_folder(spark, "processor"), Replay(read_messages(spark, data_dir), cuts)
+    for _ in replay.deliver():
+        run_from_environment(spark, {"AIRTALLY_HOME": home, "AIRTALLY_SOURCE": replay.inbox, "AIRTALLY_DRAIN": "true"})
     return Store(spark, home).inventory()
 
 
 def batch_write_counts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = TOPIC_CUTS) -> DataFrame:
     """Run the processor with one batch per delivery, and report the points that each branch wrote."""
-    settings = _inbox_settings(new_folder(spark, "write-counts"))
-    counts = []
-    for delivery in deliver(read_messages(spark, data_dir), cuts, settings.source):
-        reports: list[BatchReport] = []
-        Processor(spark, settings, on_batch=reports.append).run()
-        written = sum((Counter({report.branch: report.points}) for report in reports), Counter())
+    home, replay = new_folder(spark, "write-counts"), Replay(read_messages(spark, data_dir), cuts)
+    written, counts = Counter(), []
+
+    def note_batch(report: BatchReport) -> None:
+        written[report.branch] += report.points
+
+    def note_delivery(number: int) -> None:
         if written:
-            counts.append((delivery, written[READING_BRANCH], written[WINDOW_BRANCH]))
-    return spark.createDataFrame(counts, "delivery int, raw_points bigint, agg_points bigint")
+            counts.append((number, written.pop(READING_BRANCH, 0), written.pop(WINDOW_BRANCH, 0)))
+
+    replay.play_to(*Processor(spark, _replay_settings(home, replay), note_batch).start(), after_each=note_delivery)
+    return small_table(spark, counts, "delivery int, raw_points bigint, agg_points bigint")
 
 
 def live_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +128,5 @@ def _backlog_settings(home: str, data_dir: str, **targets: str) -> ProcessorSett
     return ProcessorSettings.under(home, recorded_topic(data_dir).path, drain=True, **targets)
 
 
-def _inbox_settings(home: str) -> ProcessorSettings:
-    """Settings as a deployment gives them, but from an environment of their own: a replay must not reach live tables."""
-    return ProcessorSettings.from_environment(home, {"AIRTALLY_SOURCE": f"{home}/inbox", "AIRTALLY_DRAIN": "true"})
+def _replay_settings(home: str, replay: Replay) -> ProcessorSettings:
+    return ProcessorSettings.under(home, replay.inbox, reading_trigger=WITHOUT_PAUSE, window_trigger=WITHOUT_PAUSE)

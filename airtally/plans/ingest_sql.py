@@ -1,12 +1,6 @@
 """What the jobs in `ingest` return, in DuckDB SQL."""
 
-from airtally.plans.common_sql import (
-    MESSAGE_POINTS,
-    MESSAGES,
-    SIX,
-    in_windows,
-    window_statistics,
-)
+from airtally.plans.common_sql import MESSAGE_POINTS, MESSAGES, SIX, in_windows, window_statistics
 
 
 def _entered(*cuts: str) -> str:

@@ -13,10 +13,10 @@ from airtally.operators.windows import window_statistics
 from airtally.plans.moments import ARCHIVE_CUTS, NOW
 from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.dataset import read_archive, recorded_topic
-from airtally.sources.frames import replace_table
 from airtally.sources.line_sinks import READING_MEASUREMENT, WINDOW_MEASUREMENT, Measurement, write_line_files
 from airtally.sources.scratch import materialize, new_folder
-from airtally.sources.store import POINT_COLUMNS, RETENTION, Store
+from airtally.sources.store import HOURLY_POINT_TABLE, POINT_COLUMNS, RETENTION, Store
+from airtally.sources.tables import KeyedTable
 from airtally.streaming.replay import deliveries
 
 
@@ -55,8 +55,9 @@ def expire_old_points(
 
 def downsample_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write the hourly means of every series, to be kept after the points expire."""
-    hours = hourly_points(points(read_archive(spark, data_dir)))
-    return replace_table(hours, table_dir or f"{new_folder(spark, 'history')}/hours")
+    table = KeyedTable(spark, table_dir or new_folder(spark, "history"), HOURLY_POINT_TABLE)
+    table.replace(hourly_points(points(read_archive(spark, data_dir))))
+    return table.read()
 
 
 def incremental_hourly_rollup(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ARCHIVE_CUTS) -> DataFrame:

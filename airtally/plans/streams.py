@@ -1,7 +1,7 @@
 """Jobs that run a derived stream over the recorded data until it has caught up, and return its table."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +11,10 @@ from airtally.sources.dataset import read_archive, read_catalog, read_messages,
 from airtally.sources.frames import read_or_empty
 from airtally.sources.scratch import new_folder
 from airtally.sources.tables import KeyedTable, Layout
+from airtally.sources.topic import FolderTopic
 from airtally.streaming import band_changes, corroboration, feeds, incidents, live_totals, silence
-from airtally.streaming.replay import replay
-from airtally.streaming.runner import Run, await_all
+from airtally.streaming.replay import Replay
+from airtally.streaming.runner import WITHOUT_PAUSE, Run, await_all
 
 Start = Callable[[DataFrame, KeyedTable, Run], StreamingQuery]
 
@@ -33,7 +34,10 @@ def stream_enrich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_state(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ARCHIVE_CUTS) -> DataFrame:
     """Each sensor's newest reading, kept up to date over several batches that late readings cannot set back."""
-    return _in_deliveries(read_archive(spark, data_dir), cuts, feeds.start_latest_state, feeds.LATEST_STATE_TABLE).read()
+    replay = Replay(read_archive(spark, data_dir).drop("latitude", "longitude"), cuts)
+    table, run = _new_table_and_run(spark, feeds.LATEST_STATE_TABLE, WITHOUT_PAUSE)
+    replay.play_to(feeds.start_latest_state(replay.stream(), table, run))
+    return table.read()
 
 
 def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +57,30 @@ def stream_corroborated_anomalies(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RESTART_CUTS) -> DataFrame:
     """An alert for every silence of more than five minutes, closed if the sensor came back."""
-    return _in_deliveries(read_messages(spark, data_dir), cuts, silence.start_silence_alerts, silence.ALERT_TABLE).read()
+    return _in_deliveries(spark, data_dir, cuts, silence.start_silence_alerts, silence.ALERT_TABLE).read()
 
 
 def stream_live_totals(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = TOPIC_CUTS) -> DataFrame:
     """The dashboard's four headline figures as of the topic's last message, refreshed after every batch."""
-    recording = read_messages(spark, data_dir)
-    table = _in_deliveries(recording, cuts, live_totals.start_live_totals, live_totals.FIGURES_TABLE)
+    table = _in_deliveries(spark, data_dir, cuts, live_totals.start_live_totals, live_totals.FIGURES_TABLE)
     return live_totals.current_figures(table)
 
 
-def _on_backlog(spark: SparkSession, data_dir: str, start: Start, layout: Layout) -> DataFrame:
+def _new_table_and_run(spark: SparkSession, layout: Layout, trigger: timedelta | None) -> tuple[KeyedTable, Run]:
     home = new_folder(spark, "stream")
-    table = KeyedTable(spark, f"{home}/table", layout)
-    await_all(start(recorded_topic(data_dir).subscribe(spark), table, Run(f"{home}/progress")))
+    return KeyedTable(spark, f"{home}/table", layout), Run(f"{home}/progress", trigger)
+
+
+def _on_backlog(spark: SparkSession, data_dir: str, start: Start, layout: Layout) -> DataFrame:
+    table, run = _new_table_and_run(spark, layout, trigger=None)
+    await_all(start(recorded_topic(data_dir).subscribe(spark), table, run))
     return table.read()
 
 
-def _in_deliveries(recording: DataFrame, cuts: Sequence[datetime], start: Start, layout: Layout) -> KeyedTable:
-    home = new_folder(recording.sparkSession, "stream")
-    table = KeyedTable(recording.sparkSession, f"{home}/table", layout)
-    replay(recording, cuts, f"{home}/inbox", lambda rows: start(rows, table, Run(f"{home}/progress")))
+def _in_deliveries(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime], start: Start, layout: Layout
+) -> KeyedTable:
+    replay = Replay(read_messages(spark, data_dir), cuts)
+    table, run = _new_table_and_run(spark, layout, WITHOUT_PAUSE)
+    replay.play_to(start(FolderTopic(replay.inbox).subscribe(spark), table, run))
     return table

@@ -1,17 +1,6 @@
 """What the jobs in `streams` return, in DuckDB SQL."""
 
-from airtally.plans.common_sql import (
-    ARCHIVE,
-    BAND_STEPS,
-    BREACH,
-    FLAG,
-    MESSAGE_POINTS,
-    MESSAGES,
-    PLACE,
-    SIX,
-    band,
-    utc,
-)
+from airtally.plans.common_sql import ARCHIVE, BAND_STEPS, BREACH, FLAG, MESSAGE_POINTS, MESSAGES, PLACE, SIX, band, utc
 
 STREAM_DEDUP_READINGS = f"WITH {MESSAGES} SELECT DISTINCT sensor_id, location, event_time, {SIX} FROM valid"
 

@@ -1,9 +1,10 @@
 """The few file-system calls that the jobs need, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as Hadoop names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -28,12 +29,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """Size of all the files in and under what a glob pattern matches."""
+    system, location = hadoop_path(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or [])
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = hadoop_path(spark, folder)
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file, and say whether it is new."""
+    system, location = hadoop_path(spark, path)
+    return system.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = hadoop_path(spark, path)
-    system.createNewFile(location)
+    if not system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")

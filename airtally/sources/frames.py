@@ -1,17 +1,29 @@
 """Small helpers for reading and writing DataFrames."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airtally.sources import files
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame that the optimizer knows to have no rows."""
-    return spark.range(0).limit(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+    """A DataFrame that the optimizer knows to have no rows, so that joins and unions with it cost nothing."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Handed over through Arrow, they need no Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -19,21 +31,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty(spark, schema)
 
 
-def spread(rows: DataFrame, by: str, like: DataFrame | None = None) -> DataFrame:
-    """Shuffle `rows` over all cores, but only if they come in too few splits to occupy half of them.
-
-    A stream has no splits to count, so for one `like` names the same files read as a batch.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if 2 * (like or rows).rdd.getNumPartitions() < cores else rows
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the content of the Parquet table at `path`, and return it as stored."""
-    rows.write.parquet(path, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run `write` and return the number of rows that went through it, without a second pass."""
     written = Observation()
@@ -49,3 +46,10 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that each fills the cores that the other's last tasks leave idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()

@@ -5,10 +5,11 @@ import itertools
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +45,8 @@ WINDOW_MEASUREMENT = Measurement("sensor_aggregation", ("location",), WINDOW_VAL
 
 
 def write_line_files(encoded: DataFrame, folder: str) -> int:
-    """Make `folder` hold the `line` column as UTF-8 text files, and return the number of lines."""
-    return count_while_writing(encoded.select("line"), lambda lines: lines.write.mode("overwrite").text(folder))
+    """Add the `line` column to `folder` as UTF-8 text files, and return the number of lines."""
+    return count_while_writing(encoded.select("line"), lambda lines: lines.write.mode("append").text(folder))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,11 @@ class WriteEndpoint:
 
     def write(self, encoded: DataFrame) -> int:
         """Post the `line` column from the executors, and return the number of lines."""
-        return encoded.select("line").rdd.mapPartitions(lambda rows: [self.send(row.line for row in rows)]).sum()
+
+        def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"sent": [self.send(line for batch in batches for line in batch["line"].to_pylist())]})
+
+        return encoded.select("line").mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
     def send(self, lines: Iterable[str]) -> int:
         lines, sent = iter(lines), 0

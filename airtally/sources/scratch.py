@@ -1,18 +1,22 @@
 """Working folders inside the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-What is written here outlives any executor. These are also the only folders that the library ever deletes, and only
-in the process that made them.
+What is written here outlives any executor. Folders from `new_folder` are also the only ones in which the library ever
+deletes anything, and only in the process that made them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.sources import files
 
-_made_here: set[str] = set()
+_made_here: set[PurePosixPath] = set()
+_to_tidy: ContextVar[list[str]] = ContextVar("working folders to tidy")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,13 +32,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """Make an empty working folder, in `parent` or in the shared folder, with a name that no other run has."""
+    """Make an empty folder with a name that no other run has: a working folder, or a lasting one in `parent`."""
     folder = f"{(parent or shared_root(spark)).rstrip('/')}/airtally-{label}-{uuid.uuid4().hex}"
     files.make_folder(spark, folder)
-    _made_here.add(folder)
+    _made_here.add(PurePosixPath(folder))
+    if parent is None:
+        _to_tidy.get([]).append(folder)
     return folder
 
 
+def find_folders(spark: SparkSession, label: str, parent: str) -> list[str]:
+    """The folders with this label that any run has made in `parent`."""
+    return [f"{parent}/{name}" for name in files.children(spark, parent) if name.startswith(f"airtally-{label}-")]
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a working folder and read them back, so that several readers share one computation."""
     path = f"{new_folder(rows.sparkSession, label)}/rows"
@@ -42,18 +53,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def discard(spark: SparkSession, path: str) -> bool:
-    """Delete `path` if it lies in a working folder that this process made, and say whether it did."""
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete `path` if it is, or lies in, a folder that this process made. Any other path is left alone."""
     target = PurePosixPath(path)
-    if ".." in target.parts or not any(target.is_relative_to(folder) for folder in list(_made_here)):
-        return False
-    system, location = files.hadoop_path(spark, path)
-    system.delete(location, True)
-    _made_here.discard(path)
-    return True
-
-
-def discard_all(spark: SparkSession) -> None:
-    """Delete every working folder of this process. Results that were not yet consumed become unreadable."""
-    for folder in list(_made_here):
-        discard(spark, folder)
+    if ".." not in target.parts and any(folder in _made_here for folder in (target, *target.parents)):
+        system, location = files.hadoop_path(spark, path)
+        system.delete(location, True)
+        _made_here.discard(target)
+
+
+@contextmanager
+def tidying(spark: SparkSession) -> Iterator[None]:
+    """Delete the working folders that the block makes when it ends. Results must be consumed within it."""
+    made: list[str] = []
+    outer = _to_tidy.set(made)
+    try:
+        yield
+    finally:
+        _to_tidy.reset(outer)
+        for folder in made:
+            discard(spark, folder)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.rules import DEFAULT_RULES, Rules
+from airtally.functions.shapes import union_all
 from airtally.functions.values import or_zero
 from airtally.operators.messages import ARRIVAL_ORDER, valid_readings
 from airtally.operators.readings import POINT_KEY, as_points, point_versions, sent_readings
-from airtally.operators.skew import union_all
 from airtally.operators.windows import DEFAULT_WINDOWING, WINDOW_VALUES, Windowing, window_statistics
 from airtally.schemas import METRICS, doubles
+from airtally.sources.frames import side_by_side
 from airtally.sources.tables import KeyedTable, Layout
 
 RETENTION = timedelta(days=7)
@@ -36,11 +37,22 @@ WINDOW_TABLE = Layout(
     time="window_end",
 )
 
+HOURLY_POINT_TABLE = Layout(
+    schema=(
+        f"sensor_id string, location string, time timestamp, {doubles(METRICS)}, "
+        "point_count bigint, anomaly_count bigint"
+    ),
+    key=("time", "sensor_id", "location"),
+    version=("point_count",),
+    time="time",
+)
+
 
 class Store:
     """The tables `readings` and `windows` under one folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
         self.readings = KeyedTable(spark, f"{root}/readings", READING_TABLE)
         self.windows = KeyedTable(spark, f"{root}/windows", WINDOW_TABLE)
 
@@ -58,10 +70,13 @@ class Store:
         """Replace the window table by one computed from the whole archive, however late its readings came."""
         self.windows.replace(window_statistics(sent_readings(archive), windowing, rules))
 
-    def fill(self, archive: DataFrame) -> None:
+    def fill(self, archive: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES) -> None:
         """Build both tables from the archive."""
-        self.load_archive(archive)
-        self.rebuild_windows(archive)
+        side_by_side(
+            self.spark,
+            lambda: self.load_archive(archive, rules),
+            lambda: self.rebuild_windows(archive, windowing, rules),
+        )
 
     def inventory(self) -> DataFrame:
         """Per location: the stored points, the stored windows, and the readings and anomalies in those windows."""
@@ -91,9 +106,15 @@ class Store:
 
     def compact(self, before: datetime | None = None) -> None:
         """Compact both tables, or only their days that ended by `before`."""
-        for table in (self.readings, self.windows):
-            table.compact(table.days(before))
-
-    def expire(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
-        """Expire both tables and return the folders that are left for the caller to delete."""
-        return [*self.readings.expire(now - retention), *self.windows.expire(now - retention)]
+        side_by_side(self.spark, lambda: self.readings.compact(before), lambda: self.windows.compact(before))
+
+    def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
+        """Take the points and windows that are older than `retention` out of both tables."""
+        if retention <= timedelta(0):
+            raise ValueError("the retention period must be positive")
+        limit = now - retention
+        side_by_side(self.spark, lambda: self.readings.expire(limit), lambda: self.windows.expire(limit))
+
+    def spent_folders(self) -> list[str]:
+        """The folders of earlier runs that are no longer part of either table, for their owner to delete."""
+        return [*self.readings.spent_folders(), *self.windows.spent_folders()]

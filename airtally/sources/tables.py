@@ -1,25 +1,23 @@
-"""Keyed tables: plain Parquet, one folder per UTC day, in which the greatest version of a key is the one that counts.
+"""Keyed tables: plain Parquet partitioned by UTC day, in which the greatest version of a key is the one that counts.
 
-An upsert only appends, so it costs as much as the batch, leaves other days alone and can be replayed. Readers
-resolve the versions. `compact` and `expire` rewrite days and must not overlap with a writer of those days.
+An upsert only appends, so it costs as much as its rows, leaves other days alone and can be replayed. Readers resolve
+the versions. One job may upsert while one other compacts or expires.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.functions.clock import Span, utc_day
+from airtally.functions.clock import DAY, Span, utc_day
+from airtally.functions.shapes import union_all
 from airtally.operators.versions import VERSION_COUNT, latest, latest_with_count
-from airtally.sources import files, scratch
-from airtally.sources.frames import count_while_writing, read_or_empty
-
-_STAGING = "_staging"
-_EXPIRED_BEFORE = "_expired_before"
-_MARKER_TIME = "%Y%m%dT%H%M%S.%f%z"
+from airtally.sources import scratch
+from airtally.sources.frames import count_while_writing, empty
+from airtally.sources.generations import DayFolder, Generations
 
 
 @dataclass(frozen=True)
@@ -41,96 +39,97 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
-        self.path = path
         self.layout = layout
         self.columns = StructType.fromDDL(layout.schema)
+        self.generations = Generations(spark, path)
 
     def upsert(self, rows: DataFrame) -> int:
         """Add `rows` as new versions and return their number. Version columns that they lack are null."""
-        return count_while_writing(self._conform(rows), self._append)
+        path = self.generations.append_path()
+        dated = self._with_day(self._conform(rows))
+        count = count_while_writing(dated, lambda counted: counted.write.parquet(path, "append", partitionBy="day"))
+        # A rewrite that began in the meantime may replace that folder without having seen these rows.
+        return count if path == self.generations.append_path() else self.upsert(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._writer(self._conform(rows)).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        """Make `rows`, which hold no key twice, the table's whole content."""
+        self._rewrite(lambda _: self._with_day(self._conform(rows)), clears_through=date.max)
 
     def versions(self, span: Span | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """Every stored version that has not expired. Folders outside `span` or `days` are not opened."""
-        rows = self._stored(self.path)
-        if limits := files.children(self.spark, f"{self.path}/{_EXPIRED_BEFORE}"):
-            rows = rows.where(F.col(self.layout.time) >= datetime.strptime(limits[-1], _MARKER_TIME))
-        if span is not None:
-            rows = rows.where(F.col("day").between(_day_of(span.start), _day_of(span.stop)))
-            rows = rows.where(span.holds(self.layout.time))
-        return rows if days is None else rows.where(F.col("day").isin(list(days)))
-
-    def read(self, span: Span | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """The current row of every key."""
-        current = latest(self.versions(span, days), self.layout.key, self.layout.version)
-        return current.where(~F.expr(self.layout.deleted_when)).select(*self.columns.names)
-
-    def days(self, before: datetime | None = None) -> list[date]:
-        """The days that have a folder, or only those that ended by `before`."""
-        names = files.children(self.spark, self.path)
-        days = [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
-        return [day for day in days if before is None or day < _day_of(before)]
-
-    def compact(self, days: Collection[date] | None = None) -> None:
-        """Rewrite `days`, or all days, with one row per key in few files. Readers see no difference."""
-        self._recover()
-        self._rewrite(latest_with_count(self.versions(days=days), (*self.layout.key, "day"), self.layout.version))
-
-    def expire(self, limit: datetime) -> list[str]:
-        """Expire the rows older than `limit`, and return the folders that are left for the caller to delete.
-
-        Readers stop seeing the rows at once, and the day that the limit cuts is rewritten without them. The folder of
-        a wholly expired day is deleted only if this process made it: the library deletes nothing that it was handed.
-        """
-        self._recover()
-        files.touch(self.spark, f"{self.path}/{_EXPIRED_BEFORE}/{limit.astimezone(UTC).strftime(_MARKER_TIME)}")
-        spent, cut_day = self.days(before=limit), _day_of(limit)
-        on_cut_day = self._stored(self.path).where(F.col("day") == cut_day)
-        stays = F.col(self.layout.time) >= limit
-        kept, expired = on_cut_day.agg(F.count_if(stays), F.count_if(~stays)).first()
-        if expired and kept:
-            self._rewrite(on_cut_day.where(stays))
-        elif expired:
-            spent.append(cut_day)
-        folders = [f"{self.path}/day={day.isoformat()}" for day in spent]
-        return [folder for folder in folders if not scratch.discard(self.spark, folder)]
-
-    def _stored(self, path: str) -> DataFrame:
-        return read_or_empty(self.spark, path, f"{self.layout.schema}, {VERSION_COUNT} bigint, day date")
+        """Every stored version, with its `version_count` if it was compacted. Other days are not even listed."""
+        return self._scan(self._folders(span, days), span)
+
+    def read(self, span: Span | None = None) -> DataFrame:
+        """The current row of every key. Days with no upsert since they were rewritten need no shuffle."""
+        layout, folders = self.layout, self._folders(span)
+        open_days = _upserted_days(folders) if layout.time in layout.key else {folder.day for folder in folders}
+        current = self._scan([folder for folder in folders if folder.day not in open_days], span)
+        if open_days:
+            contested = self._scan([folder for folder in folders if folder.day in open_days], span)
+            current = union_all(current, latest(contested, layout.key, layout.version))
+        return current.where(f"NOT ({layout.deleted_when})").drop(VERSION_COUNT)
+
+    def compact(self, before: datetime | None = None) -> None:
+        """Rewrite the days with upserts, or those that ended by `before`, with one row per key in few files."""
+        days = {day for day in _upserted_days(self._folders()) if before is None or day < _day_of(before)}
+        if days:
+            self._rewrite(lambda folders: self._compacted([folder for folder in folders if folder.day in days]))
+
+    def expire(self, limit: datetime) -> None:
+        """Take out the rows older than `limit`. Earlier days go unread, and only the day that it cuts is rewritten."""
+        cut_day, stays = _day_of(limit), F.col(self.layout.time) >= limit
+        cuts_rows = not self.versions(days=[cut_day]).where(~stays).isEmpty()
+        last_day = cut_day if cuts_rows else cut_day - DAY
+
+        def survivors(folders: list[DayFolder]) -> DataFrame:
+            return self._compacted([folder for folder in folders if cuts_rows and folder.day == cut_day]).where(stays)
+
+        if any(folder.day <= last_day for folder in self._folders()):
+            self._rewrite(survivors, clears_through=last_day)
+
+    def spent_folders(self) -> list[str]:
+        """The folders that rewrites have replaced, but that were not this process's to delete."""
+        return self.generations.spent()
+
+    def _folders(self, span: Span | None = None, days: Collection[date] | None = None) -> list[DayFolder]:
+        folders = [folder for folder in self.generations.live() if days is None or folder.day in days]
+        return [folder for folder in folders if span is None or _day_of(span.start) <= folder.day <= _day_of(span.stop)]
+
+    def _scan(self, folders: list[DayFolder], span: Span | None = None) -> DataFrame:
+        schema = f"{self.layout.schema}, {VERSION_COUNT} bigint"
+        if not folders:
+            return empty(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+        return rows if span is None else rows.where(span.holds(self.layout.time))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        absent = {name: F.lit(None) for name in set(self.layout.version) - set(rows.columns)}
-        columns = [F.col(column.name).cast(column.dataType) for column in self.columns]
-        return rows.withColumns(absent).select(*columns, utc_day(self.layout.time).alias("day"))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Files are in time order, so that a short range reads few of their pages."""
-        return rows.sortWithinPartitions("day", self.layout.time).write.partitionBy("day")
-
-    def _append(self, rows: DataFrame) -> None:
-        unmarked = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.parquet(self.path, "append")
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`. Spark's overwrite is not atomic, so a full copy is staged first."""
-        staged = scratch.new_folder(self.spark, "rewrite", parent=f"{self.path}/{_STAGING}")
-        self._writer(rows.hint("rebalance", "day")).parquet(f"{staged}/rows")
-        files.touch(self.spark, f"{staged}/complete")
-        copy = self._stored(f"{staged}/rows")
-        self._writer(copy).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-        scratch.discard(self.spark, staged)
-
-    def _recover(self) -> None:
-        """Put back what an interrupted rewrite had staged. Rows that were never lost become harmless copies."""
-        for name in files.children(self.spark, f"{self.path}/{_STAGING}"):
-            staged = f"{self.path}/{_STAGING}/{name}"
-            marks = files.children(self.spark, staged)
-            if "complete" in marks and "recovered" not in marks:
-                self._append(self._stored(f"{staged}/rows"))
-                files.touch(self.spark, f"{staged}/recovered")
+        missing = set(self.columns.names) - set(self.layout.version) - set(rows.columns)
+        if missing:
+            raise ValueError(f"the rows lack these columns: {', '.join(sorted(missing))}")
+        return rows.to(self.columns)
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", utc_day(self.layout.time))
+
+    def _compacted(self, folders: list[DayFolder]) -> DataFrame:
+        """Rebalancing gives a small day one file and splits a large one. Time order lets short ranges skip pages."""
+        layout = self.layout
+        fresh = self._scan([folder for folder in folders if not folder.rewritten])
+        earlier = self._scan([folder for folder in folders if folder.rewritten])
+        current = self._with_day(latest_with_count(fresh, earlier, layout.key, layout.version))
+        return current.hint("rebalance", "day").sortWithinPartitions("day", layout.time)
+
+    def _rewrite(self, rows_from: Callable[[list[DayFolder]], DataFrame], clears_through: date | None = None) -> None:
+        generation = self.generations.begin()
+        rows = rows_from([folder for folder in self._folders() if folder.generation < generation])
+        rows.write.parquet(self.generations.rewrite_path(generation), partitionBy="day")
+        self.generations.finish(generation, clears_through)
+        for path in self.generations.spent():
+            scratch.discard(self.spark, path)
+
+
+def _upserted_days(folders: list[DayFolder]) -> set[date]:
+    return {folder.day for folder in folders if not folder.rewritten}
 
 
 def _day_of(moment: datetime) -> date:

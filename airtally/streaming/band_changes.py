@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.bands import METRIC_BANDS, Bands
+from airtally.functions.shapes import union_all
 from airtally.functions.values import is_finite
 from airtally.operators.messages import ARRIVAL_ORDER, valid_readings
 from airtally.operators.ordered import Ordered
 from airtally.operators.readings import READING_KEY
-from airtally.operators.skew import BusyKeys, union_all
+from airtally.operators.skew import BusyKeys
 from airtally.operators.versions import latest
 from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout

@@ -5,19 +5,20 @@ sensor or location and split it over many tasks, and it can show what is still o
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from airtally.sources import files, scratch
 from airtally.sources.frames import empty
 from airtally.streaming.runner import Run
 
 
 @dataclass(frozen=True)
 class Carry:
-    """One batch's view of the state. Batches write two slots in turn, so a repeated batch finds its input intact."""
+    """One batch's view of the state. Each batch writes a folder of its own, so a repeated one finds its input intact."""
 
     spark: SparkSession
     folder: str
@@ -26,27 +27,36 @@ class Carry:
 
     def load(self) -> DataFrame:
         """What the batch before saved."""
-        return self._read(self.batch_id - 1) if self.batch_id > 0 else empty(self.spark, self.schema)
+        if self.batch_id == 0:
+            return empty(self.spark, self.schema)
+        for attempt in self._attempts(self.batch_id - 1):
+            if files.exists(self.spark, f"{attempt}/saved"):
+                return self._read(attempt)
+        raise RuntimeError(f"the state of batch {self.batch_id - 1} is missing from {self.folder}")
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Store the state for the next batch and return it as stored. Every batch must do so."""
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(self._slot(self.batch_id), "overwrite")
-        return self._read(self.batch_id)
+        attempt = scratch.new_folder(self.spark, f"batch-{self.batch_id}", parent=self.folder)
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{attempt}/rows")
+        files.touch(self.spark, f"{attempt}/saved")
+        for outdated in self._attempts(self.batch_id - 2):
+            scratch.discard(self.spark, outdated)
+        return self._read(attempt)
 
-    def beside(self, name: str, schema: str) -> "Carry":
-        """A further table of the same stream's state."""
-        return replace(self, folder=f"{self.folder}/{name}", schema=schema)
+    def _attempts(self, batch_id: int) -> list[str]:
+        return scratch.find_folders(self.spark, f"batch-{batch_id}", self.folder)
 
-    def _read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._slot(batch_id))
-
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.folder}/slot-{batch_id % 2}"
+    def _read(self, attempt: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{attempt}/rows")
 
 
 def start_with_carry(
     rows: DataFrame, schema: str, step: Callable[[DataFrame, Carry], None], run: Run
 ) -> StreamingQuery:
     """Call `step` with each batch and its state, which is kept beside the query's offsets."""
-    folder = f"{run.checkpoint}/carry"
-    return run.each_batch(rows, lambda batch, number: step(batch, Carry(batch.sparkSession, folder, schema, number)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch.tidying(batch.sparkSession):
+            step(batch, Carry(batch.sparkSession, f"{run.checkpoint}/carry", schema, batch_id))
+
+    return run.each_batch(rows, handle)

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.clock import micros, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
-from airtally.functions.shapes import row_per
+from airtally.functions.shapes import row_per, union_all
 from airtally.functions.values import has_known_location
 from airtally.operators.messages import valid_readings
 from airtally.operators.ordered import Ordered
 from airtally.operators.readings import POINT_KEY
-from airtally.operators.skew import BusyKeys, union_all
+from airtally.operators.skew import BusyKeys
 from airtally.operators.spans import along_cells, occupied_cells
 from airtally.operators.windows import DEFAULT_WINDOWING
 from airtally.sources.tables import KeyedTable, Layout

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.clock import bucket_index, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
+from airtally.functions.shapes import union_all
 from airtally.operators.messages import valid_readings
 from airtally.operators.readings import located
-from airtally.operators.skew import join_lookup, union_all
+from airtally.operators.skew import join_lookup
 from airtally.operators.windows import DEFAULT_WINDOWING
 from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout

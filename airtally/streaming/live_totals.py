@@ -1,27 +1,28 @@
 """The dashboard's headline figures, kept current straight from the topic."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.analytics.dashboard import TOTALS_SPAN, headline_figures
-from airtally.functions.clock import from_micros
+from airtally.analytics.dashboard import FIGURE_PANELS, TOTALS_SPAN, headline_figures
+from airtally.functions.clock import EPOCH, MINUTE, bucket_index, from_micros, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules
 from airtally.functions.values import or_zero
 from airtally.operators.messages import ARRIVAL_ORDER, decode
 from airtally.operators.readings import POINT_KEY, as_points
-from airtally.operators.skew import union_all
 from airtally.operators.versions import latest
-from airtally.sources.frames import held
+from airtally.sources import files, scratch
+from airtally.sources.frames import empty
 from airtally.sources.tables import KeyedTable, Layout
-from airtally.streaming.carry import Carry, start_with_carry
 from airtally.streaming.runner import Run
 
-_RECENT_POINTS = (
+_POINTS = (
     "event_time timestamp, sensor_id string, location string, temperature double, aqi double, is_anomaly int, "
     "arrived_at timestamp, msg_partition bigint, msg_offset bigint"
 )
-_FIGURES = ("as_of", "reading_count", "anomaly_count", "mean_temperature", "mean_aqi")
+_SLOT = 30 * MINUTE
 
 FIGURES_TABLE = Layout(
     schema=(
@@ -34,33 +35,64 @@ FIGURES_TABLE = Layout(
 )
 
 
+class RecentPoints:
+    """Points in one folder per half hour. A batch writes only its own, and old ones are released a folder at a time."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.this_run = scratch.new_folder(spark, "points", parent=root)
+        self.all_runs = scratch.find_folders(spark, "points", root)
+
+    def add(self, points: DataFrame) -> None:
+        slotted = points.withColumn("slot", bucket_index("event_time", _SLOT))
+        slotted.write.parquet(self.this_run, "append", partitionBy="slot")
+
+    def keep_from(self, start: datetime) -> DataFrame:
+        """Release the slots that ended by `start`, and return the current version of each point in the others."""
+        first_slot, kept = (start - EPOCH) // _SLOT, []
+        for path, slot in self._slots().items():
+            if slot < first_slot:
+                scratch.discard(self.spark, path)
+            else:
+                kept.append(path)
+        versions = self.spark.read.schema(_POINTS).parquet(*kept) if kept else empty(self.spark, _POINTS)
+        return latest(versions, POINT_KEY, ARRIVAL_ORDER)
+
+    def _slots(self) -> dict[str, int]:
+        return {
+            f"{folder}/{name}": int(name.removeprefix("slot="))
+            for folder in self.all_runs
+            for name in files.children(self.spark, folder)
+            if name.startswith("slot=")
+        }
+
+
 def start_live_totals(messages: DataFrame, table: KeyedTable, run: Run, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Store the figures as of the latest arrival after every batch.
 
     The state is the last hour's points rather than running sums, because a correction replaces a point that was
     already counted and because the hour's edge moves by the millisecond.
     """
+    recent = RecentPoints(messages.sparkSession, f"{run.checkpoint}/recent")
+    as_of = from_micros(table.versions().agg(F.unix_micros(F.max("as_of"))).first()[0])
 
-    def step(batch: DataFrame, carry: Carry) -> None:
-        clock = carry.beside("clock", "arrived_at timestamp")
-        with held(batch):
-            arrivals = union_all(batch.select("arrived_at"), clock.load())
-            newest = clock.save(arrivals.agg(F.max("arrived_at").alias("arrived_at")))
-            as_of = from_micros(newest.select(F.unix_micros("arrived_at")).first()[0])
-            if as_of is None:
-                carry.save(carry.load())
-                return
-            points = union_all(batch.where(F.col("reason").isNull()), carry.load())
-            recent = points.where(F.col("event_time") >= as_of - TOTALS_SPAN)
-            stored = carry.save(latest(recent, POINT_KEY, ARRIVAL_ORDER))
-        stamps = {"as_of": F.lit(as_of), "batch_id": F.lit(carry.batch_id)}
-        table.upsert(headline_figures(stored, as_of).withColumns(stamps))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        nonlocal as_of
+        clock = Observation()
+        timed = batch.observe(clock, F.unix_micros(F.greatest(F.max("arrived_at"), F.lit(as_of))).alias("as_of"))
+        can_count = F.col("reason").isNull() & (F.col("event_time") >= shifted("arrived_at", -TOTALS_SPAN))
+        recent.add(timed.where(can_count).drop("reason"))
+        as_of = from_micros(clock.get["as_of"])
+        if as_of is not None:
+            figures = headline_figures(recent.keep_from(as_of - TOTALS_SPAN), as_of)
+            table.upsert(figures.withColumns({"as_of": F.lit(as_of), "batch_id": F.lit(batch_id)}))
 
     columns = (*POINT_KEY, "temperature", "aqi", "is_anomaly", *ARRIVAL_ORDER, "reason")
-    return start_with_carry(as_points(decode(messages), rules).select(*columns), _RECENT_POINTS, step, run)
+    return run.each_batch(as_points(decode(messages), rules).select(*columns), refresh)
 
 
 def current_figures(table: KeyedTable) -> DataFrame:
     """The newest figures, as exactly one row."""
-    newest = table.read().agg(F.max_by(F.struct(*_FIGURES), "as_of").alias("figures")).select("figures.*")
-    return newest.withColumns({name: or_zero(name) for name in ("reading_count", "anomaly_count")})
+    newest = F.max_by(F.struct("as_of", *FIGURE_PANELS), F.struct("as_of", "batch_id"))
+    figures = table.versions().agg(newest.alias("figures")).select("figures.*")
+    return figures.withColumns({name: or_zero(name) for name in ("reading_count", "anomaly_count")})

@@ -1,7 +1,8 @@
 """The processor: two branches over one topic, one storing every reading and one keeping the window statistics."""
 
 import logging
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,7 +19,7 @@ from airtally.sources.store import READING_TABLE, WINDOW_TABLE
 from airtally.sources.tables import KeyedTable
 from airtally.sources.topic import open_topic
 from airtally.streaming.runner import Run, await_all, await_first
-from airtally.streaming.settings import ProcessorSettings
+from airtally.streaming.settings import ProcessorSettings, home_folder
 from airtally.streaming.targets import open_target
 
 log = logging.getLogger(__name__)
@@ -49,12 +50,17 @@ class Processor:
 
     def run(self) -> None:
         """Run both branches until one stops or fails, or, when draining, until both have caught up."""
+        wait = await_all if self.settings.drain else await_first
+        wait(*self.start())
+
+    def start(self) -> tuple[StreamingQuery, StreamingQuery]:
+        """Start both branches, or neither."""
         readings = self.start_readings()
         try:
-            wait = await_all if self.settings.drain else await_first
-            wait(readings, self.start_windows())
-        finally:
+            return readings, self.start_windows()
+        except BaseException:
             readings.stop()
+            raise
 
     def start_readings(self) -> StreamingQuery:
         """Upsert every valid reading, however late, and set the other messages aside with their reasons."""
@@ -89,3 +95,8 @@ class Processor:
         log.info("batch %d of the %s branch wrote %d points", report.batch_id, report.branch, report.points)
         if self.on_batch is not None:
             self.on_batch(report)
+
+
+def run_from_environment(spark: SparkSession, environment: Mapping[str, str] = os.environ) -> None:
+    """The processor's entry point. Unless the environment says otherwise, its tables go into the shared folder."""
+    Processor(spark, ProcessorSettings.from_environment(home_folder(spark, environment), environment)).run()

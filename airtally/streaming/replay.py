@@ -8,30 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.streaming.runner import await_all
+from airtally.sources import files
+from airtally.sources.scratch import new_folder
+from airtally.streaming.runner import stop_all
 
 
-def deliveries(recording: DataFrame, cuts: Sequence[datetime], clock: str = "arrived_at") -> Iterator[DataFrame]:
-    """Split a recording into consecutive parts; a new one begins at each cut. Rows without a time come first."""
+def deliveries(recording: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
+    """Split a recording into consecutive parts by `arrived_at`; a new one begins at each cut."""
     for start, stop in itertools.pairwise([None, *sorted(cuts), None]):
-        part = recording if start is None else recording.where(F.col(clock) >= start)
-        yield part if stop is None else part.where((F.col(clock) < stop) | F.col(clock).isNull())
-
-
-def deliver(recording: DataFrame, cuts: Sequence[datetime], inbox: str, clock: str = "arrived_at") -> Iterator[int]:
-    """Append one delivery at a time to the folder `inbox`, yielding its number before going on."""
-    for number, part in enumerate(deliveries(recording, cuts, clock)):
-        part.write.parquet(inbox, "append")
-        yield number
-
-
-def replay(
-    recording: DataFrame,
-    cuts: Sequence[datetime],
-    inbox: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    clock: str = "arrived_at",
-) -> None:
-    """Have a draining query take each delivery as one batch, restarting it from its checkpoint every time."""
-    for _ in deliver(recording, cuts, inbox, clock):
-        await_all(start(recording.sparkSession.readStream.schema(recording.schema).parquet(inbox)))
+        part = recording if start is None else recording.where(F.col("arrived_at") >= start)
+        yield part if stop is None else part.where(F.col("arrived_at") < stop)
+
+
+class Replay:
+    """A recording whose deliveries appear in the folder `inbox` one after the other.
+
+    They are all written in one pass. Each is then moved in as a whole, so a running query never sees half of one.
+    """
+
+    def __init__(self, recording: DataFrame, cuts: Sequence[datetime]) -> None:
+        self.spark = recording.sparkSession
+        self.schema = recording.schema
+        self.length = len(cuts) + 1
+        self.inbox = new_folder(self.spark, "inbox")
+        self.waiting = f"{new_folder(self.spark, 'replay')}/waiting"
+        number = sum(((F.col("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+        recording.withColumn("delivery", number).write.parquet(self.waiting, partitionBy="delivery")
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
+
+    def deliver(self) -> Iterator[int]:
+        """Make one delivery at a time, yielding its number before going on."""
+        for number in range(self.length):
+            folder = f"{self.waiting}/delivery={number}"
+            if files.exists(self.spark, folder):
+                files.move(self.spark, folder, f"{self.inbox}/{number}")
+            yield number
+
+    def play_to(self, *queries: StreamingQuery, after_each: Callable[[int], None] = lambda number: None) -> None:
+        """Have running queries finish each delivery, as one batch, before the next is made. Then stop them."""
+        try:
+            for number in self.deliver():
+                # The first wait can be ended by a look into the inbox that began just before the delivery.
+                for query in queries * 2:
+                    query.processAllAvailable()
+                after_each(number)
+        finally:
+            stop_all(queries)

@@ -1,7 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,11 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.functions.clock import interval_text
+from airtally.session import session_settings
 from airtally.sources import files
 
+WITHOUT_PAUSE = timedelta(0)
+
+# By default Spark judges lateness by the watermark of the batch before, so what is late depends on whether an empty
+# batch happened to run in between. With a single watermark it depends on the data alone, and empty batches can go.
+_ONE_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a mounted folder a rename is atomic and Hadoop keeps checksums of its own. Spark's defaults for other file
+# systems would start several processes for every checkpoint file.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _POLL_SECONDS = 0.05
-_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,25 +52,13 @@ class Run:
         return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings when it starts, so the session is left as it was."""
         pace = {"availableNow": True} if self.trigger is None else {"processingTime": interval_text(self.trigger)}
-        with _checkpointing_suited_to(spark, self.checkpoint):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
-
-
-@contextmanager
-def _checkpointing_suited_to(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """On a mounted folder Spark's default starts several processes per checkpoint file, though a rename is atomic there.
-
-    A query copies the session's settings when it starts, so the session is left as it was.
-    """
-    if not files.is_mounted(spark, checkpoint) or spark.conf.get(_FILE_MANAGER_SETTING, None):
-        yield
-        return
-    spark.conf.set(_FILE_MANAGER_SETTING, _PLAIN_RENAMES)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_FILE_MANAGER_SETTING)
+        suited = _MOUNTED_CHECKPOINTS if files.is_mounted(spark, self.checkpoint) else {}
+        with _starting:
+            unless_set = {name: spark.conf.get(name, value) for name, value in suited.items()}
+            with session_settings(spark, unless_set | _ONE_WATERMARK):
+                return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -65,10 +71,14 @@ def await_first(*queries: StreamingQuery) -> None:
     _await(queries, all)
 
 
-def _await(queries: tuple[StreamingQuery, ...], go_on_while: Callable) -> None:
+def stop_all(queries: Iterable[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
+
+
+def _await(queries: tuple[StreamingQuery, ...], go_on_while: Callable[[list[bool]], bool]) -> None:
     try:
         while go_on_while([not query.awaitTermination(_POLL_SECONDS) for query in queries]):
             pass
     finally:
-        for query in queries:
-            query.stop()
+        stop_all(queries)

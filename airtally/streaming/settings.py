@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from airtally.functions.rules import DEFAULT_RULES, Rules, rules_with
 from airtally.operators.windows import DEFAULT_WINDOWING, Windowing
+from airtally.sources.scratch import shared_root
 
 DEFAULT_SOURCE = "kafka://localhost:9092/sensor-data"
 READING_TRIGGER = timedelta(seconds=5)
@@ -46,13 +47,18 @@ class ProcessorSettings:
 
     @classmethod
     def from_environment(cls, home: str, environment: Mapping[str, str] = os.environ) -> "ProcessorSettings":
-        """Settings from the `AIRTALLY_*` variables. `home` applies unless `AIRTALLY_HOME` is set."""
+        """Settings from the `AIRTALLY_*` variables. What they do not place elsewhere is kept in `home`."""
         given = {
             setting: parse(environment[variable])
             for variable, (setting, parse) in _VARIABLES.items()
             if environment.get(variable)
         }
-        return cls.under(environment.get("AIRTALLY_HOME") or home, **given)
+        return cls.under(home, **given)
+
+
+def home_folder(spark: SparkSession, environment: Mapping[str, str] = os.environ) -> str:
+    """Where a deployment keeps its tables and progress: `AIRTALLY_HOME`, or else `airtally` in the shared folder."""
+    return environment.get("AIRTALLY_HOME") or f"{shared_root(spark).rstrip('/')}/airtally"
 
 
 def _seconds(text: str) -> timedelta:
@@ -78,6 +84,7 @@ _VARIABLES = {
     "AIRTALLY_CHECKPOINTS": ("checkpoints", str),
     "AIRTALLY_READING_TRIGGER_SECONDS": ("reading_trigger", _seconds),
     "AIRTALLY_WINDOW_TRIGGER_SECONDS": ("window_trigger", _seconds),
+    "AIRTALLY_LATENESS_SECONDS": ("windowing", lambda text: Windowing(lateness=_seconds(text))),
     "AIRTALLY_DRAIN": ("drain", _switch),
     "AIRTALLY_MAX_PER_BATCH": ("max_per_batch", int),
     "AIRTALLY_TOKEN": ("token", str),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.clock import shifted
+from airtally.functions.shapes import union_all
 from airtally.operators.messages import valid_readings
-from airtally.operators.skew import union_all
 from airtally.operators.spans import along_cells, occupied_cells
 from airtally.sources.tables import KeyedTable, Layout
 from airtally.streaming.carry import Carry, start_with_carry

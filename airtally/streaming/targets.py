@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from airtally.operators.versions import latest
-from airtally.sources.frames import held
+from airtally.sources import files
 from airtally.sources.line_sinks import Measurement, WriteEndpoint, write_line_files
 from airtally.sources.tables import KeyedTable, Layout
 
@@ -28,8 +28,8 @@ def open_target(address: str, layout: Layout, measurement: Measurement, token: s
 
     def to_files(batch: DataFrame, batch_id: int) -> int:
         folder = f"{address.removeprefix(LINE_FILES_PREFIX)}/batch={batch_id}"
-        with held(as_lines(batch).select("line")) as lines:
-            return write_line_files(lines, folder) if lines.count() else 0
+        is_repeat = files.exists(batch.sparkSession, f"{folder}/_SUCCESS")
+        return as_lines(batch).count() if is_repeat else write_line_files(as_lines(batch), folder)
 
     def to_table(batch: DataFrame, _: int) -> int:
         return KeyedTable(batch.sparkSession, address, layout).upsert(batch)

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from airtally.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
-from airtally.session import open_session
+from airtally.session import open_session, session_settings
 from airtally.sources import scratch
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +24,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    scratch.discard_all(session)
+    with scratch.tidying(session):
+        yield session
     session.stop()
 
 

@@ -1,7 +1,6 @@
 """Comparing results, and building small inputs."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -120,18 +119,3 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     columns |= {f"{name} is null": pc.is_null(table[name]) for name in doubles}
     order = [name for name in columns if name not in doubles] + doubles
     return pa.table(columns).sort_by([(name, "ascending") for name in order])
-
-
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
