@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag, broken_rule_names, is_anomalous
-from airtally.functions.shapes import aggregate_per
+from airtally.functions.shapes import aggregate_per, named
 from airtally.functions.values import array_median, finite, flag_to_int
 from airtally.operators.readings import current_readings
-from airtally.operators.timelines import field_timelines, newest_first, runs, timelines
+from airtally.operators.timelines import field_timelines, timelines
 
 SPIKY_METRICS = ("temperature", "pm2_5", "pm10")
 
@@ -49,17 +49,22 @@ def rule_breakdown(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def episodes(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each sensor's unbroken runs of anomalous readings. Only a normal reading ends one, never a pause."""
-    columns = [anomaly_flag(rules).alias("flag"), finite("aqi").alias("aqi")]
-    stretches = runs(timelines(archive, columns, order=newest_first()), "flag", peak_aqi=F.max("aqi"))
-    return stretches.where(F.col("flag") == 1).select(
-        "sensor_id",
-        "start_time",
-        "end_time",
-        F.col("length").alias("reading_count"),
-        "peak_aqi",
-        F.col("next_time").alias("recovered_at"),
+    """Each sensor's unbroken runs of anomalous readings. Only a normal reading ends one, never a pause.
+
+    The anomalous readings that are followed by the same normal one form an episode.
+    """
+    is_normal = F.col("flag") == 0
+    readings = timelines(archive, [anomaly_flag(rules).alias("flag"), finite("aqi").alias("aqi")]).running(
+        minima={"recovered_at": F.when(is_normal, F.col("event_time"))}, backward=True
     )
+    summary = {
+        "start_time": F.min("event_time"),
+        "end_time": F.max("event_time"),
+        "reading_count": F.count("*"),
+        "peak_aqi": F.max("aqi"),
+    }
+    found = readings.rows.where(~is_normal).groupBy("sensor_id", "recovered_at").agg(*named(summary))
+    return found.select("sensor_id", *summary, "recovered_at")
 
 
 def spikes(

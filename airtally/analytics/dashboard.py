@@ -10,6 +10,7 @@ from airtally.functions import bands
 from airtally.functions.clock import Span, bucket_end
 from airtally.functions.shapes import by_label, row_per, union_all
 from airtally.operators import series
+from airtally.operators.ordered import Ordered
 from airtally.operators.skew import BusyKeys
 from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.store import Store
@@ -64,8 +65,8 @@ def chart(
 ) -> DataFrame:
     """Downsampled series of `fields` from one scan, each value with its colour `band`."""
     means = series.unfold(series.downsample(points, fields, every, span, by), fields, by)
-    judged = {field: bands.METRIC_BANDS[field].of(F.col("judged")) for field in fields}
-    return means.withColumn("judged", bands.settled("value")).withColumn("band", by_label("field", judged)).drop("judged")
+    band = by_label("field", {field: bands.METRIC_BANDS[field].of(F.col("judged")) for field in fields})
+    return means.withColumn("judged", bands.settled("value")).withColumn("band", band).drop("judged")
 
 
 def particulate_chart(points: DataFrame, span: Span, every: timedelta = BUCKET) -> DataFrame:
@@ -115,19 +116,21 @@ def anomaly_legends(windows: DataFrame, windows_per_reading: int = 2) -> DataFra
     )
 
 
-def tooltip_ranking(
-    points: DataFrame, every: timedelta = BUCKET, sized_by: DataFrame | None = None
-) -> DataFrame:
+def tooltip_ranking(points: DataFrame, every: timedelta = BUCKET, sized_by: DataFrame | None = None) -> DataFrame:
     """The `position` of every series in its panel at every time, highest value first.
 
     `sized_by` may name rows that are cheaper to count than `points` and at least as many at any time.
     """
-    values = series.unfold(series.downsample(points, METRICS, every), METRICS).select(
-        _chart_panel().alias("panel"), "*", F.round("value", 9).alias("shown")
-    )
-    times = (sized_by or points).select(bucket_end("event_time", every).alias("time"))
+    plotted = {field: {"panel": F.lit(panel), "value": F.col(field)} for field, panel in CHART_PANELS.items()}
+
+    def plotted_values(some_points: DataFrame) -> DataFrame:
+        values = series.downsample(some_points, METRICS, every).select(*SERIES_TAGS, "time", row_per("field", plotted))
+        return values.withColumn("shown", F.round("value", 9))
+
+    busy = BusyKeys.of(points if sized_by is None else sized_by, [bucket_end("event_time", every)])
     order = [*series.highest_first(F.col("shown")), *SERIES_TAGS, "field"]
-    return series.numbered(values, ["time", "panel"], order, BusyKeys.of(times, ["time"])).drop("shown")
+    ranked = Ordered.by(points, ["time", "panel"], order, busy, plotted_values).running(sums={"position": F.lit(1)})
+    return ranked.rows.select("panel", *SERIES_TAGS, "field", "time", "value", "position")
 
 
 def _trailing(points: DataFrame, now: datetime, length: timedelta) -> DataFrame:

@@ -1,16 +1,14 @@
 """How readings travel: what is repeated, what comes too late and what is lost."""
 
-import operator
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions import clock
 from airtally.functions.clock import DAY, SECOND
-from airtally.functions.shapes import aggregate_per
+from airtally.functions.shapes import aggregate_per, any_of
 from airtally.functions.values import flag_to_int, or_zero
 from airtally.operators.ordered import Ordered
 from airtally.operators.readings import POINT_KEY, clock_is_not_ahead, identified, located, sent_readings
@@ -23,7 +21,7 @@ _OFFSETS_PER_BLOCK = 2**16
 
 
 def reconciliation(archive: DataFrame) -> DataFrame:
-    """Per location and day: rows, transmissions, points, points sent more than once, and those sent with other values."""
+    """Per location and day: rows, transmissions, points, resent points, and those resent with other values."""
 
     def varies(metric: str) -> Column:
         return (F.min(metric) != F.max(metric)) | F.count(metric).between(1, F.count("*") - 1)
@@ -32,7 +30,7 @@ def reconciliation(archive: DataFrame) -> DataFrame:
     points = transmissions.groupBy(*POINT_KEY).agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("sent"),
-        reduce(operator.or_, map(varies, METRICS)).alias("conflicting"),
+        any_of(map(varies, METRICS)).alias("conflicting"),
     )
     return points.groupBy("location", clock.utc_day("event_time").alias("day")).agg(
         F.sum("rows").alias("row_count"),
@@ -71,7 +69,7 @@ def lateness_losses(
 
     def losses(delay: timedelta) -> dict[str, Column]:
         watermark = clock.shifted("front", -delay)
-        missed = flag_to_int(F.col("first_end") <= watermark) + flag_to_int(clock.shifted("first_end", slide) <= watermark)
+        missed = sum(flag_to_int(end <= watermark) for end in (F.col("first_end"), clock.shifted("first_end", slide)))
         return {
             "reading_count": or_zero(F.sum("readings")),
             "missed_one": or_zero(F.sum(F.when(missed == 1, F.col("readings")))),

@@ -10,6 +10,7 @@ from airtally.functions.clock import DAY, HOUR, MINUTE
 from airtally.functions.shapes import aggregate_per, row_per
 from airtally.functions.values import finite, is_finite, or_zero
 from airtally.operators import series
+from airtally.operators.ordered import Ordered
 from airtally.operators.readings import current_readings
 from airtally.operators.skew import BusyKeys
 from airtally.operators.spans import along_cells, occupied_cells
@@ -29,8 +30,9 @@ def point_series(points: DataFrame, sized_by: DataFrame | None = None) -> DataFr
     """
     wide = points.withColumn("is_anomaly", F.col("is_anomaly").cast("double"))
     wide = wide.select(*SERIES_TAGS, F.col("event_time").alias("time"), *POINT_FIELDS)
-    busy = BusyKeys.of(sized_by or points, ["sensor_id"])
-    return series.unfold(series.numbered(wide, SERIES_TAGS, ["time"], busy), POINT_FIELDS)
+    busy = BusyKeys.of(points if sized_by is None else sized_by, ["sensor_id"])
+    numbered = Ordered.by(wide, SERIES_TAGS, ["time"], busy).running(sums={"position": F.lit(1)})
+    return series.unfold(numbered.rows, POINT_FIELDS)
 
 
 def series_sizes(points: DataFrame) -> DataFrame:
@@ -83,7 +85,9 @@ def envelope(archive: DataFrame, metric: str, every: timedelta = HOUR) -> DataFr
     return measured.groupBy("sensor_id", clock.bucket_start(time, every).alias("bucket_start")).agg(*picks)
 
 
-def resample(archive: DataFrame, metric: str, step: timedelta = 15 * MINUTE, longest_gap: timedelta = 2 * HOUR) -> DataFrame:
+def resample(
+    archive: DataFrame, metric: str, step: timedelta = 15 * MINUTE, longest_gap: timedelta = 2 * HOUR
+) -> DataFrame:
     """Each sensor's `metric` at regular times, interpolated between readings at most `longest_gap` apart.
 
     Only the first and last reading between two grid times can be a neighbour of either, so the rest are folded away.
@@ -98,7 +102,8 @@ def resample(archive: DataFrame, metric: str, step: timedelta = 15 * MINUTE, lon
     # A cell answers for the grid times from its first reading up to, but not including, the next cell's.
     width = clock.micros(step)
     gap = clock.micros_between("last_time", "next_time")
-    stop = F.when(gap <= clock.micros(longest_gap), F.unix_micros("next_time") - 1).otherwise(F.unix_micros("first_time"))
+    is_bridged = gap <= clock.micros(longest_gap)
+    stop = F.when(is_bridged, F.unix_micros("next_time") - 1).otherwise(F.unix_micros("first_time"))
     first_step, last_step = -clock.floor_div(-F.unix_micros("first_time"), width), clock.floor_div(stop, width)
     on_grid = cells.withColumn("step", F.explode(F.when(first_step <= last_step, F.sequence(first_step, last_step))))
 

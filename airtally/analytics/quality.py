@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR, bucket_start, utc_day
-from airtally.functions.shapes import aggregate_per
+from airtally.functions.shapes import aggregate_per, any_of, row_per
 from airtally.functions.values import WIRE_LIMITS, aqi_from_pm25, finite, has_known_location, is_finite
 from airtally.operators.medians import with_group_median
 from airtally.operators.readings import current_readings, located
 from airtally.operators.skew import BusyKeys
-from airtally.operators.timelines import field_timelines, newest_first, runs
+from airtally.operators.timelines import timelines
 from airtally.schemas import MEASURED_METRICS, METRICS
 
 
@@ -46,11 +46,40 @@ def index_problems(archive: DataFrame, tolerance: float = 0.05) -> DataFrame:
 
 
 def stuck_stretches(archive: DataFrame, fields: Sequence[str] = MEASURED_METRICS, shortest: int = 6) -> DataFrame:
-    """Runs of at least `shortest` equal values. Missing values and pauses do not break a run."""
+    """Runs of at least `shortest` equal values. Missing values and pauses do not break a run.
+
+    One pass over whole readings finds the values that repeat the one before, and only those are unfolded by field.
+    Along a run, the counts of values and of repeats rise together, so their difference names the run.
+    """
+    if shortest < 2:
+        raise ValueError("a run has at least two values")
+    counted, stamped, unfolded = {}, {}, {}
+    for field in fields:
+        value, place, before = F.col(field), f"{field}_place", f"{field}_before"
+        counted[place] = value.isNotNull().cast("int")
+        stamped[before] = F.when(value.isNotNull(), F.struct("event_time", value.alias("value")))
+        unfolded[field] = {"value": value, "place": F.col(place), "before": F.col(before)}
+    any_repeat = any_of(row["value"] == row["before"]["value"] for row in unfolded.values())
+
+    def only_repeats(readings: DataFrame) -> DataFrame:
+        values = readings.where(any_repeat).select("*", row_per("field", unfolded))
+        return values.where(F.col("value") == F.col("before.value"))
+
+    repeats = (
+        timelines(archive, [finite(field).alias(field) for field in fields])
+        .running(sums=counted, maxima=stamped, with_own_row=False)
+        .transform(only_repeats, also_by=["field"])
+        .running(sums={"repeats": F.lit(1)})
+    )
     return (
-        runs(field_timelines(archive, fields, order=newest_first()), "value")
-        .where(F.col("length") >= shortest)
-        .select("sensor_id", "field", "start_time", "end_time", "value", F.col("length").alias("value_count"))
+        repeats.rows.groupBy("sensor_id", "field", "value", F.col("place") - F.col("repeats"))
+        .agg(
+            F.min("before.event_time").alias("start_time"),
+            F.max("event_time").alias("end_time"),
+            (F.count("*") + 1).alias("value_count"),
+        )
+        .where(F.col("value_count") >= shortest)
+        .select("sensor_id", "field", "start_time", "end_time", "value", "value_count")
     )
 
 

@@ -12,7 +12,7 @@ from airtally.functions.clock import DAY, HOUR, SECOND, utc_day, utc_hour
 from airtally.functions.geo import is_on_earth
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
 from airtally.functions.shapes import aggregate_per, named, row_per
-from airtally.functions.values import finite, is_finite
+from airtally.functions.values import array_median, finite, is_finite
 from airtally.operators.medians import large_group_medians
 from airtally.operators.readings import current_readings, located
 from airtally.operators.skew import BusyKeys
@@ -26,7 +26,8 @@ _REPORTED_MEANS = ("temperature", "humidity", "co2_ppm", "aqi")
 def band_counts(points: DataFrame) -> DataFrame:
     """How many of a location's values of each metric lie in each colour band, and their share."""
     banded = row_per("field", {metric: {"band": METRIC_BANDS[metric].of(F.col(metric))} for metric in METRICS})
-    return _with_shares(points.select("location", banded).where(F.col("band").isNotNull()), ["location", "field"], "band")
+    values = points.select("location", banded).where(F.col("band").isNotNull())
+    return _with_shares(values, ["location", "field"], "band")
 
 
 def label_shares(points: DataFrame) -> DataFrame:
@@ -98,8 +99,9 @@ def daily_cycle(archive: DataFrame) -> DataFrame:
         return {"value_count": F.count(value), "mean_value": F.avg(value), "stddev_value": F.stddev_samp(value)}
 
     def in_one_task(quiet: DataFrame) -> DataFrame:
-        profiles = {metric: moments(metric) | {"median": F.median(metric)} for metric in METRICS}
-        return aggregate_per(quiet.repartition(*keys), keys, "field", profiles).where(F.col("value_count") > 0)
+        profiles = {metric: moments(metric) | {"values": F.collect_list(metric)} for metric in METRICS}
+        listed = aggregate_per(quiet.repartition(*keys), keys, "field", profiles)
+        return listed.where(F.col("value_count") > 0).withColumn("median", array_median("values"))
 
     def spread_out(large: DataFrame) -> DataFrame:
         values = large.unpivot(keys, list(METRICS), "field", "value")

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR, bucket_start, utc_day
+from airtally.functions.clock import HOUR, bucket_index, bucket_start, utc_day
 from airtally.functions.shapes import union_all
 from airtally.functions.values import finite
 from airtally.operators.readings import READING_KEY, identified, located
-from airtally.operators.skew import join_lookup
 from airtally.operators.versions import latest
-from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout
 
 LEDGER_TABLE = Layout(
@@ -45,24 +43,25 @@ class HourlyRollup:
         """Take in archive rows and recompute the hours that they fall into. Later increments have higher numbers."""
         readings = located(identified(increment))
         self.ledger.upsert(readings)
-        with held(_with_hour(readings).select("hour_start").distinct()) as touched:
-            days = [row.day for row in touched.select(utc_day("hour_start").alias("day")).distinct().collect()]
-            versions = join_lookup(_with_hour(self.ledger.versions(days=days)), touched, ["hour_start"])
-            self.hours.upsert(_summarise(versions).withColumn("increment", F.lit(number)))
+        calendar = readings.select(bucket_index("event_time", HOUR), utc_day("event_time")).distinct()
+        day_of_hour = dict(calendar.collect())
 
-    def read(self) -> DataFrame:
-        return self.hours.read().drop("increment")
+        def touched(table: KeyedTable) -> DataFrame:
+            versions = table.versions(days=set(day_of_hour.values()))
+            return versions.where(bucket_index(table.layout.time, HOUR).isin(list(day_of_hour)))
 
+        current = latest(touched(self.ledger), LEDGER_TABLE.key, LEDGER_TABLE.version)
+        self.hours.upsert(_summarise(current, touched(self.hours)).withColumn("increment", F.lit(number)))
 
-def _with_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("hour_start", bucket_start("event_time", HOUR))
+    def read(self) -> DataFrame:
+        return self.hours.read().drop("increment")
 
 
-def _summarise(versions: DataFrame) -> DataFrame:
-    """Every group that any version ever named gets a row, so one that corrections have emptied gets a count of 0."""
-    current = latest(versions, LEDGER_TABLE.key, LEDGER_TABLE.version)
+def _summarise(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every group that is already stored gets a row too, so one that corrections have emptied gets a count of 0."""
+    by_hour = readings.withColumn("hour_start", bucket_start("event_time", HOUR))
     return (
-        union_all(current, versions.select("location", "hour_start"))
+        union_all(by_hour, stored.select("location", "hour_start"))
         .groupBy("location", "hour_start")
         .agg(
             F.count("reading_id").alias("reading_count"),

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from airtally.functions.values import is_finite
 
-_CONTROL_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+TAG_ESCAPES = {",": r"\,", " ": r"\ ", "=": r"\=", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def escape_tag(value: Column) -> Column:
-    escaped = F.regexp_replace(value, "([, =])", r"\\$1")
-    for character, escape in _CONTROL_ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    return escaped
+    for character, escape in TAG_ESCAPES.items():
+        value = F.replace(value, F.lit(character), F.lit(escape))
+    return value
 
 
 def series_key(measurement: str, tags: Sequence[str]) -> Column:
@@ -31,9 +30,10 @@ def field_set(floats: Sequence[str], integers: Sequence[str]) -> Column:
 
 
 def epoch_nanos(time: Column | str) -> Column:
-    """Nanoseconds since the epoch, as a decimal because a wrong clock can lie beyond the range of a bigint."""
-    return F.unix_micros(time).cast("decimal(19,0)") * 1000
+    """Nanoseconds since the epoch, as text because a wrong clock can lie beyond the range of a bigint."""
+    micros = F.unix_micros(time)
+    return F.when(micros == 0, "0").otherwise(F.concat(micros.cast("string"), F.lit("000")))
 
 
 def line(series: Column, fields: Column, time: Column | str) -> Column:
-    return F.concat_ws(" ", series, fields, epoch_nanos(time).cast("string"))
+    return F.concat_ws(" ", series, fields, epoch_nanos(time))

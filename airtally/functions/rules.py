@@ -1,13 +1,12 @@
 """Threshold rules that decide whether a reading is anomalous."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtally.functions.shapes import any_of
 from airtally.functions.values import flag_to_int
 
 
@@ -46,13 +45,9 @@ def rules_with(**bounds: float) -> Rules:
     return tuple(replace(rule, bound=bounds.get(rule.name, rule.bound)) for rule in DEFAULT_RULES)
 
 
-def tested_metrics(rules: Rules) -> list[str]:
-    return list(dict.fromkeys(rule.metric for rule in rules))
-
-
 def is_anomalous(rules: Rules = DEFAULT_RULES) -> Column:
     """True if a rule is broken; otherwise null if a tested metric is missing; otherwise false."""
-    return reduce(operator.or_, (rule.is_broken() for rule in rules), F.lit(False))
+    return any_of(rule.is_broken() for rule in rules)
 
 
 def anomaly_flag(rules: Rules = DEFAULT_RULES) -> Column:

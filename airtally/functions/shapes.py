@@ -1,6 +1,7 @@
 """Arranging columns and rows: naming expressions, choosing among them, unfolding them, and stacking results."""
 
-from collections.abc import Callable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,19 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by SQL's three-valued OR; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but computed once per row.
+
+    Spark copies a projected expression into every filter that it pushes below it. It cannot do so with a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -1,43 +1,32 @@
-"""The JSON wire format of a reading."""
+"""The JSON wire format of a reading.
 
-from pyspark.sql import Column
+`from_json` alone is not strict enough: it ignores whatever trails the first value, reads a quoted "NaN" as a number,
+and treats a mistyped number like broken JSON. Payloads in which any of that may have happened are parsed again.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.shapes import evaluated_once
+from airtally.functions.shapes import with_costly_column
 from airtally.functions.values import is_finite, or_zero
 from airtally.schemas import WIRE_FIELDS, WIRE_READING
 
 _NUMBERS = [name for name, kind in WIRE_FIELDS.items() if kind == "double"]
 _NUMERIC_NAMES = "|".join(_NUMBERS)
 _MISTYPED_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*+:)(?=\s*+["tf\[{{])'
-_ENVELOPE = f"body array<struct<{WIRE_READING}>>, closed boolean, damage string"
+_ENVELOPE = f"body array<struct<{WIRE_READING}>>, closed boolean"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 _UTC_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "ignoreNullFields": "false"}
 
 
-def parse_payload(payload: Column) -> Column:
-    """The struct of wire fields; null unless the bytes are exactly one well-formed UTF-8 JSON object.
-
-    `from_json` treats a mistyped number like broken JSON, and reads a quoted "NaN" as a number. So the few payloads
-    that fail, or give a number that is not finite, are parsed again with each mistyped value moved to a nameless field.
-    """
-    text = F.try_validate_utf8(payload.cast("string"))
-    repaired = F.regexp_replace(text, _MISTYPED_NUMBER, '$1null,"":')
-    return F.coalesce(_parse(text, finite_only=True), _parse(repaired, finite_only=False))
-
-
-def _parse(text: Column, finite_only: bool) -> Column:
-    """`from_json` ignores whatever trails the first value, but inside an envelope that breaks the envelope."""
-
-    def unpack(envelope: Column) -> Column:
-        reading = F.get(envelope["body"], 0)
-        usable = envelope["damage"].isNull() & envelope["closed"] & (F.size(envelope["body"]) == 1)
-        if finite_only:
-            usable &= is_finite(sum(or_zero(reading[name]) for name in _NUMBERS))
-        return F.when(usable, reading)
-
-    envelope = F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')), _ENVELOPE, _STRICT)
-    return evaluated_once(envelope, unpack)
+def with_reading(messages: DataFrame) -> DataFrame:
+    """Add `reading`, the struct of wire fields; null unless `payload` is exactly one well-formed UTF-8 JSON object."""
+    text, first, second = F.col("payload").cast("string"), F.col("_first_try"), F.col("_second_try")
+    tried = with_costly_column(messages, "_first_try", _parse(text, WIRE_READING))
+    retried = with_costly_column(tried, "_second_try", F.when(~_is_beyond_doubt(text, first), _parse_enveloped(text)))
+    is_one_object = second["damage"].isNull() & second["closed"] & (F.size(second["body"]) == 1)
+    reading = F.when(second.isNull(), first.dropFields("damage")).when(is_one_object, F.get(second["body"], 0))
+    return with_costly_column(retried, "reading", reading).drop("_first_try", "_second_try")
 
 
 def encode_payload(time: str = "event_time") -> Column:
@@ -45,4 +34,25 @@ def encode_payload(time: str = "event_time") -> Column:
     fields = [F.col(time if name == "timestamp" else name).alias(name) for name in WIRE_FIELDS]
     text = F.to_json(F.struct(*fields), _UTC_MICROS)
     unquoted = F.regexp_replace(text, rf'("(?:{_NUMERIC_NAMES})":)"(NaN|-?Infinity)"', "$1$2")
-    return unquoted.cast("binary")
+    return F.when(_all_finite([F.col(name) for name in _NUMBERS]), text).otherwise(unquoted).cast("binary")
+
+
+def _parse(text: Column, fields: str) -> Column:
+    """The fields, with the text in `damage` if the parser stumbled; null if the text is blank or not UTF-8."""
+    return F.from_json(F.try_validate_utf8(text), f"{fields}, damage string", _STRICT)
+
+
+def _is_beyond_doubt(text: Column, reading: Column) -> Column:
+    """Nothing can trail an object whose first closing brace is the end of the text."""
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    return reading["damage"].isNull() & ends_at_first_brace & _all_finite([reading[name] for name in _NUMBERS])
+
+
+def _parse_enveloped(text: Column) -> Column:
+    """Each mistyped number moves to a nameless field, and anything that trails the object breaks the envelope."""
+    repaired = F.regexp_replace(F.try_validate_utf8(text), _MISTYPED_NUMBER, '$1null,"":')
+    return _parse(F.concat(F.lit('{"body":['), repaired, F.lit('],"closed":true}')), _ENVELOPE)
+
+
+def _all_finite(numbers: list[Column]) -> Column:
+    return is_finite(sum(or_zero(number) for number in numbers))

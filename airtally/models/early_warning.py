@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,7 +41,8 @@ def anomaly_risk(archive: DataFrame, learn_before: datetime, rules: Rules = DEFA
     if training.isEmpty():
         probability = F.col("previous").cast("double")
     else:
-        model = LogisticRegression(labelCol="actual", regParam=0.01, maxIter=30).fit(training)
+        # Reweighted least squares needs a handful of passes over the examples, where gradient methods need dozens.
+        model = GeneralizedLinearRegression(family="binomial", labelCol="actual", regParam=0.001, tol=0.01).fit(training)
         probability = 1 / (1 + F.exp(-linear_score(list(features), model.coefficients, model.intercept)))
     return ahead.select("sensor_id", "hour_start", "actual", "previous", probability.alias("probability"))
 

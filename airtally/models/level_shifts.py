@@ -7,7 +7,7 @@ changes. A spike, or a fault of a few hours, does not.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.analytics.quality import crowded_locations
@@ -26,7 +26,7 @@ _FEWEST_PEERS = 3
 
 
 def level_shifts(archive: DataFrame, smallest_shifts: Mapping[str, float] = SMALLEST_SHIFTS) -> DataFrame:
-    """One row per shift: its first hour, the median levels of the days before and after, and the `shift` net of weather.
+    """One row per shift: its first hour, the median levels a day before and after, and the `shift` net of weather.
 
     `weather_removed` is false where the sensor had too few peers, so that a change of weather can pass for a shift.
     """
@@ -35,7 +35,10 @@ def level_shifts(archive: DataFrame, smallest_shifts: Mapping[str, float] = SMAL
     # An hour votes with at most 1 for a rise or a fall, so the coming day's votes peak at the first shifted hour.
     vote = bounded(F.col("change") / smallest, -1.0, 1.0)
     strength = F.struct(F.abs("votes"), F.col("hour"))
-    scored = _daily_changes(archive, list(smallest_shifts)).withColumns(
+    # A shift needs half of its hours to be large changes, which spares most series the sliding frames.
+    large_changes = F.count_if(F.abs("change") >= smallest).over(Window.partitionBy(*_SERIES))
+    changes = _daily_changes(archive, list(smallest_shifts)).withColumn("large_changes", large_changes)
+    scored = changes.where(F.col("large_changes") >= _FEWEST_HOURS // 2).withColumns(
         {
             "votes": F.round(F.sum(vote * F.abs(vote)).over(coming_day), 6),
             "changes": F.collect_list("change").over(coming_day),

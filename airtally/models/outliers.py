@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.shapes import any_of
 from airtally.functions.values import is_finite
 from airtally.operators.readings import current_readings
 from airtally.operators.skew import join_lookup
@@ -18,16 +19,17 @@ SMALLEST_DETERMINANT = 1e-6
 
 def outlier_scores(archive: DataFrame, metrics: Sequence[str] = MEASURED_METRICS, threshold: float = 25.0) -> DataFrame:
     """A `score` for every complete reading of a location whose normal mix can be learnt."""
-    complete = current_readings(archive).where(F.forall(F.array(*metrics), is_finite))
+    complete = current_readings(archive).where(~any_of(~is_finite(metric) for metric in metrics))
     complete = materialize(complete.select("sensor_id", "event_time", "location", *metrics), "complete-readings")
-    scored = join_lookup(complete, materialize(learn_mixes(complete, metrics), "mixes"), ["location"])
+    scored = join_lookup(complete, learn_mixes(complete, metrics), ["location"])
     # Forward substitution turns the standardised metrics into uncorrelated ones of unit variance.
     for i, metric in enumerate(metrics):
         standardised = (F.col(metric) - F.col(f"mean_{i}")) / F.col(f"spread_{i}")
         explained = sum(_factor(i, j) * F.col(f"white_{j}") for j in range(i))
         scored = scored.withColumn(f"white_{i}", (standardised - explained) / _factor(i, i))
     score = sum(F.col(f"white_{i}") * F.col(f"white_{i}") for i in range(len(metrics)))
-    return scored.select("sensor_id", "event_time", "location", score.alias("score"), (score > threshold).alias("is_outlier"))
+    scores = scored.select("sensor_id", "event_time", "location", score.alias("score"))
+    return scores.withColumn("is_outlier", F.col("score") > threshold)
 
 
 def learn_mixes(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -52,7 +54,8 @@ def learn_mixes(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
             mixes = mixes.withColumn(f"factor_{i}_{j}", F.try_divide(rest, _factor(j, j)))
     determinant = math.prod(_factor(i, i) for i in range(size)) ** 2
     qualifies = (F.col("readings") >= FEWEST_READINGS) & F.col("all_vary") & (determinant > SMALLEST_DETERMINANT)
-    return mixes.where(qualifies).drop("readings", "all_vary")
+    # Filtering before the write would inline the whole factorisation into one huge expression.
+    return materialize(mixes, "mixes").where(qualifies).drop("readings", "all_vary")
 
 
 def _factor(row: int, column: int) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import wire
 from airtally.functions.clock import parse_instant
+from airtally.functions.shapes import with_costly_column
 from airtally.functions.values import WIRE_LIMITS, aqi_from_pm25, clamp_and_round, or_zero
 from airtally.operators.skew import join_lookup
 from airtally.schemas import MEASURED_METRICS, WIRE_FIELDS
@@ -19,9 +20,7 @@ def decode(messages: DataFrame) -> DataFrame:
     The reason is the first that applies of `empty`, `not_object`, `no_sensor_id` and `bad_time`. Only the messages
     with a reason keep their `payload`. No payload raises an error.
     """
-    # A filter pushed below a projection would take a copy of the parser along. It cannot pass a generator.
-    parsed = messages.withColumn("reading", F.explode(F.array(wire.parse_payload(F.col("payload")))))
-    timed = parsed.withColumn("event_time", F.explode(F.array(parse_instant(F.col("reading.timestamp")))))
+    timed = with_costly_column(wire.with_reading(messages), "event_time", parse_instant(F.col("reading.timestamp")))
     reason = (
         F.when(or_zero(F.octet_length("payload")) == 0, "empty")
         .when(F.col("reading").isNull(), "not_object")

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.shapes import named, union_all
-from airtally.operators.skew import BusyKeys, max_group_rows
+from airtally.operators.skew import BusyKeys, block_rows, shuffle_tasks
 from airtally.sources.scratch import materialize
 
 _BLOCK = "_block"
 _SEED = "_seed"
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_TASK = 2
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -32,22 +34,27 @@ class Ordered:
 
     @classmethod
     def by(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], busy: BusyKeys | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        busy: BusyKeys | None = None,
+        prepare: Step = lambda rows: rows,
     ) -> "Ordered":
-        """Cut the busy keys into blocks of about equal size, however their rows are spread along `order`.
+        """Order what `prepare` makes of `rows`, with the busy keys cut into blocks of about equal size.
 
-        Range bounds come from a sample and differ from run to run, so the blocks are written down once.
+        `prepare` must not mix the keys of `busy`. Quiet keys are shuffled before it, so it needs no shuffle of its own.
+        Block bounds come from a sample and differ from run to run, so the blocks are written down once.
         """
         spark = rows.sparkSession
         busy = busy or BusyKeys.of(rows, keys)
         whole, cut = busy.split(rows)
         if whole is not None:
-            whole = whole.repartition(*keys)
+            whole = prepare(whole.repartition(*busy.keys))
         if cut is not None:
-            most = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-            blocks = min(math.ceil(busy.row_count / max_group_rows(spark)), most)
-            numbered = cut.repartitionByRange(blocks, *keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-            cut = materialize(numbered, "blocks")
+            blocks = min(math.ceil(busy.row_count / block_rows(spark)), _BLOCKS_PER_TASK * shuffle_tasks(spark))
+            ranged = prepare(cut).repartitionByRange(blocks, *keys, *order)
+            cut = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
         return cls(tuple(keys), tuple(order), whole, cut)
 
     @classmethod
@@ -59,9 +66,7 @@ class Ordered:
     def rows(self) -> DataFrame:
         return union_all(self.whole, self.cut).drop(_BLOCK)
 
-    def transform(
-        self, step: Callable[[DataFrame], DataFrame], also_by: Sequence[str] = (), then_by: Sequence[Column | str] = ()
-    ) -> "Ordered":
+    def transform(self, step: Step, also_by: Sequence[str] = (), then_by: Sequence[Column | str] = ()) -> "Ordered":
         """Apply a row-by-row step that keeps the other columns. `also_by` extends the key and `then_by` the order."""
         return replace(self._each(step, step), keys=(*self.keys, *also_by), order=(*self.order, *then_by))
 
@@ -80,30 +85,33 @@ class Ordered:
     def running(
         self,
         sums: Mapping[str, Column] | None = None,
+        minima: Mapping[str, Column] | None = None,
         maxima: Mapping[str, Column] | None = None,
         backward: bool = False,
+        with_own_row: bool = True,
     ) -> "Ordered":
-        """Add sums and maxima over each row and all earlier rows of its key, or all later ones if `backward`."""
-        sums, maxima = dict(sums or {}), dict(maxima or {})
-        totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+        """Add sums and extremes over each row and all earlier rows of its key, or all later ones if `backward`."""
+        kinds = {F.sum: sums or {}, F.min: minima or {}, F.max: maxima or {}}
+        inputs = {name: value for columns in kinds.values() for name, value in columns.items()}
+        totals = {name: aggregate(name) for aggregate, columns in kinds.items() for name in columns}
         direction = F.desc if backward else F.asc
         order = [direction(column) for column in self.order]
 
-        def accumulate(rows: DataFrame, window: WindowSpec, last_row: int = Window.currentRow) -> DataFrame:
-            frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        def accumulate(rows: DataFrame, window: WindowSpec, inclusive: bool = with_own_row) -> DataFrame:
+            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
             return rows.withColumns({name: total.over(frame) for name, total in totals.items()})
 
         def over_blocks(cut: DataFrame) -> DataFrame:
             per_block = cut.groupBy(*self.keys, _BLOCK).agg(*named(totals))
-            seeds = accumulate(per_block, Window.partitionBy(*self.keys).orderBy(direction(_BLOCK)), last_row=-1)
+            seeds = accumulate(per_block, Window.partitionBy(*self.keys).orderBy(direction(_BLOCK)), inclusive=False)
             seed_first = Window.partitionBy(*self.keys, _BLOCK).orderBy(F.desc(_SEED), *order)
             return _without_seeds(accumulate(_with_seeds(cut, seeds), seed_first))
 
-        with_inputs = self.transform(lambda rows: rows.withColumns(sums | maxima))
+        with_inputs = self.transform(lambda rows: rows.withColumns(inputs))
         per_key = Window.partitionBy(*self.keys).orderBy(*order)
         return with_inputs._each(lambda whole: accumulate(whole, per_key), over_blocks)
 
-    def _each(self, on_whole: Callable[[DataFrame], DataFrame], on_cut: Callable[[DataFrame], DataFrame]) -> "Ordered":
+    def _each(self, on_whole: Step, on_cut: Step) -> "Ordered":
         whole = None if self.whole is None else on_whole(self.whole)
         return replace(self, whole=whole, cut=None if self.cut is None else on_cut(self.cut))
 

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import Span, bucket_end
 from airtally.functions.shapes import aggregate_per, named
-from airtally.operators.ordered import Ordered
-from airtally.operators.skew import BusyKeys
 from airtally.schemas import SERIES_TAGS
 
 
@@ -66,13 +64,6 @@ def summarise(wide: DataFrame, fields: Sequence[str], by: Sequence[str] = SERIES
     return aggregate_per(wide, by, "field", summaries)
 
 
-def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], busy: BusyKeys | None = None
-) -> DataFrame:
-    """Add `position`, which counts each key's rows from 1 in rising `order`."""
-    return Ordered.by(rows, keys, order, busy).running(sums={"position": F.lit(1)}).rows
-
-
 def highest_first(value: Column) -> list[Column]:
     """Rising sort keys for a falling `value`. NaN leads, as it does in Spark's own descending order."""
     return [~F.isnan(value), -value]

@@ -6,7 +6,7 @@ Both limits are session settings. They choose between plans and never change a r
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.shapes import union_all
@@ -16,10 +16,22 @@ BROADCAST_BYTES_SETTING = "spark.airtally.maxBroadcastBytes"
 MAX_LISTED_KEYS = 10_000
 SALTS = 32
 
+# A task gets through this many rows sooner than Spark could spread them over several.
+_SMALL_GROUP_ROWS = 50_000
+
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is given."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, "50000"))
+    """The most rows of one key that a single task is ever given."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, "500000"))
+
+
+def block_rows(spark: SparkSession) -> int:
+    """The size of the pieces that a busy key is cut into. A key of this size is never cut."""
+    return min(max_group_rows(spark), _SMALL_GROUP_ROWS)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -28,43 +40,48 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """The keys with more rows than one task should take.
+    """The values of `keys` that hold more than a task's fair share of the rows, or more than `max_group_rows`.
 
-    `row_count` is the number of rows that they hold. If they are too many to broadcast, `listed` is None and every
-    key is treated as busy.
+    `row_count` is the number of their rows and `test` finds those. If they are too many to list, `test` is None and
+    every key is treated as busy.
     """
 
-    listed: DataFrame | None
+    keys: tuple[Column | str, ...]
+    test: Column | None
     row_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "BusyKeys":
-        """Count the rows per key. A cheap superset of the real input, such as the raw scan, serves as `rows`."""
-        spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark))
-        found = sizes.limit(MAX_LISTED_KEYS + 1).toArrow()
-        if found.num_rows == 0:
-            return cls(None, 0)
-        if found.num_rows > MAX_LISTED_KEYS or found.nbytes > max_broadcast_bytes(spark):
-            return cls(None, rows.count())
-        return cls(spark.createDataFrame(found.drop_columns("count")), sum(found["count"].to_pylist()))
+    def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "BusyKeys":
+        """Count the rows per key. A cheap superset of the real input, such as the raw scan, serves as `rows`.
+
+        Keys are listed by their hash, which keeps the list small; a collision only makes a quiet key count as busy.
+        """
+        spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+        sizes = rows.groupBy(key_hash).count().where(F.col("count") > block_rows(spark))
+        largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).collect())
+        total = rows.count() if largest else 0
+        limit = min(max_group_rows(spark), total / shuffle_tasks(spark))
+        busy = {key: size for key, size in largest.items() if size > limit}
+        if len(busy) > MAX_LISTED_KEYS:
+            return cls(tuple(keys), None, total)
+        return cls(tuple(keys), key_hash.isin(list(busy)), sum(busy.values()))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-        """The rows of quiet keys and those of busy keys; None stands for a side that is known to be empty."""
+        """The rows of quiet keys and those of busy keys; None stands for a side that is known to be empty.
+
+        Spark moves these filters down to the scan, so neither side pays for the other's shuffles.
+        """
         if self.row_count == 0:
             return rows, None
-        if self.listed is None:
+        if self.test is None:
             return None, rows
-        keys = self.listed.columns
-        listed = F.broadcast(self.listed.toDF(*(f"_busy_{key}" for key in keys)))
-        matches = [F.col(key).eqNullSafe(F.col(f"_busy_{key}")) for key in keys]
-        return rows.join(listed, matches, "left_anti"), rows.join(listed, matches, "left_semi")
+        return rows.where(~self.test), rows.where(self.test)
 
     def route(
         self, rows: DataFrame, quiet: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Compute one result in two ways: `quiet` may hold a key in one task, `busy` must not."""
-        sides = zip((quiet, busy), self.split(rows))
+        sides = zip((quiet, busy), self.split(rows), strict=True)
         return union_all(*(compute(side) for compute, side in sides if side is not None))
 
 

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.shapes import named, row_per
+from airtally.functions.shapes import row_per
 from airtally.functions.values import is_finite
 from airtally.operators.ordered import Ordered
-from airtally.operators.readings import current_readings
-from airtally.operators.skew import BusyKeys
+from airtally.operators.readings import current_readings, identified
 
 
 def newest_first() -> Column:
@@ -21,24 +20,27 @@ def timelines(
     archive: DataFrame, columns: Sequence[Column | str], keep: Column | None = None, order: Column | str = "event_time"
 ) -> Ordered:
     """`columns` of the current readings that pass `keep`, in `order` within each sensor."""
-    readings = current_readings(archive) if keep is None else current_readings(archive).where(keep)
-    busy = BusyKeys.of(archive, ["sensor_id"])
-    return Ordered.by(readings.select("sensor_id", "event_time", *columns), ["sensor_id"], [order], busy)
 
+    def kept_readings(versions: DataFrame) -> DataFrame:
+        readings = current_readings(versions)
+        return (readings if keep is None else readings.where(keep)).select("sensor_id", "event_time", *columns)
 
-def field_timelines(archive: DataFrame, fields: Sequence[str], order: Column | str = "event_time") -> Ordered:
+    return Ordered.by(identified(archive), ["sensor_id"], [order], prepare=kept_readings)
+
+
+def field_timelines(archive: DataFrame, fields: Sequence[str]) -> Ordered:
     """The finite `value`s of each sensor and `field`. Readings are shuffled wide and unfolded afterwards."""
     unfolded = row_per("field", {field: {"value": F.col(field)} for field in fields})
-    return timelines(archive, fields, order=order).transform(
+    return timelines(archive, fields).transform(
         lambda rows: rows.select("*", unfolded).drop(*fields).where(is_finite("value")), also_by=["field"]
     )
 
 
-def runs(backwards: Ordered, value: str, **aggregates: Column) -> DataFrame:
+def runs(backwards: Ordered, value: str) -> DataFrame:
     """One row per longest stretch of readings with an equal `value`, in timelines ordered by `newest_first`.
 
-    It has `start_time`, `end_time`, `length`, `next_time` (of the reading that ended it, null if none did) and the
-    given aggregates. Walking back in time lets one pass find both the end of a run and the reading after it.
+    It has `start_time`, `end_time`, `length` and `next_time` (of the reading that ended it, null if none did).
+    Walking back in time lets one pass find both the end of a run and the reading after it.
     """
     followed = backwards.with_previous(next_time="event_time", next_value=value)
     ends_run = ~F.col(value).eqNullSafe(F.col("next_value"))
@@ -50,7 +52,6 @@ def runs(backwards: Ordered, value: str, **aggregates: Column) -> DataFrame:
             F.max("event_time").alias("end_time"),
             F.count("*").alias("length"),
             F.max(F.when(ends_run, F.col("next_time"))).alias("next_time"),
-            *named(aggregates),
         )
         .drop("run")
     )

@@ -12,7 +12,7 @@ from airtally.operators import messages
 from airtally.plans.moments import RESTART_CUTS, TOPIC_CUTS
 from airtally.schemas import METRICS, WIRE_FIELDS
 from airtally.sources import files
-from airtally.sources.dataset import read_catalog, read_messages, read_table, recorded_topic
+from airtally.sources.dataset import read_catalog, read_messages, read_samples, recorded_topic
 from airtally.sources.frames import small_table
 from airtally.sources.quarantine import QUARANTINE_TABLE, sort_out
 from airtally.sources.scratch import new_folder
@@ -44,7 +44,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the device samples as wire readings keyed by sensor, and decode what was published."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    samples = read_table(spark, data_dir, "device_samples")
+    samples = read_samples(spark, data_dir)
     topic.publish(messages.encode(messages.samples_to_readings(samples, read_catalog(spark, data_dir))))
     published = topic.read(spark).withColumn("text", F.col("payload").cast("string"))
     return messages.decode(published).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import schemas
+from airtally.sources.frames import dealt_out_if_small
 from airtally.sources.topic import FolderTopic
 
 TABLES = {
@@ -43,6 +44,12 @@ def recorded_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(stream_path(data_dir, "sensor_messages"))
 
 
+def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw measurements as the devices take them, spread out for encoding."""
+    samples = read_table(spark, data_dir, "device_samples")
+    return dealt_out_if_small(samples, stream_path(data_dir, "device_samples"), by="sample_id")
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered sensors and where they were installed."""
     return read_table(spark, data_dir, "sensor_catalog")

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from airtally.sources import files
 
+_ROW_GROUP_BYTES = 32 * 2**20
+
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to have no rows, so that joins and unions with it cost nothing."""
@@ -31,6 +33,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty(spark, schema)
 
 
+def dealt_out_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Spread what was read from `path` over all cores if it has less than a Parquet row group for each.
+
+    This pays where the work per row, such as encoding or decoding JSON, costs far more than a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.total_bytes(rows.sparkSession, path) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, by) if is_small else rows
+
+
 def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run `write` and return the number of rows that went through it, without a second pass."""
     written = Observation()

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.schemas import MESSAGES
-from airtally.sources import files
+from airtally.sources.frames import dealt_out_if_small
 
 _KAFKA_SCHEME = "kafka://"
-_ROW_GROUP_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -57,12 +56,13 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = {"maxFilesPerTrigger": self.max_per_batch} if self.max_per_batch else {}
-        reader = spark.readStream.schema(MESSAGES).options(**options)
-        return self._spread(reader.parquet(self.path, recursiveFileLookup=True))
+        messages = spark.readStream.schema(MESSAGES).options(**options).parquet(self.path, recursiveFileLookup=True)
+        return dealt_out_if_small(messages, self.path, by="msg_offset")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return self._spread(spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True))
+        messages = spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return dealt_out_if_small(messages, self.path, by="msg_offset")
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, stamped with the time of the call and with positions that are unique within it."""
@@ -74,13 +74,6 @@ class FolderTopic:
             "payload",
         ).write.parquet(self.path, "append")
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Decoding costs far more than a shuffle, so a folder with less than a row group per core is dealt out."""
-        spark = messages.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        is_small = files.total_bytes(spark, self.path) < cores * _ROW_GROUP_BYTES
-        return messages.repartition(cores, "msg_offset") if is_small else messages
-
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
