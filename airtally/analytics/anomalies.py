@@ -1,17 +1,20 @@
 """Anomalies: which rules fire, how long they last, and spikes that stay under the thresholds."""
 
+import itertools
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag, broken_rule_names, is_anomalous
+from airtally.functions.rules import DEFAULT_RULES, Rule, Rules, anomaly_flag, broken_rule_names, is_anomalous
 from airtally.functions.shapes import aggregate_per, named
 from airtally.functions.values import array_median, finite, flag_to_int
 from airtally.operators.readings import current_readings
 from airtally.operators.timelines import field_timelines, timelines
 
 SPIKY_METRICS = ("temperature", "pm2_5", "pm10")
+TRIAL_PERCENTS = (80, 90, 100, 110, 125)
 
 
 def verdicts(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,6 +51,24 @@ def rule_breakdown(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def bound_trials(
+    archive: DataFrame, rules: Rules = DEFAULT_RULES, percents: Sequence[int] = TRIAL_PERCENTS
+) -> DataFrame:
+    """The readings and sensors that each rule would have flagged with its bound at each of `percents` of itself."""
+
+    def trial(rule: Rule, percent: int) -> dict[str, Column]:
+        moved = replace(rule, bound=rule.bound * percent / 100)
+        labels = {"rule": F.lit(rule.name), "percent": F.lit(percent), "bound": F.lit(moved.bound)}
+        return labels | {"breaches": F.count_if(moved.is_broken())}
+
+    trials = dict(enumerate(itertools.starmap(trial, itertools.product(rules, percents))))
+    return (
+        aggregate_per(current_readings(archive), ["sensor_id"], "trial", trials)
+        .groupBy("rule", "percent", "bound")
+        .agg(F.sum("breaches").alias("breach_count"), F.count_if(F.col("breaches") > 0).alias("sensor_count"))
+    )
+
+
 def episodes(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each sensor's unbroken runs of anomalous readings. Only a normal reading ends one, never a pause.
 

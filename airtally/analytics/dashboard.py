@@ -26,6 +26,9 @@ CHART_PANELS = {"temperature": 5, "humidity": 6, "co2_ppm": 7, "aqi": 8, "pm2_5"
 ANOMALY_PANEL = 10
 PARTICULATE_NAMES = {"pm2_5": "PM2.5", "pm10": "PM10"}
 
+# Means that agree to this many decimals tie, so that the order of summation cannot decide a ranking.
+_RANKED_DECIMALS = 9
+
 
 def headline_figures(points: DataFrame, now: datetime) -> DataFrame:
     """All four figures in one pass: the last hour's points and anomalies, and the last five minutes' means."""
@@ -125,7 +128,7 @@ def tooltip_ranking(points: DataFrame, every: timedelta = BUCKET, sized_by: Data
 
     def plotted_values(some_points: DataFrame) -> DataFrame:
         values = series.downsample(some_points, METRICS, every).select(*SERIES_TAGS, "time", row_per("field", plotted))
-        return values.withColumn("shown", F.round("value", 9))
+        return values.withColumn("shown", F.rint(F.col("value") * 10**_RANKED_DECIMALS))
 
     busy = BusyKeys.of(points if sized_by is None else sized_by, [bucket_end("event_time", every)])
     order = [*series.highest_first(F.col("shown")), *SERIES_TAGS, "field"]

@@ -11,7 +11,14 @@ from airtally.functions.clock import DAY, SECOND
 from airtally.functions.shapes import aggregate_per, any_of
 from airtally.functions.values import flag_to_int, or_zero
 from airtally.operators.ordered import Ordered
-from airtally.operators.readings import POINT_KEY, clock_is_not_ahead, identified, located, sent_readings
+from airtally.operators.readings import (
+    POINT_KEY,
+    clock_is_not_ahead,
+    clock_is_not_reset,
+    identified,
+    located,
+    sent_readings,
+)
 from airtally.operators.windows import DEFAULT_WINDOWING
 from airtally.schemas import METRICS
 
@@ -95,3 +102,39 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         "before_time",
         F.col("arrived_at").alias("after_time"),
     )
+
+
+def clock_health(archive: DataFrame, lateness: timedelta = DEFAULT_WINDOWING.lateness) -> DataFrame:
+    """Per sensor: readings with no time, from the future, from a reset clock or later than `lateness`, and delays.
+
+    One reading from the future moves the watermark and closes the windows of the whole fleet.
+    """
+    sent = archive.where(F.col("sensor_id").isNotNull()).select("reading_id", "sensor_id", "event_time", "arrived_at")
+    delay = F.when(clock_is_not_ahead() & clock_is_not_reset(), clock.seconds_between("event_time", "arrived_at"))
+    return (
+        sent.distinct()
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(F.col("event_time").isNull()).alias("untimed_count"),
+            F.count_if(~clock_is_not_ahead()).alias("ahead_count"),
+            F.count_if(~clock_is_not_reset()).alias("reset_count"),
+            F.count_if(delay > lateness.total_seconds()).alias("late_count"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
+def partition_load(messages: DataFrame, batch_length: timedelta) -> DataFrame:
+    """Per topic partition: messages, bytes, its share of the topic, and its fullest batch, the earliest of equals."""
+    batches = messages.groupBy("msg_partition", clock.bucket_start("arrived_at", batch_length).alias("start")).agg(
+        F.count("*").alias("messages"), F.sum(or_zero(F.octet_length("payload"))).alias("bytes")
+    )
+    partitions = batches.groupBy("msg_partition").agg(
+        F.sum("messages").alias("message_count"),
+        F.sum("bytes").alias("payload_bytes"),
+        F.max("messages").alias("peak_messages"),
+        F.min_by("start", F.struct(-F.col("messages"), "start")).alias("peak_start"),
+    )
+    return partitions.withColumn("share", F.col("message_count") / messages.agg(F.count("*")).scalar())

@@ -44,9 +44,9 @@ def hourly_sensor_sketches(archive: DataFrame) -> DataFrame:
 
 def active_sensors(sketches: DataFrame) -> DataFrame:
     """Estimated distinct senders per hour, per day and overall. An hour may have any number of sketches."""
-    periods = {"hour": F.col("hour_start"), "day": bucket_start("hour_start", DAY), "all": F.lit(None).cast("timestamp")}
+    starts = {"hour": F.col("hour_start"), "day": bucket_start("hour_start", DAY), "all": F.lit(None).cast("timestamp")}
     return (
-        sketches.select("sketch", row_per("level", {level: {"period_start": start} for level, start in periods.items()}))
+        sketches.select("sketch", row_per("level", {level: {"period_start": start} for level, start in starts.items()}))
         .groupBy("level", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_sensors"))
     )

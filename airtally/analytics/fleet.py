@@ -5,15 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import DAY, HOUR, MINUTE, seconds_between, shifted
+from airtally.functions.clock import HOUR, MINUTE, seconds_between, shifted
 from airtally.functions.values import has_known_location, or_zero
-from airtally.operators.readings import clock_is_not_ahead, identified
+from airtally.operators.readings import clock_is_not_ahead, clock_is_not_reset, identified
 from airtally.operators.skew import join_lookup
 from airtally.operators.spans import along_cells, occupied_cells
 from airtally.operators.timelines import newest_first, runs, timelines
 
-LONGEST_DELAY = 30 * DAY
-
 
 def roll_call(archive: DataFrame, catalog: DataFrame, now: datetime, patience: timedelta = 5 * MINUTE) -> DataFrame:
     """Every sensor that is listed or has sent anything, as `unlisted`, `never_seen`, `silent` or `active`."""
@@ -40,7 +38,7 @@ def roll_call(archive: DataFrame, catalog: DataFrame, now: datetime, patience: t
 
 def outages(archive: DataFrame, shortest: timedelta = 3 * HOUR) -> DataFrame:
     """Gaps longer than `shortest` between a sensor's readings. A wrong clock would fake one, so those are left out."""
-    plausible = clock_is_not_ahead() & (F.col("event_time") >= shifted("arrived_at", -LONGEST_DELAY))
+    plausible = clock_is_not_ahead() & clock_is_not_reset()
     resumed = F.lead("first_time").over(along_cells("sensor_id"))
     return (
         occupied_cells(identified(archive).where(plausible), ["sensor_id"], "event_time", shortest)

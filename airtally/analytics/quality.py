@@ -12,7 +12,7 @@ from airtally.operators.medians import with_group_median
 from airtally.operators.readings import current_readings, located
 from airtally.operators.skew import BusyKeys
 from airtally.operators.timelines import timelines
-from airtally.schemas import MEASURED_METRICS, METRICS
+from airtally.schemas import MEASURED_METRICS
 
 
 def metric_profile(archive: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def metric_profile(archive: DataFrame) -> DataFrame:
             "reading_count": F.count("*"),
             "null_count": F.count_if(F.col(metric).isNull()),
             "nonfinite_count": F.count_if(~is_finite(metric)),
-            "out_of_range_count": F.count_if(~finite(metric).between(WIRE_LIMITS[metric].low, WIRE_LIMITS[metric].high)),
+            "out_of_range_count": F.count_if(~finite(metric).between(limits.low, limits.high)),
             "true_mean": F.avg(finite(metric)),
             "zero_filled_mean": F.avg(F.when(F.col(metric).isNull(), 0.0).otherwise(finite(metric))),
         }
-        for metric in METRICS
+        for metric, limits in WIRE_LIMITS.items()
     }
     return aggregate_per(current_readings(archive), ["sensor_id"], "field", profile)
 

@@ -1,13 +1,14 @@
 """Reports on the air itself: per location, per day, per band and on the map."""
 
 import itertools
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions import clock
-from airtally.functions.bands import METRIC_BANDS, aqi_label
+from airtally.functions.bands import METRIC_BANDS, aqi_label, settled
 from airtally.functions.clock import DAY, HOUR, SECOND, utc_day, utc_hour
 from airtally.functions.geo import is_on_earth
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
@@ -20,6 +21,9 @@ from airtally.operators.timelines import timelines
 from airtally.operators.versions import top_per_group
 from airtally.schemas import METRICS
 
+# The World Health Organization's 2021 guideline levels for a day's mean, in µg/m³.
+DAILY_LIMITS = {"pm2_5": 15.0, "pm10": 45.0}
+
 _REPORTED_MEANS = ("temperature", "humidity", "co2_ppm", "aqi")
 
 
@@ -88,6 +92,27 @@ def worst_locations(archive: DataFrame, count: int = 10) -> DataFrame:
     return worst.select("day", "position", "location", "avg_aqi", "reading_count")
 
 
+def limit_exceedances(
+    archive: DataFrame, limits: Mapping[str, float] = DAILY_LIMITS, fewest_hours: int = 18
+) -> DataFrame:
+    """Each location's daily mean against its limit; `exceeded` is null for a day with too few measured hours.
+
+    The mean is of hourly means, so that a burst of readings during a plume does not outweigh the rest of the day.
+    """
+    hours = (
+        current_readings(archive)
+        .groupBy("location", utc_day("event_time").alias("day"), utc_hour("event_time"))
+        .agg(*(F.avg(finite(field)).alias(field) for field in limits))
+    )
+    days = {
+        field: {"hour_count": F.count(field), "daily_mean": F.avg(field), "daily_limit": F.lit(float(limit))}
+        for field, limit in limits.items()
+    }
+    exceeded = F.when(F.col("hour_count") >= fewest_hours, settled("daily_mean") > F.col("daily_limit"))
+    measured = aggregate_per(hours, ["location", "day"], "field", days).where(F.col("hour_count") > 0)
+    return measured.withColumn("exceeded", exceeded)
+
+
 def daily_cycle(archive: DataFrame) -> DataFrame:
     """Count, mean, exact median and spread of each metric per location and hour of the day."""
     keys = ["location", "hour_of_day"]

@@ -45,6 +45,16 @@ def from_micros(instant: int | None) -> datetime | None:
     return None if instant is None else EPOCH + timedelta(microseconds=instant)
 
 
+def parse_seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def parse_moment(text: str) -> datetime:
+    """The instant that a setting names in ISO-8601, taken as UTC if it has no offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def interval_text(duration: timedelta) -> str:
     """A duration in the form that windows, watermarks and triggers take."""
     return f"{micros(duration)} microseconds"

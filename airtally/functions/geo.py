@@ -1,4 +1,4 @@
-"""Positions on a spherical Earth. Grids are laid over three dimensions, so poles and the date line are nothing special."""
+"""Positions on a spherical Earth. Grids have three dimensions, so poles and the date line are nothing special."""
 
 import math
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import floor_div
 from airtally.functions.values import is_finite
 
-TAG_ESCAPES = {",": r"\,", " ": r"\ ", "=": r"\=", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_TAG_ESCAPES = {",": r"\,", " ": r"\ ", "=": r"\=", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def escape_tag(value: Column) -> Column:
-    for character, escape in TAG_ESCAPES.items():
+    for character, escape in _TAG_ESCAPES.items():
         value = F.replace(value, F.lit(character), F.lit(escape))
     return value
 
@@ -37,3 +38,29 @@ def epoch_nanos(time: Column | str) -> Column:
 
 def line(series: Column, fields: Column, time: Column | str) -> Column:
     return F.concat_ws(" ", series, fields, epoch_nanos(time))
+
+
+def split_line(text: Column) -> tuple[Column, Column, Column]:
+    """The series key, the field set and the time of a line; the time is null if it is unreadable.
+
+    Numeric fields hold no spaces, so the line is cut from the right, whatever its tags hold.
+    """
+    tail = F.substring_index(text, " ", -2)
+    nanos = F.substring_index(tail, " ", -1).try_cast("bigint")
+    series = F.left(text, F.length(text) - F.length(tail) - 1)
+    return series, F.substring_index(tail, " ", 1), F.timestamp_micros(floor_div(nanos, 1000))
+
+
+def tag_value(series: Column, name: str) -> Column:
+    """The unescaped value of a tag; empty if the series key lacks it."""
+    value = F.regexp_extract(series, rf"(?s),{name}=(.*?)(?:,\w+=|\z)", 1)
+    for character, escape in _TAG_ESCAPES.items():
+        value = F.replace(value, F.lit(escape), F.lit(character))
+    return value
+
+
+def field_value(fields: Column, name: str) -> Column:
+    """The number in a field, integer or not; null if the field set lacks it."""
+    listed, label = F.concat(F.lit(","), fields), f",{name}="
+    number = F.rtrim(F.substring_index(F.substring_index(listed, label, -1), ",", 1), F.lit("i"))
+    return F.when(listed.contains(label), number.try_cast("double"))

@@ -45,6 +45,12 @@ def rules_with(**bounds: float) -> Rules:
     return tuple(replace(rule, bound=bounds.get(rule.name, rule.bound)) for rule in DEFAULT_RULES)
 
 
+def parse_bounds(text: str) -> Rules:
+    """The default rules with the bounds that a setting such as `hot=35,co2=900` changes."""
+    pairs = (entry.split("=") for entry in text.split(","))
+    return rules_with(**{name.strip(): float(bound) for name, bound in pairs})
+
+
 def is_anomalous(rules: Rules = DEFAULT_RULES) -> Column:
     """True if a rule is broken; otherwise null if a tested metric is missing; otherwise false."""
     return any_of(rule.is_broken() for rule in rules)

@@ -1,7 +1,7 @@
 """Arranging columns and rows: naming expressions, choosing among them, unfolding them, and stacking results."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +28,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with a costly `value` computed once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def row_per(label: str, rows: LabelledRows) -> Column:
     """One output row for each entry of `rows`: its key in the column `label`, followed by its columns."""
     return F.inline(F.array(*(F.struct(F.lit(key).alias(label), *named(row)) for key, row in rows.items())))

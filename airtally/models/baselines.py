@@ -1,20 +1,22 @@
 """A sensor's normal level and spread, found by sigma clipping: drop what lies far out, measure again, and repeat."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.analytics.anomalies import SPIKY_METRICS
-from airtally.functions.shapes import aggregate_per, evaluated_once, named
+from airtally.functions.shapes import aggregate_per, named
 from airtally.functions.values import finite
-from airtally.operators.readings import current_readings
+from airtally.operators.readings import current_readings, identified
 from airtally.operators.skew import BusyKeys, join_lookup
 from airtally.sources.scratch import materialize
 
 _KEYS = ("sensor_id", "field")
-_RESULT = (*_KEYS, "value_count", "kept_count", "baseline", "spread")
+_OUTCOME = ("value_count", "kept_count", "baseline", "spread")
 
 
 @dataclass(frozen=True)
@@ -36,39 +38,41 @@ def baselines(
     archive: DataFrame, fields: Sequence[str] = SPIKY_METRICS, clipping: Clipping = DEFAULT_CLIPPING
 ) -> DataFrame:
     """Per sensor and field: the number of values, and the number, mean and spread of those that survive clipping."""
-    values = current_readings(archive).select("sensor_id", *(finite(field).alias(field) for field in fields))
-    return BusyKeys.of(archive, ["sensor_id"]).route(
-        values,
-        quiet=lambda rows: _clip_in_arrays(rows, fields, clipping),
-        busy=lambda rows: _clip_in_passes(rows, fields, clipping),
+
+    def measured(versions: DataFrame) -> DataFrame:
+        return current_readings(versions).select("sensor_id", *(finite(field).alias(field) for field in fields))
+
+    sent = identified(archive)
+    return BusyKeys.of(sent, ["sensor_id"]).route(
+        sent,
+        quiet=lambda rows: _clip_in_arrays(measured(rows.repartition("sensor_id")), fields, clipping),
+        busy=lambda rows: _clip_in_passes(measured(rows), fields, clipping),
     )
 
 
 def _clip_in_arrays(readings: DataFrame, fields: Sequence[str], clipping: Clipping) -> DataFrame:
     """For sensors known to be small: all passes run on an array of the values, after a single shuffle."""
+    sigmas, margin, most_passes = astuple(clipping)
 
-    def measure(values: Column, count_before: Column) -> Column:
-        def with_spread(total: Column) -> Column:
-            mean = total / F.size(values)
-            squares = F.aggregate(values, F.lit(0.0), lambda sofar, value: sofar + (value - mean) * (value - mean))
-            state = {"baseline": mean, "spread": F.sqrt(squares / F.size(values))}
-            return F.struct(*named(state | {"kept": values, "settled": F.size(values) == count_before}))
-
-        return F.aggregate(values, F.lit(0.0), lambda sofar, value: sofar + value, with_spread)
+    def clip(values: np.ndarray) -> tuple[int, int, float, float]:
+        kept = values
+        for _ in range(most_passes):
+            is_near = np.abs(kept - kept.mean()) <= sigmas * kept.std() + margin
+            if is_near.all():
+                break
+            kept = kept[is_near]
+        return len(values), len(kept), kept.mean(), kept.std()
 
-    def clip(state: Column, _: Column) -> Column:
-        near = F.filter(state["kept"], lambda value: F.abs(value - state["baseline"]) <= clipping.reach(state["spread"]))
-        measured = evaluated_once(near, lambda kept: F.when(F.size(kept) > 0, measure(kept, F.size(state["kept"]))))
-        return F.when(state["settled"], state).otherwise(F.coalesce(measured, state))
+    @F.pandas_udf("value_count bigint, kept_count bigint, baseline double, spread double")
+    def clip_each(arrays: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, arrays), columns=_OUTCOME)
 
     arrays = {field: {"values": F.collect_list(field)} for field in fields}
-    passes = F.array_repeat(F.lit(0), clipping.most_passes)
     return (
-        aggregate_per(readings.repartition("sensor_id"), ["sensor_id"], "field", arrays)
+        aggregate_per(readings, ["sensor_id"], "field", arrays)
         .where(F.size("values") > 0)
-        .select("*", F.inline(F.array(F.aggregate(passes, measure(F.col("values"), F.lit(-1)), clip))))
-        .withColumns({"value_count": F.size("values").cast("bigint"), "kept_count": F.size("kept").cast("bigint")})
-        .select(*_RESULT)
+        .select(*_KEYS, clip_each("values").alias("outcome"))
+        .select(*_KEYS, "outcome.*")
     )
 
 
@@ -104,4 +108,4 @@ def _clip_in_passes(readings: DataFrame, fields: Sequence[str], clipping: Clippi
         if state.where((F.col("low") < floor) | (F.col("high") > ceiling)).isEmpty():
             break
         state = measure(state.withColumns({"low": F.greatest("low", floor), "high": F.least("high", ceiling)}))
-    return state.select(*_RESULT)
+    return state.select(*_KEYS, *_OUTCOME)

@@ -42,7 +42,8 @@ def anomaly_risk(archive: DataFrame, learn_before: datetime, rules: Rules = DEFA
         probability = F.col("previous").cast("double")
     else:
         # Reweighted least squares needs a handful of passes over the examples, where gradient methods need dozens.
-        model = GeneralizedLinearRegression(family="binomial", labelCol="actual", regParam=0.001, tol=0.01).fit(training)
+        logistic = GeneralizedLinearRegression(family="binomial", labelCol="actual", regParam=0.001, tol=0.01)
+        model = logistic.fit(training)
         probability = 1 / (1 + F.exp(-linear_score(list(features), model.coefficients, model.intercept)))
     return ahead.select("sensor_id", "hour_start", "actual", "previous", probability.alias("probability"))
 

@@ -56,9 +56,8 @@ def _first_guesses(hours: DataFrame, hours_ahead: int) -> DataFrame:
     last_known = hours_around(["location"], -hours_ahead, -hours_ahead)
     recent = hours_around(["location"], -hours_ahead - _RECENT_HOURS + 1, -hours_ahead)
     usual = wave_at(F.col("hour_start"))
-    known = hours.withColumns(
-        {"naive": F.max("actual").over(last_known), "departure": F.percentile(F.col("actual") - usual, 0.5).over(recent)}
-    )
+    departure = F.percentile(F.col("actual") - usual, 0.5).over(recent)
+    known = hours.withColumns({"naive": F.max("actual").over(last_known), "departure": departure})
     return known.where(F.col("naive").isNotNull()).select(
         "location",
         "hour_start",

@@ -32,10 +32,11 @@ def learn_shares(readings: DataFrame) -> DataFrame:
 
 
 def fill_fine_particulates(archive: DataFrame, learn_before: datetime) -> DataFrame:
-    """An `estimate` for each reading from `learn_before` on that has a PM10; none if there was nothing to learn from."""
+    """An `estimate` for each reading from `learn_before` on that has a PM10; none with nothing to learn from."""
     readings, is_past = current_readings(archive), F.col("event_time") < learn_before
     shares = materialize(learn_shares(readings.where(is_past)), "fine-shares")
-    sensors, fleet_log_share = shares.agg(F.count("*"), or_zero(F.try_divide(F.sum("log_sum"), F.sum("examples")))).first()
+    pooled = or_zero(F.try_divide(F.sum("log_sum"), F.sum("examples")))
+    sensors, fleet_log_share = shares.agg(F.count("*"), pooled).first()
 
     wanted = readings.where(~is_past & is_finite("pm10") & F.lit(sensors > 0))
     wanted = wanted.select("sensor_id", "event_time", finite("pm2_5").alias("observed"), "pm10")

@@ -62,7 +62,8 @@ def _with_radius(points: DataFrame, wanted: int, within_km: float) -> DataFrame:
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("alongside", F.collect_list("spot").over(alongside))
         .withColumn("radius", F.least(F.get(distances, wanted - 1), F.lit(within_km)) + _SLACK_KM)
-        .select("neighbor_id", "spot", "radius", F.floor(F.log2((within_km + _SLACK_KM) / F.col("radius"))).alias("level"))
+        .withColumn("level", F.floor(F.log2((within_km + _SLACK_KM) / F.col("radius"))))
+        .select("neighbor_id", "spot", "radius", "level")
     )
 
 

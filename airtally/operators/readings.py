@@ -8,7 +8,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTE, shifted
+from airtally.functions.clock import DAY, MINUTE, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag
 from airtally.functions.values import or_zero, stored_location
 from airtally.operators.versions import latest
@@ -17,6 +17,7 @@ from airtally.schemas import METRICS
 POINT_KEY = ("event_time", "sensor_id", "location")
 READING_KEY = ("event_time", "sensor_id")
 CLOCK_TOLERANCE = MINUTE
+LONGEST_DELAY = 30 * DAY
 
 
 def identified(archive: DataFrame) -> DataFrame:
@@ -34,6 +35,11 @@ def clock_is_not_ahead() -> Column:
     return F.col("event_time") <= shifted("arrived_at", CLOCK_TOLERANCE)
 
 
+def clock_is_not_reset() -> Column:
+    """Whether a reading is recent enough to have been merely delayed."""
+    return F.col("event_time") >= shifted("arrived_at", -LONGEST_DELAY)
+
+
 def as_points(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Readings in stored form. The rules judge the values as sent; only then do missing metrics become 0."""
     return located(readings).withColumns({"is_anomaly": anomaly_flag(rules)} | {m: or_zero(m) for m in METRICS})

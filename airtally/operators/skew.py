@@ -8,8 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from airtally.functions.shapes import union_all
+from airtally.functions.values import or_zero
 
 GROUP_ROWS_SETTING = "spark.airtally.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.airtally.maxBroadcastBytes"
@@ -86,9 +88,15 @@ class BusyKeys:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """Size in memory of a table with flat columns, counted from its rows rather than estimated from its files."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return rows.agg(F.sum(sum(lengths, F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0
+    """Size in memory of a table without arrays or maps, counted from its rows rather than estimated from its files."""
+    return rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8)
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    return slot + or_zero(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

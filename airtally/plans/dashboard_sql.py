@@ -14,10 +14,12 @@ from airtally.plans.common_sql import (
     utc,
 )
 
-_PANEL = "CASE field WHEN 'temperature' THEN 5 WHEN 'humidity' THEN 6 WHEN 'co2_ppm' THEN 7 WHEN 'aqi' THEN 8 ELSE 9 END"
+_PANEL = """
+    CASE field WHEN 'temperature' THEN 5 WHEN 'humidity' THEN 6 WHEN 'co2_ppm' THEN 7 WHEN 'aqi' THEN 8 ELSE 9 END"""
 _VALUES = by_field("points", "sensor_id, location, event_time")
 _BUCKET_END = f"{bucket('event_time', 30)} + INTERVAL 30 SECOND"
-_ALL_MEANS = f"SELECT sensor_id, location, field, {_BUCKET_END} AS time, avg(value) AS value FROM {_VALUES} GROUP BY ALL"
+_ALL_MEANS = f"""
+    SELECT sensor_id, location, field, {_BUCKET_END} AS time, avg(value) AS value FROM {_VALUES} GROUP BY ALL"""
 
 
 def _recent(minutes: int, time: str = "event_time") -> str:
@@ -51,7 +53,8 @@ DASHBOARD_REFRESH = f"""
     )
     SELECT {_PANEL} AS panel, * FROM ({_recent_means(15)})
     UNION ALL SELECT panel, NULL, NULL, NULL, {NOW}, value FROM figures
-    UNION ALL SELECT 10, NULL, location, NULL, window_end, anomaly_count FROM windows WHERE {_recent(15, "window_end")}"""
+    UNION ALL SELECT 10, NULL, location, NULL, window_end, anomaly_count
+    FROM windows WHERE {_recent(15, "window_end")}"""
 
 READINGS_LAST_HOUR = f"WITH {POINTS} SELECT count(*) AS reading_count FROM points WHERE {_recent(60)}"
 

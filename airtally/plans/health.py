@@ -1,12 +1,13 @@
 """Jobs that watch the sensors, their data and its way through the topic."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import delivery, fleet, places, quality
 from airtally.plans.moments import NOW
 from airtally.sources.dataset import read_archive, read_catalog, read_messages
+from airtally.streaming.settings import READING_TRIGGER
 
 
 def sensor_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,16 @@ def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.offset_gaps(read_messages(spark, data_dir))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str, batch_length: timedelta = READING_TRIGGER) -> DataFrame:
+    """How evenly the topic's partitions are loaded, and the most messages that each brought in one batch."""
+    return delivery.partition_load(read_messages(spark, data_dir), batch_length)
+
+
+def sensor_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors send missing, future, reset or late times, and how long their readings take to arrive."""
+    return delivery.clock_health(read_archive(spark, data_dir))
+
+
 def fleet_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Which sensors are active, silent, never seen or not registered."""
     return fleet.roll_call(read_archive(spark, data_dir), read_catalog(spark, data_dir), now)

@@ -78,7 +78,8 @@ WATERMARK_DELAY_SWEEP = f"""
         FROM identified WHERE event_time <= arrived_at + INTERVAL 1 MINUTE
     ),
     fronts AS (
-        SELECT batch, max(max(event_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+        SELECT batch,
+               max(max(event_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
         FROM used GROUP BY batch
     ),
     judged AS (
@@ -98,6 +99,30 @@ LOST_OFFSETS = f"""
            lag({utc("arrived_at")}) OVER along AS before_time, {utc("arrived_at")} AS after_time
     FROM sensor_messages WINDOW along AS (PARTITION BY msg_partition ORDER BY msg_offset) QUALIFY missing_count > 0"""
 
+TOPIC_PARTITION_LOAD = f"""
+    WITH batches AS (
+        SELECT msg_partition, {bucket(utc("arrived_at"), 5)} AS start, count(*) AS messages,
+               sum(coalesce(octet_length(payload), 0)) AS bytes
+        FROM sensor_messages GROUP BY ALL
+    )
+    SELECT msg_partition, sum(messages)::BIGINT AS message_count, sum(bytes)::BIGINT AS payload_bytes,
+           max(messages) AS peak_messages, first(start ORDER BY messages DESC, start) AS peak_start,
+           sum(messages) / (SELECT count(*) FROM sensor_messages) AS share
+    FROM batches GROUP BY msg_partition"""
+
+SENSOR_CLOCK_HEALTH = f"""
+    WITH {ARCHIVE},
+    sent AS (
+        SELECT DISTINCT reading_id, sensor_id, (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS delay,
+               CASE WHEN delay BETWEEN -60 AND 30 * 86400 THEN delay END AS plausible
+        FROM archive WHERE sensor_id IS NOT NULL
+    )
+    SELECT sensor_id, count(*) AS reading_count, count(*) - count(delay) AS untimed_count,
+           count(*) FILTER (delay < -60) AS ahead_count, count(*) FILTER (delay > 30 * 86400) AS reset_count,
+           count(*) FILTER (plausible > 120) AS late_count,
+           avg(plausible) AS mean_delay_seconds, max(plausible) AS max_delay_seconds
+    FROM sent GROUP BY sensor_id"""
+
 FLEET_STATUS = f"""
     WITH {ARCHIVE},
     senders AS (

@@ -22,7 +22,8 @@ LAST_KNOWN_VALUES = f"""
 
 LOCATION_SERIES = f"""
     WITH {READINGS}
-    SELECT location, {bucket("event_time", 30)} + INTERVAL 30 SECOND AS time, {each("avg(@) FILTER (isfinite(@)) AS @")},
+    SELECT location, {bucket("event_time", 30)} + INTERVAL 30 SECOND AS time,
+           {each("avg(@) FILTER (isfinite(@)) AS @")},
            count(*) AS reading_count, count(DISTINCT sensor_id) AS sensor_count
     FROM readings GROUP BY ALL"""
 

@@ -1,17 +1,31 @@
 """Finding the ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.functions.clock import Span, parse_moment, parse_seconds
+from airtally.functions.rules import Rules, parse_bounds
 from airtally.plans import dashboard, estimates, health, history, ingest, models, reports, storage, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOB_MODULES = (ingest, streams, storage, dashboard, history, reports, health, estimates, models)
 
+# How a job's keyword of each type is read from text.
+_PARSERS = {
+    str | None: str,
+    date: date.fromisoformat,
+    datetime: parse_moment,
+    timedelta: parse_seconds,
+    Span: lambda text: Span(*map(parse_moment, text.split("/"))),
+    Sequence[datetime]: lambda text: [parse_moment(part) for part in text.split(",")],
+    Rules: parse_bounds,
+}
+
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
     """The public functions that a module defines, in the order of its text."""
@@ -24,3 +38,16 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     return {name: job for module in JOB_MODULES for name, job in jobs_of(module).items()}
+
+
+def parse_keywords(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """The keyword arguments of `job` that texts of the form `name=value` give."""
+    parameters = inspect.signature(job).parameters.values()
+    parsers = {each.name: _PARSERS[each.annotation] for each in parameters if each.default is not each.empty}
+    keywords = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{job.__name__} has no keyword {name}; it takes: {', '.join(parsers) or 'none'}")
+        keywords[name] = parsers[name](text)
+    return keywords

@@ -19,7 +19,8 @@ from airtally.sources.scratch import new_folder
 from airtally.sources.store import POINT_COLUMNS, Store
 from airtally.sources.tables import KeyedTable
 from airtally.sources.topic import FolderTopic
-from airtally.streaming.processor import READING_BRANCH, WINDOW_BRANCH, BatchReport, Processor, run_from_environment
+from airtally.streaming.deployment import Deployment
+from airtally.streaming.processor import READING_BRANCH, WINDOW_BRANCH, BatchReport, Processor
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import WITHOUT_PAUSE, await_all
 from airtally.streaming.settings import ProcessorSettings
@@ -89,8 +90,9 @@ def run_processor_with_restart(
     the live tables.
     """
     home, replay = new_folder(spark, "processor"), Replay(read_messages(spark, data_dir), cuts)
+    environment = {"AIRTALLY_HOME": home, "AIRTALLY_SOURCE": replay.inbox, "AIRTALLY_DRAIN": "true"}
     for _ in replay.deliver():
-        run_from_environment(spark, {"AIRTALLY_HOME": home, "AIRTALLY_SOURCE": replay.inbox, "AIRTALLY_DRAIN": "true"})
+        Deployment(spark, environment).process()
     return Store(spark, home).inventory()
 
 
@@ -117,7 +119,8 @@ def live_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     home = new_folder(spark, "external-store")
     outbox = f"{home}/outbox"
-    targets = {f"{name}_target": f"{LINE_FILES_PREFIX}{outbox}/branch={name}" for name in (READING_BRANCH, WINDOW_BRANCH)}
+    branches = (READING_BRANCH, WINDOW_BRANCH)
+    targets = {f"{branch}_target": f"{LINE_FILES_PREFIX}{outbox}/branch={branch}" for branch in branches}
     files.make_folder(spark, outbox)
     Processor(spark, _backlog_settings(home, data_dir, **targets)).run()
     line = F.col("value")

@@ -28,6 +28,11 @@ def worst_locations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.worst_locations(read_archive(spark, data_dir))
 
 
+def daily_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's daily mean of fine and coarse particulates, judged against the health guideline."""
+    return reports.limit_exceedances(read_archive(spark, data_dir))
+
+
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual level and spread of every metric per location and hour of the day."""
     return reports.daily_cycle(read_archive(spark, data_dir))
@@ -63,6 +68,11 @@ def anomaly_rule_breakdown(spark: SparkSession, data_dir: str, rules: Rules = DE
     return anomalies.rule_breakdown(read_archive(spark, data_dir), rules)
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many readings and sensors each rule would have flagged with a stricter or a looser bound."""
+    return anomalies.bound_trials(read_archive(spark, data_dir), rules)
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each sensor's runs of anomalous readings, with their start, end and recovery."""
     return anomalies.episodes(read_archive(spark, data_dir), rules)

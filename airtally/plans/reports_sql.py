@@ -70,6 +70,17 @@ WORST_LOCATIONS_DAILY = f"""
            location, avg_aqi, reading_count
     FROM days QUALIFY position <= 10"""
 
+DAILY_LIMIT_EXCEEDANCES = f"""
+    WITH {READINGS},
+    hours AS (
+        SELECT location, date_trunc('hour', event_time) AS hour_start, field, avg(value) AS mean
+        FROM {by_field("readings", "location, event_time", ("pm2_5", "pm10"))} WHERE isfinite(value) GROUP BY ALL
+    )
+    SELECT location, hour_start::DATE AS day, field, count(*) AS hour_count, avg(mean) AS daily_mean,
+           if(field = 'pm2_5', 15, 45)::DOUBLE AS daily_limit,
+           CASE WHEN hour_count >= 18 THEN round(daily_mean, 6) > daily_limit END AS exceeded
+    FROM hours GROUP BY location, day, field"""
+
 HOUR_OF_DAY_PROFILE = f"""
     WITH {READINGS}
     SELECT location, field, hour(event_time)::INT AS hour_of_day, count(*) AS value_count,
@@ -88,7 +99,8 @@ METRIC_CORRELATIONS = f"""
 AQI_GRID_MAP = f"""
     WITH {READINGS}
     SELECT event_time::DATE AS day, floor(latitude * 4)::INT AS cell_row, floor(longitude * 4)::INT AS cell_col,
-           count(*) AS reading_count, count(DISTINCT sensor_id) AS sensor_count, avg(aqi) AS avg_aqi, max(aqi) AS max_aqi
+           count(*) AS reading_count, count(DISTINCT sensor_id) AS sensor_count,
+           avg(aqi) AS avg_aqi, max(aqi) AS max_aqi
     FROM readings
     WHERE isfinite(aqi) AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
     GROUP BY ALL"""
@@ -137,6 +149,22 @@ ANOMALY_RULE_BREAKDOWN = f"""
            count(DISTINCT sensor_id) FILTER (broken) AS sensor_count
     FROM ({_BY_RULE}) GROUP BY location, rule"""
 
+THRESHOLD_SWEEP = f"""
+    WITH {READINGS},
+    rules (rule, field, usual) AS (
+        VALUES ('hot', 'temperature', 38), ('cold', 'temperature', -5), ('humidity', 'humidity', 92),
+               ('co2', 'co2_ppm', 1000), ('pm2_5', 'pm2_5', 50), ('aqi', 'aqi', 150)
+    ),
+    tried AS (
+        SELECT rule, "percent", sensor_id, usual * "percent" / 100 AS bound,
+               if(rule = 'cold', value < bound, value > bound) AS broken
+        FROM (SELECT *, unnest([80, 90, 100, 110, 125]) AS "percent" FROM rules)
+        JOIN {by_field("readings", "sensor_id")} USING (field)
+    )
+    SELECT rule, "percent", bound, count(*) FILTER (broken) AS breach_count,
+           count(DISTINCT sensor_id) FILTER (broken) AS sensor_count
+    FROM tried GROUP BY ALL"""
+
 ANOMALY_EPISODES = f"""
     WITH {READINGS},
     numbered AS (

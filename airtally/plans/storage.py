@@ -13,9 +13,10 @@ from airtally.operators.windows import window_statistics
 from airtally.plans.moments import ARCHIVE_CUTS, NOW
 from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.dataset import read_archive, recorded_topic
-from airtally.sources.line_sinks import READING_MEASUREMENT, WINDOW_MEASUREMENT, Measurement, write_line_files
+from airtally.sources.line_sinks import write_line_files
+from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
 from airtally.sources.scratch import materialize, new_folder
-from airtally.sources.store import HOURLY_POINT_TABLE, POINT_COLUMNS, RETENTION, Store
+from airtally.sources.store import HOURLY_POINT_TABLE, RETENTION, Store
 from airtally.sources.tables import KeyedTable
 from airtally.streaming.replay import deliveries
 
@@ -70,18 +71,18 @@ def incremental_hourly_rollup(spark: SparkSession, data_dir: str, cuts: Sequence
 
 def export_reading_points(spark: SparkSession, data_dir: str, lines_dir: str | None = None) -> DataFrame:
     """Write every point as a line of line protocol."""
-    stored = points(read_archive(spark, data_dir)).select(*POINT_COLUMNS)
-    return _export(stored, READING_MEASUREMENT, lines_dir).select(*SERIES_TAGS, "event_time", "line")
+    stored = points(read_archive(spark, data_dir))
+    return _export(READING_MEASUREMENT.encode(stored).select(*SERIES_TAGS, "event_time", "line"), lines_dir)
 
 
 def export_window_points(spark: SparkSession, data_dir: str, lines_dir: str | None = None) -> DataFrame:
     """Write every sliding window as a line of line protocol."""
-    windows = window_statistics(sent_readings(read_archive(spark, data_dir)))
-    return _export(windows, WINDOW_MEASUREMENT, lines_dir).select("location", "window_end", "series", "time_ns", "line")
+    encoded = WINDOW_MEASUREMENT.encode(window_statistics(sent_readings(read_archive(spark, data_dir))))
+    return _export(encoded.select("location", "window_end", "series", "time_ns", "line"), lines_dir)
 
 
-def _export(rows: DataFrame, measurement: Measurement, lines_dir: str | None) -> DataFrame:
-    """The rows are computed once, so that the lines returned are the lines written, to the last digit."""
-    encoded = measurement.encode(materialize(rows, "export"))
-    write_line_files(encoded, lines_dir or f"{new_folder(rows.sparkSession, 'export')}/lines")
-    return encoded
+def _export(encoded: DataFrame, lines_dir: str | None) -> DataFrame:
+    """The lines are computed once, so that those returned are those written, to the last digit."""
+    lines = materialize(encoded, "export")
+    write_line_files(lines, lines_dir or f"{new_folder(lines.sparkSession, 'export')}/lines")
+    return lines

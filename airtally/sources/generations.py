@@ -82,7 +82,7 @@ class Generations:
 
     def _finished(self) -> dict[int, date | None]:
         marks = (name.partition("_done_") for name in files.children(self.spark, self.markers))
-        return {int(number): date.fromisoformat(through) if through else None for number, done, through in marks if done}
+        return {int(number): date.fromisoformat(day) if day else None for number, done, day in marks if done}
 
     def _generation_folders(self) -> list[tuple[int, str, str]]:
         """Generation, kind and path of each, oldest first."""

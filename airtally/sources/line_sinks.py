@@ -13,37 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions import line_protocol
-from airtally.operators.windows import WINDOW_COUNTS, WINDOW_VALUES
-from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.frames import count_while_writing
 
 
-@dataclass(frozen=True)
-class Measurement:
-    """Which columns of a table become the tags, the fields and the time of its points."""
-
-    name: str
-    tags: tuple[str, ...]
-    floats: tuple[str, ...]
-    integers: tuple[str, ...]
-    time: str
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `series` key, its time as `time_ns`, and the whole `line`."""
-        fields = line_protocol.field_set(self.floats, self.integers)
-        return rows.withColumn("series", line_protocol.series_key(self.name, self.tags)).withColumns(
-            {
-                "time_ns": line_protocol.epoch_nanos(self.time).try_cast("bigint"),
-                "line": line_protocol.line(F.col("series"), fields, self.time),
-            }
-        )
-
-
-READING_MEASUREMENT = Measurement("sensor_reading", SERIES_TAGS, METRICS, ("is_anomaly",), "event_time")
-WINDOW_MEASUREMENT = Measurement("sensor_aggregation", ("location",), WINDOW_VALUES, WINDOW_COUNTS, "window_end")
-
-
 def write_line_files(encoded: DataFrame, folder: str) -> int:
     """Add the `line` column to `folder` as UTF-8 text files, and return the number of lines."""
     return count_while_writing(encoded.select("line"), lambda lines: lines.write.mode("append").text(folder))
@@ -67,7 +39,8 @@ class WriteEndpoint:
         """Post the `line` column from the executors, and return the number of lines."""
 
         def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"sent": [self.send(line for batch in batches for line in batch["line"].to_pylist())]})
+            lines = (line for batch in batches for line in batch["line"].to_pylist())
+            yield pa.record_batch({"sent": [self.send(lines)]})
 
         return encoded.select("line").mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 

@@ -7,7 +7,9 @@ from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout
 
 QUARANTINE_TABLE = Layout(
-    schema="msg_partition bigint, msg_offset bigint, arrived_at timestamp, reason string, msg_key binary, payload binary",
+    schema=(
+        "msg_partition bigint, msg_offset bigint, arrived_at timestamp, reason string, msg_key binary, payload binary"
+    ),
     key=("arrived_at", "msg_offset", "msg_partition"),
     version=("reason",),
     time="arrived_at",

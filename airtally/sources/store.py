@@ -13,6 +13,8 @@ from airtally.operators.readings import POINT_KEY, as_points, point_versions, se
 from airtally.operators.windows import DEFAULT_WINDOWING, WINDOW_VALUES, Windowing, window_statistics
 from airtally.schemas import METRICS, doubles
 from airtally.sources.frames import side_by_side
+from airtally.sources.line_sinks import write_line_files
+from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
 from airtally.sources.tables import KeyedTable, Layout
 
 RETENTION = timedelta(days=7)
@@ -31,7 +33,9 @@ READING_TABLE = Layout(
 
 # A window only ever gains readings, so its count orders its versions, whichever batch or run wrote them.
 WINDOW_TABLE = Layout(
-    schema=f"location string, window_end timestamp, {doubles(WINDOW_VALUES)}, anomaly_count bigint, reading_count bigint",
+    schema=(
+        f"location string, window_end timestamp, {doubles(WINDOW_VALUES)}, anomaly_count bigint, reading_count bigint"
+    ),
     key=("window_end", "location"),
     version=("reading_count",),
     time="window_end",
@@ -78,6 +82,17 @@ class Store:
             lambda: self.rebuild_windows(archive, windowing, rules),
         )
 
+    def export_lines(self, folder: str) -> int:
+        """Write both tables as line protocol under `folder`, and return the number of lines."""
+        points = write_line_files(READING_MEASUREMENT.encode(self.readings.read()), f"{folder}/readings")
+        return points + write_line_files(WINDOW_MEASUREMENT.encode(self.windows.read()), f"{folder}/windows")
+
+    def import_lines(self, folder: str) -> int:
+        """Upsert the history in another store's line-protocol dump. A point that is already here stays as it is."""
+        lines = self.spark.read.text(folder, recursiveFileLookup=True).toDF("line")
+        points = self.readings.upsert(READING_MEASUREMENT.decode(lines))
+        return points + self.windows.upsert(WINDOW_MEASUREMENT.decode(lines))
+
     def inventory(self) -> DataFrame:
         """Per location: the stored points, the stored windows, and the readings and anomalies in those windows."""
         points = self.readings.read().select("location", "event_time")
@@ -95,7 +110,9 @@ class Store:
     def points_with_origin(self) -> DataFrame:
         """The current points; `origin` says whether messages `inserted` or `replaced` a point, or it was `kept`."""
         from_message = F.col("msg_offset").isNotNull()
-        origin = F.when(F.bool_and(from_message), "inserted").when(F.bool_or(from_message), "replaced").otherwise("kept")
+        origin = (
+            F.when(F.bool_and(from_message), "inserted").when(F.bool_or(from_message), "replaced").otherwise("kept")
+        )
         values = F.max_by(F.struct(*METRICS, "is_anomaly"), F.struct(*READING_TABLE.version))
         return (
             self.readings.versions()
@@ -104,17 +121,9 @@ class Store:
             .select("sensor_id", "location", "event_time", "values.*", "origin")
         )
 
-    def compact(self, before: datetime | None = None) -> None:
-        """Compact both tables, or only their days that ended by `before`."""
-        side_by_side(self.spark, lambda: self.readings.compact(before), lambda: self.windows.compact(before))
-
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
         """Take the points and windows that are older than `retention` out of both tables."""
         if retention <= timedelta(0):
             raise ValueError("the retention period must be positive")
         limit = now - retention
         side_by_side(self.spark, lambda: self.readings.expire(limit), lambda: self.windows.expire(limit))
-
-    def spent_folders(self) -> list[str]:
-        """The folders of earlier runs that are no longer part of either table, for their owner to delete."""
-        return [*self.readings.spent_folders(), *self.windows.spent_folders()]

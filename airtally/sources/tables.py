@@ -33,6 +33,11 @@ class Layout:
     time: str
     deleted_when: str = "false"
 
+    @property
+    def keys_span_days(self) -> bool:
+        """Whether the versions of one key can lie on different days."""
+        return self.time not in self.key
+
 
 class KeyedTable:
     """A table of the given layout at `path`. It need not exist yet."""
@@ -62,7 +67,7 @@ class KeyedTable:
     def read(self, span: Span | None = None) -> DataFrame:
         """The current row of every key. Days with no upsert since they were rewritten need no shuffle."""
         layout, folders = self.layout, self._folders(span)
-        open_days = _upserted_days(folders) if layout.time in layout.key else {folder.day for folder in folders}
+        open_days = {folder.day for folder in folders} if layout.keys_span_days else _upserted_days(folders)
         current = self._scan([folder for folder in folders if folder.day not in open_days], span)
         if open_days:
             contested = self._scan([folder for folder in folders if folder.day in open_days], span)
@@ -72,7 +77,9 @@ class KeyedTable:
     def compact(self, before: datetime | None = None) -> None:
         """Rewrite the days with upserts, or those that ended by `before`, with one row per key in few files."""
         days = {day for day in _upserted_days(self._folders()) if before is None or day < _day_of(before)}
-        if days:
+        if days and self.layout.keys_span_days:
+            self._rewrite(self._compacted, clears_through=date.max)
+        elif days:
             self._rewrite(lambda folders: self._compacted([folder for folder in folders if folder.day in days]))
 
     def expire(self, limit: datetime) -> None:

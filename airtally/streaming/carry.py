@@ -18,7 +18,7 @@ from airtally.streaming.runner import Run
 
 @dataclass(frozen=True)
 class Carry:
-    """One batch's view of the state. Each batch writes a folder of its own, so a repeated one finds its input intact."""
+    """One batch's view of the state. Each batch writes its own folder, so a repeated one finds its input intact."""
 
     spark: SparkSession
     folder: str

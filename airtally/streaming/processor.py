@@ -1,10 +1,8 @@
 """The processor: two branches over one topic, one storing every reading and one keeping the window statistics."""
 
 import logging
-import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +11,13 @@ from airtally.operators.messages import accepted, decode, rejected
 from airtally.operators.readings import as_points
 from airtally.operators.windows import window_statistics
 from airtally.sources.frames import held
-from airtally.sources.line_sinks import READING_MEASUREMENT, WINDOW_MEASUREMENT
+from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
 from airtally.sources.quarantine import QUARANTINE_TABLE
 from airtally.sources.store import READING_TABLE, WINDOW_TABLE
 from airtally.sources.tables import KeyedTable
 from airtally.sources.topic import open_topic
-from airtally.streaming.runner import Run, await_all, await_first
-from airtally.streaming.settings import ProcessorSettings, home_folder
+from airtally.streaming.runner import await_all, await_first
+from airtally.streaming.settings import ProcessorSettings
 from airtally.streaming.targets import open_target
 
 log = logging.getLogger(__name__)
@@ -73,7 +71,7 @@ class Processor:
                 self.rejects.upsert(rejected(batch))
             self._report(BatchReport(READING_BRANCH, batch_id, written))
 
-        return self._run(READING_BRANCH, settings.reading_trigger).each_batch(self.decoded, handle)
+        return settings.run_of(READING_BRANCH, settings.reading_trigger).each_batch(self.decoded, handle)
 
     def start_windows(self) -> StreamingQuery:
         """Upsert the windows that each batch changes. A window that has closed ignores further readings."""
@@ -84,10 +82,7 @@ class Processor:
             self._report(BatchReport(WINDOW_BRANCH, batch_id, write(batch, batch_id)))
 
         windows = window_statistics(accepted(self.decoded), settings.windowing, settings.rules)
-        return self._run(WINDOW_BRANCH, settings.window_trigger).each_batch(windows, handle, "update")
-
-    def _run(self, branch: str, trigger: timedelta) -> Run:
-        return Run(f"{self.settings.checkpoints}/{branch}", None if self.settings.drain else trigger)
+        return settings.run_of(WINDOW_BRANCH, settings.window_trigger).each_batch(windows, handle, "update")
 
     def _report(self, report: BatchReport) -> None:
         if report.points == 0:
@@ -95,8 +90,3 @@ class Processor:
         log.info("batch %d of the %s branch wrote %d points", report.batch_id, report.branch, report.points)
         if self.on_batch is not None:
             self.on_batch(report)
-
-
-def run_from_environment(spark: SparkSession, environment: Mapping[str, str] = os.environ) -> None:
-    """The processor's entry point. Unless the environment says otherwise, its tables go into the shared folder."""
-    Processor(spark, ProcessorSettings.from_environment(home_folder(spark, environment), environment)).run()

@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
-
-from airtally.functions.rules import DEFAULT_RULES, Rules, rules_with
+from airtally.functions.clock import parse_seconds
+from airtally.functions.rules import DEFAULT_RULES, Rules, parse_bounds
 from airtally.operators.windows import DEFAULT_WINDOWING, Windowing
-from airtally.sources.scratch import shared_root
+from airtally.streaming.runner import Run
 
 DEFAULT_SOURCE = "kafka://localhost:9092/sensor-data"
 READING_TRIGGER = timedelta(seconds=5)
@@ -57,14 +56,9 @@ class ProcessorSettings:
         }
         return cls.under(home, **given)
 
-
-def home_folder(spark: SparkSession, environment: Mapping[str, str] = os.environ) -> str:
-    """Where a deployment keeps its tables and progress: `AIRTALLY_HOME`, or else `airtally` in the shared folder."""
-    return environment.get("AIRTALLY_HOME") or f"{shared_root(spark).rstrip('/')}/airtally"
-
-
-def _seconds(text: str) -> timedelta:
-    return timedelta(seconds=float(text))
+    def run_of(self, stream: str, trigger: timedelta) -> Run:
+        """Where the named stream saves its progress, and how it fires."""
+        return Run(f"{self.checkpoints}/{stream}", None if self.drain else trigger)
 
 
 def _switch(text: str) -> bool:
@@ -73,22 +67,17 @@ def _switch(text: str) -> bool:
     return text.lower() == "true"
 
 
-def _bounds(text: str) -> Rules:
-    pairs = (entry.split("=") for entry in text.split(","))
-    return rules_with(**{name.strip(): float(bound) for name, bound in pairs})
-
-
 _VARIABLES = {
     "AIRTALLY_SOURCE": ("source", str),
     "AIRTALLY_READINGS_TARGET": ("readings_target", str),
     "AIRTALLY_WINDOWS_TARGET": ("windows_target", str),
     "AIRTALLY_REJECTS_TABLE": ("rejects_table", str),
     "AIRTALLY_CHECKPOINTS": ("checkpoints", str),
-    "AIRTALLY_READING_TRIGGER_SECONDS": ("reading_trigger", _seconds),
-    "AIRTALLY_WINDOW_TRIGGER_SECONDS": ("window_trigger", _seconds),
-    "AIRTALLY_LATENESS_SECONDS": ("windowing", lambda text: Windowing(lateness=_seconds(text))),
+    "AIRTALLY_READING_TRIGGER_SECONDS": ("reading_trigger", parse_seconds),
+    "AIRTALLY_WINDOW_TRIGGER_SECONDS": ("window_trigger", parse_seconds),
+    "AIRTALLY_LATENESS_SECONDS": ("windowing", lambda text: Windowing(lateness=parse_seconds(text))),
     "AIRTALLY_DRAIN": ("drain", _switch),
     "AIRTALLY_MAX_PER_BATCH": ("max_per_batch", int),
     "AIRTALLY_TOKEN": ("token", str),
-    "AIRTALLY_BOUNDS": ("rules", _bounds),
+    "AIRTALLY_BOUNDS": ("rules", parse_bounds),
 }

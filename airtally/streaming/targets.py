@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from airtally.operators.versions import latest
 from airtally.sources import files
-from airtally.sources.line_sinks import Measurement, WriteEndpoint, write_line_files
+from airtally.sources.line_sinks import WriteEndpoint, write_line_files
+from airtally.sources.measurements import Measurement
 from airtally.sources.tables import KeyedTable, Layout
 
 LINE_FILES_PREFIX = "lines:"
