@@ -27,7 +27,8 @@ def climate_profiles(archive: DataFrame, profiles: int = 5, fewest_values: int =
         .drop("values"),
         "sensor-means",
     )
-    if sensors.isEmpty():
+    profiles = sensors.select(*means).distinct().limit(profiles).count()
+    if profiles < 2:
         return sensors.withColumn("cluster", F.lit(0))
     vectors = in_stable_order(sensors, "sensor_id").withColumn("means", feature_vector(means))
     scaled = StandardScaler(inputCol="means", outputCol="features", withMean=True).fit(vectors).transform(vectors)

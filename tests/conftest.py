@@ -5,27 +5,32 @@ from pathlib import Path
 
 import pytest
 
-from airtally.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from airtally.session import open_session, session_settings
-from airtally.sources import scratch
+from tests import awkward
+from tests.support import TIGHT_LIMITS, write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """The session's zone is far from UTC and off the hour, so that any dependence on it shows."""
+def spark(tmp_path_factory):
+    """The session's zone is far from UTC and off the hour, so that any dependence on it shows.
+
+    The inputs are too small to repay the JVM's optimising compiler, so it is switched off.
+    """
     session = open_session(
         "airtally-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    with scratch.tidying(session):
-        yield session
+    yield session
     session.stop()
 
 
@@ -40,8 +45,30 @@ def fleet_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_fleet_dir(data_root) -> str:
+    """Ten times as many, enough to learn rare faults from."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, spark) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, spark) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small inputs take the paths meant for hot keys and for lookups too large to broadcast."""
-    with session_settings(spark, {GROUP_ROWS_SETTING: "7", BROADCAST_BYTES_SETTING: "400"}):
+    with session_settings(spark, TIGHT_LIMITS):
+        yield
+
+
+@pytest.fixture(params=[{}, TIGHT_LIMITS], ids=["whole keys", "cut keys"])
+def either_plan(spark, request):
+    """Runs a test once with the plan for quiet keys and once with that for hot ones."""
+    with session_settings(spark, request.param):
         yield

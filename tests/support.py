@@ -1,6 +1,8 @@
 """Comparing results, and building small inputs."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,8 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally import schemas
+from airtally.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from airtally.plans.common_sql import READINGS
 from airtally.sources.dataset import TABLES
 
+# So low that small inputs take the plans meant for hot keys and for lookups too large to broadcast.
+TIGHT_LIMITS = {GROUP_ROWS_SETTING: "4", BROADCAST_BYTES_SETTING: "400"}
+
 START = datetime(2024, 1, 1, tzinfo=UTC)
 NAN = float("nan")
 INFINITY = float("inf")
@@ -98,6 +105,18 @@ def as_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return pa.table({name: _plain(table[name]) for name in table.column_names}).to_pandas()
 
 
+def current_readings_in(data_dir: str) -> pd.DataFrame:
+    """The current readings as SQL finds them, with NaN for every metric that is not finite."""
+    readings = as_pandas(query(data_dir, f"WITH {READINGS} SELECT * FROM readings"))
+    return readings.replace([INFINITY, -INFINITY], NAN)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-9) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits; null is not NaN."""
     actual, expected = (_comparable(rows) for rows in (actual, expected))

@@ -1,24 +1,94 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does, on ordinary, awkward and empty tables."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from airtally.plans.index import JOB_MODULES, jobs_of
-from tests.support import assert_same_rows, query
+from airtally.plans.index import JOB_MODULES, all_jobs, jobs_of
+from airtally.session import session_settings
+from tests.support import TIGHT_LIMITS, assert_same_rows, query
 
+JOBS = all_jobs()
 
-def stated_jobs() -> list:
-    cases = []
+# The jobs that have another plan for hot keys or for large lookups.
+WITH_SECOND_PLAN = (
+    "stream_enrich_samples",
+    "stream_anomaly_sessions",
+    "stream_band_changes",
+    "stream_corroborated_anomalies",
+    "rank_at_time",
+    "answer_panel_requests",
+    "field_series",
+    "rolling_day_particulates",
+    "smoothed_pm25",
+    "hour_of_day_profile",
+    "exposure_by_band",
+    "pollution_zones",
+    "anomaly_episodes",
+    "spike_readings",
+    "stuck_values",
+    "peer_deviation",
+    "sensor_location_history",
+)
+
+
+def find_statements() -> dict[str, str]:
+    found = {}
     for module in JOB_MODULES:
         if importlib.util.find_spec(f"{module.__name__}_sql"):
-            statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-            stated = {name: job for name, job in jobs_of(module).items() if name.upper() in statements}
-            cases += [pytest.param(job, statements[name.upper()], id=name) for name, job in stated.items()]
-    return cases
+            constants = vars(importlib.import_module(f"{module.__name__}_sql"))
+            found |= {name: constants[name.upper()] for name in jobs_of(module) if name.upper() in constants}
+    return found
+
+
+STATEMENTS = find_statements()
+
+
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The future results of the class's selected jobs. On small tables one job leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.cls.folder)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with session_settings(spark, getattr(request.cls, "settings", {})), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheFleet:
+    folder = "fleet_dir"
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches(self, results, fleet_dir, name):
+        assert_same_rows(results[name].result(), query(fleet_dir, STATEMENTS[name]))
+
+
+class TestOnAwkwardRows:
+    folder = "awkward_dir"
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches(self, results, awkward_dir, name):
+        assert results[name].result().num_rows > 0
+        assert_same_rows(results[name].result(), query(awkward_dir, STATEMENTS[name]))
+
+
+class TestWithEveryKeyHot:
+    folder = "awkward_dir"
+    settings = TIGHT_LIMITS
+
+    @pytest.mark.parametrize("name", WITH_SECOND_PLAN)
+    def test_matches(self, results, awkward_dir, name):
+        assert_same_rows(results[name].result(), query(awkward_dir, STATEMENTS[name]))
+
+
+class TestOnEmptyTables:
+    folder = "empty_dir"
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches(self, results, empty_dir, name):
+        assert_same_rows(results[name].result(), query(empty_dir, STATEMENTS[name]))
 
-@pytest.mark.parametrize(("job", "statement"), stated_jobs())
-def test_on_the_fleet(spark, fleet_dir, job, statement):
-    assert_same_rows(job(spark, fleet_dir), query(fleet_dir, statement))
+    @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+    def test_the_other_jobs_return_nothing(self, results, name):
+        assert results[name].result().num_rows == 0
