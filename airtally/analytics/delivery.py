@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions import clock
 from airtally.functions.clock import DAY, SECOND
 from airtally.functions.shapes import aggregate_per, any_of
-from airtally.functions.values import flag_to_int, or_zero
+from airtally.functions.values import or_zero
 from airtally.operators.ordered import Ordered
 from airtally.operators.readings import (
     POINT_KEY,
@@ -19,8 +19,10 @@ from airtally.operators.readings import (
     located,
     sent_readings,
 )
+from airtally.operators.skew import join_lookup
 from airtally.operators.windows import DEFAULT_WINDOWING
 from airtally.schemas import METRICS
+from airtally.sources.scratch import materialize
 
 DELAY_SECONDS = (0, 30, 120, 600, 3600)
 
@@ -56,31 +58,25 @@ def lateness_losses(
 ) -> DataFrame:
     """How many readings would have missed one or both of their two windows under each lateness allowance.
 
-    Readings of one batch and one window share their fate, so they are counted together before anything is ordered.
+    A batch's `front` is the newest time in all earlier batches. Only the batches are put in order, never the readings.
     """
-    groups = (
-        sent_readings(archive.where(clock_is_not_ahead()))
-        .groupBy(
-            clock.bucket_start("arrived_at", batch_length).alias("batch"),
-            clock.bucket_end("event_time", slide).alias("first_end"),
-        )
-        .agg(F.count("*").alias("readings"), F.max("event_time").alias("newest"))
+    usable = identified(archive).where(clock_is_not_ahead())
+    batched = usable.select("reading_id", "event_time", clock.bucket_start("arrived_at", batch_length).alias("batch"))
+    batches = batched.groupBy("batch").agg(F.max("event_time").alias("newest"))
+    fronts = Ordered.in_blocks(batches, [], ["batch"], clock.bucket_index("batch", DAY)).running(
+        maxima={"front": F.col("newest")}, with_own_row=False
     )
-    # Each group is listed twice: to be judged, and, after its whole batch was judged, to push the front forward.
-    steps = groups.withColumn("pushes", F.explode(F.array(F.lit(False), F.lit(True))))
-    judged = (
-        Ordered.in_blocks(steps, [], ["batch", "pushes"], clock.bucket_index("batch", DAY))
-        .running(maxima={"front": F.when(F.col("pushes"), F.col("newest"))})
-        .rows.where(~F.col("pushes"))
+    first_end = clock.bucket_end("event_time", slide)
+    judged = join_lookup(sent_readings(batched), materialize(fronts.rows, "fronts"), ["batch"]).select(
+        clock.micros_between(first_end, "front").alias("overdue")
     )
 
     def losses(delay: timedelta) -> dict[str, Column]:
-        watermark = clock.shifted("front", -delay)
-        missed = sum(flag_to_int(end <= watermark) for end in (F.col("first_end"), clock.shifted("first_end", slide)))
+        misses_first, misses_second = (F.col("overdue") >= clock.micros(by) for by in (delay, delay + slide))
         return {
-            "reading_count": or_zero(F.sum("readings")),
-            "missed_one": or_zero(F.sum(F.when(missed == 1, F.col("readings")))),
-            "missed_both": or_zero(F.sum(F.when(missed == 2, F.col("readings")))),
+            "reading_count": F.count("*"),
+            "missed_one": F.count_if(misses_first & ~misses_second),
+            "missed_both": F.count_if(misses_second),
         }
 
     return aggregate_per(judged, [], "delay_seconds", {seconds: losses(seconds * SECOND) for seconds in delay_seconds})

@@ -5,11 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Microsecond timestamps let time ranges skip Parquet row groups.
+# No result depends on these.
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default, this type has statistics, so time ranges skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Late readings leave many tiny files. At Spark's 4 MB each, they crowd the large files into a few tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Every micro-batch runs the same plans; these let all streams of the application share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

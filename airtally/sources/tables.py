@@ -119,12 +119,12 @@ class KeyedTable:
         return rows.withColumn("day", utc_day(self.layout.time))
 
     def _compacted(self, folders: list[DayFolder]) -> DataFrame:
-        """Rebalancing gives a small day one file and splits a large one. Time order lets short ranges skip pages."""
+        """Ranges of time give a small day one file and split a large one, so that a short span opens few files."""
         layout = self.layout
         fresh = self._scan([folder for folder in folders if not folder.rewritten])
         earlier = self._scan([folder for folder in folders if folder.rewritten])
         current = self._with_day(latest_with_count(fresh, earlier, layout.key, layout.version))
-        return current.hint("rebalance", "day").sortWithinPartitions("day", layout.time)
+        return current.repartitionByRange(layout.time, *layout.key).sortWithinPartitions("day", layout.time)
 
     def _rewrite(self, rows_from: Callable[[list[DayFolder]], DataFrame], clears_through: date | None = None) -> None:
         generation = self.generations.begin()

@@ -72,3 +72,10 @@ def either_plan(spark, request):
     """Runs a test once with the plan for quiet keys and once with that for hot ones."""
     with session_settings(spark, request.param):
         yield
+
+
+@pytest.fixture
+def narrow_shuffles(spark):
+    """A stream saves a state file per shuffle partition and batch, which is most of the cost of a hand-fed one."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield

@@ -16,6 +16,8 @@ from airtally.streaming.runner import Run, await_all
 from tests.streams import Inbox
 from tests.support import archive_of, assert_same_rows, at, frame, message, query, raw_message, reading, values
 
+pytestmark = pytest.mark.usefixtures("narrow_shuffles")
+
 
 def feed(spark, home: Path, name: str) -> tuple[Inbox, KeyedTable]:
     environment = {"AIRTALLY_HOME": str(home), "AIRTALLY_SOURCE": f"{home}/inbox", "AIRTALLY_DRAIN": "true"}

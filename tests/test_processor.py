@@ -15,6 +15,8 @@ from airtally.streaming.settings import ProcessorSettings
 from tests.streams import Inbox
 from tests.support import at, frame, message, messages_of, raw_message, values
 
+pytestmark = pytest.mark.usefixtures("narrow_shuffles")
+
 
 def processor_inbox(spark, home, on_batch=None, **others) -> Inbox:
     def drain(source: str) -> None:
