@@ -20,6 +20,7 @@ from airtally.operators.skew import BusyKeys
 from airtally.operators.timelines import timelines
 from airtally.operators.versions import top_per_group
 from airtally.schemas import METRICS
+from airtally.sources.scratch import materialize
 
 # The World Health Organization's 2021 guideline levels for a day's mean, in µg/m³.
 DAILY_LIMITS = {"pm2_5": 15.0, "pm10": 45.0}
@@ -129,7 +130,7 @@ def daily_cycle(archive: DataFrame) -> DataFrame:
         return listed.where(F.col("value_count") > 0).withColumn("median", array_median("values"))
 
     def spread_out(large: DataFrame) -> DataFrame:
-        values = large.unpivot(keys, list(METRICS), "field", "value")
+        values = materialize(large, "busy-hours").unpivot(keys, list(METRICS), "field", "value")
         medians = large_group_medians(values, [*keys, "field"], "value")
         return values.groupBy(*keys, "field").agg(*named(moments("value"))).join(medians, [*keys, "field"])
 

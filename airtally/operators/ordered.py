@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.shapes import named, union_all
-from airtally.operators.skew import BusyKeys, block_rows, shuffle_tasks
+from airtally.operators.skew import BusyKeys, max_group_rows, shuffle_tasks
 from airtally.sources.scratch import materialize
 
 _BLOCK = "_block"
 _SEED = "_seed"
-_BLOCKS_PER_TASK = 2
+# Blocks reach their tasks by hash, which is even only if there are many more blocks than tasks.
+_BLOCKS_PER_TASK = 32
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -44,17 +45,13 @@ class Ordered:
         """Order what `prepare` makes of `rows`, with the busy keys cut into blocks of about equal size.
 
         `prepare` must not mix the keys of `busy`. Quiet keys are shuffled before it, so it needs no shuffle of its own.
-        Block bounds come from a sample and differ from run to run, so the blocks are written down once.
         """
-        spark = rows.sparkSession
         busy = busy or BusyKeys.of(rows, keys)
         whole, cut = busy.split(rows)
         if whole is not None:
             whole = prepare(whole.repartition(*busy.keys))
         if cut is not None:
-            blocks = min(math.ceil(busy.row_count / block_rows(spark)), _BLOCKS_PER_TASK * shuffle_tasks(spark))
-            ranged = prepare(cut).repartitionByRange(blocks, *keys, *order)
-            cut = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
+            cut = _cut_into_blocks(prepare(cut), [*keys, *order], busy.row_count)
         return cls(tuple(keys), tuple(order), whole, cut)
 
     @classmethod
@@ -76,7 +73,7 @@ class Ordered:
         def add(rows: DataFrame, *block: str) -> DataFrame:
             return rows.withColumns(dict(columns(Window.partitionBy(*self.keys, *block).orderBy(*self.order))))
 
-        return self._each(add, lambda cut: _without_seeds(add(_with_seeds(cut, self._tails(cut, reach)), _BLOCK)))
+        return self._each(add, lambda cut: _without_seeds(add(self._seeded(cut, self._tails(cut, reach)), _BLOCK)))
 
     def with_previous(self, **columns: Column | str) -> "Ordered":
         """Add, under each given name, the value that the column has in the row before."""
@@ -105,7 +102,7 @@ class Ordered:
             per_block = cut.groupBy(*self.keys, _BLOCK).agg(*named(totals))
             seeds = accumulate(per_block, Window.partitionBy(*self.keys).orderBy(direction(_BLOCK)), inclusive=False)
             seed_first = Window.partitionBy(*self.keys, _BLOCK).orderBy(F.desc(_SEED), *order)
-            return _without_seeds(accumulate(_with_seeds(cut, seeds), seed_first))
+            return _without_seeds(accumulate(self._seeded(cut, seeds), seed_first))
 
         with_inputs = self.transform(lambda rows: rows.withColumns(inputs))
         per_key = Window.partitionBy(*self.keys).orderBy(*order)
@@ -115,6 +112,10 @@ class Ordered:
         whole = None if self.whole is None else on_whole(self.whole)
         return replace(self, whole=whole, cut=None if self.cut is None else on_cut(self.cut))
 
+    def _seeded(self, cut: DataFrame, seeds: DataFrame) -> DataFrame:
+        rows = union_all(cut.withColumn(_SEED, F.lit(False)), seeds.withColumn(_SEED, F.lit(True)))
+        return rows.repartition(shuffle_tasks(cut.sparkSession), *self.keys, _BLOCK)
+
     def _tails(self, cut: DataFrame, reach: int) -> DataFrame:
         """The last `reach` rows of each block, copied into the next `reach` blocks in case those are very short."""
         from_end = Window.partitionBy(*self.keys, _BLOCK).orderBy(*(F.desc(column) for column in self.order))
@@ -128,8 +129,14 @@ class Ordered:
         )
 
 
-def _with_seeds(cut: DataFrame, seeds: DataFrame) -> DataFrame:
-    return union_all(cut.withColumn(_SEED, F.lit(False)), seeds.withColumn(_SEED, F.lit(True)))
+def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str], row_count: int) -> DataFrame:
+    """Number consecutive blocks. A sort's ranges come from a sample, so the numbers are written down once."""
+    spark = rows.sparkSession
+    tasks = shuffle_tasks(spark)
+    size = min(math.ceil(row_count / (tasks * _BLOCKS_PER_TASK)), max_group_rows(spark))
+    in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
+    return materialize(in_order.withColumn(_BLOCK, block), "blocks")
 
 
 def _without_seeds(rows: DataFrame) -> DataFrame:

@@ -23,15 +23,10 @@ _SMALL_GROUP_ROWS = 50_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is ever given."""
+    """The most rows of one key that are ever sorted or collected as one group."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, "500000"))
 
 
-def block_rows(spark: SparkSession) -> int:
-    """The size of the pieces that a busy key is cut into. A key of this size is never cut."""
-    return min(max_group_rows(spark), _SMALL_GROUP_ROWS)
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
@@ -59,7 +54,7 @@ class BusyKeys:
         Keys are listed by their hash, which keeps the list small; a collision only makes a quiet key count as busy.
         """
         spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-        sizes = rows.groupBy(key_hash).count().where(F.col("count") > block_rows(spark))
+        sizes = rows.groupBy(key_hash).count().where(F.col("count") > min(max_group_rows(spark), _SMALL_GROUP_ROWS))
         largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).collect())
         total = rows.count() if largest else 0
         limit = min(max_group_rows(spark), total / shuffle_tasks(spark))

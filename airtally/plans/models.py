@@ -23,7 +23,7 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours at which a sensor's temperature or humidity shifted for good."""
+    """The hours at which a sensor's temperature, humidity or carbon dioxide shifted for good."""
     return level_shifts(read_archive(spark, data_dir))
 
 

@@ -81,11 +81,10 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     numbered = Ordered.by(rows, ["key"], ["id"]).running(sums={"position": F.lit(1)}).rows
     hot = numbered.withColumn("task", F.spark_partition_id()).where(F.col("key") == -1)
     wrong = F.count_if(F.col("position") != F.col("id") / 3 + 1).alias("wrong")
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = hot.groupBy("task").agg(F.count("*").alias("rows"), wrong).collect()
+    tasks = hot.groupBy("task").agg(F.count("*").alias("rows"), wrong).collect()
     assert sum(task.wrong for task in tasks) == 0
     assert sum(task.rows for task in tasks) == 200_000
-    assert max(task.rows for task in tasks) < 120_000
+    assert max(task.rows for task in tasks) < 40_000
 
 
 def test_a_lookup_is_measured_with_its_nested_text(spark):
