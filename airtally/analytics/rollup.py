@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR, bucket_index, bucket_start, utc_day
 from airtally.functions.shapes import union_all
-from airtally.functions.values import finite
+from airtally.functions.values import finite, or_zero
 from airtally.operators.readings import READING_KEY, identified, located
 from airtally.operators.versions import latest
 from airtally.sources.tables import KeyedTable, Layout
@@ -23,10 +23,10 @@ LEDGER_TABLE = Layout(
 HOURLY_TABLE = Layout(
     schema=(
         "location string, hour_start timestamp, reading_count bigint, avg_temperature double, min_temperature double, "
-        "max_temperature double, avg_pm2_5 double, avg_aqi double, increment bigint"
+        "max_temperature double, avg_pm2_5 double, avg_aqi double, revision bigint"
     ),
     key=("hour_start", "location"),
-    version=("increment",),
+    version=("revision",),
     time="hour_start",
     deleted_when="reading_count = 0",
 )
@@ -39,8 +39,8 @@ class HourlyRollup:
         self.ledger = KeyedTable(spark, f"{root}/ledger", LEDGER_TABLE)
         self.hours = KeyedTable(spark, f"{root}/hours", HOURLY_TABLE)
 
-    def load(self, increment: DataFrame, number: int) -> None:
-        """Take in archive rows and recompute the hours that they fall into. Later increments have higher numbers."""
+    def load(self, increment: DataFrame) -> None:
+        """Take in archive rows and recompute the hours that they fall into. Loading them again changes nothing."""
         readings = located(identified(increment))
         self.ledger.upsert(readings)
         calendar = readings.select(bucket_index("event_time", HOUR), utc_day("event_time")).distinct()
@@ -51,10 +51,12 @@ class HourlyRollup:
             return versions.where(bucket_index(table.layout.time, HOUR).isin(list(day_of_hour)))
 
         current = latest(touched(self.ledger), LEDGER_TABLE.key, LEDGER_TABLE.version)
-        self.hours.upsert(_summarise(current, touched(self.hours)).withColumn("increment", F.lit(number)))
+        stored = touched(self.hours)
+        revision = stored.agg(or_zero(F.max("revision")) + 1).scalar()
+        self.hours.upsert(_summarise(current, stored).withColumn("revision", revision))
 
     def read(self) -> DataFrame:
-        return self.hours.read().drop("increment")
+        return self.hours.read().drop("revision")
 
 
 def _summarise(readings: DataFrame, stored: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def from_micros(instant: int | None) -> datetime | None:
     return None if instant is None else EPOCH + timedelta(microseconds=instant)
 
 
+def start_of(period: timedelta, moment: datetime) -> datetime:
+    """Start of the epoch-aligned period that holds `moment`."""
+    return EPOCH + (moment - EPOCH) // period * period
+
+
 def parse_seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 

@@ -6,22 +6,35 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR, day_angle, shifted
+from airtally.functions.clock import HOUR, Span, day_angle, shifted, start_of
 from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag
-from airtally.functions.shapes import named
+from airtally.functions.shapes import named, union_all
 from airtally.functions.values import finite
 from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around, linear_score
-from airtally.operators.readings import current_readings
+from airtally.operators.readings import current_readings, identified
+from airtally.sources.frames import held
 from airtally.sources.scratch import materialize
 
 
 def anomaly_risk(archive: DataFrame, learn_before: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each sensor's hours from `learn_before` on: the `probability` of an anomaly, by logistic regression.
+    """A backtest of each sensor's hours from `learn_before` on: the `probability` of an anomaly.
 
     `actual` and `previous` say whether that hour and the one before it held one.
     """
-    features = _features()
-    hours = (
+    return _risks(_sensor_hours(archive, rules), learn_before)
+
+
+def current_risk(archive: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `probability` of an anomaly in the current hour, for each sensor that reported in the one before."""
+    this_hour = start_of(HOUR, now)
+    just_heard = identified(archive).where(Span.trailing(this_hour, HOUR).holds("event_time"))
+    coming = just_heard.select("sensor_id", (hour_number() + 1).alias("hour")).distinct()
+    known = _sensor_hours(archive.where(F.col("event_time") < this_hour), rules)
+    return _risks(union_all(known, coming), this_hour).drop("actual")
+
+
+def _sensor_hours(archive: DataFrame, rules: Rules) -> DataFrame:
+    return (
         current_readings(archive)
         .withColumns({"flag": anomaly_flag(rules), "margin": _margin(rules)})
         .groupBy("sensor_id", hour_number())
@@ -32,22 +45,28 @@ def anomaly_risk(archive: DataFrame, learn_before: datetime, rules: Rules = DEFA
             F.avg("margin").alias("mean_margin"),
             F.max_by("margin", "event_time").alias("last_margin"),
         )
-        .select("sensor_id", hour_start().alias("hour_start"), "actual", *named(features))
-        .where(F.col("previous").isNotNull())
     )
-    examples = materialize(hours, "sensor-hours").withColumn("features", feature_vector(list(features)))
-    training = examples.where(shifted("hour_start", HOUR) <= learn_before)
+
+
+def _risks(hours: DataFrame, learn_before: datetime) -> DataFrame:
+    features = _features()
+    described = hours.select("sensor_id", hour_start().alias("hour_start"), "actual", *named(features))
+    examples = materialize(described.where(F.col("previous").isNotNull()), "sensor-hours")
+    probability = _learn_probability(examples.where(shifted("hour_start", HOUR) <= learn_before), list(features))
     ahead = examples.where(F.col("hour_start") >= learn_before)
-    if training.isEmpty():
-        probability = F.col("previous").cast("double")
-    else:
-        # Reweighted least squares needs a handful of passes over the examples, where gradient methods need dozens.
-        logistic = GeneralizedLinearRegression(family="binomial", labelCol="actual", regParam=0.001, tol=0.01)
-        model = logistic.fit(training)
-        probability = 1 / (1 + F.exp(-linear_score(list(features), model.coefficients, model.intercept)))
     return ahead.select("sensor_id", "hour_start", "actual", "previous", probability.alias("probability"))
 
 
+def _learn_probability(examples: DataFrame, features: list[str]) -> Column:
+    """Logistic regression by reweighted least squares: a handful of passes, where gradient methods need dozens."""
+    if examples.isEmpty():
+        return F.col("previous").cast("double")
+    logistic = GeneralizedLinearRegression(family="binomial", labelCol="actual", regParam=0.001, tol=0.01)
+    with held(examples.select("actual", feature_vector(features).alias("features"))) as training:
+        model = logistic.fit(training)
+    return 1 / (1 + F.exp(-linear_score(features, model.coefficients, model.intercept)))
+
+
 def _margin(rules: Rules) -> Column:
     """How close a reading is to its nearest bound, as a share of the bound: -1 is far inside and 0 is on it."""
     margins = [

@@ -1,4 +1,8 @@
-"""Forecasting a location's hourly mean temperature a few hours ahead."""
+"""Forecasting a location's hourly mean temperature a few hours ahead.
+
+A first guess continues the location's daily wave at the median distance that the last known hours kept from it. A
+ridge regression over all locations then corrects the guess.
+"""
 
 from datetime import datetime
 
@@ -6,7 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR, day_angle, shifted
+from airtally.functions.clock import HOUR, day_angle, shifted, start_of
+from airtally.functions.shapes import union_all
 from airtally.functions.values import has_known_location, is_finite
 from airtally.models.daily_wave import fit_waves, wave_at
 from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around, linear_score
@@ -19,34 +24,42 @@ _LARGEST_SURPRISE = 3.0
 
 
 def forecast_temperature(archive: DataFrame, learn_before: datetime, hours_ahead: int = 3) -> DataFrame:
-    """For every hour from `learn_before` on: the `actual` mean, the `naive` one of `hours_ahead` ago, and a `forecast`.
-
-    A first guess continues the location's daily wave at the median distance that the last known hours kept from it.
-    A ridge regression over all locations then corrects the guess.
-    """
-    hours = materialize(
-        current_readings(archive)
-        .where(is_finite("temperature") & has_known_location())
-        .groupBy("location", hour_number())
-        .agg(F.avg("temperature").alias("actual"))
-        .withColumn("hour_start", hour_start()),
-        "hourly-temperatures",
-    )
-    is_past = shifted("hour_start", HOUR) <= learn_before
+    """A backtest of the hours from `learn_before` on: the `actual` mean, the last known (`naive`) and a `forecast`."""
+    return _forecasts(_hourly_means(archive), learn_before, hours_ahead)
+
+
+def coming_temperatures(archive: DataFrame, now: datetime, hours_ahead: int = 3) -> DataFrame:
+    """The `forecast` for the `hours_ahead` hours that begin with the current one, learnt from all finished hours."""
+    this_hour = start_of(HOUR, now)
+    known = _hourly_means(archive.where(F.col("event_time") < this_hour))
+    coming = known.select("location", (F.col("hour") + hours_ahead).alias("hour")).where(hour_start() >= this_hour)
+    return _forecasts(union_all(known, coming), this_hour, hours_ahead).select("location", "hour_start", "forecast")
+
+
+def _hourly_means(archive: DataFrame) -> DataFrame:
+    measured = current_readings(archive).where(is_finite("temperature") & has_known_location())
+    means = measured.groupBy("location", hour_number()).agg(F.avg("temperature").alias("actual"))
+    return materialize(means, "hourly-temperatures")
+
+
+def _forecasts(means: DataFrame, learn_before: datetime, hours_ahead: int) -> DataFrame:
+    hours, is_past = means.withColumn("hour_start", hour_start()), shifted("hour_start", HOUR) <= learn_before
     waves = fit_waves(_without_spikes(hours.where(is_past)), "location", "hour_start", "actual")
     examples = materialize(_first_guesses(hours.join(waves, "location", "left"), hours_ahead), "forecast-examples")
-
-    features, forecast = _features(), F.col("guess")
-    training = examples.where(is_past).select(
-        feature_vector(features).alias("features"), _surprise(F.col("actual")).alias("label")
-    )
-    if not training.isEmpty():
-        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-        forecast += linear_score(features, model.coefficients, model.intercept)
+    forecast = F.col("guess") + _learn_correction(examples.where(is_past))
     ahead = examples.where(F.col("hour_start") >= learn_before)
     return ahead.select("location", "hour_start", "actual", "naive", forecast.alias("forecast"))
 
 
+def _learn_correction(examples: DataFrame) -> Column:
+    if examples.isEmpty():
+        return F.lit(0.0)
+    features = _features()
+    training = examples.select(feature_vector(features).alias("features"), _surprise(F.col("actual")).alias("label"))
+    model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+    return linear_score(features, model.coefficients, model.intercept)
+
+
 def _without_spikes(hours: DataFrame) -> DataFrame:
     return hours.withColumn("actual", F.percentile("actual", 0.5).over(hours_around(["location"], -1, 1)))
 

@@ -1,4 +1,7 @@
 """Ready-made jobs: functions of `(spark, data_dir)` that read a data folder and return a DataFrame.
 
+A job that stores something works in a new folder. Where it takes a `home` instead, its tables last, and a stream
+resumes there from where it stopped.
+
 Each module has a `_sql` twin with DuckDB statements of the same results, which the tests compare the jobs with.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import estimates
 from airtally.sources.dataset import read_archive
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import new_folder
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,10 +12,15 @@ def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.metric_percentiles(read_archive(spark, data_dir))
 
 
-def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each hour's senders, and estimate from those how many reported per hour, day and overall."""
-    sketches = materialize(estimates.hourly_sensor_sketches(read_archive(spark, data_dir)), "sensor-sketches")
-    return estimates.active_sensors(sketches)
+def approx_active_sensors(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Store a sketch of each hour's senders, and estimate from those how many reported per hour, day and overall.
+
+    Sketches merge, so later archives can be added to the same `home` even if they overlap.
+    """
+    table = f"{home or new_folder(spark, 'sketches')}/sensor-sketches"
+    sketches = estimates.hourly_sensor_sketches(read_archive(spark, data_dir))
+    sketches.write.parquet(table, "append")
+    return estimates.active_sensors(spark.read.schema(sketches.schema).parquet(table))
 
 
 def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("msg_partition", "msg_offset", *WIRE_FIELDS, "event_time")
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Split the topic into accepted readings and a quarantine, and list the quarantined messages with their reasons."""
-    home = new_folder(spark, "quarantine")
+    home = home or new_folder(spark, "quarantine")
     quarantine = KeyedTable(spark, f"{home}/rejects", QUARANTINE_TABLE)
     sort_out(recorded_topic(data_dir).read(spark), quarantine, f"{home}/accepted")
     size = or_zero(F.octet_length("payload")).cast("bigint")
@@ -60,16 +60,16 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_readings_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the topic through the reading branch, and return the reading table."""
-    home = new_folder(spark, "ingest")
+    home = home or new_folder(spark, "ingest")
     await_all(Processor(spark, _backlog_settings(home, data_dir)).start_readings())
     return Store(spark, home).readings.read().select(*POINT_COLUMNS)
 
 
-def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_stats_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the topic through the window branch as one backlog, and return the window table."""
-    home = new_folder(spark, "windows")
+    home = home or new_folder(spark, "windows")
     await_all(Processor(spark, _backlog_settings(home, data_dir)).start_windows())
     return Store(spark, home).windows.read()
 
@@ -112,12 +112,12 @@ def batch_write_counts(spark: SparkSession, data_dir: str, cuts: Sequence[dateti
     return small_table(spark, counts, "delivery int, raw_points bigint, agg_points bigint")
 
 
-def live_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_topic_to_store(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the processor towards an external time-series store, and return each line sent with its measurement.
 
     The recording stands in for the broker and line files for the store. Only the addresses differ in a live run.
     """
-    home = new_folder(spark, "external-store")
+    home = home or new_folder(spark, "external-store")
     outbox = f"{home}/outbox"
     branches = (READING_BRANCH, WINDOW_BRANCH)
     targets = {f"{branch}_target": f"{LINE_FILES_PREFIX}{outbox}/branch={branch}" for branch in branches}

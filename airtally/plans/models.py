@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.models.baselines import baselines
 from airtally.models.climate import climate_profiles
 from airtally.models.daily_wave import sensor_waves
-from airtally.models.early_warning import anomaly_risk
+from airtally.models.early_warning import anomaly_risk, current_risk
 from airtally.models.faults import diagnose
-from airtally.models.forecast import forecast_temperature
+from airtally.models.forecast import coming_temperatures, forecast_temperature
 from airtally.models.imputation import fill_fine_particulates
 from airtally.models.level_shifts import level_shifts
 from airtally.models.outliers import outlier_scores
-from airtally.plans.moments import INSPECTIONS_HOLDOUT, READINGS_HOLDOUT
+from airtally.plans.moments import INSPECTIONS_HOLDOUT, NOW, READINGS_HOLDOUT
 from airtally.sources.dataset import read_archive, read_table
 
 
@@ -47,11 +47,21 @@ def temperature_forecast(spark: SparkSession, data_dir: str, learn_before: datet
     return forecast_temperature(read_archive(spark, data_dir), learn_before)
 
 
+def temperature_outlook(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each location's temperature forecast for the current hour and the two after it."""
+    return coming_temperatures(read_archive(spark, data_dir), now)
+
+
 def anomaly_early_warning(spark: SparkSession, data_dir: str, learn_before: datetime = READINGS_HOLDOUT) -> DataFrame:
     """Each sensor's chance of an anomaly in the coming hour, next to what then happened."""
     return anomaly_risk(read_archive(spark, data_dir), learn_before)
 
 
+def anomaly_watchlist(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each reporting sensor's chance of an anomaly in the hour that has just begun."""
+    return current_risk(read_archive(spark, data_dir), now)
+
+
 def impute_pm25(spark: SparkSession, data_dir: str, learn_before: datetime = READINGS_HOLDOUT) -> DataFrame:
     """An estimate of PM2.5 for every recent reading, so that a missing one need not be stored as zero."""
     return fill_fine_particulates(read_archive(spark, data_dir), learn_before)

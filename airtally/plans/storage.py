@@ -1,4 +1,4 @@
-"""Jobs that build, maintain and export the stored tables. Each works in a new folder and returns what it stored."""
+"""Jobs that build, maintain and export the stored tables. Each returns what it stored."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -21,9 +21,9 @@ from airtally.sources.tables import KeyedTable
 from airtally.streaming.replay import deliveries
 
 
-def rebuild_window_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def rebuild_window_table(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Recompute the sliding-window statistics of the whole history, late readings included."""
-    store = Store(spark, store_dir or new_folder(spark, "store"))
+    store = Store(spark, home or new_folder(spark, "store"))
     store.rebuild_windows(read_archive(spark, data_dir))
     return store.windows.read()
 
@@ -54,18 +54,21 @@ def expire_old_points(
     return store.readings.read().select(*SERIES_TAGS, "event_time", *METRICS)
 
 
-def downsample_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def downsample_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Write the hourly means of every series, to be kept after the points expire."""
-    table = KeyedTable(spark, table_dir or new_folder(spark, "history"), HOURLY_POINT_TABLE)
+    home = home or new_folder(spark, "history")
+    table = KeyedTable(spark, f"{home}/hourly-points", HOURLY_POINT_TABLE)
     table.replace(hourly_points(points(read_archive(spark, data_dir))))
     return table.read()
 
 
-def incremental_hourly_rollup(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ARCHIVE_CUTS) -> DataFrame:
+def incremental_hourly_rollup(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ARCHIVE_CUTS, home: str | None = None
+) -> DataFrame:
     """Load the archive increment by increment into an hourly table per location."""
-    rollup = HourlyRollup(spark, new_folder(spark, "rollup"))
-    for number, increment in enumerate(deliveries(read_archive(spark, data_dir), cuts)):
-        rollup.load(increment, number)
+    rollup = HourlyRollup(spark, home or new_folder(spark, "rollup"))
+    for increment in deliveries(read_archive(spark, data_dir), cuts):
+        rollup.load(increment)
     return rollup.read()
 
 

@@ -1,86 +1,79 @@
 """Jobs that run a derived stream over the recorded data until it has caught up, and return its table."""
 
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from airtally.plans.moments import ARCHIVE_CUTS, RESTART_CUTS, TOPIC_CUTS
 from airtally.sources.dataset import read_archive, read_catalog, read_messages, recorded_topic, stream_table
 from airtally.sources.frames import read_or_empty
 from airtally.sources.scratch import new_folder
-from airtally.sources.tables import KeyedTable, Layout
+from airtally.sources.tables import KeyedTable
 from airtally.sources.topic import FolderTopic
-from airtally.streaming import band_changes, corroboration, feeds, incidents, live_totals, silence
+from airtally.streaming import feeds, live_totals
+from airtally.streaming.deployment import FEEDS
 from airtally.streaming.replay import Replay
 from airtally.streaming.runner import WITHOUT_PAUSE, Run, await_all
 
-Start = Callable[[DataFrame, KeyedTable, Run], StreamingQuery]
 
-
-def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The topic's readings without the producers' retries."""
-    return _on_backlog(spark, data_dir, feeds.start_deduplication, feeds.DISTINCT_READING_TABLE).drop("first_seen")
+    return _on_backlog(spark, data_dir, "distinct", home).drop("first_seen")
 
 
-def stream_enrich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_samples(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Every device sample with its sensor's place from the catalog."""
-    home = new_folder(spark, "enriched")
+    home = home or new_folder(spark, "enriched")
     samples, catalog = stream_table(spark, data_dir, "device_samples"), read_catalog(spark, data_dir)
-    await_all(feeds.start_enrichment(samples, catalog, f"{home}/table", Run(f"{home}/progress")))
-    return read_or_empty(spark, f"{home}/table", feeds.ENRICHED_SAMPLES)
+    await_all(feeds.start_enrichment(samples, catalog, f"{home}/samples", Run(f"{home}/progress/samples")))
+    return read_or_empty(spark, f"{home}/samples", feeds.ENRICHED_SAMPLES)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ARCHIVE_CUTS) -> DataFrame:
     """Each sensor's newest reading, kept up to date over several batches that late readings cannot set back."""
     replay = Replay(read_archive(spark, data_dir).drop("latitude", "longitude"), cuts)
-    table, run = _new_table_and_run(spark, feeds.LATEST_STATE_TABLE, WITHOUT_PAUSE)
-    replay.play_to(feeds.start_latest_state(replay.stream(), table, run))
+    home = new_folder(spark, "latest-state")
+    table = KeyedTable(spark, f"{home}/state", feeds.LATEST_STATE_TABLE)
+    replay.play_to(feeds.start_latest_state(replay.stream(), table, Run(f"{home}/progress", WITHOUT_PAUSE)))
     return table.read()
 
 
-def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each location's anomalies grouped into incidents that end after two quiet minutes."""
-    return _on_backlog(spark, data_dir, incidents.start_incidents, incidents.INCIDENT_TABLE).drop("batch_id")
+    return _on_backlog(spark, data_dir, "incidents", home).drop("batch_id")
 
 
-def stream_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_band_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """A notice for every time that a sensor's air quality entered another colour band."""
-    return _on_backlog(spark, data_dir, band_changes.start_band_changes, band_changes.NOTICE_TABLE)
+    return _on_backlog(spark, data_dir, "bands", home)
 
 
-def stream_corroborated_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corroborated_anomalies(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Every alarm with the number of other sensors in its location that raised one within a minute of it."""
-    return _on_backlog(spark, data_dir, corroboration.start_corroboration, corroboration.JUDGED_ALARM_TABLE)
+    return _on_backlog(spark, data_dir, "alarms", home)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RESTART_CUTS) -> DataFrame:
     """An alert for every silence of more than five minutes, closed if the sensor came back."""
-    return _in_deliveries(spark, data_dir, cuts, silence.start_silence_alerts, silence.ALERT_TABLE).read()
+    return _in_deliveries(spark, data_dir, "silences", cuts).read()
 
 
 def stream_live_totals(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = TOPIC_CUTS) -> DataFrame:
     """The dashboard's four headline figures as of the topic's last message, refreshed after every batch."""
-    table = _in_deliveries(spark, data_dir, cuts, live_totals.start_live_totals, live_totals.FIGURES_TABLE)
+    table = _in_deliveries(spark, data_dir, "totals", cuts)
     return live_totals.current_figures(table)
 
 
-def _new_table_and_run(spark: SparkSession, layout: Layout, trigger: timedelta | None) -> tuple[KeyedTable, Run]:
-    home = new_folder(spark, "stream")
-    return KeyedTable(spark, f"{home}/table", layout), Run(f"{home}/progress", trigger)
-
-
-def _on_backlog(spark: SparkSession, data_dir: str, start: Start, layout: Layout) -> DataFrame:
-    table, run = _new_table_and_run(spark, layout, trigger=None)
-    await_all(start(recorded_topic(data_dir).subscribe(spark), table, run))
+def _on_backlog(spark: SparkSession, data_dir: str, feed: str, home: str | None) -> DataFrame:
+    home = home or new_folder(spark, feed)
+    table = KeyedTable(spark, f"{home}/{feed}", FEEDS[feed].layout)
+    await_all(FEEDS[feed].start(recorded_topic(data_dir).subscribe(spark), table, Run(f"{home}/progress/{feed}")))
     return table.read()
 
 
-def _in_deliveries(
-    spark: SparkSession, data_dir: str, cuts: Sequence[datetime], start: Start, layout: Layout
-) -> KeyedTable:
-    replay = Replay(read_messages(spark, data_dir), cuts)
-    table, run = _new_table_and_run(spark, layout, WITHOUT_PAUSE)
-    replay.play_to(start(FolderTopic(replay.inbox).subscribe(spark), table, run))
+def _in_deliveries(spark: SparkSession, data_dir: str, feed: str, cuts: Sequence[datetime]) -> KeyedTable:
+    home, replay = new_folder(spark, feed), Replay(read_messages(spark, data_dir), cuts)
+    table, run = KeyedTable(spark, f"{home}/{feed}", FEEDS[feed].layout), Run(f"{home}/progress", WITHOUT_PAUSE)
+    replay.play_to(FEEDS[feed].start(FolderTopic(replay.inbox).subscribe(spark), table, run))
     return table

@@ -53,12 +53,12 @@ HOURLY_POINT_TABLE = Layout(
 
 
 class Store:
-    """The tables `readings` and `windows` under one folder."""
+    """The tables `readings` and `windows` under one folder, unless they are given folders of their own."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, readings: str | None = None, windows: str | None = None) -> None:
         self.spark = spark
-        self.readings = KeyedTable(spark, f"{root}/readings", READING_TABLE)
-        self.windows = KeyedTable(spark, f"{root}/windows", WINDOW_TABLE)
+        self.readings = KeyedTable(spark, readings or f"{root}/readings", READING_TABLE)
+        self.windows = KeyedTable(spark, windows or f"{root}/windows", WINDOW_TABLE)
 
     def load_archive(self, archive: DataFrame, rules: Rules = DEFAULT_RULES) -> int:
         """Upsert every version of every archived reading. This needs no shuffle."""

@@ -1,5 +1,6 @@
 """One installation: its topic, its tables and the streams that fill them, as the environment describes it."""
 
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
@@ -18,6 +19,9 @@ from airtally.streaming import band_changes, corroboration, feeds, incidents, li
 from airtally.streaming.processor import Processor
 from airtally.streaming.runner import await_all, await_first
 from airtally.streaming.settings import ProcessorSettings
+from airtally.streaming.targets import table_folder
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,13 +48,15 @@ class Deployment:
 
     def __init__(self, spark: SparkSession, environment: Mapping[str, str] = os.environ) -> None:
         home = environment.get("AIRTALLY_HOME") or f"{shared_root(spark).rstrip('/')}/airtally"
+        settings = ProcessorSettings.from_environment(home, environment)
+        log.info("the deployment's home is %s", home)
         self.spark = spark
-        self.settings = ProcessorSettings.from_environment(home, environment)
-        self.store = Store(spark, home)
+        self.settings = settings
+        self.store = Store(spark, home, table_folder(settings.readings_target), table_folder(settings.windows_target))
         self.tables = {
             "readings": self.store.readings,
             "windows": self.store.windows,
-            "rejects": KeyedTable(spark, self.settings.rejects_table, QUARANTINE_TABLE),
+            "rejects": KeyedTable(spark, settings.rejects_table, QUARANTINE_TABLE),
             **{name: KeyedTable(spark, f"{home}/{name}", feed.layout) for name, feed in FEEDS.items()},
         }
 

@@ -11,11 +11,17 @@ from airtally.sources.measurements import Measurement
 from airtally.sources.tables import KeyedTable, Layout
 
 LINE_FILES_PREFIX = "lines:"
+_ENDPOINT_PREFIXES = ("http://", "https://")
 
 # Takes a batch and its id, and returns the number of points written. Taking a batch twice changes nothing.
 Target = Callable[[DataFrame, int], int]
 
 
+def table_folder(address: str) -> str | None:
+    """The address if it names a table, and None if it names an external store."""
+    return None if address.startswith((LINE_FILES_PREFIX, *_ENDPOINT_PREFIXES)) else address
+
+
 def open_target(address: str, layout: Layout, measurement: Measurement, token: str | None = None) -> Target:
     """An HTTP write endpoint, a folder of line files (`lines:<folder>`), or else a table folder."""
 
@@ -35,6 +41,6 @@ def open_target(address: str, layout: Layout, measurement: Measurement, token: s
     def to_table(batch: DataFrame, _: int) -> int:
         return KeyedTable(batch.sparkSession, address, layout).upsert(batch)
 
-    if address.startswith(("http://", "https://")):
+    if address.startswith(_ENDPOINT_PREFIXES):
         return to_endpoint
     return to_files if address.startswith(LINE_FILES_PREFIX) else to_table

@@ -47,6 +47,7 @@ def test_a_job_writes_its_result(spark, data_dir, tmp_path):
 
 def test_a_deployment_from_the_first_load_to_a_move(spark, data_dir, tmp_path, monkeypatch, capsys):
     now = ["--now", "2024-01-01T00:01"]
+    monkeypatch.setenv("AIRTALLY_READINGS_TARGET", f"{tmp_path}/elsewhere")
     main(["load", data_dir])
     main(["backfill", f"{data_dir}/sensor_messages.parquet"])
     main(["publish", data_dir])
@@ -60,6 +61,7 @@ def test_a_deployment_from_the_first_load_to_a_move(spark, data_dir, tmp_path, m
 
     main(["export", f"{tmp_path}/dump"])
     monkeypatch.setenv("AIRTALLY_HOME", f"{tmp_path}/new-home")
+    monkeypatch.delenv("AIRTALLY_READINGS_TARGET")
     main(["import", f"{tmp_path}/dump"])
     main(["read", "readings", "--output", f"{tmp_path}/moved"])
     assert values(spark.read.parquet(f"{tmp_path}/moved"), "event_time") == [at(10), at(20), at(30)]

@@ -142,3 +142,9 @@ def test_each_sample_is_enriched_once(spark, tmp_path):
 )
 def test_other_batch_boundaries_give_the_same_table(spark, awkward_dir, job, cuts, statement):
     assert_same_rows(job(spark, awkward_dir, cuts), query(awkward_dir, statement))
+
+
+def test_a_job_with_a_home_resumes_there(spark, awkward_dir, tmp_path):
+    first = streams.stream_dedup_readings(spark, awkward_dir, str(tmp_path))
+    second = streams.stream_dedup_readings(spark, awkward_dir, str(tmp_path))
+    assert set(second.inputFiles()) == set(first.inputFiles()) != set()

@@ -24,7 +24,7 @@ from airtally.sources.dataset import read_archive, read_table
 from tests.support import archive_of, as_pandas, assert_same_rows, at, current_readings_in, reading, values
 
 HOLDOUT = READINGS_HOLDOUT.replace(tzinfo=None)
-TAMPERED_FROM = READINGS_HOLDOUT + 20 * HOUR
+BUSY_HOUR = READINGS_HOLDOUT + 20 * HOUR
 
 
 @pytest.fixture(params=["awkward_dir", "fleet_dir"])
@@ -37,6 +37,12 @@ def tampered(archive, since, **changes):
     return archive.withColumns({name: F.when(is_later, new).otherwise(F.col(name)) for name, new in changes.items()})
 
 
+def assert_agree(live, backtest, key: list[str], prediction: str) -> None:
+    both = as_pandas(live).merge(as_pandas(backtest), on=key, suffixes=("", "_later"), validate="1:1")
+    assert len(both) > 0
+    assert list(both[prediction]) == pytest.approx(list(both[f"{prediction}_later"]))
+
+
 def clipped(numbers: list[float]) -> list[float]:
     for _ in range(20):
         mean, reach = np.mean(numbers), 3 * np.std(numbers) + 1e-6
@@ -126,13 +132,27 @@ def test_the_forecast_beats_the_naive_one_on_held_out_days(spark, fleet_dir):
 def test_the_forecast_does_not_see_the_last_two_hours(spark, awkward_dir):
     archive = read_archive(spark, awkward_dir)
     honest, misled = (
-        forecast_temperature(rows, READINGS_HOLDOUT).where(F.col("hour_start") <= TAMPERED_FROM + 2 * HOUR)
-        for rows in (archive, tampered(archive, TAMPERED_FROM, temperature=F.col("temperature") + 9))
+        forecast_temperature(rows, READINGS_HOLDOUT).where(F.col("hour_start") <= BUSY_HOUR + 2 * HOUR)
+        for rows in (archive, tampered(archive, BUSY_HOUR, temperature=F.col("temperature") + 9))
     )
     assert np.isfinite(values(honest, "forecast")).all()
     assert_same_rows(misled.drop("actual"), honest.drop("actual"), absolute=1e-6)
 
 
+def test_the_outlook_is_what_a_later_backtest_would_have_forecast(spark, awkward_dir):
+    outlook = models.temperature_outlook(spark, awkward_dir, now=BUSY_HOUR + HOUR / 2)
+    backtest = models.temperature_forecast(spark, awkward_dir, learn_before=BUSY_HOUR)
+    assert set(values(outlook, "hour_start")) == {BUSY_HOUR + ahead * HOUR for ahead in range(3)}
+    assert_agree(outlook, backtest, ["location", "hour_start"], "forecast")
+
+
+def test_the_watchlist_is_what_a_later_backtest_would_have_warned_of(spark, awkward_dir):
+    watchlist = models.anomaly_watchlist(spark, awkward_dir, now=BUSY_HOUR + HOUR / 2)
+    backtest = models.anomaly_early_warning(spark, awkward_dir, learn_before=BUSY_HOUR)
+    assert set(values(watchlist, "hour_start")) == {BUSY_HOUR}
+    assert_agree(watchlist, backtest, ["sensor_id", "hour_start"], "probability")
+
+
 def test_the_early_warning_ranks_better_than_the_last_hour_alone(spark, fleet_dir):
     found = as_pandas(models.anomaly_early_warning(spark, fleet_dir))
     assert found.probability.between(0, 1).all()
@@ -142,8 +162,8 @@ def test_the_early_warning_ranks_better_than_the_last_hour_alone(spark, fleet_di
 def test_the_early_warning_does_not_see_its_own_hour(spark, awkward_dir):
     archive = read_archive(spark, awkward_dir)
     honest, misled = (
-        anomaly_risk(rows, READINGS_HOLDOUT).where(F.col("hour_start") <= TAMPERED_FROM).drop("actual")
-        for rows in (archive, tampered(archive, TAMPERED_FROM, aqi=400.0))
+        anomaly_risk(rows, READINGS_HOLDOUT).where(F.col("hour_start") <= BUSY_HOUR).drop("actual")
+        for rows in (archive, tampered(archive, BUSY_HOUR, aqi=400.0))
     )
     assert_same_rows(misled, honest, absolute=1e-6)
 

@@ -166,11 +166,11 @@ def test_the_rollup_follows_corrections_and_rewrites_only_touched_hours(spark, h
     rollup = HourlyRollup(spark, home)
     first = archive_of(spark, [reading(0, 0, temperature=-20.0), reading(1, 3600)])
     second = archive_of(spark, [reading(2, 0, location="south", temperature=5.0)])
-    rollup.load(first, 0)
-    rollup.load(second, 1)
-    assert set(values(rollup.hours.versions().where("increment = 1"), "hour_start")) == {at(0)}
+    rollup.load(first)
+    rollup.load(second)
+    assert set(values(rollup.hours.versions().where("revision = 2"), "hour_start")) == {at(0)}
 
     expected = [("north", at(3600), 1, 20.0), ("south", at(0), 1, 5.0)]
     assert values(rollup.read(), "location", "hour_start", "reading_count", "min_temperature") == expected
-    rollup.load(first, 0)
+    rollup.load(first)
     assert values(rollup.read(), "location", "hour_start", "reading_count", "min_temperature") == expected
