@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.rules import DEFAULT_RULES, Rule, Rules, anomaly_flag, broken_rule_names, is_anomalous
-from airtally.functions.shapes import aggregate_per, named
+from airtally.functions.shapes import aggregate_per, any_of, named, row_per
 from airtally.functions.values import array_median, finite, flag_to_int
 from airtally.operators.readings import current_readings
-from airtally.operators.timelines import field_timelines, timelines
+from airtally.operators.timelines import timelines
 
 SPIKY_METRICS = ("temperature", "pm2_5", "pm10")
 TRIAL_PERCENTS = (80, 90, 100, 110, 125)
@@ -76,7 +76,7 @@ def episodes(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     is_normal = F.col("flag") == 0
     readings = timelines(archive, [anomaly_flag(rules).alias("flag"), finite("aqi").alias("aqi")]).running(
-        minima={"recovered_at": F.when(is_normal, F.col("event_time"))}, backward=True
+        nearest={"recovered_at": F.when(is_normal, F.col("event_time"))}, backward=True
     )
     summary = {
         "start_time": F.min("event_time"),
@@ -96,15 +96,16 @@ def spikes(
     lowest_baseline: float = 5.0,
 ) -> DataFrame:
     """Values above `factor` times the median of the `history` before them. Near zero a ratio says nothing."""
-    before = [f"before_{steps}" for steps in range(1, history + 1)]
-    values = field_timelines(archive, fields).look_back(
-        history, lambda window: {name: F.lag("value", steps).over(window) for steps, name in enumerate(before, 1)}
-    )
-    median = array_median(F.array(*before))
-    # The median is at least the minimum, so this cheap test spares most values the sort.
-    candidates = values.rows.where(
-        F.col(before[-1]).isNotNull() & (F.col("value") > factor * F.array_min(F.array(*before)))
-    )
-    return candidates.select("sensor_id", "field", "event_time", "value", median.alias("baseline")).where(
-        (F.col("baseline") >= lowest_baseline) & (F.col("value") > factor * F.col("baseline"))
+    readings = timelines(archive, [finite(field).alias(field) for field in fields]).with_history(fields, history).rows
+    before = {field: F.array(*(f"{field}_{steps}" for steps in range(1, history + 1))) for field in fields}
+    # The median is at least the minimum, so this cheap test spares most readings the unfolding and the sort.
+    candidates = readings.where(any_of(F.col(field) > factor * F.array_min(before[field]) for field in fields))
+    judged = {
+        field: {"value": F.col(field), "baseline": F.when(values[history - 1].isNotNull(), array_median(values))}
+        for field, values in before.items()
+    }
+    return (
+        candidates.select("sensor_id", "event_time", row_per("field", judged))
+        .where((F.col("baseline") >= lowest_baseline) & (F.col("value") > factor * F.col("baseline")))
+        .select("sensor_id", "field", "event_time", "value", "baseline")
     )

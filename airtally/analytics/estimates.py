@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY, HOUR, bucket_start
-from airtally.functions.shapes import aggregate_per, row_per
+from airtally.functions.shapes import aggregate_per, named, row_per
 from airtally.functions.values import finite
 from airtally.operators.readings import current_readings, identified, located
 from airtally.operators.versions import top_per_group
@@ -13,23 +13,22 @@ from airtally.schemas import METRICS, SERIES_TAGS
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A sketch of 2**14 registers takes at most 16 KB and has a standard error of 0.8%.
-_SKETCH_BITS = 14
+_HLL_BITS = 14
+# A sketch of this size takes about 50 KB. In 99 cases of 100, what it finds is within 0.15% of the wanted rank.
+_KLL_SIZE = 2000
 
 
-def metric_percentiles(archive: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Percentiles per location and metric. Each is a real value, within `1 / accuracy` of the wanted rank."""
+def metric_percentiles(archive: DataFrame) -> DataFrame:
+    """Percentiles per location and metric, from mergeable KLL sketches. Each is a value that was really measured."""
     sketches = {
-        metric: {
-            "value_count": F.count(finite(metric)),
-            "found": F.percentile_approx(finite(metric), list(QUANTILES.values()), accuracy),
-        }
+        metric: {"value_count": F.count(finite(metric)), "sketch": F.kll_sketch_agg_double(finite(metric), _KLL_SIZE)}
         for metric in METRICS
     }
-    found = [F.col("found")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    found = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
     return (
         aggregate_per(current_readings(archive), ["location"], "field", sketches)
         .where(F.col("value_count") > 0)
-        .select("location", "field", "value_count", *found)
+        .select("location", "field", "value_count", *named(found))
     )
 
 
@@ -38,7 +37,7 @@ def hourly_sensor_sketches(archive: DataFrame) -> DataFrame:
     return (
         identified(archive)
         .groupBy(bucket_start("event_time", HOUR).alias("hour_start"))
-        .agg(F.hll_sketch_agg(F.xxhash64("sensor_id"), _SKETCH_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.xxhash64("sensor_id"), _HLL_BITS).alias("sketch"))
     )
 
 

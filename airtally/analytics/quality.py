@@ -53,28 +53,28 @@ def stuck_stretches(archive: DataFrame, fields: Sequence[str] = MEASURED_METRICS
     """
     if shortest < 2:
         raise ValueError("a run has at least two values")
-    counted, stamped, unfolded = {}, {}, {}
-    for field in fields:
-        value, place, before = F.col(field), f"{field}_place", f"{field}_before"
-        counted[place] = value.isNotNull().cast("int")
-        stamped[before] = F.when(value.isNotNull(), F.struct("event_time", value.alias("value")))
-        unfolded[field] = {"value": value, "place": F.col(place), "before": F.col(before)}
-    any_repeat = any_of(row["value"] == row["before"]["value"] for row in unfolded.values())
+    places = {f"{field}_place": F.col(field).isNotNull().cast("int") for field in fields}
+    times = {f"{field}_since": F.when(F.col(field).isNotNull(), F.col("event_time")) for field in fields}
+    values = {f"{field}_before": F.col(field) for field in fields}
 
     def only_repeats(readings: DataFrame) -> DataFrame:
-        values = readings.where(any_repeat).select("*", row_per("field", unfolded))
-        return values.where(F.col("value") == F.col("before.value"))
+        by_field = {
+            field: {"value": F.col(field)} | {part: F.col(f"{field}_{part}") for part in ("place", "since", "before")}
+            for field in fields
+        }
+        with_repeat = readings.where(any_of(row["value"] == row["before"] for row in by_field.values()))
+        return with_repeat.select("*", row_per("field", by_field)).where(F.col("value") == F.col("before"))
 
     repeats = (
         timelines(archive, [finite(field).alias(field) for field in fields])
-        .running(sums=counted, maxima=stamped, with_own_row=False)
+        .running(sums=places, maxima=times, nearest=values, with_own_row=False)
         .transform(only_repeats, also_by=["field"])
         .running(sums={"repeats": F.lit(1)})
     )
     return (
         repeats.rows.groupBy("sensor_id", "field", "value", F.col("place") - F.col("repeats"))
         .agg(
-            F.min("before.event_time").alias("start_time"),
+            F.min("since").alias("start_time"),
             F.max("event_time").alias("end_time"),
             (F.count("*") + 1).alias("value_count"),
         )

@@ -67,44 +67,52 @@ class Ordered:
         """Apply a row-by-row step that keeps the other columns. `also_by` extends the key and `then_by` the order."""
         return replace(self._each(step, step), keys=(*self.keys, *also_by), order=(*self.order, *then_by))
 
-    def look_back(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> "Ordered":
-        """Add window columns that look at no more than `reach` earlier rows, such as `lag`."""
+    def with_previous(self, **columns: Column | str) -> "Ordered":
+        """Add, under each given name, the value that the column has in the row before."""
+        lags = {name: F.lag(value) for name, value in columns.items()}
+        return self._look_back(lags, lambda cut: self._tails(cut, 1))
 
-        def add(rows: DataFrame, *block: str) -> DataFrame:
-            return rows.withColumns(dict(columns(Window.partitionBy(*self.keys, *block).orderBy(*self.order))))
+    def with_history(self, columns: Sequence[str], reach: int) -> "Ordered":
+        """Add to each value of a column those before it, nulls skipped, as `<column>_1` to `<column>_<reach>`."""
+        lags = {
+            f"{name}_{steps}": F.expr(f"lag(`{name}`, {steps}) IGNORE NULLS")
+            for name in columns
+            for steps in range(1, reach + 1)
+        }
 
-        return self._each(add, lambda cut: _without_seeds(add(self._seeded(cut, self._tails(cut, reach)), _BLOCK)))
+        def tails_of(cut: DataFrame, name: str) -> DataFrame:
+            return self._tails(cut.where(F.col(name).isNotNull()).drop(*set(columns) - {name}), reach)
 
-    def with_previous(self, **columns: Column | str) -> "Ordered":
-        """Add, under each given name, the value that the column has in the row before."""
-        return self.look_back(1, lambda window: {name: F.lag(value).over(window) for name, value in columns.items()})
+        return self._look_back(lags, lambda cut: union_all(*(tails_of(cut, name) for name in columns)))
 
     def running(
         self,
         sums: Mapping[str, Column] | None = None,
-        minima: Mapping[str, Column] | None = None,
         maxima: Mapping[str, Column] | None = None,
+        nearest: Mapping[str, Column] | None = None,
         backward: bool = False,
         with_own_row: bool = True,
     ) -> "Ordered":
-        """Add sums and extremes over each row and all earlier rows of its key, or all later ones if `backward`."""
-        kinds = {F.sum: sums or {}, F.min: minima or {}, F.max: maxima or {}}
-        inputs = {name: value for columns in kinds.values() for name, value in columns.items()}
-        totals = {name: aggregate(name) for aggregate, columns in kinds.items() for name in columns}
-        direction = F.desc if backward else F.asc
+        """Add sums, maxima and nearest non-null values over each row and all earlier ones, or later if `backward`."""
+        sums, maxima, nearest = dict(sums or {}), dict(maxima or {}), dict(nearest or {})
+        direction, value_at_end = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
         order = [direction(column) for column in self.order]
+        unordered = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+        totals = unordered | {name: F.last(name, ignorenulls=True) for name in nearest}
 
         def accumulate(rows: DataFrame, window: WindowSpec, inclusive: bool = with_own_row) -> DataFrame:
             frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
             return rows.withColumns({name: total.over(frame) for name, total in totals.items()})
 
         def over_blocks(cut: DataFrame) -> DataFrame:
-            per_block = cut.groupBy(*self.keys, _BLOCK).agg(*named(totals))
+            place = F.struct(*self.order)
+            ends = {name: value_at_end(name, F.when(F.col(name).isNotNull(), place)) for name in nearest}
+            per_block = cut.groupBy(*self.keys, _BLOCK).agg(*named(unordered | ends))
             seeds = accumulate(per_block, Window.partitionBy(*self.keys).orderBy(direction(_BLOCK)), inclusive=False)
             seed_first = Window.partitionBy(*self.keys, _BLOCK).orderBy(F.desc(_SEED), *order)
             return _without_seeds(accumulate(self._seeded(cut, seeds), seed_first))
 
-        with_inputs = self.transform(lambda rows: rows.withColumns(inputs))
+        with_inputs = self.transform(lambda rows: rows.withColumns(sums | maxima | nearest))
         per_key = Window.partitionBy(*self.keys).orderBy(*order)
         return with_inputs._each(lambda whole: accumulate(whole, per_key), over_blocks)
 
@@ -112,6 +120,13 @@ class Ordered:
         whole = None if self.whole is None else on_whole(self.whole)
         return replace(self, whole=whole, cut=None if self.cut is None else on_cut(self.cut))
 
+    def _look_back(self, lags: Mapping[str, Column], seeds_of: Step) -> "Ordered":
+        def add(rows: DataFrame, *block: str) -> DataFrame:
+            window = Window.partitionBy(*self.keys, *block).orderBy(*self.order)
+            return rows.withColumns({name: lag.over(window) for name, lag in lags.items()})
+
+        return self._each(add, lambda cut: _without_seeds(add(self._seeded(cut, seeds_of(cut)), _BLOCK)))
+
     def _seeded(self, cut: DataFrame, seeds: DataFrame) -> DataFrame:
         rows = union_all(cut.withColumn(_SEED, F.lit(False)), seeds.withColumn(_SEED, F.lit(True)))
         return rows.repartition(shuffle_tasks(cut.sparkSession), *self.keys, _BLOCK)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.shapes import row_per
-from airtally.functions.values import is_finite
 from airtally.operators.ordered import Ordered
 from airtally.operators.readings import current_readings, identified
 
@@ -28,14 +26,6 @@ def timelines(
     return Ordered.by(identified(archive), ["sensor_id"], [order], prepare=kept_readings)
 
 
-def field_timelines(archive: DataFrame, fields: Sequence[str]) -> Ordered:
-    """The finite `value`s of each sensor and `field`. Readings are shuffled wide and unfolded afterwards."""
-    unfolded = row_per("field", {field: {"value": F.col(field)} for field in fields})
-    return timelines(archive, fields).transform(
-        lambda rows: rows.select("*", unfolded).drop(*fields).where(is_finite("value")), also_by=["field"]
-    )
-
-
 def runs(backwards: Ordered, value: str) -> DataFrame:
     """One row per longest stretch of readings with an equal `value`, in timelines ordered by `newest_first`.
 

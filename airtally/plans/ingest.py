@@ -14,7 +14,7 @@ from airtally.schemas import METRICS, WIRE_FIELDS
 from airtally.sources import files
 from airtally.sources.dataset import read_catalog, read_messages, read_samples, recorded_topic
 from airtally.sources.frames import small_table
-from airtally.sources.quarantine import QUARANTINE_TABLE, sort_out
+from airtally.sources.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, sort_out
 from airtally.sources.scratch import new_folder
 from airtally.sources.store import POINT_COLUMNS, Store
 from airtally.sources.tables import KeyedTable
@@ -37,7 +37,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, home: str | None = N
     """Split the topic into accepted readings and a quarantine, and list the quarantined messages with their reasons."""
     home = home or new_folder(spark, "quarantine")
     quarantine = KeyedTable(spark, f"{home}/rejects", QUARANTINE_TABLE)
-    sort_out(recorded_topic(data_dir).read(spark), quarantine, f"{home}/accepted")
+    sort_out(recorded_topic(data_dir).read(spark), KeyedTable(spark, f"{home}/accepted", ACCEPTED_TABLE), quarantine)
     size = or_zero(F.octet_length("payload")).cast("bigint")
     return quarantine.read().select("msg_partition", "msg_offset", "arrived_at", "reason", size.alias("payload_bytes"))
 

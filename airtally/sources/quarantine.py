@@ -2,22 +2,30 @@
 
 from pyspark.sql import DataFrame
 
-from airtally.operators.messages import accepted, decode, rejected
+from airtally.operators.messages import ARRIVAL_ORDER, accepted, decode, rejected
+from airtally.schemas import WIRE_READING
 from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout
 
+_ARRIVAL = "msg_partition bigint, msg_offset bigint, arrived_at timestamp"
+
+# Both tables are keyed by a message's place in the topic. All versions of a key are equal, so any may win.
 QUARANTINE_TABLE = Layout(
-    schema=(
-        "msg_partition bigint, msg_offset bigint, arrived_at timestamp, reason string, msg_key binary, payload binary"
-    ),
-    key=("arrived_at", "msg_offset", "msg_partition"),
-    version=("reason",),
+    schema=f"{_ARRIVAL}, reason string, msg_key binary, payload binary",
+    key=ARRIVAL_ORDER,
+    version=("msg_offset",),
+    time="arrived_at",
+)
+ACCEPTED_TABLE = Layout(
+    schema=f"{_ARRIVAL}, {WIRE_READING}, event_time timestamp",
+    key=ARRIVAL_ORDER,
+    version=("msg_offset",),
     time="arrived_at",
 )
 
 
-def sort_out(messages: DataFrame, quarantine: KeyedTable, accepted_path: str) -> None:
-    """Put each message of a dump either into the quarantine or, decoded, into a new table at `accepted_path`."""
+def sort_out(messages: DataFrame, readings: KeyedTable, quarantine: KeyedTable) -> None:
+    """Put each message of a dump either, decoded, among the `readings` or, untouched, into the `quarantine`."""
     with held(decode(messages)) as decoded:
-        accepted(decoded).write.parquet(accepted_path)
+        readings.upsert(accepted(decoded))
         quarantine.upsert(rejected(decoded))

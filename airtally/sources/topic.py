@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airtally.schemas import MESSAGES
 from airtally.sources.frames import dealt_out_if_small
 
+KAFKA_FORMAT = "kafka"
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -41,10 +42,10 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
+        to_kafka_records(messages).write.format(KAFKA_FORMAT).options(**self.write_options()).save()
 
 
 @dataclass(frozen=True)

@@ -75,8 +75,13 @@ class Deployment:
             wait(*queries)
 
     def maintain(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
-        """Expire the store, compact every table's finished days, and return the folders that their owner may delete."""
+        """Expire the tables that grow with every message, and compact every table's finished days.
+
+        Returns the folders that are no longer needed, for their owner to delete.
+        """
         self.store.expire(now, retention)
+        for name in ("rejects", "distinct"):
+            self.tables[name].expire(now - retention)
         for table in self.tables.values():
             table.compact(before=now)
         return [folder for table in self.tables.values() for folder in table.spent_folders()]

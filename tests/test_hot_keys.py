@@ -35,23 +35,33 @@ def skipping_nulls(aggregate, numbers: list) -> float | None:
 def test_running_totals(rows, backward, with_own_row):
     value = F.col("value")
     totals = Ordered.by(rows, ["key"], ["step"]).running(
-        {"sum": value}, {"min": value}, {"max": value}, backward, with_own_row
+        {"sum": value}, {"max": value}, {"nearest": value}, backward, with_own_row
     )
     found = totals.rows.collect()
     assert len(found) == sum(SIZES.values())
     for row in found:
-        others = SERIES[row.key][row.step + 1 :] if backward else SERIES[row.key][: row.step]
+        others = SERIES[row.key][: row.step : -1] if backward else SERIES[row.key][: row.step]
         seen = [*others, row.value] if with_own_row else others
-        assert [row["sum"], row["min"], row["max"]] == [skipping_nulls(total, seen) for total in (sum, min, max)]
+        assert [row.sum, row.max, row.nearest] == [skipping_nulls(total, seen) for total in (sum, max, list.pop)]
 
 
 @pytest.mark.usefixtures("either_plan")
-@pytest.mark.parametrize("reach", [1, 30])
-def test_looking_back_crosses_any_number_of_blocks(rows, reach):
-    ordered = Ordered.by(rows, ["key"], ["step"])
-    found = ordered.look_back(reach, lambda window: {"earlier": F.lag("step", reach).over(window)}).rows.collect()
+def test_the_previous_row_is_found_across_blocks(rows):
+    found = Ordered.by(rows, ["key"], ["step"]).with_previous(before="value").rows.collect()
     assert len(found) == sum(SIZES.values())
-    assert all(row.earlier == (row.step - reach if row.step >= reach else None) for row in found)
+    assert all(row.before == [None, *SERIES[row.key]][row.step] for row in found)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_history_crosses_any_number_of_blocks_and_nulls(rows):
+    sparse = rows.withColumn("rare", F.when(F.col("step") % 25 == 0, F.col("step")))
+    found = Ordered.by(sparse, ["key"], ["step"]).with_history(["value", "rare"], 30).rows.orderBy("step").collect()
+    assert len(found) == sum(SIZES.values())
+    for name in ("value", "rare"):
+        seen = {key: [None] * 30 for key in SERIES}
+        for row in (row for row in found if row[name] is not None):
+            assert [row[f"{name}_{steps}"] for steps in range(1, 31)] == seen[row.key][:30]
+            seen[row.key].insert(0, row[name])
 
 
 @pytest.mark.usefixtures("either_plan")

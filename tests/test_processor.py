@@ -8,12 +8,11 @@ from pyspark.errors import StreamingQueryException
 from airtally.sources.quarantine import QUARANTINE_TABLE
 from airtally.sources.store import Store
 from airtally.sources.tables import KeyedTable
-from airtally.sources.topic import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from airtally.streaming.processor import BatchReport, Processor
 from airtally.streaming.runner import await_first
 from airtally.streaming.settings import ProcessorSettings
 from tests.streams import Inbox
-from tests.support import at, frame, message, messages_of, raw_message, values
+from tests.support import at, message, raw_message, values
 
 pytestmark = pytest.mark.usefixtures("narrow_shuffles")
 
@@ -97,22 +96,3 @@ def test_settings_have_defaults_that_the_environment_overrides():
     assert "made-up" not in repr(given)
     with pytest.raises(ValueError, match="true or false"):
         ProcessorSettings.from_environment("/home", {"AIRTALLY_DRAIN": "maybe"})
-
-
-def test_a_live_topic_starts_at_its_end_and_tolerates_lost_offsets():
-    topic = open_topic("kafka://a:1,b:2/air", max_per_batch=1000)
-    assert topic == KafkaTopic("a:1,b:2", "air", 1000)
-    wanted = {"startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
-    assert wanted.items() <= topic.read_options(tasks=8).items()
-    assert topic.write_options()["kafka.acks"] == "all"
-    with pytest.raises(ValueError, match="host:port/name"):
-        open_topic("kafka://a:1")
-
-
-def test_broker_records_become_messages_and_back(spark):
-    record = {"key": b"s1", "value": b"{}", "topic": "air", "partition": 2, "offset": 7, "timestamp": at(1)}
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = from_kafka_records(frame(spark, [record], schema))
-    assert messages.dtypes == messages_of(spark, []).dtypes
-    assert values(messages) == [(7, 2, at(1), b"s1", b"{}")]
-    assert values(to_kafka_records(messages), "key", "value") == [(b"s1", b"{}")]

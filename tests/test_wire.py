@@ -7,9 +7,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from airtally.operators.messages import accepted, decode, encode, rejected
-from airtally.plans.ingest import publish_readings
+from airtally.functions.shapes import union_all
+from airtally.operators.messages import ARRIVAL_ORDER, accepted, decode, encode, rejected
+from airtally.plans.ingest import publish_readings, quarantine_messages
 from airtally.schemas import METRICS
+from airtally.sources.dataset import read_messages
+from airtally.sources.quarantine import ACCEPTED_TABLE
+from airtally.sources.tables import KeyedTable
 from tests.support import INFINITY, ORDINARY, archive_of, at, message, messages_of, query, raw_message, reading, values
 
 WHEN = b'"timestamp": "2024-01-01T00:00:01Z"'
@@ -107,6 +111,13 @@ def test_decoding_undoes_encoding(spark):
     assert all(key == sensor.encode() for key, sensor in values(received, "msg_key", "sensor_id"))
 
 
+def test_accepted_and_quarantined_messages_make_up_the_topic_however_often_it_is_sorted(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        quarantined = quarantine_messages(spark, awkward_dir, str(tmp_path))
+    both = union_all(quarantined, KeyedTable(spark, f"{tmp_path}/accepted", ACCEPTED_TABLE).read())
+    assert values(both, *ARRIVAL_ORDER) == values(read_messages(spark, awkward_dir), *ARRIVAL_ORDER)
+
+
 def on_the_wire(value: float | None, step: str, low: float = -INFINITY, high: float = INFINITY) -> float | None:
     if value is None or not math.isfinite(value):
         return None
