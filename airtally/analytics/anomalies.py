@@ -1,6 +1,5 @@
 """Anomalies: which rules fire, how long they last, and spikes that stay under the thresholds."""
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -8,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.rules import DEFAULT_RULES, Rule, Rules, anomaly_flag, broken_rule_names, is_anomalous
-from airtally.functions.shapes import aggregate_per, any_of, named, row_per
+from airtally.functions.shapes import aggregate_per, aggregate_rows, any_of, named, row_per
 from airtally.functions.values import array_median, finite, flag_to_int
 from airtally.operators.readings import current_readings
 from airtally.operators.timelines import timelines
+from airtally.operators.versions import without_copies
 
 SPIKY_METRICS = ("temperature", "pm2_5", "pm10")
 TRIAL_PERCENTS = (80, 90, 100, 110, 125)
@@ -19,14 +19,13 @@ TRIAL_PERCENTS = (80, 90, 100, 110, 125)
 
 def verdicts(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each reading's verdict, the flag as it is stored, and the names of the rules that it breaks."""
-    judged = archive.where(F.col("sensor_id").isNotNull()).select(
+    return without_copies(archive.where(F.col("sensor_id").isNotNull()), ["reading_id"]).select(
         "reading_id",
         "sensor_id",
         is_anomalous(rules).alias("is_anomaly"),
         anomaly_flag(rules).alias("stored_flag"),
         broken_rule_names(rules).alias("breaches"),
     )
-    return judged.distinct()
 
 
 def rule_breakdown(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -61,9 +60,9 @@ def bound_trials(
         labels = {"rule": F.lit(rule.name), "percent": F.lit(percent), "bound": F.lit(moved.bound)}
         return labels | {"breaches": F.count_if(moved.is_broken())}
 
-    trials = dict(enumerate(itertools.starmap(trial, itertools.product(rules, percents))))
+    trials = [trial(rule, percent) for rule in rules for percent in percents]
     return (
-        aggregate_per(current_readings(archive), ["sensor_id"], "trial", trials)
+        aggregate_rows(current_readings(archive), ["sensor_id"], trials)
         .groupBy("rule", "percent", "bound")
         .agg(F.sum("breaches").alias("breach_count"), F.count_if(F.col("breaches") > 0).alias("sensor_count"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import clock
 from airtally.functions.clock import DAY, HOUR, MINUTE
-from airtally.functions.shapes import aggregate_per, row_per
+from airtally.functions.shapes import aggregate_per, named, row_per
 from airtally.functions.values import finite, is_finite, or_zero
 from airtally.operators import series
 from airtally.operators.ordered import Ordered
@@ -75,14 +75,19 @@ def envelope(archive: DataFrame, metric: str, every: timedelta = HOUR) -> DataFr
     Of equal extremes, the earliest is kept.
     """
     time, value = F.col("event_time"), F.col(metric)
-    orders = {"first": time, "last": -F.unix_micros(time), "min": F.struct(value, time), "max": F.struct(-value, time)}
-    picks = [
-        F.min_by(column, order).alias(f"{name}_{part}")
-        for name, order in orders.items()
-        for part, column in (("time", time), ("value", value))
-    ]
+    picks = {
+        "first_time": F.min(time),
+        "first_value": F.min_by(value, time),
+        "last_time": F.max(time),
+        "last_value": F.max_by(value, time),
+        "min_time": F.min(F.struct(value, time))["event_time"],
+        "min_value": F.min(value),
+        "max_time": F.min(F.struct(-value, time))["event_time"],
+        "max_value": F.max(value),
+    }
     measured = current_readings(archive).where(is_finite(metric))
-    return measured.groupBy("sensor_id", clock.bucket_start(time, every).alias("bucket_start")).agg(*picks)
+    buckets = measured.groupBy(clock.bucket_start(time, every).alias("bucket_start"), "sensor_id").agg(*named(picks))
+    return buckets.select("sensor_id", "bucket_start", *picks)
 
 
 def resample(

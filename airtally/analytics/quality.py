@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import HOUR, bucket_start, utc_day
 from airtally.functions.shapes import aggregate_per, any_of, row_per
 from airtally.functions.values import WIRE_LIMITS, aqi_from_pm25, finite, has_known_location, is_finite
-from airtally.operators.medians import with_group_median
+from airtally.operators.medians import with_group_medians
 from airtally.operators.readings import current_readings, located
 from airtally.operators.skew import BusyKeys
 from airtally.operators.timelines import timelines
@@ -96,10 +96,10 @@ def peer_comparison(archive: DataFrame, metric: str = "temperature", fewest_peer
         .groupBy("sensor_id", "location", bucket_start("event_time", HOUR).alias("hour"))
         .agg(F.avg(metric).alias("mean"))
     )
-    deviation = F.col("mean") - F.col("median")
+    deviation = F.col("mean") - F.col("mean_median")
     return (
-        with_group_median(hours, ["hour", "location"], "mean", crowded_locations(archive))
-        .where(F.col("group_size") >= fewest_peers)
+        with_group_medians(hours, ["hour", "location"], ["mean"], crowded_locations(archive))
+        .where(F.col("mean_count") >= fewest_peers)
         .groupBy("sensor_id", "location", utc_day("hour").alias("day"))
         .agg(
             F.count("*").alias("hour_count"),

@@ -12,7 +12,7 @@ from airtally.functions.bands import METRIC_BANDS, aqi_label, settled
 from airtally.functions.clock import DAY, HOUR, SECOND, utc_day, utc_hour
 from airtally.functions.geo import is_on_earth
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
-from airtally.functions.shapes import aggregate_per, named, row_per
+from airtally.functions.shapes import aggregate_per, aggregate_rows, named, row_per
 from airtally.functions.values import array_median, finite, is_finite
 from airtally.operators.medians import large_group_medians
 from airtally.operators.readings import current_readings, located
@@ -30,19 +30,23 @@ _REPORTED_MEANS = ("temperature", "humidity", "co2_ppm", "aqi")
 
 def band_counts(points: DataFrame) -> DataFrame:
     """How many of a location's values of each metric lie in each colour band, and their share."""
-    banded = row_per("field", {metric: {"band": METRIC_BANDS[metric].of(F.col(metric))} for metric in METRICS})
-    values = points.select("location", banded).where(F.col("band").isNotNull())
-    return _with_shares(values, ["location", "field"], "band")
+    counters = [
+        {"field": F.lit(metric), "band": F.lit(colour), "point_count": F.count_if(bands.of(F.col(metric)) == colour)}
+        for metric, bands in METRIC_BANDS.items()
+        for colour in (bands.base, *bands.steps)
+    ]
+    counts = aggregate_rows(points, ["location"], counters).where(F.col("point_count") > 0)
+    return _with_share(counts, "location", "field")
 
 
 def label_shares(points: DataFrame) -> DataFrame:
     """Each air-quality label's share of a location's day. Values without a label form a share of their own."""
     labelled = points.withColumns({"day": utc_day("event_time"), "label": aqi_label(F.col("aqi"))})
-    return _with_shares(labelled, ["location", "day"], "label")
+    counts = labelled.groupBy("location", "day", "label").agg(F.count("*").alias("point_count"))
+    return _with_share(counts, "location", "day")
 
 
-def _with_shares(rows: DataFrame, keys: list[str], category: str) -> DataFrame:
-    counts = rows.groupBy(*keys, category).agg(F.count("*").alias("point_count"))
+def _with_share(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.withColumn("share", F.col("point_count") / F.sum("point_count").over(Window.partitionBy(*keys)))
 
 
@@ -142,23 +146,20 @@ def daily_cycle(archive: DataFrame) -> DataFrame:
 
 def correlations(archive: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two metrics of a location; null below three pairs or if one never varies."""
-    pairs = F.inline(
-        F.array(
-            *(
-                F.struct(*named({"field_a": F.lit(a), "field_b": F.lit(b), "a": F.col(a), "b": F.col(b)}))
-                for a, b in itertools.combinations(METRICS, 2)
-            )
-        )
-    )
-    both = is_finite("a") & is_finite("b")
-    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    pairs = list(itertools.combinations(METRICS, 2))
+    unfolded = row_per("pair", {number: {"a": F.col(a), "b": F.col(b)} for number, (a, b) in enumerate(pairs)})
+    field_a, field_b = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs, strict=True))
+
+    a, b = F.when(F.col("b").isNotNull(), F.col("a")), F.when(F.col("a").isNotNull(), F.col("b"))
     defined = (F.count(a) >= 3) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop(a) * F.stddev_pop(b))
     return (
         current_readings(archive)
-        .select("location", pairs)
-        .groupBy("location", "field_a", "field_b")
+        .withColumns({metric: finite(metric) for metric in METRICS})
+        .select("location", unfolded)
+        .groupBy("location", "pair")
         .agg(F.count(a).alias("pair_count"), F.when(defined, coefficient).alias("correlation"))
+        .select("location", field_a.alias("field_a"), field_b.alias("field_b"), "pair_count", "correlation")
     )
 
 

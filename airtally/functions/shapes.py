@@ -30,19 +30,22 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def row_per(label: str, rows: LabelledRows) -> Column:
     """One output row for each entry of `rows`: its key in the column `label`, followed by its columns."""
-    return F.inline(F.array(*(F.struct(F.lit(key).alias(label), *named(row)) for key, row in rows.items())))
+    return _unfold(_with_labels(label, rows))
 
 
-def aggregate_per(rows: DataFrame, keys: Sequence[str], label: str, aggregates: LabelledRows) -> DataFrame:
-    """One row per group and entry of `aggregates`, whose key goes into the column `label`.
+def aggregate_rows(rows: DataFrame, keys: Sequence[str], outputs: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """One row per group and entry of `outputs`, whose columns are aggregates or constants.
 
     All entries are aggregated side by side and unfolded afterwards, so the input is neither multiplied nor read twice.
     """
-    wide, unfolded = {}, {}
-    for index, (key, row) in enumerate(aggregates.items()):
-        wide |= {f"{name}_{index}": aggregate for name, aggregate in row.items()}
-        unfolded[key] = {name: F.col(f"{name}_{index}") for name in row}
-    return rows.groupBy(*keys).agg(*named(wide)).select(*keys, row_per(label, unfolded))
+    wide = {f"{name}_{index}": value for index, row in enumerate(outputs) for name, value in row.items()}
+    narrow = [{name: F.col(f"{name}_{index}") for name in row} for index, row in enumerate(outputs)]
+    return rows.groupBy(*keys).agg(*named(wide)).select(*keys, _unfold(narrow))
+
+
+def aggregate_per(rows: DataFrame, keys: Sequence[str], label: str, aggregates: LabelledRows) -> DataFrame:
+    """Like `aggregate_rows`, with each entry's key in the column `label`."""
+    return aggregate_rows(rows, keys, _with_labels(label, aggregates))
 
 
 def by_label(label: str, choices: Mapping[str, Column]) -> Column:
@@ -54,3 +57,11 @@ def union_all(*parts: DataFrame | None) -> DataFrame:
     """The parts that exist, stacked by column name. A column that a part lacks is null there."""
     present = (part for part in parts if part is not None)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
+
+
+def _with_labels(label: str, rows: LabelledRows) -> list[dict[str, Column]]:
+    return [{label: F.lit(key), **row} for key, row in rows.items()]
+
+
+def _unfold(rows: Sequence[Mapping[str, Column]]) -> Column:
+    return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))

@@ -11,7 +11,7 @@ from airtally.functions.clock import utc_day
 from airtally.functions.shapes import by_label
 from airtally.functions.values import has_known_location, is_finite
 from airtally.models.learning import SEED, feature_vector, hour_number, hour_start, in_stable_order
-from airtally.operators.medians import with_group_median
+from airtally.operators.medians import with_group_medians
 from airtally.operators.readings import current_readings
 from airtally.sources.scratch import materialize
 
@@ -34,15 +34,15 @@ def symptoms(archive: DataFrame) -> DataFrame:
     )
     mean, in_order = F.col("mean"), Window.partitionBy("sensor_id").orderBy("hour", "location")
     before, after = F.lag(mean).over(in_order), F.lead(mean).over(in_order)
-    peers = F.when(has_known_location(), F.col("group_size") - 1).otherwise(0)
+    peers = F.when(has_known_location(), F.col("mean_count") - 1).otherwise(0)
     days = (
-        with_group_median(hours, ["hour", "location"], "mean", crowded_locations(archive))
+        with_group_medians(hours, ["hour", "location"], ["mean"], crowded_locations(archive))
         .withColumns({"change": F.abs(mean - before), "bend": F.abs(before - 2 * mean + after)})
         .groupBy("sensor_id", utc_day(hour_start()).alias("day"))
         .agg(
             F.median("change").alias("hourly_change"),
             F.median("bend").alias("roughness"),
-            F.abs(F.median(F.when(peers > 0, mean - F.col("median")))).alias("peer_gap"),
+            F.abs(F.median(F.when(peers > 0, mean - F.col("mean_median")))).alias("peer_gap"),
             F.avg(peers).alias("peers"),
             F.median(mean).alias("level"),
         )

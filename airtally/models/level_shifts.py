@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.analytics.quality import crowded_locations
-from airtally.functions.shapes import by_label
+from airtally.functions.shapes import by_label, row_per
 from airtally.functions.values import array_median, finite, has_known_location
 from airtally.models.learning import bounded, hour_number, hour_start, hours_around
-from airtally.operators.medians import with_group_median
+from airtally.operators.medians import with_group_medians
 from airtally.operators.readings import current_readings
 
 SMALLEST_SHIFTS = {"temperature": 4.0, "humidity": 12.0, "co2_ppm": 250.0}
@@ -35,10 +35,7 @@ def level_shifts(archive: DataFrame, smallest_shifts: Mapping[str, float] = SMAL
     # An hour votes with at most 1 for a rise or a fall, so the coming day's votes peak at the first shifted hour.
     vote = bounded(F.col("change") / smallest, -1.0, 1.0)
     strength = F.struct(F.abs("votes"), F.col("hour"))
-    # A shift needs half of its hours to be large changes, which spares most series the sliding frames.
-    large_changes = F.count_if(F.abs("change") >= smallest).over(Window.partitionBy(*_SERIES))
-    changes = _daily_changes(archive, list(smallest_shifts)).withColumn("large_changes", large_changes)
-    scored = changes.where(F.col("large_changes") >= _FEWEST_HOURS // 2).withColumns(
+    scored = _suspect_series(_daily_changes(archive, list(smallest_shifts)), smallest_shifts).withColumns(
         {
             "votes": F.round(F.sum(vote * F.abs(vote)).over(coming_day), 6),
             "changes": F.collect_list("change").over(coming_day),
@@ -63,17 +60,33 @@ def level_shifts(archive: DataFrame, smallest_shifts: Mapping[str, float] = SMAL
 
 
 def _daily_changes(archive: DataFrame, fields: list[str]) -> DataFrame:
-    """Each sensor's hourly `level`, and its `change` since the day before beyond that of the location."""
-    level = F.col("level")
+    """Each sensor's hourly means, each `<field>_change` since the day before, and the location's median change."""
+    day_before = hours_around(["sensor_id"], -_DAY, -_DAY)
+    changes = {f"{field}_change": F.col(field) - F.max(field).over(day_before) for field in fields}
     hours = (
         current_readings(archive)
-        .groupBy("sensor_id", hour_number())
+        .groupBy(hour_number(), "sensor_id")
         .agg(F.max_by("location", "event_time").alias("location"), *(F.avg(finite(f)).alias(f) for f in fields))
-        .unpivot(["sensor_id", "location", "hour"], fields, "field", "level")
-        .where(level.isNotNull())
-        .withColumn("change", level - F.max(level).over(hours_around(_SERIES, -_DAY, -_DAY)))
-    )
-    has_peers = has_known_location() & (F.col("group_size") >= _FEWEST_PEERS)
-    return with_group_median(hours, ["hour", "location", "field"], "change", crowded_locations(archive)).withColumns(
-        {"change": F.col("change") - F.when(has_peers, F.col("median")).otherwise(0.0), "weather_removed": has_peers}
+        .withColumns(changes)
     )
+    return with_group_medians(hours, ["hour", "location"], list(changes), crowded_locations(archive))
+
+
+def _suspect_series(hours: DataFrame, smallest_shifts: Mapping[str, float]) -> DataFrame:
+    """A row per hour and `field`, with its `level` and `change` net of weather, for the series that may hold a shift.
+
+    At least half of a shift's hours are large changes. Few series have that many, so few need the sliding frames.
+    """
+    series = {}
+    for field, smallest in smallest_shifts.items():
+        has_peers = has_known_location() & (F.col(f"{field}_change_count") >= _FEWEST_PEERS)
+        change = F.col(f"{field}_change") - F.when(has_peers, F.col(f"{field}_change_median")).otherwise(0.0)
+        large = F.count_if(F.abs(change) >= smallest).over(Window.partitionBy("sensor_id"))
+        hours = hours.withColumn(f"{field}_is_suspect", large >= _FEWEST_HOURS // 2)
+        series[field] = {
+            "level": F.col(field),
+            "change": change,
+            "weather_removed": has_peers,
+            "is_suspect": F.col(f"{field}_is_suspect"),
+        }
+    return hours.select("sensor_id", "hour", row_per("field", series)).where("is_suspect")

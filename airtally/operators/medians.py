@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.shapes import named
 from airtally.operators.ordered import Ordered
 from airtally.operators.skew import BusyKeys, join_lookup
 from airtally.sources.scratch import materialize
@@ -26,17 +27,20 @@ def large_group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def with_group_median(rows: DataFrame, keys: Sequence[str], value: str, busy: BusyKeys) -> DataFrame:
-    """Add to every row the `median` of its group and the number of values in it, `group_size`. Keys are not null."""
+def with_group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], busy: BusyKeys) -> DataFrame:
+    """Add to every row its group's `<column>_median` and number of values, `<column>_count`. Keys are not null."""
+    counts = {f"{name}_count": F.count(name) for name in columns}
 
     def in_one_task(quiet: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        return quiet.withColumns({"median": F.median(value).over(group), "group_size": F.count(value).over(group)})
+        aggregates = counts | {f"{name}_median": F.median(name) for name in columns}
+        return quiet.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
 
     def spread_out(large: DataFrame) -> DataFrame:
         large = materialize(large, "large-groups")
-        sizes = large.groupBy(*keys).agg(F.count(value).alias("group_size"))
-        groups = sizes.join(large_group_medians(large, keys, value), list(keys), "left")
+        groups = large.groupBy(*keys).agg(*named(counts))
+        for name in columns:
+            medians = large_group_medians(large, keys, name).withColumnRenamed("median", f"{name}_median")
+            groups = groups.join(medians, list(keys), "left")
         return join_lookup(large, materialize(groups, "medians"), keys)
 
     return busy.route(rows, quiet=in_one_task, busy=spread_out)

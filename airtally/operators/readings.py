@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import DAY, MINUTE, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag
 from airtally.functions.values import or_zero, stored_location
-from airtally.operators.versions import latest
+from airtally.operators.versions import latest, without_copies
 from airtally.schemas import METRICS
 
 POINT_KEY = ("event_time", "sensor_id", "location")
@@ -47,7 +47,7 @@ def as_points(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def sent_readings(archive: DataFrame) -> DataFrame:
     """One row per `reading_id`. Rows that share an id are copies; the time is in the key to let its filters pass."""
-    return latest(identified(archive), ["reading_id", "event_time"], ["reading_id"])
+    return without_copies(identified(archive), ["reading_id", "event_time"])
 
 
 def point_versions(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

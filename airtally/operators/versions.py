@@ -27,6 +27,11 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return top_per_group(rows, key, [F.desc(name) for name in version], 1, "_age").drop("_age")
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of each key's equal rows. Unlike `distinct`, this lets Spark prune the columns that are not used."""
+    return latest(rows, key, version=key[:1])
+
+
 def latest_with_count(fresh: DataFrame, earlier: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Like `latest` over both inputs, and `version_count` says how many distinct versions the key has had.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.operators import skew
-from airtally.operators.medians import with_group_median
+from airtally.operators.medians import with_group_medians
 from airtally.operators.ordered import Ordered
 from airtally.operators.skew import GROUP_ROWS_SETTING, BusyKeys, join_lookup, measured_bytes
 from airtally.session import session_settings
@@ -67,9 +67,9 @@ def test_a_history_crosses_any_number_of_blocks_and_nulls(rows):
 @pytest.mark.usefixtures("either_plan")
 def test_medians_are_exact(rows):
     keyed = rows.where(F.col("key").isNotNull())
-    found = with_group_median(keyed, ["key"], "value", BusyKeys.of(keyed, ["key"])).collect()
+    found = with_group_medians(keyed, ["key"], ["value"], BusyKeys.of(keyed, ["key"])).collect()
     assert len(found) == sum(SIZES.values()) - SIZES[None]
-    assert all(row.median == skipping_nulls(statistics.median, SERIES[row.key]) for row in found)
+    assert all(row.value_median == skipping_nulls(statistics.median, SERIES[row.key]) for row in found)
 
 
 def test_only_large_keys_are_busy(spark, rows):
