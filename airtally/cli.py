@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or open_session()
+    spark = SparkSession.getActiveSession() or open_session(settings=dict(options.conf))
     with scratch.tidying(spark):
         options.command(spark, options)
 
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
     job = all_jobs()[options.job]
-    _deliver(job(spark, options.data_dir, **parse_keywords(job, options.set)), options.output)
+    _deliver(job(spark, options.data_dir, **parse_keywords(job, dict(options.set))), options.output)
 
 
 def _process(spark: SparkSession, _: argparse.Namespace) -> None:
@@ -109,8 +109,17 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="airtally", description=__doc__)
+    parser.add_argument("--conf", help="a Spark setting, which overrides the library's own", **assignments)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
 
@@ -127,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, gives_rows)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a keyword of the job")
+    run.add_argument("--set", help="a keyword of the job", **assignments)
     add("process", _process)
     add("watch", _watch).add_argument("feeds", nargs="+", choices=FEEDS)
     add("publish", _publish).add_argument("data_dir")

@@ -1,7 +1,7 @@
 """Finding the ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from types import ModuleType
 
@@ -40,14 +40,11 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for module in JOB_MODULES for name, job in jobs_of(module).items()}
 
 
-def parse_keywords(job: Job, assignments: Sequence[str]) -> dict[str, object]:
-    """The keyword arguments of `job` that texts of the form `name=value` give."""
+def parse_keywords(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments of `job`, each read from its text according to its declared type."""
     parameters = inspect.signature(job).parameters.values()
     parsers = {each.name: _PARSERS[each.annotation] for each in parameters if each.default is not each.empty}
-    keywords = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
-        if name not in parsers:
-            raise ValueError(f"{job.__name__} has no keyword {name}; it takes: {', '.join(parsers) or 'none'}")
-        keywords[name] = parsers[name](text)
-    return keywords
+    unknown = sorted(set(texts) - set(parsers))
+    if unknown:
+        raise ValueError(f"{job.__name__} has no keyword {unknown[0]}; it takes: {', '.join(parsers) or 'none'}")
+    return {name: parsers[name](text) for name, text in texts.items()}

@@ -40,13 +40,13 @@ def start_corroboration(
 ) -> StreamingQuery:
     """Judge each alarm at once, and again while later ones can still witness it.
 
-    An alarm is released when only one that is more than `lateness` behind the newest could match it. Such a late
-    alarm is still stored, judged against those that remain.
+    An alarm that is at most `lateness` behind the newest reopens those within reach of it, which in turn need their
+    own witnesses; all that are older are released. A still later alarm is stored, judged against those that remain.
     """
 
     def step(batch: DataFrame, carry: Carry) -> None:
         before = carry.load()
-        horizon = before.agg(shifted(F.max("event_time"), -lateness - reach)).scalar()
+        horizon = before.agg(shifted(F.max("event_time"), -lateness - 2 * reach)).scalar()
         alarms = carry.save(union_all(batch, before.where(F.col("event_time") >= horizon)).distinct())
         table.upsert(count_witnesses(alarms, reach))
 

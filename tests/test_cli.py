@@ -32,12 +32,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_keywords_are_read_by_their_type():
-    assert all(parse_keywords(job, []) == {} for job in all_jobs().values())
+    assert all(parse_keywords(job, {}) == {} for job in all_jobs().values())
     span = Span(datetime(2025, 7, 1, tzinfo=UTC), datetime(2025, 7, 2, tzinfo=UTC))
-    keywords = parse_keywords(aqi_series, ["every=60", "span=2025-07-01/2025-07-02T02:00+02:00"])
+    keywords = parse_keywords(aqi_series, {"every": "60", "span": "2025-07-01/2025-07-02T02:00+02:00"})
     assert keywords == {"every": timedelta(minutes=1), "span": span}
     with pytest.raises(ValueError, match="it takes: span, every"):
-        parse_keywords(aqi_series, ["width=60"])
+        parse_keywords(aqi_series, {"width": "60"})
 
 
 def test_a_job_writes_its_result(spark, data_dir, tmp_path):

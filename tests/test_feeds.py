@@ -1,6 +1,7 @@
 """The derived streams carry their state across batches and restarts, release it, and survive a repeated batch."""
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,14 +15,28 @@ from airtally.streaming.deployment import Deployment
 from airtally.streaming.live_totals import RecentPoints, current_figures
 from airtally.streaming.runner import Run, await_all
 from tests.streams import Inbox
-from tests.support import archive_of, assert_same_rows, at, frame, message, query, raw_message, reading, values
+from tests.support import (
+    archive_of,
+    assert_same_rows,
+    at,
+    frame,
+    message,
+    query,
+    raw_message,
+    reading,
+    values,
+    write_data_folder,
+)
 
 pytestmark = pytest.mark.usefixtures("narrow_shuffles")
 
 
+def deployment_in(spark, home: Path) -> Deployment:
+    return Deployment(spark, {"AIRTALLY_HOME": str(home), "AIRTALLY_SOURCE": f"{home}/inbox", "AIRTALLY_DRAIN": "true"})
+
+
 def feed(spark, home: Path, name: str) -> tuple[Inbox, KeyedTable]:
-    environment = {"AIRTALLY_HOME": str(home), "AIRTALLY_SOURCE": f"{home}/inbox", "AIRTALLY_DRAIN": "true"}
-    deployment = Deployment(spark, environment)
+    deployment = deployment_in(spark, home)
     return Inbox(home, lambda _: deployment.watch([name])), deployment.tables[name]
 
 
@@ -58,14 +73,43 @@ def test_a_late_anomaly_joins_two_open_incidents_and_finished_ones_are_released(
 def test_witnesses_are_found_across_batches_and_old_alarms_are_released(spark, tmp_path):
     inbox, table = feed(spark, tmp_path, "alarms")
     inbox.deliver(alarm(0), alarm(1))
-    inbox.deliver(alarm(61, "s2"), alarm(1), alarm(200, "s3"))
+    inbox.deliver(alarm(61, "s2"), alarm(1), alarm(242, "s3"))
     inbox.repeat_last_batch()
-    inbox.deliver(alarm(230))
-    expected = [(at(0), 0), (at(1), 1), (at(61), 1), (at(200), 1), (at(230), 1)]
+    inbox.deliver(alarm(272))
+    expected = [(at(0), 0), (at(1), 1), (at(61), 1), (at(242), 1), (at(272), 1)]
     assert values(table.read(), "event_time", "witness_count") == expected
     assert carried_rows(inbox) == 3
 
 
+def test_an_alarm_keeps_its_earlier_witness_until_no_later_one_can_come(spark, tmp_path):
+    inbox, table = feed(spark, tmp_path, "alarms")
+    inbox.deliver(alarm(0, "earlier"), alarm(60, "judged"), alarm(240, "newest"))
+    inbox.deliver(alarm(120, "later"))
+    assert dict(values(table.read(), "sensor_id", "witness_count"))["judged"] == 2
+
+
+def test_slightly_delayed_deliveries_give_what_one_backlog_would(spark, tmp_path):
+    dice, sent = Random(6), []
+    for offset in range(240):
+        seconds, sensor = dice.randrange(150) * 10, dice.randrange(40)
+        changes = {"sensor_id": f"s{sensor}", "location": f"place {sensor % 8}", "aqi": dice.choice((75, 200, 200))}
+        sent += [message(2 * offset + copy, seconds, seconds + dice.randrange(120), **changes) for copy in (0, 1)]
+    data_dir = write_data_folder(tmp_path, {"sensor_messages": sent})
+    statements = {
+        "distinct": streams_sql.STREAM_DEDUP_READINGS,
+        "incidents": streams_sql.STREAM_ANOMALY_SESSIONS,
+        "alarms": streams_sql.STREAM_CORROBORATED_ANOMALIES,
+        "silences": streams_sql.STREAM_SILENCE_ALERTS,
+    }
+    deployment = deployment_in(spark, tmp_path)
+    inbox = Inbox(tmp_path, lambda _: deployment.watch(list(statements)))
+    for start in range(0, 1800, 300):
+        inbox.deliver(*(row for row in sent if at(start) <= row["arrived_at"] < at(start + 300)))
+    for name, statement in statements.items():
+        expected = query(data_dir, statement)
+        assert_same_rows(deployment.tables[name].read().select(expected.column_names), expected)
+
+
 def test_a_band_is_remembered_and_a_late_reading_cannot_change_it(spark, tmp_path):
     inbox, table = feed(spark, tmp_path, "bands")
     inbox.deliver(message(0, 10, aqi=10.0), message(1, 20, aqi=20.0))
