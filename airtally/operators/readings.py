@@ -5,6 +5,8 @@
 * *Current readings* are what the reports trust: the last word of a sensor on each moment, gaps left as gaps.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def located(readings: DataFrame) -> DataFrame:
     return readings.withColumn("location", stored_location())
 
 
-def clock_is_not_ahead() -> Column:
+def clock_is_not_ahead(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
     """Whether a reading was taken before it arrived, give or take a little drift."""
-    return F.col("event_time") <= shifted("arrived_at", CLOCK_TOLERANCE)
+    return F.col("event_time") <= shifted("arrived_at", tolerance)
 
 
 def clock_is_not_reset() -> Column:

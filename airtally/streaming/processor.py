@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.messages import accepted, decode, rejected
-from airtally.operators.readings import as_points
+from airtally.operators.readings import as_points, clock_is_not_ahead
 from airtally.operators.windows import window_statistics
 from airtally.sources.frames import held
 from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
@@ -81,7 +81,10 @@ class Processor:
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._report(BatchReport(WINDOW_BRANCH, batch_id, write(batch, batch_id)))
 
-        windows = window_statistics(accepted(self.decoded), settings.windowing, settings.rules)
+        readings = accepted(self.decoded)
+        if settings.max_ahead is not None:
+            readings = readings.where(clock_is_not_ahead(settings.max_ahead))
+        windows = window_statistics(readings, settings.windowing, settings.rules)
         return settings.run_of(WINDOW_BRANCH, settings.window_trigger).each_batch(windows, handle, "update")
 
     def _report(self, report: BatchReport) -> None:

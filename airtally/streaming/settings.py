@@ -19,7 +19,8 @@ WINDOW_TRIGGER = timedelta(seconds=30)
 class ProcessorSettings:
     """`source` is a topic's address. A target is a table folder, `lines:` and a folder, or an HTTP write endpoint.
 
-    With `drain`, the triggers are ignored and the run ends when the source has nothing new.
+    With `drain`, the triggers are ignored and the run ends when the source has nothing new. With `max_ahead`, windows
+    ignore readings dated more than that after their arrival; one of those would close them for the whole fleet.
     """
 
     source: str
@@ -34,6 +35,7 @@ class ProcessorSettings:
     token: str | None = field(default=None, repr=False)
     rules: Rules = DEFAULT_RULES
     windowing: Windowing = DEFAULT_WINDOWING
+    max_ahead: timedelta | None = None
 
     @classmethod
     def under(cls, home: str, source: str = DEFAULT_SOURCE, **others) -> "ProcessorSettings":
@@ -76,6 +78,7 @@ _VARIABLES = {
     "AIRTALLY_READING_TRIGGER_SECONDS": ("reading_trigger", parse_seconds),
     "AIRTALLY_WINDOW_TRIGGER_SECONDS": ("window_trigger", parse_seconds),
     "AIRTALLY_LATENESS_SECONDS": ("windowing", lambda text: Windowing(lateness=parse_seconds(text))),
+    "AIRTALLY_MAX_AHEAD_SECONDS": ("max_ahead", parse_seconds),
     "AIRTALLY_DRAIN": ("drain", _switch),
     "AIRTALLY_MAX_PER_BATCH": ("max_per_batch", int),
     "AIRTALLY_TOKEN": ("token", str),

@@ -48,6 +48,14 @@ def test_a_repeated_batch_changes_nothing_and_a_resent_reading_counts_twice_in_w
     assert values(rejects, "msg_offset", "reason") == [(2, "not_object"), (3, "bad_time")]
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_the_windows(spark, tmp_path):
+    inbox, store = processor_inbox(spark, tmp_path, max_ahead=timedelta(minutes=1)), Store(spark, str(tmp_path))
+    inbox.deliver(message(0, 86_400, arrived=5))
+    inbox.deliver(message(1, 10))
+    assert window_counts(store) == {at(30): 1, at(60): 1}
+    assert store.readings.read().count() == 2
+
+
 def test_an_empty_batch_writes_and_reports_nothing(spark, tmp_path):
     reports = []
     inbox = processor_inbox(spark, tmp_path, reports.append)
