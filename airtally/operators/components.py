@@ -29,7 +29,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
     handed = edges.join(_smallest_neighbours(edges), F.col("root") == F.col("centre"), "left")
-    return handed.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    return handed.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

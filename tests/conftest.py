@@ -12,16 +12,13 @@ from tests.support import TIGHT_LIMITS, write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone is far from UTC and off the hour, so that any dependence on it shows.
-
-    The inputs are too small to repay the JVM's optimising compiler, so it is switched off.
-    """
+    """The session's zone is far from UTC and off the hour, so that any dependence on it shows."""
     session = open_session(
         "airtally-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
