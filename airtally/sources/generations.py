@@ -69,12 +69,12 @@ class Generations:
     def spent(self) -> list[str]:
         """The folders that no later reader or writer will open."""
         settled = max(self._finished(), default=0)
-        live = {folder.path for folder in self.live()}
+        older = [path for generation, _, path in self._generation_folders() if generation < settled]
+        live = {folder.path for folder in self.live()} if older else set()
         spent = []
-        for generation, _, path in self._generation_folders():
-            if generation < settled:
-                days = self._day_paths(path)
-                spent += [path] if live.isdisjoint(days) else [day for day in days if day not in live]
+        for path in older:
+            days = self._day_paths(path)
+            spent += [path] if live.isdisjoint(days) else [day for day in days if day not in live]
         return spent
 
     def _newest(self) -> int:

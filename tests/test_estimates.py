@@ -11,7 +11,7 @@ from airtally.sources.dataset import read_archive
 from tests.support import archive_of, as_pandas, assert_same_rows, at, current_readings_in, reading, values
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "fleet_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "fleet_dir", "large_fleet_dir"])
 def test_percentiles_are_real_values_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     by_location = current_readings_in(data_dir).groupby("location")
@@ -25,6 +25,16 @@ def test_percentiles_are_real_values_near_their_rank(spark, request, folder):
             assert np.abs(positions - quantile * len(ranked)).min() <= 0.005 * len(ranked) + 1
 
 
+def test_active_sensors_are_near_the_exact_counts(spark, large_fleet_dir):
+    readings = current_readings_in(large_fleet_dir)
+    expected = {("all", None): readings.sensor_id.nunique()}
+    for level, unit in (("hour", "h"), ("day", "D")):
+        exact = readings.groupby(readings.event_time.dt.tz_localize("UTC").dt.floor(unit)).sensor_id.nunique()
+        expected |= {(level, start.to_pydatetime()): count for start, count in exact.items()}
+    found = values(estimates.approx_active_sensors(spark, large_fleet_dir))
+    assert {(level, start): count for level, start, count in found} == pytest.approx(expected, rel=0.03)
+
+
 def test_sketches_of_separate_loads_merge(spark):
     first = [reading(n, 0, sensor_id=f"s{n}") for n in range(5000)]
     second = [reading(n, 3600, sensor_id=f"s{n}") for n in range(2500, 9000)] + [reading(0, 86_400, sensor_id="")]

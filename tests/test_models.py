@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from airtally.analytics.anomalies import SPIKY_METRICS
 from airtally.functions.clock import HOUR
 from airtally.models.baselines import Clipping, baselines
-from airtally.models.climate import climate_profiles
+from airtally.models.climate import CLIMATE_METRICS, climate_profiles
 from airtally.models.early_warning import anomaly_risk
 from airtally.models.faults import VERDICTS, diagnose
 from airtally.models.forecast import forecast_temperature
 from airtally.models.imputation import fill_fine_particulates
 from airtally.models.level_shifts import level_shifts
 from airtally.plans import models
+from airtally.plans.common_sql import FLAG, READINGS
 from airtally.plans.moments import INSPECTIONS_HOLDOUT, READINGS_HOLDOUT
 from airtally.schemas import MEASURED_METRICS
 from airtally.sources.dataset import read_archive, read_table
-from tests.support import archive_of, as_pandas, assert_same_rows, at, current_readings_in, reading, values
+from tests.support import archive_of, as_pandas, assert_same_rows, at, current_readings_in, query, reading, values
 
 HOLDOUT = READINGS_HOLDOUT.replace(tzinfo=None)
 BUSY_HOUR = READINGS_HOLDOUT + 20 * HOUR
@@ -98,6 +99,10 @@ def test_outlier_scores_are_squared_mahalanobis_distances(spark, data_dir):
 def test_clusters_are_tighter_than_temperature_groups(spark, fleet_dir):
     found = as_pandas(models.sensor_climate_clusters(spark, fleet_dir))
     means = found.filter(like="avg_")
+    by_sensor = current_readings_in(fleet_dir).groupby("sensor_id")[list(CLIMATE_METRICS)]
+    exact = by_sensor.mean()[by_sensor.count().min(axis=1) >= 24]
+    assert sorted(found.sensor_id) == list(exact.index)
+    assert means.to_numpy() == pytest.approx(exact.loc[found.sensor_id].to_numpy())
     scaled = (means - means.mean()) / means.std(ddof=0)
 
     def scatter(groups: pd.Series) -> float:
@@ -155,6 +160,18 @@ def test_the_watchlist_is_what_a_later_backtest_would_have_warned_of(spark, awkw
 
 def test_the_early_warning_ranks_better_than_the_last_hour_alone(spark, fleet_dir):
     found = as_pandas(models.anomaly_early_warning(spark, fleet_dir))
+    hours = query(
+        fleet_dir,
+        f"""WITH {READINGS}
+        SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, max({FLAG}) AS flag
+        FROM readings GROUP BY ALL""",
+    )
+    flags = {(row["sensor_id"], row["hour_start"]): row["flag"] for row in hours.to_pylist()}
+    assert {(row.sensor_id, row.hour_start): (row.actual, row.previous) for row in found.itertuples()} == {
+        (sensor, hour): (flag, flags[sensor, hour - HOUR])
+        for (sensor, hour), flag in flags.items()
+        if hour >= HOLDOUT and (sensor, hour - HOUR) in flags
+    }
     assert found.probability.between(0, 1).all()
     assert area_under_curve(found.probability, found.actual) >= area_under_curve(found.previous, found.actual) + 0.03
 
@@ -194,6 +211,11 @@ def test_imputation_uses_neither_the_value_nor_its_index(spark, awkward_dir):
     assert_same_rows(misled, honest)
 
 
+def test_imputation_gives_nothing_without_anything_to_learn_from(spark):
+    rows = archive_of(spark, [reading(0, 0, pm2_5=None), reading(1, 20)])
+    assert fill_fine_particulates(rows, at(10)).isEmpty()
+
+
 def test_faults_are_recognised_on_held_out_days(spark, large_fleet_dir):
     found = as_pandas(models.sensor_fault_classifier(spark, large_fleet_dir))
     recalls = [(found[found.verdict == verdict].predicted == verdict).mean() for verdict in VERDICTS]
@@ -207,6 +229,8 @@ def test_the_diagnosis_does_not_see_recent_verdicts(spark, awkward_dir):
         diagnose(archive, findings, INSPECTIONS_HOLDOUT).drop("verdict")
         for findings in (inspections, inspections.withColumn("verdict", hidden))
     )
+    recent = inspections.where(F.col("sensor_id").isNotNull() & (F.col("inspected_on") >= INSPECTIONS_HOLDOUT))
+    assert values(honest, "inspection_id") == values(recent, "inspection_id")
     assert set(values(honest, "predicted")) <= set(VERDICTS)
     assert_same_rows(blind, honest)
 
