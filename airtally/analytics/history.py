@@ -129,8 +129,8 @@ def trailing_statistics(archive: DataFrame, metric: str, length: timedelta = DAY
     """
     value, own = F.col(metric), F.col("echo") == 0
     totals = (
-        timelines(archive, [metric], is_finite(metric), order=clock.micros_into("event_time", length))
-        .transform(lambda rows: _with_echo(rows, length), also_by=["period"], then_by=[own])
+        timelines(archive, [metric], is_finite(metric), order=[clock.micros_into("event_time", length), "event_time"])
+        .transform(lambda rows: _with_echo(rows, length), also_by=["period"])
         .running(sums={"count": own.cast("int"), "sum": F.when(own, value)}, maxima={"max": F.when(own, value)})
         .running(
             sums={"older_count": F.col("echo"), "older_sum": F.when(~own, value)},

@@ -26,7 +26,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in rising `order` within each key: `whole` has the quiet keys, `cut` the busy ones in numbered blocks."""
+    """Rows in rising `order` within each key: `whole` has the quiet keys, `cut` the busy ones in numbered blocks.
+
+    A block can end anywhere, so `order` must tell apart all rows whose sequence matters.
+    """
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
@@ -63,9 +66,9 @@ class Ordered:
     def rows(self) -> DataFrame:
         return union_all(self.whole, self.cut).drop(_BLOCK)
 
-    def transform(self, step: Step, also_by: Sequence[str] = (), then_by: Sequence[Column | str] = ()) -> "Ordered":
-        """Apply a row-by-row step that keeps the other columns. `also_by` extends the key and `then_by` the order."""
-        return replace(self._each(step, step), keys=(*self.keys, *also_by), order=(*self.order, *then_by))
+    def transform(self, step: Step, also_by: Sequence[str] = ()) -> "Ordered":
+        """Apply a row-by-row step that keeps the other columns. `also_by` extends the key."""
+        return replace(self._each(step, step), keys=(*self.keys, *also_by))
 
     def with_previous(self, **columns: Column | str) -> "Ordered":
         """Add, under each given name, the value that the column has in the row before."""

@@ -15,7 +15,10 @@ def newest_first() -> Column:
 
 
 def timelines(
-    archive: DataFrame, columns: Sequence[Column | str], keep: Column | None = None, order: Column | str = "event_time"
+    archive: DataFrame,
+    columns: Sequence[Column | str],
+    keep: Column | None = None,
+    order: Sequence[Column | str] = ("event_time",),
 ) -> Ordered:
     """`columns` of the current readings that pass `keep`, in `order` within each sensor."""
 
@@ -23,7 +26,7 @@ def timelines(
         readings = current_readings(versions)
         return (readings if keep is None else readings.where(keep)).select("sensor_id", "event_time", *columns)
 
-    return Ordered.by(identified(archive), ["sensor_id"], [order], prepare=kept_readings)
+    return Ordered.by(identified(archive), ["sensor_id"], order, prepare=kept_readings)
 
 
 def runs(backwards: Ordered, value: str) -> DataFrame:

@@ -6,12 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.analytics.history import trailing_statistics
 from airtally.operators import skew
 from airtally.operators.medians import with_group_medians
 from airtally.operators.ordered import Ordered
 from airtally.operators.skew import GROUP_ROWS_SETTING, BusyKeys, join_lookup, measured_bytes
 from airtally.session import session_settings
-from tests.support import frame, plan_of, values
+from tests.support import archive_of, frame, plan_of, reading, values
 
 SIZES = {"hot": 150, None: 40, "": 5, "single": 1}
 DICE = Random(3)
@@ -72,6 +73,13 @@ def test_medians_are_exact(rows):
     assert all(row.value_median == skipping_nulls(statistics.median, SERIES[row.key]) for row in found)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_a_reading_exactly_a_day_old_has_left_the_trailing_day(spark):
+    archive = archive_of(spark, [reading(day, day * 86_400) for day in range(60)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert values(trailing_statistics(archive, "pm2_5"), "value_count") == [1] * 60
+
+
 def test_only_large_keys_are_busy(spark, rows):
     assert BusyKeys.of(rows, ["key"]).split(rows)[1] is None
     with session_settings(spark, {GROUP_ROWS_SETTING: "20"}):
