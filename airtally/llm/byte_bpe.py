@@ -9,7 +9,6 @@ import base64
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +20,11 @@ from pyspark.sql import functions as F
 from airtally.llm.columns import utf8
 from airtally.llm.perfect_hash import PerfectHash
 from airtally.llm.tasks import Columns, with_computed
+from airtally.llm.token_ids import ID_TYPE, Memo, packed
 
 # Contractions, then runs of letters, of digits and of other signs with an optional space before, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ID_TYPE = np.dtype("<u4")
-
-_MEMO_ENTRIES = 600_000
-_MEMO_KEY_LENGTH = 40
-
 
 class Vocabulary:
     """Ranked byte strings, which must include all single bytes, and the pattern that splits texts for them."""
@@ -38,7 +33,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must rank every single byte")
         self._pattern = regex.compile(pattern)
-        self._resolved = _Resolver(dict(ranks))
+        self._resolved = Memo(_Resolver(dict(ranks)).resolve)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
 
@@ -84,23 +79,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("decoded", F.when(is_whole, F.col("decoded")))
 
 
-class _Resolver(dict):
-    """The packed ids of pre-tokens. A worker remembers the first short ones that it resolves, which are the frequent."""
+class _Resolver:
+    """The two tiers that turn a pre-token into packed ids."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
         self._ranks = ranks
         self._hash = PerfectHash(ranks)
         self._entries = sorted(ranks.items(), key=lambda entry: self._hash.slot(entry[0]))
 
-    def __missing__(self, pre_token: str) -> bytes:
+    def resolve(self, pre_token: str) -> bytes:
         piece = pre_token.encode()
         token, rank = self._entries[self._hash.slot(piece)]
-        ids = [rank] if token == piece else merge_bytes(piece, self._ranks)
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(self) < _MEMO_ENTRIES and len(piece) <= _MEMO_KEY_LENGTH:
-            self[pre_token] = packed
-        return packed
+        return packed([rank] if token == piece else merge_bytes(piece, self._ranks))
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -137,15 +137,16 @@ def near_vector_groups(vectors: DataFrame, search: Search | None = None) -> Data
     """
     search = search or Search()
     keyed = _keyed(vectors)
-    coded = materialize(_coded(keyed.where(F.isnotnull("digest")), search), "codes")
+    usable, unusable = keyed.where(F.isnotnull("digest")), keyed.where(F.isnull("digest")).select("vec_id")
+    coded = materialize(_coded(usable, search), "codes")
     placed = coded.select("*", F.posexplode("cells").alias("band", "bucket"))
     placed = placed.withColumn("cell", F.concat_ws(":", "band", "bucket", "group")).drop("bucket", "group", "digest")
-    found = materialize(map_tiles(placed, search.block_rows, search.compare, "node long, links long, parent long"), "links")
+    found = map_tiles(placed, search.block_rows, search.compare, "node long, links long, parent long")
+    found = materialize(found, "links")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = coded.select("digest", "node", "copies").join(degrees, "node", "left")
     groups = materialize(with_components(nodes, found.where(F.isnotnull("parent")).drop("links")), "near-vectors")
-    members = join_salted(keyed.select("vec_id", "digest").where(F.isnotnull("digest")), groups, "digest", "copies", "vec_id")
-    unusable = keyed.where(F.isnull("digest")).select("vec_id")
+    members = join_salted(usable.select("vec_id", "digest"), groups, "digest", "copies", "vec_id")
     component = F.coalesce("component_id", "vec_id")
     return members.unionByName(unusable, allowMissingColumns=True).select(
         "vec_id",
@@ -166,13 +167,16 @@ def _keyed(vectors: DataFrame) -> DataFrame:
 
 def _coded(keyed: DataFrame, search: Search) -> DataFrame:
     distinct = keyed.groupBy("digest", "group").agg(
-        F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+        F.min("vec_id").cast("long").alias("node"),
+        F.count("*").alias("copies"),
+        F.first("embedding").alias("embedding"),
     )
     distinct = materialize(distinct, "distinct-vectors")
     sizes = materialize(distinct.groupBy("group").agg(F.count("*").alias("group_size")), "label-sizes")
     sized = join_salted(distinct, sizes, "group", "group_size", "node", "inner")
     inputs = [F.col("embedding"), F.col("group_size")]
-    return with_computed(sized, inputs, search.encode, "code binary, factor double, cells array<int>").drop("group_size")
+    coded = with_computed(sized, inputs, search.encode, "code binary, factor double, cells array<int>")
+    return coded.drop("group_size")
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

@@ -1,12 +1,26 @@
 """Each corpus operator applied to a whole table of a data folder. Texts and ids are reported by their digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, simhash
-from airtally.llm.tables import read_corpus_table, read_documents, vocabulary_file
+from airtally.llm import byte_bpe, embedding_dedup, exact_dedup, language_model, line_dedup, packing, simhash, warc
+from airtally.llm.capture_index import index_archives
+from airtally.llm.columns import in_fold
+from airtally.llm.pii import SpanClassifier
+from airtally.llm.pii_spans import BASE_KINDS
+from airtally.llm.quality import QualityModel
+from airtally.llm.subwords import Subwords
+from airtally.llm.tables import read_corpus_table, read_documents, read_labels, vocabulary_file
+from airtally.sources.scratch import new_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+MIN_QUALITY = 0.3
+# The table of pages records no time of capture.
+UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +44,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt without the labels of a held-out fifth."""
+    scored = fit_quality_model(spark, data_dir).score(read_documents(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", _is_quality_test().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group among those of its label with a cosine of 0.98 or more."""
     vectors = read_corpus_table(spark, data_dir, "embeddings", "vec_id")
@@ -40,3 +61,64 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for their spacing, and the one of them that stays."""
     groups = exact_dedup.copy_groups(read_documents(spark, data_dir))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's probability under an attention model and a unigram model, learnt without a held-out seventh."""
+    subwords = Subwords(vocabulary_file(WORD_TOKENIZER, tokenizer_dir))
+    return language_model.score_texts(read_documents(spark, data_dir), in_fold(2, folds=7), subwords)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    return packing.pack(training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages to WARC archives, index what the archives hold, and report each page's record."""
+    pages = read_corpus_table(spark, data_dir, "pages", "page_id")
+    archives = warc.write_archives(pages, folder or new_folder(spark, "warc"), F.lit(UNKNOWN_TIME), min_revisit_bytes=0)
+    return index_archives(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, and how many of each kind the fixed rules found."""
+    docs = read_documents(spark, data_dir)
+    base = F.filter("spans", lambda span: span["base"])
+    return (
+        SpanClassifier.fit(docs)
+        .find(docs)
+        .select(
+            "doc_id",
+            *(_count_of(base, kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+            F.sha2(_listed(base), 256).alias("base_sha256"),
+            _listed(F.col("spans")).alias("spans"),
+        )
+    )
+
+
+def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A classifier of the folder's quality labels. Its one piece of metadata is the order of a document's size."""
+    labels = read_labels(spark, data_dir).where(~_is_quality_test()).select("doc_id", F.col("quality").alias("label"))
+    return QualityModel.fit(read_documents(spark, data_dir), labels, metadata=[F.floor(F.log2("n_chars"))])
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of ids that fit a sequence, each with a checksum."""
+    pieces = packing.cut_pieces(docs, Subwords(vocabulary_file(WORD_TOKENIZER, tokenizer_dir)), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
+def _is_quality_test() -> Column:
+    return in_fold(0, folds=5)
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")

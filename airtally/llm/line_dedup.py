@@ -21,8 +21,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     identity = F.struct("doc_id", F.xxhash64(text_or_empty()).alias("version"))
     texts = docs.select(identity.alias("document"), text_or_empty().alias("text"))
     lines = materialize(_hashed_lines(texts, min_length), "lines")
-    usage = lines.groupBy("hash").agg(F.count_distinct("document.doc_id").alias("documents"), F.count("*").alias("uses"))
-    common = materialize(usage.where(F.col("documents") >= min_documents).drop("documents"), "common-lines")
+    usage = lines.groupBy("hash").agg(F.count_distinct("document.doc_id").alias("ids"), F.count("*").alias("uses"))
+    common = materialize(usage.where(F.col("ids") >= min_documents).drop("ids"), "common-lines")
     lost = join_salted(lines, common, "hash", "uses", "document", "inner")
     positions = lost.groupBy("document").agg(F.collect_set("position").alias("dropped"))
     return _reassembled(texts.join(positions, "document", "left"))

@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -49,13 +49,14 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, so that each slice's first column has at most `limit` bytes or elements plus a row."""
-    measure = pc.list_value_length if pa.types.is_nested(batch.column(0).type) else pc.binary_length
-    sizes = measure(batch.column(0)).fill_null(0).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-    for start, stop in pairwise([*starts, len(batch)]):
-        yield batch.slice(start, stop - start)
+def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each slice's first column has at most `limit` bytes or elements plus a row."""
+    for batch in batches:
+        measure = pc.list_value_length if pa.types.is_nested(batch.column(0).type) else pc.binary_length
+        sizes = measure(batch.column(0)).fill_null(0).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, stop - start)
 
 
 def map_batches(
@@ -81,9 +82,8 @@ def with_computed(rows: DataFrame, inputs: Sequence[Column], compute: Callable[.
     layout = to_arrow_schema(fields)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(pa.RecordBatch.from_struct_array(batch)):
-                yield _as_batch(compute(*part.columns), layout).to_struct_array()
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
+            yield _as_batch(compute(*part.columns), layout).to_struct_array()
 
     # The optimizer would copy a deterministic call into every filter on its result.
     call = F.arrow_udf(computed, fields).asNondeterministic()
