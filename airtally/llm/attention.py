@@ -130,29 +130,25 @@ class AttentionModel:
         counted = batch.counted[..., None].astype(self.weights.dtype)
         explained = seen.joint * (counted / _row_sums(seen.joint))
         by_logit = seen.states * counted - explained
-        by_hidden = _project(by_logit, self._output.T)
+        by_hidden = by_logit @ self._output.T.copy()
         by_score = by_hidden @ seen.values.mT
         by_score -= _row_sums(by_hidden * seen.context)
         by_score *= seen.attention
         by_projected = by_score @ seen.keys, by_score.mT @ seen.queries, seen.attention.mT @ by_hidden
         by_input = by_hidden
         for gradient, projection in zip(by_projected, (self._query, self._key, self._value), strict=True):
-            by_input += _project(gradient, projection.T)
-        by_layer = [
-            by_input.sum(axis=0),
-            *(_flat(seen.inputs).T @ _flat(gradient) for gradient in by_projected),
-            _flat(seen.hidden).T @ _flat(by_logit),
-        ]
-        return _flat(explained), _flat(by_input), np.concatenate(by_layer)
+            by_input += gradient @ projection.T.copy()
+        by_layer = [by_input, *(seen.inputs.mT @ gradient for gradient in by_projected), seen.hidden.mT @ by_logit]
+        return _flat(explained), _flat(by_input), np.concatenate([by_window.sum(axis=0) for by_window in by_layer])
 
     def _forward(self, ids: np.ndarray) -> _Pass:
         inputs = self.embeddings.take(ids[:, :-1], axis=0)
         inputs += self._positions
-        queries, keys, values = (_project(inputs, matrix) for matrix in (self._query, self._key, self._value))
+        queries, keys, values = inputs @ self._query, inputs @ self._key, inputs @ self._value
         attention = _softmax(queries @ keys.mT, self._causal)
         context = attention @ values
         hidden = inputs + context
-        states = _softmax(_project(hidden, self._output))
+        states = _softmax(hidden @ self._output)
         joint = self.counts.take(ids[:, 1:], axis=0)
         joint += _SMOOTHING
         joint *= np.tile(1 / (self._totals + _SMOOTHING * len(self.counts)), (self.shape.window, 1)).astype(joint.dtype)
@@ -173,10 +169,6 @@ def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
 
-def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_flat(vectors) @ matrix).reshape(*vectors.shape[:-1], -1)
-
-
 def _row_sums(vectors: np.ndarray) -> np.ndarray:
     """As a product, which is several times faster than `sum` along short rows."""
-    return _project(vectors, np.ones(vectors.shape[-1], vectors.dtype))
+    return (_flat(vectors) @ np.ones(vectors.shape[-1], vectors.dtype)).reshape(*vectors.shape[:-1], 1)

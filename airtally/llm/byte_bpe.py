@@ -33,7 +33,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must rank every single byte")
         self._pattern = regex.compile(pattern)
-        self._resolved = Memo(_Resolver(dict(ranks)).resolve)
+        self._resolved = _Resolver(dict(ranks))
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
 
@@ -79,18 +79,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("decoded", F.when(is_whole, F.col("decoded")))
 
 
-class _Resolver:
-    """The two tiers that turn a pre-token into packed ids."""
+class _Resolver(Memo):
+    """The two tiers that turn a pre-token into packed ids, the first time that a worker meets it."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
         self._ranks = ranks
         self._hash = PerfectHash(ranks)
         self._entries = sorted(ranks.items(), key=lambda entry: self._hash.slot(entry[0]))
 
-    def resolve(self, pre_token: str) -> bytes:
+    def __missing__(self, pre_token: str) -> bytes:
         piece = pre_token.encode()
         token, rank = self._entries[self._hash.slot(piece)]
-        return packed([rank] if token == piece else merge_bytes(piece, self._ranks))
+        return self.remember(pre_token, packed([rank] if token == piece else merge_bytes(piece, self._ranks)))
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -17,6 +17,7 @@ from airtally.llm.subwords import Subwords
 from airtally.llm.tasks import Columns, map_batches, slices
 from airtally.llm.token_ids import ID_TYPE
 from airtally.llm.word_counts import LOOKUP_COLUMNS, WordCounts, look_up
+from airtally.llm.words import WORD_SLICE_BYTES, Words
 from airtally.operators.skew import shuffle_tasks
 from airtally.sources.scratch import materialize
 
@@ -74,14 +75,12 @@ def _tokenized(
     """Each text's subword `ids` and its word look-ups. `row` tells rows apart once the result is stored."""
     shared = docs.sparkSession.sparkContext.broadcast((subwords, counts.frequent))
 
-    def tokenize(text: bytes) -> tuple:
-        (tokenizer, frequent), words = shared.value, text.lower().split()
-        ids = np.frombuffer(tokenizer.encode(words), ID_TYPE)
-        return ids.astype(id_type).tobytes(), len(ids), *look_up(words, frequent)
-
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches):
-            yield *part.columns[1:], *zip(*map(tokenize, part.column(0).to_pylist()), strict=True)
+        tokenizer, frequent = shared.value
+        for part in slices(batches, WORD_SLICE_BYTES):
+            words = Words.of(part.column(0), lower=True)
+            ids = [wide.astype(id_type) for wide in _unpacked(tokenizer.encode(words), ID_TYPE)]
+            yield *part.columns[1:], [own.tobytes() for own in ids], list(map(len, ids)), *look_up(words, frequent)
 
     inputs = docs.select(utf8(), F.col("doc_id").cast("long"), held_out)
     texts = map_batches(inputs, tokenized, f"doc_id long, held_out boolean, ids binary, n_ids long, {LOOKUP_COLUMNS}")

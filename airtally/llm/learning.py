@@ -5,7 +5,6 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airtally.llm.tasks import supply_library
 
@@ -42,7 +41,9 @@ def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    return rows[starts], np.add.reduceat(values.take(order, axis=0), starts)
+    # `reduceat` pays for every group and column, so two columns at a time are added as one complex number.
+    summand = np.result_type(values.dtype, np.complex64) if values.shape[1] % 2 == 0 else values.dtype
+    return rows[starts], np.add.reduceat(values.take(order, axis=0).view(summand), starts).view(values.dtype)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

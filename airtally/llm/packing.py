@@ -17,7 +17,8 @@ from airtally.llm.columns import private_name, utf8
 from airtally.llm.cutting_stock import Pattern, plan_bins
 from airtally.llm.subwords import Subwords
 from airtally.llm.tasks import Columns, map_batches, slices
-from airtally.llm.token_ids import ID_TYPE
+from airtally.llm.token_ids import ID_TYPE, packed
+from airtally.llm.words import WORD_SLICE_BYTES, Words
 from airtally.sources.frames import small_table
 from airtally.sources.scratch import materialize
 
@@ -32,17 +33,17 @@ def cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, sequence_tokens
     rows are cut like any other, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(subwords)
-    end = np.array([end_id], ID_TYPE).tobytes()
 
-    def cut(text: bytes, doc_id: int | None) -> Iterator[tuple]:
-        ids = np.frombuffer(shared.value.encode(text.split()) + end, ID_TYPE)
+    def cut(encoded: bytes, doc_id: int | None) -> Iterator[tuple]:
+        ids = np.frombuffer(encoded + packed([end_id]), ID_TYPE)
         for start in range(0, len(ids), sequence_tokens):
             piece = ids[start : start + sequence_tokens]
             yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches):
-            documents = map(cut, *(column.to_pylist() for column in part.columns))
+        for part in slices(batches, WORD_SLICE_BYTES):
+            texts, doc_ids = part.columns
+            documents = map(cut, shared.value.encode(Words.of(texts)).to_pylist(), doc_ids.to_pylist())
             yield list(zip(*(piece for document in documents for piece in document), strict=True))
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -79,15 +80,15 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, length_class
     return stored.join(places, row).drop(row)
 
 
-def assemble(packed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def assemble(placed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Per `sequence_id`: its `n_tokens`, the `offsets` and `doc_ids` of its pieces, and their `ids` in a row.
 
     The ids are padded to the full length, unless their number is a power of two.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
+    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_tokens - F.col("n_tokens"))
-    filler = F.lit(np.full(sequence_tokens, pad_id, ID_TYPE).tobytes())
+    filler = F.lit(packed([pad_id] * sequence_tokens))
     padding = F.substring(filler, 1, (missing * ID_TYPE.itemsize).cast("int"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return sequences.select(

@@ -1,31 +1,54 @@
 """Subword ids from a ready-made `tokenizers` file, computed once per distinct word."""
 
-from collections.abc import Iterable
-from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from airtally.llm.token_ids import Memo, packed
+from airtally.llm.token_ids import ID_TYPE, Memo, packed
+from airtally.llm.words import Words
+
+_WORDS_PER_CALL = 256
+# A word that texts hardly ever hold. Its id shows where one word ends and the next begins.
+_DIVIDER = b"\x01"
 
 
 class Subwords:
     """A tokenizer that drops white space, so that a text's ids are those of its words in a row."""
 
     def __init__(self, path: str | Path) -> None:
-        tokenizer = Tokenizer.from_file(str(path))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.size = tokenizer.get_vocab_size()
-        self._packed = Memo(partial(_packed_ids, tokenizer))
+        self._tokenizer = Tokenizer.from_file(str(path))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._memo = Memo()
+        self._divider = self._ids(_DIVIDER)
+        self.size = self._tokenizer.get_vocab_size()
         probe = b" Two  words\n\tand more. "
-        if self.encode(probe.split()) != _packed_ids(tokenizer, probe):
+        if self._ids(probe) != [token for word in probe.split() for token in self._ids(word)]:
             raise ValueError(f"the tokenizer in {path} gives ids to white space")
 
-    def encode(self, words: Iterable[bytes]) -> bytes:
-        """The words' ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._packed.__getitem__, words))
-
-
-def _packed_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def encode(self, words: Words) -> pa.Array:
+        """Each text's ids, as a binary of little-endian unsigned 32-bit integers."""
+        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self._memo.get, distinct))
+        missing = [place for place, ids in enumerate(known) if ids is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_each([distinct[place] for place in places]), strict=True):
+                known[place] = self._memo.remember(distinct[place], ids)
+        return pc.binary_join(words.listed(pa.array(known, pa.binary())), b"")
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        """One call serves many words, unless one of them holds the divider itself."""
+        ids = np.array(self._ids((b" " + _DIVIDER + b" ").join(words)), ID_TYPE)
+        cuts = np.flatnonzero(np.isin(ids, self._divider))
+        if len(self._divider) != 1 or len(cuts) != len(words) - 1:
+            return [packed(self._ids(word)) for word in words]
+        joined, bounds = ids.tobytes(), (np.r_[-1, cuts, len(ids)] * ID_TYPE.itemsize).tolist()
+        return [joined[before + ID_TYPE.itemsize : after] for before, after in pairwise(bounds)]
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids

@@ -1,7 +1,7 @@
 """Token ids as training shards hold them, and a bounded memory of the words that a worker has already tokenized."""
 
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -17,14 +17,9 @@ def packed(ids: Sequence[int]) -> bytes:
 
 
 class Memo(dict):
-    """Computes what it lacks. It keeps the first short keys that it meets, and the frequent ones are among those."""
+    """Keeps the first short keys that it is given, and the frequent ones are among those."""
 
-    def __init__(self, compute: Callable[..., bytes]) -> None:
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key: str | bytes) -> bytes:
-        value = self._compute(key)
+    def remember(self, key: str | bytes, ids: bytes) -> bytes:
         if len(self) < _ENTRIES and len(key) <= _KEY_LENGTH:
-            self[key] = value
-        return value
+            self[key] = ids
+        return ids

@@ -5,10 +5,9 @@ bounded size, so they never shuffle; all others are joined with the full table.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, repeat
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +15,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.shapes import named
 from airtally.llm.columns import utf8
 from airtally.llm.joins import join_salted
-from airtally.llm.tasks import SLICE_BYTES, Columns, map_batches, slices
+from airtally.llm.tasks import Columns, map_batches, slices
+from airtally.llm.words import WORD_SLICE_BYTES, Words
 from airtally.sources.scratch import materialize
 
-END = b""
-LOOKUP_COLUMNS = "n_tokens long, n_known long, log_counts double, rare_words array<binary>, rare_uses array<int>"
+LOOKUP_COLUMNS = "n_words long, log_counts double, rare_words array<binary>"
 
+_END = b""
 _LONGEST_FREQUENT_WORD = 40
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The `frequent` words' counts, a table of every other `word` and its `count`, and the totals over both."""
+    """Each `word` and its `count`, either among the `frequent` or among the `rare`, and the totals over all tokens."""
 
-    frequent: dict[bytes, int]
+    frequent: pa.Table
     rare: DataFrame
+    ends: int
     tokens: int
     distinct: int
 
@@ -40,42 +42,37 @@ class WordCounts:
     def of(cls, docs: DataFrame, max_frequent: int) -> "WordCounts":
         partial = map_batches(docs.select(utf8()), _count_words, "word binary, count long")
         counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-        octaves = counts.groupBy(_octave()).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
-        octaves = sorted(octaves.collect(), reverse=True)
+        ends = F.sum(F.when(F.col("word") == F.lit(_END), F.col("count")).otherwise(0))
+        totals = {"words": F.count("*"), "tokens": F.sum("count"), "ends": ends}
+        octaves = sorted(counts.groupBy(_octave()).agg(*named(totals)).collect(), reverse=True)
         fitting = sum(words <= max_frequent for words in accumulate(row.words for row in octaves))
         is_frequent = _octave().isin([row.octave for row in octaves[:fitting]])
         is_frequent &= F.octet_length("word") <= _LONGEST_FREQUENT_WORD
-        frequent = counts.where(is_frequent).toArrow()
-        return cls(
-            dict(zip(frequent["word"].to_pylist(), frequent["count"].to_pylist(), strict=True)),
-            counts.where(~is_frequent),
-            sum(row.tokens for row in octaves),
-            sum(row.words for row in octaves),
-        )
+        sums = (sum(row[name] for row in octaves) for name in ("ends", "tokens", "words"))
+        return cls(counts.where(is_frequent).toArrow(), counts.where(~is_frequent), *sums)
 
     def complete(self, texts: DataFrame) -> DataFrame:
         """From a unique `row` and its `LOOKUP_COLUMNS`: `n_tokens`, `n_known`, `train_tokens` and `base_score`."""
-        uses = texts.select("row", F.inline(F.arrays_zip("rare_words", "rare_uses"))).toDF("row", "word", "uses")
+        uses = texts.select("row", F.explode("rare_words").alias("word"))
         found = join_salted(uses, self.rare, "word", "count", "row", "inner")
-        sums = found.groupBy("row").agg(
-            F.sum("uses").alias("rare_known"), F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("rare_logs")
-        )
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
+        sums = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+        n_tokens = F.col("n_words") + 1
+        log_counts = F.col("log_counts") + F.zeroifnull("logs") + math.log10(self.ends + 1)
         return texts.join(sums, "row", "left").select(
             "row",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+            n_tokens.alias("n_tokens"),
+            (F.col("n_words") - F.size("rare_words") + F.zeroifnull("found") + int(self.ends > 0)).alias("n_known"),
             F.lit(self.tokens).cast("long").alias("train_tokens"),
-            (log_counts - F.col("n_tokens") * math.log10(self.tokens + self.distinct + 1)).alias("base_score"),
+            (log_counts - n_tokens * math.log10(self.tokens + self.distinct + 1)).alias("base_score"),
         )
 
 
-def look_up(words: list[bytes], frequent: dict[bytes, int]) -> tuple:
-    """One text's `LOOKUP_COLUMNS`: the sums over its frequent tokens, and the tokens that are still to be looked up."""
-    tokens = [*words, END]
-    counts = np.fromiter(map(frequent.get, tokens, repeat(0)), np.int64, len(tokens))
-    rare = Counter(map(tokens.__getitem__, np.flatnonzero(counts == 0).tolist()))
-    return len(tokens), np.count_nonzero(counts), np.log10(counts + 1).sum(), list(rare), list(rare.values())
+def look_up(words: Words, frequent: pa.Table) -> Columns:
+    """Each text's `LOOKUP_COLUMNS`: the sums over its frequent words, and the words that are still to be looked up."""
+    places = pc.index_in(frequent["word"], words.distinct)
+    counts = np.zeros(len(words.distinct), np.int64)
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
+    return np.diff(words.offsets), words.summed(np.log10(counts + 1)), words.only(counts == 0).listed(words.distinct)
 
 
 def _octave() -> Column:
@@ -83,8 +80,8 @@ def _octave() -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in slices(batches, 4 * SLICE_BYTES):
-        words = pc.ascii_split_whitespace(pc.ascii_lower(part.column(0).view(pa.string()))).flatten()
-        counts = pc.value_counts(words.view(pa.binary()))
-        yield counts.filter(pc.not_equal(counts.field("values"), END)).flatten()
-        yield [END], [len(part)]
+    for part in slices(batches, 2 * WORD_SLICE_BYTES):
+        words = Words.of(part.column(0), lower=True)
+        counts = np.bincount(words.places, minlength=len(words.distinct))
+        yield words.distinct.filter(counts > 0), counts[counts > 0]
+        yield [_END], [len(part)]
