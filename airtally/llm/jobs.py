@@ -122,3 +122,17 @@ def _count_of(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.array_join(each, ",")
+
+
+JOBS = (
+    common_line_removal,
+    byte_pair_round_trip,
+    near_copies,
+    quality_scores,
+    near_vectors,
+    exact_copies,
+    language_model_scores,
+    packed_sequences,
+    archive_round_trip,
+    personal_data,
+)

@@ -34,12 +34,12 @@ class Gazetteer:
         "singh smith sánchez taylor thompson wagner walker wang weber williams wilson"
     )
     street_words: frozenset[str] = _words(
-        "allee ave avenida avenue blvd boulevard calle court drive lane place platz rd road rue square st straße street "
-        "terrace way weg"
+        "allee ave avenida avenue blvd boulevard calle court drive lane place platz rd road rue square st straße "
+        "street terrace way weg"
     )
     impersonal_words: frozenset[str] = _words(
-        "and association avenue bank call city college commons company contact corporation council county creative dear "
-        "department foundation from general group hello inc institute international lake license ltd national new "
+        "and association avenue bank call city college commons company contact corporation council county creative "
+        "dear department foundation from general group hello inc institute international lake license ltd national new "
         "north office policy public river road school service society software south states street the this united "
         "university version"
     )
