@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from airtally.analytics.anomalies import SPIKY_METRICS
 from airtally.functions.shapes import aggregate_per, named
 from airtally.functions.values import finite
+from airtally.models.learning import bounded
 from airtally.operators.readings import current_readings, identified
 from airtally.operators.skew import BusyKeys, join_lookup
 from airtally.sources.scratch import materialize
 
 _KEYS = ("sensor_id", "field")
 _OUTCOME = ("value_count", "kept_count", "baseline", "spread")
+# Squares of values beyond the first overflow, so where one survives, all are measured in the second as a unit.
+_HUGE, _HUGE_UNIT = 2.0**460, 2.0**560
 
 
 @dataclass(frozen=True)
@@ -54,14 +57,20 @@ def _clip_in_arrays(readings: DataFrame, fields: Sequence[str], clipping: Clippi
     """For sensors known to be small: all passes run on an array of the values, after a single shuffle."""
     sigmas, margin, most_passes = astuple(clipping)
 
+    def moments(kept: np.ndarray) -> tuple[float, float]:
+        unit = _HUGE_UNIT if np.abs(kept).max() > _HUGE else 1.0
+        return (kept / unit).mean() * unit, (kept / unit).std() * unit
+
     def clip(values: np.ndarray) -> tuple[int, int, float, float]:
         kept = values
         for _ in range(most_passes):
-            is_near = np.abs(kept - kept.mean()) <= sigmas * kept.std() + margin
+            mean, spread = moments(kept)
+            reach = sigmas * spread + margin
+            is_near = (mean - reach <= kept) & (kept <= mean + reach)
             if is_near.all():
                 break
             kept = kept[is_near]
-        return len(values), len(kept), kept.mean(), kept.std()
+        return len(values), len(kept), *moments(kept)
 
     @F.pandas_udf("value_count bigint, kept_count bigint, baseline double, spread double")
     def clip_each(arrays: pd.Series) -> pd.DataFrame:
@@ -77,35 +86,29 @@ def _clip_in_arrays(readings: DataFrame, fields: Sequence[str], clipping: Clippi
 
 
 def _clip_in_passes(readings: DataFrame, fields: Sequence[str], clipping: Clipping) -> DataFrame:
-    """For sensors of any size: the survivors always form an interval, which each pass over the value counts narrows."""
-    value, weight = F.col("value"), F.col("count")
-    values = readings.unpivot(["sensor_id"], list(fields), "field", "value").where(value.isNotNull())
-    counts = materialize(values.groupBy(*_KEYS, value).count(), "value-counts")
-
-    def measure(intervals: DataFrame) -> DataFrame:
-        # Summing distances from the last mean, rather than the values, keeps the variance accurate.
-        offset, kept = value - F.col("baseline"), F.when(value.between(F.col("low"), F.col("high")), weight)
-        drift = F.sum(kept * offset) / F.sum(kept)
-        variance = F.sum(kept * offset * offset) / F.sum(kept) - drift * drift
-        measured = (
-            join_lookup(counts, intervals.select(*_KEYS, "low", "high", "baseline"), _KEYS)
-            .groupBy(*_KEYS)
-            .agg(
-                F.sum(weight).alias("value_count"),
-                F.sum(kept).alias("kept_count"),
-                (F.max("baseline") + drift).alias("baseline"),
-                F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spread"),
-                F.min(F.when(kept > 0, value)).alias("low"),
-                F.max(F.when(kept > 0, value)).alias("high"),
-            )
+    """For sensors of any size: the survivors always form an interval, which each pass over the values narrows."""
+    value = F.col("value")
+    values = materialize(readings.unpivot(["sensor_id"], list(fields), "field", "value").dropna(), "values")
+
+    def measure(rows: DataFrame, kept: Column) -> DataFrame:
+        """The survivors alone give the moments, so a spike that was removed leaves no trace in their rounding."""
+        is_huge = F.max(F.abs(kept)) > _HUGE
+        mean, spread = (
+            F.when(is_huge, moment(kept / _HUGE_UNIT) * _HUGE_UNIT).otherwise(moment(kept))
+            for moment in (F.avg, F.stddev_pop)
         )
-        return materialize(measured, "clipping")
+        outcome = dict(zip(_OUTCOME, (F.count("*"), F.count(kept), mean, spread), strict=True))
+        measured = rows.groupBy(*_KEYS).agg(*named(outcome | {"low": F.min(kept), "high": F.max(kept)}))
+        # Rounding can put the mean of equal values just outside them, where no spread would reach.
+        inside = bounded(F.col("baseline"), F.col("low"), F.col("high"))
+        return materialize(measured.withColumn("baseline", inside), "clipping")
 
-    everything = {"low": F.min(value), "high": F.max(value), "baseline": F.sum(weight * value) / F.sum(weight)}
-    state = measure(counts.groupBy(*_KEYS).agg(*named(everything)))
+    state = measure(values, value)
     floor, ceiling = (F.col("baseline") + sign * clipping.reach(F.col("spread")) for sign in (-1, 1))
     for _ in range(clipping.most_passes):
         if state.where((F.col("low") < floor) | (F.col("high") > ceiling)).isEmpty():
             break
-        state = measure(state.withColumns({"low": F.greatest("low", floor), "high": F.least("high", ceiling)}))
+        intervals = state.select(*_KEYS, F.greatest("low", floor).alias("low"), F.least("high", ceiling).alias("high"))
+        is_near = value.between(F.col("low"), F.col("high"))
+        state = measure(join_lookup(values, intervals, _KEYS), F.when(is_near, value))
     return state.select(*_KEYS, *_OUTCOME)

@@ -29,7 +29,7 @@ def _filled(features: Sequence[Column | str], missing: float) -> list[Column]:
     return [F.when(is_finite(value), value).otherwise(missing) for value in values]
 
 
-def bounded(value: Column, low: float, high: float) -> Column:
+def bounded(value: Column, low: Column | float, high: Column | float) -> Column:
     """`value` held within the bounds, so that one wild reading cannot dominate a fit. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
