@@ -48,7 +48,7 @@ def aggregate_per(rows: DataFrame, keys: Sequence[str], label: str, aggregates:
     return aggregate_rows(rows, keys, _with_labels(label, aggregates))
 
 
-def by_label(label: str, choices: Mapping[str, Column]) -> Column:
+def by_label(label: str, choices: Mapping[str | int, Column]) -> Column:
     """The choice that the column `label` names; null if it names none."""
     return F.coalesce(*(F.when(F.col(label) == key, choice) for key, choice in choices.items()))
 

@@ -4,14 +4,15 @@ A first guess continues the location's daily wave at the median distance that th
 ridge regression over all locations then corrects the guess.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR, day_angle, shifted, start_of
-from airtally.functions.shapes import union_all
+from airtally.functions.clock import EPOCH, HOUR, day_angle, shifted, start_of
+from airtally.functions.shapes import by_label, union_all
 from airtally.functions.values import has_known_location, is_finite
 from airtally.models.daily_wave import fit_waves, wave_at
 from airtally.models.learning import bounded, feature_vector, hour_number, hour_start, hours_around, linear_score
@@ -19,21 +20,29 @@ from airtally.operators.readings import current_readings
 from airtally.sources.scratch import materialize
 
 _RECENT_HOURS = 5
+_STALE_HOURS = 24
 # Degrees. A larger departure from the usual is a glitch in a reading, not weather to learn from.
 _LARGEST_SURPRISE = 3.0
 
 
 def forecast_temperature(archive: DataFrame, learn_before: datetime, hours_ahead: int = 3) -> DataFrame:
     """A backtest of the hours from `learn_before` on: the `actual` mean, the last known (`naive`) and a `forecast`."""
-    return _forecasts(_hourly_means(archive), learn_before, hours_ahead)
+    forecasts = _forecasts(_hourly_means(archive), learn_before, [hours_ahead])
+    return forecasts.where("is_up_to_date").select("location", "hour_start", "actual", "naive", "forecast")
 
 
 def coming_temperatures(archive: DataFrame, now: datetime, hours_ahead: int = 3) -> DataFrame:
-    """The `forecast` for the `hours_ahead` hours that begin with the current one, learnt from all finished hours."""
-    this_hour = start_of(HOUR, now)
+    """The `forecast` for the `hours_ahead` hours that begin with the current one, learnt from all finished hours.
+
+    Every location with a temperature in the last day gets all of them, each forecast from its newest known hours.
+    """
+    this_hour, leads = start_of(HOUR, now), range(1, hours_ahead + 1)
+    last_finished = (this_hour - EPOCH) // HOUR - 1
     known = _hourly_means(archive.where(F.col("event_time") < this_hour))
-    coming = known.select("location", (F.col("hour") + hours_ahead).alias("hour")).where(hour_start() >= this_hour)
-    return _forecasts(union_all(known, coming), this_hour, hours_ahead).select("location", "hour_start", "forecast")
+    active = known.where(F.col("hour") > last_finished - _STALE_HOURS).select("location").distinct()
+    coming = active.withColumn("hour", F.explode(F.lit([last_finished + lead for lead in leads])))
+    forecasts = _forecasts(union_all(known, coming), this_hour, leads)
+    return forecasts.where(F.col("hour") - F.col("lead") == last_finished).select("location", "hour_start", "forecast")
 
 
 def _hourly_means(archive: DataFrame) -> DataFrame:
@@ -42,13 +51,15 @@ def _hourly_means(archive: DataFrame) -> DataFrame:
     return materialize(means, "hourly-temperatures")
 
 
-def _forecasts(means: DataFrame, learn_before: datetime, hours_ahead: int) -> DataFrame:
+def _forecasts(means: DataFrame, learn_before: datetime, leads: Sequence[int]) -> DataFrame:
+    """The `forecast` of each hour from `learn_before` on, as made each `lead` of hours before it."""
     hours, is_past = means.withColumn("hour_start", hour_start()), shifted("hour_start", HOUR) <= learn_before
     waves = fit_waves(_without_spikes(hours.where(is_past)), "location", "hour_start", "actual")
-    examples = materialize(_first_guesses(hours.join(waves, "location", "left"), hours_ahead), "forecast-examples")
-    forecast = F.col("guess") + _learn_correction(examples.where(is_past))
-    ahead = examples.where(F.col("hour_start") >= learn_before)
-    return ahead.select("location", "hour_start", "actual", "naive", forecast.alias("forecast"))
+    guesses = (_first_guesses(hours.join(waves, "location", "left"), lead) for lead in leads)
+    examples = materialize(union_all(*guesses), "forecast-examples")
+    lessons = examples.where(is_past & F.col("is_up_to_date"))
+    correction = by_label("lead", {lead: _learn_correction(lessons.where(F.col("lead") == lead)) for lead in leads})
+    return examples.where(F.col("hour_start") >= learn_before).withColumn("forecast", F.col("guess") + correction)
 
 
 def _learn_correction(examples: DataFrame) -> Column:
@@ -64,21 +75,28 @@ def _without_spikes(hours: DataFrame) -> DataFrame:
     return hours.withColumn("actual", F.percentile("actual", 0.5).over(hours_around(["location"], -1, 1)))
 
 
-def _first_guesses(hours: DataFrame, hours_ahead: int) -> DataFrame:
-    """Every window ends `hours_ahead` before its row, so nothing later can leak in."""
-    last_known = hours_around(["location"], -hours_ahead, -hours_ahead)
-    recent = hours_around(["location"], -hours_ahead - _RECENT_HOURS + 1, -hours_ahead)
+def _first_guesses(hours: DataFrame, lead: int) -> DataFrame:
+    """Every window ends `lead` hours before its row, so nothing later can leak in.
+
+    A row `is_up_to_date` if that very hour has a mean; otherwise the guess goes by the newest before it.
+    """
+    recent, usable = (hours_around(["location"], 1 - lead - back, -lead) for back in (_RECENT_HOURS, _STALE_HOURS))
     usual = wave_at(F.col("hour_start"))
-    departure = F.percentile(F.col("actual") - usual, 0.5).over(recent)
-    known = hours.withColumns({"naive": F.max("actual").over(last_known), "departure": departure})
-    return known.where(F.col("naive").isNotNull()).select(
+    departure = F.col("actual") - usual
+    measured = F.when(F.isnotnull("actual"), F.struct("hour_start", "actual", departure.alias("departure")))
+    known = hours.withColumn("newest", F.max(measured).over(usable))
+    known = known.withColumn("departure", F.coalesce(F.percentile(departure, 0.5).over(recent), "newest.departure"))
+    return known.where(F.isnotnull("newest")).select(
         "location",
+        "hour",
         "hour_start",
         "actual",
-        "naive",
         "departure",
-        F.coalesce(usual + F.col("departure"), "naive").alias("guess"),
-        (usual - wave_at(shifted("hour_start", -hours_ahead * HOUR))).alias("usual_change"),
+        F.lit(lead).alias("lead"),
+        F.col("newest.actual").alias("naive"),
+        (F.col("newest.hour_start") == shifted("hour_start", -lead * HOUR)).alias("is_up_to_date"),
+        F.coalesce(usual + F.col("departure"), "newest.actual").alias("guess"),
+        (usual - wave_at(F.col("newest.hour_start"))).alias("usual_change"),
     )
 
 

@@ -17,7 +17,7 @@ from airtally.models.learning import bounded, hour_number, hour_start, hours_aro
 from airtally.operators.medians import with_group_medians
 from airtally.operators.readings import current_readings
 
-SMALLEST_SHIFTS = {"temperature": 4.0, "humidity": 12.0, "co2_ppm": 250.0}
+SMALLEST_SHIFTS = {"temperature": 4.0, "humidity": 12.0, "co2_ppm": 250.0, "pm2_5": 25.0, "pm10": 40.0}
 
 _SERIES = ("sensor_id", "field")
 _DAY = 24

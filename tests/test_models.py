@@ -14,9 +14,9 @@ from airtally.models.baselines import Clipping, baselines
 from airtally.models.climate import CLIMATE_METRICS, climate_profiles
 from airtally.models.early_warning import anomaly_risk
 from airtally.models.faults import VERDICTS, diagnose
-from airtally.models.forecast import forecast_temperature
+from airtally.models.forecast import coming_temperatures, forecast_temperature
 from airtally.models.imputation import fill_fine_particulates
-from airtally.models.level_shifts import level_shifts
+from airtally.models.level_shifts import SMALLEST_SHIFTS, level_shifts
 from airtally.plans import models
 from airtally.plans.common_sql import FLAG, READINGS
 from airtally.plans.moments import INSPECTIONS_HOLDOUT, READINGS_HOLDOUT
@@ -72,6 +72,17 @@ def test_clipping_stops_after_its_last_pass(spark):
     assert values(baselines(archive_of(spark, rows), ["pm10"], Clipping(most_passes=2)), "kept_count") == [31]
 
 
+@pytest.mark.parametrize("count", [600, 60_000], ids=["quiet sensor", "busy sensor"])
+def test_a_huge_spike_leaves_no_trace_in_a_baseline(spark, count):
+    usual = np.random.default_rng(1).normal(30, 2, count).tolist()
+    spikes = dict(zip(SPIKY_METRICS, (1e15, 3.4e38, -1.7e308), strict=True))
+    rows = [reading(n, n, **dict.fromkeys(SPIKY_METRICS, value)) for n, value in enumerate(usual)]
+    found = baselines(archive_of(spark, [*rows, reading(count, count, **spikes)]))
+    kept = clipped(usual)
+    expected = (len(kept), pytest.approx(np.mean(kept), rel=1e-9), pytest.approx(np.std(kept), rel=1e-9))
+    assert values(found, "kept_count", "baseline", "spread") == [expected] * 3
+
+
 def test_waves_are_the_least_squares_fit(spark, data_dir):
     expected = []
     for sensor, group in current_readings_in(data_dir).dropna(subset="temperature").groupby("sensor_id"):
@@ -144,11 +155,32 @@ def test_the_forecast_does_not_see_the_last_two_hours(spark, awkward_dir):
     assert_same_rows(misled.drop("actual"), honest.drop("actual"), absolute=1e-6)
 
 
-def test_the_outlook_is_what_a_later_backtest_would_have_forecast(spark, awkward_dir):
+def test_the_outlook_ends_with_what_a_later_backtest_would_have_forecast(spark, awkward_dir):
     outlook = models.temperature_outlook(spark, awkward_dir, now=BUSY_HOUR + HOUR / 2)
     backtest = models.temperature_forecast(spark, awkward_dir, learn_before=BUSY_HOUR)
     assert set(values(outlook, "hour_start")) == {BUSY_HOUR + ahead * HOUR for ahead in range(3)}
-    assert_agree(outlook, backtest, ["location", "hour_start"], "forecast")
+    last_hour = outlook.where(F.col("hour_start") == BUSY_HOUR + 2 * HOUR)
+    assert_agree(last_hour, backtest, ["location", "hour_start"], "forecast")
+
+
+def test_the_outlook_bridges_missing_hours_and_uses_the_newest(spark):
+    def weather(hour: int) -> float:
+        return 20 + 8 * math.sin(hour * math.pi / 12)
+
+    missing = {"whole": (), "gap": (69,), "paused": range(62, 72), "gone": range(40, 72), "warming": ()}
+    rows = []
+    for place, absent in missing.items():
+        for hour in set(range(72)) - set(absent):
+            temperature = weather(hour) + 2.0 * (place == "warming" and hour >= 69)
+            rows.append(reading(len(rows), hour * 3600, sensor_id=place, location=place, temperature=temperature))
+    outlook = coming_temperatures(archive_of(spark, rows), at(72.5 * 3600))
+    assert values(outlook.where("location != 'warming'")) == [
+        (place, at(hour * 3600), pytest.approx(weather(hour), abs=0.7))
+        for place in ("gap", "paused", "whole")
+        for hour in (72, 73, 74)
+    ]
+    (_, current), *later = values(outlook.where("location = 'warming'"), "hour_start", "forecast")
+    assert len(later) == 2 and current == pytest.approx(weather(72) + 2, abs=0.7)
 
 
 def test_the_watchlist_is_what_a_later_backtest_would_have_warned_of(spark, awkward_dir):
@@ -235,7 +267,9 @@ def test_the_diagnosis_does_not_see_recent_verdicts(spark, awkward_dir):
     assert_same_rows(blind, honest)
 
 
-def test_a_lasting_shift_is_found_and_weather_spikes_and_brief_faults_are_not(spark):
+@pytest.mark.parametrize("field", MEASURED_METRICS)
+def test_a_lasting_shift_is_found_and_weather_spikes_and_brief_faults_are_not(spark, field):
+    scale = SMALLEST_SHIFTS[field] / SMALLEST_SHIFTS["temperature"]
     faults = {
         "damaged": lambda hour: 7.0 * (hour >= 60),
         "glitchy": lambda hour: 9.0 * (50 <= hour < 55) + 40.0 * (hour == 90),
@@ -245,7 +279,7 @@ def test_a_lasting_shift_is_found_and_weather_spikes_and_brief_faults_are_not(sp
     for sensor, fault in faults.items():
         for hour in range(144):
             weather = 20 + 8 * math.sin(hour * math.pi / 12) - 6.0 * (hour >= 100)
-            temperature = None if hour % 17 == 0 else weather + fault(hour) + dice.gauss(0, 0.3)
-            rows.append(reading(len(rows), hour * 3600, sensor_id=sensor, temperature=temperature))
+            value = None if hour % 17 == 0 else scale * (weather + fault(hour) + dice.gauss(0, 0.3))
+            rows.append(reading(len(rows), hour * 3600, sensor_id=sensor, **{field: value}))
     found = values(level_shifts(archive_of(spark, rows)), "sensor_id", "field", "shift_time", "shift")
-    assert found == [("damaged", "temperature", at(60 * 3600), pytest.approx(7, abs=0.5))]
+    assert found == [("damaged", field, at(60 * 3600), pytest.approx(7 * scale, abs=0.5 * scale))]
