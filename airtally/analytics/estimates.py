@@ -9,6 +9,7 @@ from airtally.functions.values import finite
 from airtally.operators.readings import current_readings, identified, located
 from airtally.operators.versions import top_per_group
 from airtally.schemas import METRICS, SERIES_TAGS
+from airtally.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -69,7 +70,8 @@ def heavy_tags(archive: DataFrame, one_in: int = 100) -> DataFrame:
 
 def location_sample(archive: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Up to `size` readings of each location: those with the lowest hash, so the same ones on every run."""
-    readings = current_readings(archive).withColumn("lot", F.xxhash64("reading_id", F.lit(seed)))
+    current = current_readings(archive).select("location", "reading_id", "sensor_id", "event_time", "aqi")
+    readings = materialize(current, "readings").withColumn("lot", F.xxhash64("reading_id", F.lit(seed)))
     drawn = top_per_group(readings, ["location"], ["lot", "reading_id"], size, "slot")
     populations = readings.groupBy("location").agg(F.count("*").alias("population"))
     return drawn.join(populations, "location").select(

@@ -52,7 +52,7 @@ def whereabouts(archive: DataFrame, catalog: DataFrame) -> DataFrame:
     """The periods in which each sensor named the same location, and whether that is the catalog's."""
     stays = runs(timelines(archive, ["location"], has_known_location(), [newest_first()]), "location")
     listed = catalog.select("sensor_id", F.col("location").alias("catalog_location"))
-    return join_lookup(stays, listed, ["sensor_id"], "left").select(
+    return join_lookup(stays, listed, ["sensor_id"], "left", sized_by=archive).select(
         "sensor_id",
         F.col("start_time").alias("valid_from"),
         F.col("next_time").alias("valid_to"),

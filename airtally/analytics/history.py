@@ -16,6 +16,7 @@ from airtally.operators.skew import BusyKeys
 from airtally.operators.spans import along_cells, occupied_cells
 from airtally.operators.timelines import timelines
 from airtally.schemas import METRICS, SERIES_TAGS
+from airtally.sources.scratch import materialize
 
 POINT_FIELDS = (*METRICS, "is_anomaly")
 
@@ -42,7 +43,8 @@ def series_sizes(points: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
-    return sizes.withColumn("total_points", points.agg(F.count("*")).scalar())
+    sizes = materialize(sizes, "series-sizes")
+    return sizes.withColumn("total_points", sizes.agg(F.sum("point_count")).scalar())
 
 
 def latest_values(archive: DataFrame) -> DataFrame:

@@ -45,10 +45,14 @@ def valid_readings(messages: DataFrame) -> DataFrame:
     return accepted(decode(messages))
 
 
-def with_catalog_place(samples: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each sensor's catalog location and coordinates, and whether it is `listed` at all."""
+def with_catalog_place(samples: DataFrame, catalog: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Add each sensor's catalog location and coordinates, and whether it is `listed` at all.
+
+    For a stream, `sized_by` may name past samples that show which sensors are busy.
+    """
     places = catalog.select("sensor_id", F.lit(True).alias("listed"), "location", "latitude", "longitude")
-    return join_lookup(samples, places, ["sensor_id"], "left").withColumn("listed", F.col("listed").isNotNull())
+    placed = join_lookup(samples, places, ["sensor_id"], "left", sized_by)
+    return placed.withColumn("listed", F.col("listed").isNotNull())
 
 
 def samples_to_readings(samples: DataFrame, catalog: DataFrame) -> DataFrame:

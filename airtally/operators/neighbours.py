@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions import geo
+from airtally.operators.skew import join_lookup
 from airtally.operators.versions import top_per_group
 from airtally.sources.scratch import materialize
 
@@ -31,8 +32,8 @@ def nearest(places: DataFrame, name: str, count: int, within_km: float) -> DataF
 
     order = [F.round("distance_km", _DECIMALS), "neighbor_id"]
     near = _within_radius(contenders, within_km).where(F.col("distance_km") <= within_km)
-    per_spot = top_per_group(near, ["spot"], order, wanted).drop("position")
-    others = members.join(per_spot, "spot").where(F.col(name) != F.col("neighbor_id"))
+    per_spot = materialize(top_per_group(near, ["spot"], order, wanted).drop("position"), "nearest-spots")
+    others = join_lookup(members, per_spot, ["spot"]).where(F.col(name) != F.col("neighbor_id"))
     return top_per_group(others, [name], order, count).select(name, "position", "neighbor_id", "distance_km")
 
 
@@ -82,7 +83,7 @@ def _within_radius(points: DataFrame, within_km: float) -> DataFrame:
         .select("neighbor_id", "there", "level", "cell.*")
     )
     return (
-        probes.join(listed.hint("merge"), ["level", *geo.AXES])
+        join_lookup(listed, materialize(probes, "probes"), ["level", *geo.AXES])
         .where(geo.chord_km(here, F.col("there")) <= radius)
         .select("spot", "neighbor_id", geo.arc_km(here, F.col("there")).alias("distance_km"))
     )

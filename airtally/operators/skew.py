@@ -54,9 +54,13 @@ class BusyKeys:
         Keys are listed by their hash, which keeps the list small; a collision only makes a quiet key count as busy.
         """
         spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-        sizes = rows.groupBy(key_hash).count().where(F.col("count") > min(max_group_rows(spark), _SMALL_GROUP_ROWS))
-        largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).collect())
-        total = rows.count() if largest else 0
+        is_large = F.col("count") > min(max_group_rows(spark), _SMALL_GROUP_ROWS)
+        # Every key also counts towards a null key, which brings the total back from the same pass.
+        tallies = F.when(is_large, F.array(F.lit(None), "key")).otherwise(F.array(F.lit(None)))
+        sizes = rows.groupBy(key_hash.alias("key")).count().select(F.explode(tallies).alias("key"), "count")
+        sizes = sizes.groupBy("key").agg(F.sum("count").alias("count"))
+        largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 2).collect())
+        total = largest.pop(None, 0)
         limit = min(max_group_rows(spark), total / shuffle_tasks(spark))
         busy = {key: size for key, size in largest.items() if size > limit}
         if len(busy) > MAX_LISTED_KEYS:
@@ -94,14 +98,22 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return slot + or_zero(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of a large, possibly skewed or streaming input with a much smaller table.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Inner or left join of a large, possibly skewed or streaming input with a table that is no larger.
 
-    The lookup is measured first, so it should be cheap to scan. It is broadcast if it fits. Otherwise each key's rows
-    are salted over several tasks, which adaptive execution splits further if they are still too large.
+    The lookup is measured first, so it should be cheap to scan. It is broadcast if it fits. Otherwise the rows of busy
+    keys are salted over all tasks, and only those keys' entries are copied. Busy keys are counted in `sized_by` if it
+    is given: a cheaper stand-in for `rows`, or the past of a stream. A stream without one has every key salted.
     """
     if measured_bytes(lookup) <= max_broadcast_bytes(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Keys are recognised by their hash, which depends on their type.
+    typed = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    counted, widest = rows if sized_by is None else sized_by, max(SALTS, shuffle_tasks(rows.sparkSession))
+    is_busy = None if counted.isStreaming else BusyKeys.of(counted, typed).test
+    salts = F.lit(SALTS) if is_busy is None else F.when(is_busy, widest).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

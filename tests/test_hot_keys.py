@@ -10,7 +10,7 @@ from airtally.analytics.history import trailing_statistics
 from airtally.operators import skew
 from airtally.operators.medians import with_group_medians
 from airtally.operators.ordered import Ordered
-from airtally.operators.skew import GROUP_ROWS_SETTING, BusyKeys, join_lookup, measured_bytes
+from airtally.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, BusyKeys, join_lookup, measured_bytes
 from airtally.session import session_settings
 from tests.support import archive_of, frame, plan_of, reading, values
 
@@ -117,3 +117,13 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, rows, note, is_broadcast):
     joined = join_lookup(rows, lookup, ["key"], "left")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert joined.agg(F.count("*"), F.count("note")).first() == (sum(SIZES.values()), SIZES["hot"])
+
+
+def test_a_large_lookup_is_copied_only_for_the_hot_key(spark):
+    rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000))
+    lookup = spark.range(1000).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("note"))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.adaptive.enabled": "false"}):
+        found = join_lookup(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 300_000 and (found.note == -found.key).all()
+    assert found.task[found.key == 0].value_counts().max() < 35_000
+    assert found[found.key > 0].groupby("key").task.nunique().max() == 1
