@@ -12,9 +12,18 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_COMPLETE = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The shorter ways of writing an instant, each with its longer form. The date takes ten characters after the first.
+_ABBREVIATIONS = (
+    (r"^(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3"),
+    (r"^(.{10})\z", "$1T00"),
+    (r"^(.{11}\d\d)(?![\d:.,])", "$1:00"),
+    (r"^(.{11}\d\d)(\d\d)", "$1:$2"),
+    (r"^(.{16})(?![\d:.,])", "$1:00"),
+    (r"^(.{16})(\d\d)", "$1:$2"),
+    (r"^(.{19}),", "$1."),
+    (r"^(.{19}(\.\d+)?)\z", "$1Z"),
+)
 
 
 @dataclass(frozen=True)
@@ -120,13 +129,10 @@ def day_angle(time: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """The instant that an ISO-8601 text names, taken as UTC if it has no offset; null if it names none.
 
+    It takes calendar dates, alone or with a time to the hour, minute, second or fraction, with or without separators.
     The shape is checked first because Spark's cast also reads a bare year, or a bare time as one of today.
     """
-    with_seconds = F.regexp_replace(text, rf"^({_DATE}[T ]\d\d:\d\d)(?={_OFFSET}?\z)", "$1:00")
-    complete = (
-        F.when(text.rlike(rf"^{_DATE}{_TIME}{_OFFSET}\z"), text)
-        .when(with_seconds.rlike(rf"^{_DATE}{_TIME}{_OFFSET}\z"), with_seconds)
-        .when(with_seconds.rlike(rf"^{_DATE}{_TIME}\z"), F.concat(with_seconds, F.lit("Z")))
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return F.try_to_timestamp(complete)
+    spelt_out = text
+    for short, long in _ABBREVIATIONS:
+        spelt_out = F.regexp_replace(spelt_out, short, long)
+    return F.try_to_timestamp(F.when(text.rlike(_COMPLETE), text).otherwise(F.regexp_extract(spelt_out, _COMPLETE, 0)))

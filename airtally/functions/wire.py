@@ -7,39 +7,54 @@ and treats a mistyped number like broken JSON. Payloads in which any of that may
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.shapes import with_costly_column
+from airtally.functions.shapes import named, with_costly_column
 from airtally.functions.values import is_finite, or_zero
 from airtally.schemas import WIRE_FIELDS, WIRE_READING
 
+# While `with_items` is evaluated, this lets the last of an item's repeated names count, as it does in a whole message.
+REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _NUMBERS = [name for name, kind in WIRE_FIELDS.items() if kind == "double"]
-_NUMERIC_NAMES = "|".join(_NUMBERS)
-_MISTYPED_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*+:)(?=\s*+["tf\[{{])'
-_ENVELOPE = f"body array<struct<{WIRE_READING}>>, closed boolean"
+_UNTYPED_READING = ", ".join(f"`{name}` {'variant' if name in _NUMBERS else 'string'}" for name in WIRE_FIELDS)
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 _UTC_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "ignoreNullFields": "false"}
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
     """Add `reading`, the struct of wire fields; null unless `payload` is exactly one well-formed UTF-8 JSON object."""
-    text, first, second = F.col("payload").cast("string"), F.col("_first_try"), F.col("_second_try")
-    tried = with_costly_column(messages, "_first_try", _parse(text, WIRE_READING))
-    retried = with_costly_column(tried, "_second_try", F.when(~_is_beyond_doubt(text, first), _parse_enveloped(text)))
-    is_one_object = second["damage"].isNull() & second["closed"] & (F.size(second["body"]) == 1)
-    reading = F.when(second.isNull(), first.dropFields("damage")).when(is_one_object, F.get(second["body"], 0))
-    return with_costly_column(retried, "reading", reading).drop("_first_try", "_second_try")
+    text, first, second = _text(), F.col("_first_try"), F.col("_second_try")
+    tried = with_costly_column(messages, "_first_try", F.from_json(text, f"{WIRE_READING}, damage string", _STRICT))
+    tried = with_costly_column(tried, "_is_sure", _is_beyond_doubt(F.col("payload").cast("string"), first))
+    deserves_retry = ~F.col("_is_sure") & _opens_with(text, "{") & _is_one_value(text)
+    untyped = F.when(deserves_retry, F.from_json(text, _UNTYPED_READING, _STRICT))
+    typed = {name: _number(second[name]) if name in _NUMBERS else second[name] for name in WIRE_FIELDS}
+    reading = F.when(F.col("_is_sure"), first.dropFields("damage")).when(second.isNotNull(), F.struct(*named(typed)))
+    retried = with_costly_column(tried, "_second_try", untyped)
+    return with_costly_column(retried, "reading", reading).drop("_first_try", "_is_sure", "_second_try")
+
+
+def with_items(messages: DataFrame) -> DataFrame:
+    """A row with its `item` number and `reading` for a payload's one object, or for each object in its array."""
+    text, element = _text(), F.col("_element")
+    listed = F.when(_opens_with(text, "["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    elements = F.when(_is_one_value(text), F.from_json(listed, "array<variant>", _STRICT))
+    fields = {name: F.try_variant_get(element, f"$.{name}", "variant") for name in WIRE_FIELDS}
+    typed = {name: _number(value) if name in _NUMBERS else value.cast("string") for name, value in fields.items()}
+    items = messages.select("*", F.posexplode(elements).alias("item", "_element"))
+    objects = items.where(F.schema_of_variant(element).startswith("OBJECT"))
+    return with_costly_column(objects, "reading", F.struct(*named(typed))).drop("_element")
 
 
 def encode_payload(time: str = "event_time") -> Column:
     """UTF-8 JSON of the wire fields, taken from the columns of those names and from `time`."""
     fields = [F.col(time if name == "timestamp" else name).alias(name) for name in WIRE_FIELDS]
     text = F.to_json(F.struct(*fields), _UTC_MICROS)
-    unquoted = F.regexp_replace(text, rf'("(?:{_NUMERIC_NAMES})":)"(NaN|-?Infinity)"', "$1$2")
+    unquoted = F.regexp_replace(text, rf'("(?:{"|".join(_NUMBERS)})":)"(NaN|-?Infinity)"', "$1$2")
     return F.when(_all_finite([F.col(name) for name in _NUMBERS]), text).otherwise(unquoted).cast("binary")
 
 
-def _parse(text: Column, fields: str) -> Column:
-    """The fields, with the text in `damage` if the parser stumbled; null if the text is blank or not UTF-8."""
-    return F.from_json(F.try_validate_utf8(text), f"{fields}, damage string", _STRICT)
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
 def _is_beyond_doubt(text: Column, reading: Column) -> Column:
@@ -48,10 +63,20 @@ def _is_beyond_doubt(text: Column, reading: Column) -> Column:
     return reading["damage"].isNull() & ends_at_first_brace & _all_finite([reading[name] for name in _NUMBERS])
 
 
-def _parse_enveloped(text: Column) -> Column:
-    """Each mistyped number moves to a nameless field, and anything that trails the object breaks the envelope."""
-    repaired = F.regexp_replace(F.try_validate_utf8(text), _MISTYPED_NUMBER, '$1null,"":')
-    return _parse(F.concat(F.lit('{"body":['), repaired, F.lit('],"closed":true}')), _ENVELOPE)
+def _opens_with(text: Column, bracket: str) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text and a seal make an array of two. The seal is the text's digest, which it cannot contain."""
+    seal = F.sha2(text, 256)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.slice(pair, 2, 2) == F.array(seal)
+
+
+def _number(value: Column) -> Column:
+    """A parsed JSON value as a double; null unless it was written as a number."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
 def _all_finite(numbers: list[Column]) -> Column:

@@ -31,6 +31,11 @@ REASONS = {
     GOOD + b" trailing": "not_object",
     GOOD + GOOD: "not_object",
     GOOD + b"," + GOOD: "not_object",
+    GOOD + b'],"x":[1': "not_object",
+    GOOD + b'],"closed":true} junk': "not_object",
+    GOOD + b',"seal"] junk': "not_object",
+    GOOD + b"]": "not_object",
+    json.dumps(GOOD.decode()).encode(): "not_object",
     b"[" + GOOD: "not_object",
     b"[" + GOOD + b"]": "not_object",
     GOOD[:-1] + b",}": "not_object",
@@ -46,6 +51,8 @@ REASONS = {
     GOOD.replace(b"s1", b""): None,
     GOOD.replace(b"s1", b"}"): None,
     GOOD[:-1] + b', "aqi": "high", "damage": "none"}': None,
+    GOOD[:-1] + rb', "\u0061qi": "x"}': None,
+    GOOD[:-1] + b', "aqi": {"twice": 1, "twice": 2}}': None,
 }
 
 TIMES = {
@@ -56,6 +63,13 @@ TIMES = {
     "2024-01-01T00:00:01": at(1),
     "2024-01-01 00:01": at(60),
     "2024-01-01": at(0),
+    "20240101": at(0),
+    "20240101T000001Z": at(1),
+    "20240101T0201+0200": at(60),
+    "2024-01-01T01+01": at(0),
+    "2024-01-01T00:00:01,5Z": at(1.5),
+    "2024-01-01T0": None,
+    "1704067200": None,
     "2024-02-30T00:00:00Z": None,
     "2024-01-01T25:00:00Z": None,
     "2024": None,
