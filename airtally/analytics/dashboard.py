@@ -41,6 +41,14 @@ def headline_figures(points: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def figure_panels(points: DataFrame, now: datetime) -> DataFrame:
+    """The four figures as rows of `panel`, `value` and `time`."""
+    return headline_figures(points, now).select(
+        row_per("panel", {panel: {"value": F.col(name).cast("double")} for name, panel in FIGURE_PANELS.items()}),
+        F.lit(now).alias("time"),
+    )
+
+
 def reading_total(points: DataFrame, now: datetime) -> DataFrame:
     total = headline_figures(points, now).select("reading_count")
     return total.withColumn("band", bands.READING_TOTAL_BANDS.of(F.col("reading_count")))
@@ -67,11 +75,20 @@ def chart(
     points: DataFrame, fields: Sequence[str], span: Span, every: timedelta = BUCKET, by: Sequence[str] = SERIES_TAGS
 ) -> DataFrame:
     """Downsampled series of `fields` from one scan, each value with its colour `band`."""
-    means = series.unfold(series.downsample(points, fields, every, span, by), fields, by)
+    return with_band(series.unfold(series.downsample(points, fields, every, span, by), fields, by), fields)
+
+
+def with_band(means: DataFrame, fields: Sequence[str] = METRICS) -> DataFrame:
+    """Add the colour `band` of each `value` of a `field`."""
     band = by_label("field", {field: bands.METRIC_BANDS[field].of(F.col("judged")) for field in fields})
     return means.withColumn("judged", bands.settled("value")).withColumn("band", band).drop("judged")
 
 
+def chart_panel() -> Column:
+    """The panel that plots a `field`."""
+    return by_label("field", {field: F.lit(panel) for field, panel in CHART_PANELS.items()})
+
+
 def particulate_chart(points: DataFrame, span: Span, every: timedelta = BUCKET) -> DataFrame:
     """Fine and coarse particulates together, told apart by their `result` name."""
     result = by_label("field", {field: F.lit(name) for field, name in PARTICULATE_NAMES.items()})
@@ -91,11 +108,8 @@ def anomaly_chart(windows: DataFrame, span: Span) -> DataFrame:
 def refresh(store: Store, now: datetime, length: timedelta = CHART_SPAN, every: timedelta = BUCKET) -> DataFrame:
     """All ten panels from the stored tables, as rows of `panel`, tags, `field`, `time` and `value`."""
     span = Span.trailing(now, length)
-    figures = headline_figures(store.readings.read(Span.trailing(now, TOTALS_SPAN)), now).select(
-        row_per("panel", {panel: {"value": F.col(name).cast("double")} for name, panel in FIGURE_PANELS.items()}),
-        F.lit(now).alias("time"),
-    )
-    charts = chart(store.readings.read(span), METRICS, span, every).withColumn("panel", _chart_panel())
+    figures = figure_panels(store.readings.read(Span.trailing(now, TOTALS_SPAN)), now)
+    charts = chart(store.readings.read(span), METRICS, span, every).withColumn("panel", chart_panel())
     anomalies = anomaly_chart(store.windows.read(span), span).withColumn("panel", F.lit(ANOMALY_PANEL))
     return union_all(figures, charts, anomalies).select("panel", *SERIES_TAGS, "field", "time", "value")
 
@@ -119,7 +133,9 @@ def anomaly_legends(windows: DataFrame, windows_per_reading: int = 2) -> DataFra
     )
 
 
-def tooltip_ranking(points: DataFrame, every: timedelta = BUCKET, sized_by: DataFrame | None = None) -> DataFrame:
+def tooltip_ranking(
+    points: DataFrame, every: timedelta = BUCKET, span: Span | None = None, sized_by: DataFrame | None = None
+) -> DataFrame:
     """The `position` of every series in its panel at every time, highest value first.
 
     `sized_by` may name rows that are cheaper to count than `points` and at least as many at any time.
@@ -127,10 +143,12 @@ def tooltip_ranking(points: DataFrame, every: timedelta = BUCKET, sized_by: Data
     plotted = {field: {"panel": F.lit(panel), "value": F.col(field)} for field, panel in CHART_PANELS.items()}
 
     def plotted_values(some_points: DataFrame) -> DataFrame:
-        values = series.downsample(some_points, METRICS, every).select(*SERIES_TAGS, "time", row_per("field", plotted))
+        means = series.downsample(some_points, METRICS, every, span)
+        values = means.select(*SERIES_TAGS, "time", row_per("field", plotted))
         return values.withColumn("shown", F.rint(F.col("value") * 10**_RANKED_DECIMALS))
 
-    busy = BusyKeys.of(points if sized_by is None else sized_by, [bucket_end("event_time", every)])
+    counted = points if sized_by is None else sized_by
+    busy = BusyKeys.of(counted.where(span.holds("event_time")) if span else counted, [bucket_end("event_time", every)])
     order = [*series.highest_first(F.col("shown")), *SERIES_TAGS, "field"]
     ranked = Ordered.by(points, ["time", "panel"], order, busy, plotted_values).running(sums={"position": F.lit(1)})
     return ranked.rows.select("panel", *SERIES_TAGS, "field", "time", "value", "position")
@@ -138,7 +156,3 @@ def tooltip_ranking(points: DataFrame, every: timedelta = BUCKET, sized_by: Data
 
 def _trailing(points: DataFrame, now: datetime, length: timedelta) -> DataFrame:
     return points.where(Span.trailing(now, length).holds("event_time"))
-
-
-def _chart_panel() -> Column:
-    return by_label("field", {field: F.lit(panel) for field, panel in CHART_PANELS.items()})

@@ -1,5 +1,6 @@
 """Answering many viewers' chart requests in one pass over the points."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ def usable_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """The downsampled series that each usable request asks for.
+def answer_requests(points: DataFrame, requests: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """The downsampled series that each usable request asks for, with the request's columns in `also_by`.
 
     Requests are listed under every time slot that they overlap, so a point meets only those near its own time. The
     slots widen with the total length asked for, which keeps that list short.
@@ -47,4 +48,5 @@ def answer_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
 
     bucket = F.least(bucket_end(time, F.col("every_seconds").cast("bigint") * micros(SECOND)), "range_stop")
     value = by_label("field", {metric: F.col(metric) for metric in METRICS})
-    return matched.groupBy("request_id", *SERIES_TAGS, "field", bucket.alias("time")).agg(F.avg(value).alias("value"))
+    keys = "request_id", *SERIES_TAGS, "field", *also_by, bucket.alias("time")
+    return matched.groupBy(*keys).agg(F.avg(value).alias("value"))

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR, bucket_index, bucket_start, utc_day
-from airtally.functions.shapes import union_all
-from airtally.functions.values import finite, or_zero
+from airtally.functions.clock import HOUR, bucket_start
+from airtally.functions.shapes import row_per, union_all
+from airtally.functions.values import finite
 from airtally.operators.readings import READING_KEY, identified, located
-from airtally.operators.versions import latest
-from airtally.sources.tables import KeyedTable, Layout
+from airtally.operators.skew import join_lookup
+from airtally.sources import periods
+from airtally.sources.scratch import materialize
+from airtally.sources.tables import WRITE_ORDER, KeyedTable, Layout
+
+_VALUES = ("temperature", "pm2_5", "aqi")
 
 LEDGER_TABLE = Layout(
     schema=(
@@ -18,15 +22,16 @@ LEDGER_TABLE = Layout(
     key=READING_KEY,
     version=("reading_id",),
     time="event_time",
+    period=HOUR,
 )
 
 HOURLY_TABLE = Layout(
     schema=(
         "location string, hour_start timestamp, reading_count bigint, avg_temperature double, min_temperature double, "
-        "max_temperature double, avg_pm2_5 double, avg_aqi double, revision bigint"
+        "max_temperature double, avg_pm2_5 double, avg_aqi double"
     ),
     key=("hour_start", "location"),
-    version=("revision",),
+    version=WRITE_ORDER,
     time="hour_start",
     deleted_when="reading_count = 0",
 )
@@ -40,37 +45,55 @@ class HourlyRollup:
         self.hours = KeyedTable(spark, f"{root}/hours", HOURLY_TABLE)
 
     def load(self, increment: DataFrame) -> None:
-        """Take in archive rows and recompute the hours that they fall into. Loading them again changes nothing."""
-        readings = located(identified(increment))
-        self.ledger.upsert(readings)
-        calendar = readings.select(bucket_index("event_time", HOUR), utc_day("event_time")).distinct()
-        day_of_hour = dict(calendar.collect())
+        """Take in archive rows and rewrite the locations' hours that they enter or leave.
 
-        def touched(table: KeyedTable) -> DataFrame:
-            versions = table.versions(days=set(day_of_hour.values()))
-            return versions.where(bucket_index(table.layout.time, HOUR).isin(list(day_of_hour)))
+        Loading them again changes nothing. The ledger is written last, so an interrupted load can be repeated too.
+        """
+        readings = _with_hour(located(identified(increment)))
+        versions = union_all(readings.withColumn("is_new", F.lit(True)), self.earlier_readings(readings))
+        self.hours.upsert(_touched_hours(versions))
+        self.ledger.upsert(readings, periods.length_for(readings, "event_time"))
+        for table in (self.hours, self.ledger):
+            table.tidy()
 
-        current = latest(touched(self.ledger), LEDGER_TABLE.key, LEDGER_TABLE.version)
-        stored = touched(self.hours)
-        revision = stored.agg(or_zero(F.max("revision")) + 1).scalar()
-        self.hours.upsert(_summarise(current, stored).withColumn("revision", revision))
+    def earlier_readings(self, readings: DataFrame) -> DataFrame:
+        """The ledger's rows in the hours of `readings`. Only the periods that hold those hours are opened."""
+        hours = materialize(_with_hour(readings).select("hour_start").distinct(), "touched-hours")
+        nearby = self.ledger.versions(ranges=periods.moments(hours, "hour_start"))
+        return join_lookup(_with_hour(nearby), hours, ["hour_start"])
 
     def read(self) -> DataFrame:
-        return self.hours.read().drop("revision")
+        return self.hours.read()
+
 
+def _with_hour(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("hour_start", bucket_start("event_time", HOUR))
 
-def _summarise(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every group that is already stored gets a row too, so one that corrections have emptied gets a count of 0."""
-    by_hour = readings.withColumn("hour_start", bucket_start("event_time", HOUR))
+
+def _touched_hours(versions: DataFrame) -> DataFrame:
+    """The groups with a new version. A reading also marks its earlier location, which it may have left empty."""
+    readings = versions.groupBy(*READING_KEY, "hour_start").agg(
+        F.max_by(F.struct("location", *(finite(name).alias(name) for name in _VALUES)), "reading_id").alias("current"),
+        F.max_by("location", F.when(F.isnull("is_new"), F.col("reading_id"))).alias("earlier_location"),
+        F.bool_or("is_new").alias("is_touched"),
+    )
+    roles = {
+        "entered": {name: F.col(f"current.{name}") for name in ("location", *_VALUES)},
+        "left": {"location": F.when(F.col("is_touched"), F.col("earlier_location"))}
+        | dict.fromkeys(_VALUES, F.lit(None).cast("double")),
+    }
     return (
-        union_all(by_hour, stored.select("location", "hour_start"))
+        readings.select("hour_start", "is_touched", row_per("role", roles))
+        .where(F.isnotnull("location"))
         .groupBy("location", "hour_start")
         .agg(
-            F.count("reading_id").alias("reading_count"),
-            F.avg(finite("temperature")).alias("avg_temperature"),
-            F.min(finite("temperature")).alias("min_temperature"),
-            F.max(finite("temperature")).alias("max_temperature"),
-            F.avg(finite("pm2_5")).alias("avg_pm2_5"),
-            F.avg(finite("aqi")).alias("avg_aqi"),
+            F.bool_or("is_touched").alias("is_touched"),
+            F.count_if(F.col("role") == "entered").alias("reading_count"),
+            F.avg("temperature").alias("avg_temperature"),
+            F.min("temperature").alias("min_temperature"),
+            F.max("temperature").alias("max_temperature"),
+            F.avg("pm2_5").alias("avg_pm2_5"),
+            F.avg("aqi").alias("avg_aqi"),
         )
+        .where("is_touched")
     )

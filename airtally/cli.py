@@ -8,16 +8,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.analytics import dashboard
+from airtally.analytics import dashboard, views
 from airtally.functions.clock import DAY, parse_moment, parse_seconds
 from airtally.operators.messages import encode, samples_to_readings
 from airtally.plans.index import all_jobs, parse_keywords
 from airtally.session import open_session
 from airtally.sources import scratch
-from airtally.sources.dataset import read_archive, read_catalog, read_samples
+from airtally.sources.dataset import read_archive, read_catalog, read_samples, read_table
+from airtally.sources.line_import import import_lines
+from airtally.sources.repairs import recover_messages, withdraw_temperatures
 from airtally.sources.store import RETENTION
 from airtally.sources.topic import FolderTopic, open_topic
-from airtally.streaming.deployment import FEEDS, Deployment
+from airtally.streaming.deployment import FEED_TABLES, FEEDS, Deployment
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -52,6 +54,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     Deployment(spark).watch(options.feeds)
 
 
+def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the device samples that appear in a folder their places from a data folder's catalog, until stopped."""
+    Deployment(spark).enrich(options.samples, read_catalog(spark, options.data_dir))
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a data folder's device samples to the topic."""
     readings = samples_to_readings(read_samples(spark, options.data_dir), read_catalog(spark, options.data_dir))
@@ -74,7 +81,28 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take over another store's history from its line-protocol dump."""
-    print(f"{Deployment(spark).store.import_lines(options.folder)} points imported")
+    deployment = Deployment(spark)
+    report = import_lines(deployment.store, options.folder, deployment.settings.rules)
+    outcomes = ", ".join(f"{count} {outcome}" for outcome, count in sorted(report.lines.items()))
+    print(f"{report.added} points imported; lines: {outcomes or 'none'}")
+    if report.rejects:
+        print(f"the rejected lines are in {report.rejects}")
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the readings that can be got out of the rejected messages."""
+    deployment = Deployment(spark)
+    tables = deployment.tables
+    _deliver(recover_messages(tables["rejects"], tables["readings"], deployment.settings.rules), options.output)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take out the temperatures that a data folder's inspections found faulty, and repair the windows."""
+    deployment = Deployment(spark)
+    settings, archive = deployment.settings, read_archive(spark, options.data_dir)
+    inspections = read_table(spark, options.data_dir, "sensor_inspections")
+    repaired = withdraw_temperatures(deployment.store, archive, inspections, settings.windowing, settings.rules)
+    _deliver(repaired, options.output)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,8 +111,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer all ten panels from the stored tables."""
-    _deliver(dashboard.refresh(Deployment(spark).store, options.now, options.length, options.every), options.output)
+    """Answer some or all of the ten panels from the stored tables, with colours, legends and tooltip order."""
+    shown = views.panels(Deployment(spark).store, options.now, options.panels, options.length, options.every)
+    _deliver(shown, options.output)
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,7 +122,7 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Expire old points, compact finished days, and list the folders that are no longer needed."""
+    """Expire old points, compact finished periods, and list the folders that are no longer needed."""
     for folder in Deployment(spark).maintain(options.now, options.retention_days * DAY):
         print(folder)
 
@@ -139,14 +168,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", help="a keyword of the job", **assignments)
     add("process", _process)
     add("watch", _watch).add_argument("feeds", nargs="+", choices=FEEDS)
+    enrich = add("enrich", _enrich)
+    enrich.add_argument("samples")
+    enrich.add_argument("data_dir")
     add("publish", _publish).add_argument("data_dir")
     add("load", _load).add_argument("data_dir")
     add("backfill", _backfill).add_argument("dump")
     add("import", _import).add_argument("folder")
+    add("recover", _recover, gives_rows)
+    add("withdraw", _withdraw, gives_rows).add_argument("data_dir")
     add("export", _export).add_argument("folder")
     panels = add("dashboard", _dashboard, tells_time, gives_rows)
     panels.add_argument("--length", type=parse_seconds, default=dashboard.CHART_SPAN, help="seconds that charts cover")
-    panels.add_argument("--every", type=parse_seconds, default=dashboard.BUCKET, help="seconds per plotted value")
-    add("read", _read, gives_rows).add_argument("table", choices=["readings", "windows", "rejects", *FEEDS])
+    panels.add_argument("--every", type=parse_seconds, help="seconds per plotted value; by default, to suit the length")
+    panels.add_argument("--panels", type=int, nargs="+", choices=views.ALL_PANELS, default=views.ALL_PANELS)
+    add("read", _read, gives_rows).add_argument("table", choices=["readings", "windows", "rejects", *FEED_TABLES])
     add("maintain", _maintain, tells_time).add_argument("--retention-days", type=float, default=RETENTION / DAY)
     return parser

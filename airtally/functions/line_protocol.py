@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import floor_div
+from airtally.functions.shapes import with_costly_column
 from airtally.functions.values import is_finite
 
 _TAG_ESCAPES = {",": r"\,", " ": r"\ ", "=": r"\=", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_UNESCAPED = r"(?<!\\)"
+_NAME = r"(?:[^=\\]++|\\=?+)++"
+_TAG = rf"^{_NAME}={_NAME}\z"
+_FIELD = rf'^{_NAME}=(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|-?\d+i|\d+u|(?i:t|true|f|false)|"")\z'
+_TEXT_FIELD = r'="(?:[^"\\]++|\\.)*+"'
 
 
 def escape_tag(value: Column) -> Column:
@@ -40,27 +45,57 @@ def line(series: Column, fields: Column, time: Column | str) -> Column:
     return F.concat_ws(" ", series, fields, epoch_nanos(time))
 
 
-def split_line(text: Column) -> tuple[Column, Column, Column]:
-    """The series key, the field set and the time of a line; the time is null if it is unreadable.
+def with_parts(lines: DataFrame) -> DataFrame:
+    """Add each `line`'s `measurement`, its `tags` and `fields` as lists of `name=value`, and its `time`.
 
-    Numeric fields hold no spaces, so the line is cut from the right, whatever its tags hold.
+    The time is null if it is missing or unreadable, and `is_well_formed` judges the rest. Text fields are emptied.
     """
-    tail = F.substring_index(text, " ", -2)
-    nanos = F.substring_index(tail, " ", -1).try_cast("bigint")
-    series = F.left(text, F.length(text) - F.length(tail) - 1)
-    return series, F.substring_index(tail, " ", 1), F.timestamp_micros(floor_div(nanos, 1000))
-
-
-def tag_value(series: Column, name: str) -> Column:
-    """The unescaped value of a tag; empty if the series key lacks it."""
-    value = F.regexp_extract(series, rf"(?s),{name}=(.*?)(?:,\w+=|\z)", 1)
+    halves = F.split(F.btrim(F.try_validate_utf8("line"), F.lit(" \t")), _separator(" "), 2)
+    rest = F.regexp_replace(F.ltrim(F.get("halves", 1)), _TEXT_FIELD, '=""')
+    parts = with_costly_column(lines, "halves", halves)
+    parts = with_costly_column(parts, "series", F.split(F.get("halves", 0), _separator(",")))
+    parts = with_costly_column(parts, "rest", F.split(rest, rf"{_UNESCAPED} +"))
+    tags, fields = F.slice("series", 2, F.size("series")), F.split(F.get("rest", 0), rf"{_UNESCAPED},")
+    is_well_formed = (
+        (F.size("rest") <= 2)
+        & F.forall(tags, lambda tag: tag.rlike(_TAG))
+        & F.forall(fields, lambda field: field.rlike(_FIELD))
+    )
+    return parts.withColumns(
+        {
+            "measurement": F.get("series", 0),
+            "tags": tags,
+            "fields": fields,
+            "time": _time(F.get("rest", 1)),
+            "is_well_formed": F.coalesce(is_well_formed, F.lit(False)),
+        }
+    ).drop("halves", "series", "rest")
+
+
+def tag_value(name: str) -> Column:
+    """The unescaped value of one of the `tags`; empty if it is not among them."""
+    value = F.coalesce(_value_in("tags", name), F.lit(""))
     for character, escape in _TAG_ESCAPES.items():
         value = F.replace(value, F.lit(escape), F.lit(character))
     return value
 
 
-def field_value(fields: Column, name: str) -> Column:
-    """The number in a field, integer or not; null if the field set lacks it."""
-    listed, label = F.concat(F.lit(","), fields), f",{name}="
-    number = F.rtrim(F.substring_index(F.substring_index(listed, label, -1), ",", 1), F.lit("i"))
-    return F.when(listed.contains(label), number.try_cast("double"))
+def field_value(name: str) -> Column:
+    """The number in one of the `fields`, integer or not; null if it is not among them or is no number."""
+    return F.rtrim(_value_in("fields", name), F.lit("iu")).try_cast("double")
+
+
+def _value_in(pairs: str, name: str) -> Column:
+    last = F.try_element_at(F.filter(pairs, lambda pair: pair.startswith(f"{name}=")), F.lit(-1))
+    return F.substr(last, F.lit(len(name) + 2))
+
+
+def _separator(sign: str) -> str:
+    """A backslash has no escape of its own, so the sign also separates after one if a plain `name=` follows."""
+    return rf"{_UNESCAPED}{sign}|{sign}(?=[^,= \\]+=)"
+
+
+def _time(nanos: Column) -> Column:
+    """Read as a decimal, because a wrong clock can lie beyond the range of a bigint."""
+    micros = F.floor(F.when(nanos.rlike(r"^-?\d{1,21}$"), nanos.try_cast("decimal(21, 0)")) / 1000)
+    return F.timestamp_micros(micros.cast("bigint"))

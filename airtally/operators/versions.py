@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.shapes import union_all
-
 VERSION_COUNT = "version_count"
 
 
@@ -32,23 +30,12 @@ def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest(rows, key, version=key[:1])
 
 
-def latest_with_count(fresh: DataFrame, earlier: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Like `latest` over both inputs, and `version_count` says how many distinct versions the key has had.
-
-    `earlier` is the outcome of an earlier call. Each of its rows stands for all versions up to its own, so seeing one
-    of those again in `fresh` adds nothing.
-    """
-    values = [name for name in fresh.columns if name not in (*key, VERSION_COUNT)]
-    stamp = F.struct(*version)
-    known = earlier.select(F.struct(*key).alias("_key"), stamp.alias("_stamp"))
-    is_known = (F.struct(*key) == F.col("_key")) & (stamp <= F.col("_stamp"))
-    news = fresh.select(*key, *values).distinct().join(known, is_known, "left_anti")
+def latest_with_count(rows: DataFrame, key: Sequence[str], version: Sequence[str], counted: Sequence[str]) -> DataFrame:
+    """Like `latest`, and `version_count` says how many distinct values of the `counted` columns the key has."""
+    values = [name for name in rows.columns if name not in (*key, VERSION_COUNT)]
     return (
-        union_all(news, earlier)
+        latest(rows, [*key, *counted], version)
         .groupBy(*key)
-        .agg(
-            F.max_by(F.struct(*values), stamp).alias("_winner"),
-            F.sum(F.coalesce(VERSION_COUNT, F.lit(1))).alias(VERSION_COUNT),
-        )
+        .agg(F.max_by(F.struct(*values), F.struct(*version)).alias("_winner"), F.count("*").alias(VERSION_COUNT))
         .select(*key, "_winner.*", VERSION_COUNT)
     )

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import Span, interval_text
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
+from airtally.functions.shapes import named
 from airtally.functions.values import or_zero
 from airtally.operators.readings import located
 
@@ -29,9 +30,9 @@ DEFAULT_WINDOWING = Windowing()
 
 
 def window_statistics(
-    readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES
+    readings: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES, **others: Column
 ) -> DataFrame:
-    """Means, temperature extremes and counts per location and window, stamped with the window's end.
+    """Means, temperature extremes, counts and any `others` per location and window, stamped with the window's end.
 
     Pass readings as sent, not points: the statistics skip missing values and are 0 only where a window has none.
     """
@@ -45,8 +46,9 @@ def window_statistics(
             *(or_zero(value).alias(name) for name, value in zip(WINDOW_VALUES, values, strict=True)),
             F.count_if(is_anomalous(rules)).alias("anomaly_count"),
             F.count("*").alias("reading_count"),
+            *named(others),
         )
-        .select("location", F.col("window.end").alias("window_end"), *WINDOW_VALUES, *WINDOW_COUNTS)
+        .select("location", F.col("window.end").alias("window_end"), *WINDOW_VALUES, *WINDOW_COUNTS, *others)
     )
 
 

@@ -86,8 +86,9 @@ WINDOWS = f"""
     sent AS (SELECT DISTINCT * FROM identified),
     windows AS ({window_statistics(in_windows("sent"))})"""
 
-_NUMBER = "CASE WHEN json_type(doc -> '@') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '@')::DOUBLE END AS @"
+NUMBER = "CASE WHEN json_type(doc -> '@') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '@')::DOUBLE END AS @"
 _ZONED = r"CASE WHEN regexp_matches(stamp, '(Z|[+-]\d\d:\d\d)$') THEN stamp ELSE stamp || 'Z' END"
+INSTANT = utc(f"try_cast({_ZONED} AS TIMESTAMPTZ)")
 
 MESSAGES = f"""
     messages AS (
@@ -96,9 +97,9 @@ MESSAGES = f"""
         FROM (SELECT *, try(decode(payload)) AS text FROM sensor_messages)
     ),
     decoded AS (
-        SELECT *, {utc(f"try_cast({_ZONED} AS TIMESTAMPTZ)")} AS event_time FROM (
+        SELECT *, {INSTANT} AS event_time FROM (
             SELECT *, doc ->> 'sensor_id' AS sensor_id, doc ->> 'location' AS location, doc ->> 'timestamp' AS stamp,
-                   {each(_NUMBER, ("latitude", "longitude", *METRICS))}
+                   {each(NUMBER, ("latitude", "longitude", *METRICS))}
             FROM messages
         )
     ),

@@ -1,19 +1,24 @@
-"""The dashboard's panels, legends and tooltips, answered from the reading archive."""
+"""The dashboard's panels, legends and tooltips, answered from the reading archive or from the store in a `home`."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtally.analytics import dashboard
-from airtally.analytics.dashboard import BUCKET, CHART_SPAN, CURRENT_SPAN
+from airtally.analytics import dashboard, views
+from airtally.analytics.dashboard import BUCKET, CHART_SPAN, CURRENT_SPAN, TOTALS_SPAN
 from airtally.analytics.panel_requests import answer_requests
 from airtally.functions.clock import Span
+from airtally.functions.shapes import union_all
 from airtally.operators.readings import points, sent_readings
 from airtally.operators.windows import window_statistics, windows_ending_in
-from airtally.plans.moments import NOW
-from airtally.sources.dataset import read_archive, read_table
-from airtally.sources.scratch import new_folder
+from airtally.plans.moments import NOW, RESTART_CUTS
+from airtally.sources.dataset import read_archive, read_messages, read_table
+from airtally.sources.scratch import materialize, new_folder
 from airtally.sources.store import Store
+from airtally.streaming.processor import Processor
+from airtally.streaming.replay import Replay
 
 SHOWN = Span.trailing(NOW, CHART_SPAN)
 
@@ -27,81 +32,155 @@ def dashboard_refresh(
     return dashboard.refresh(store, now, length, every)
 
 
-def readings_last_hour(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def live_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = RESTART_CUTS,
+    panels: Sequence[int] = views.ALL_PANELS,
+    length: timedelta = CHART_SPAN,
+) -> DataFrame:
+    """Refresh the panels, legends and tooltips from the running processor's store after each delivery of the topic."""
+    home, replay = new_folder(spark, "live-dashboard"), Replay(read_messages(spark, data_dir), cuts)
+    store, refreshes = Store(spark, home), []
+
+    def refresh(_: int) -> None:
+        if now := replay.latest_arrival():
+            refreshes.append(materialize(stamped(views.panels(store, now, panels, length), now), "refresh"))
+
+    def stamped(shown: DataFrame, now: datetime) -> DataFrame:
+        return shown.select(F.lit(len(refreshes)).alias("refresh"), F.lit(now).alias("refreshed_at"), "*")
+
+    replay.play_to(*Processor(spark, replay.processor_settings(home)).start(), after_each=refresh)
+    return union_all(*refreshes) if refreshes else stamped(views.panels(store, NOW, shown=()), NOW)
+
+
+def readings_last_hour(spark: SparkSession, data_dir: str, now: datetime = NOW, home: str | None = None) -> DataFrame:
     """The number of points in the last hour."""
-    return dashboard.reading_total(_points(spark, data_dir), now).drop("band")
+    return dashboard.reading_total(_points(spark, data_dir, home, Span.trailing(now, TOTALS_SPAN)), now).drop("band")
 
 
-def anomalies_last_hour(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def anomalies_last_hour(spark: SparkSession, data_dir: str, now: datetime = NOW, home: str | None = None) -> DataFrame:
     """The number of anomalous points in the last hour, with its colour."""
-    return dashboard.anomaly_total(_points(spark, data_dir), now)
+    return dashboard.anomaly_total(_points(spark, data_dir, home, Span.trailing(now, TOTALS_SPAN)), now)
 
 
-def current_temperature(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def current_temperature(spark: SparkSession, data_dir: str, now: datetime = NOW, home: str | None = None) -> DataFrame:
     """The fleet's mean temperature over the last five minutes, with its colour."""
-    return dashboard.mean_temperature(_points(spark, data_dir), now)
+    return dashboard.mean_temperature(_points(spark, data_dir, home, Span.trailing(now, CURRENT_SPAN)), now)
 
 
-def current_aqi(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def current_aqi(spark: SparkSession, data_dir: str, now: datetime = NOW, home: str | None = None) -> DataFrame:
     """The fleet's mean air-quality index over the last five minutes, with its colour and label."""
-    return dashboard.mean_aqi(_points(spark, data_dir), now)
+    return dashboard.mean_aqi(_points(spark, data_dir, home, Span.trailing(now, CURRENT_SPAN)), now)
 
 
-def temperature_series(spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta = BUCKET) -> DataFrame:
+def temperature_series(
+    spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta | None = None, home: str | None = None
+) -> DataFrame:
     """The temperature chart: bucket means per sensor and location, with their colours."""
-    return dashboard.chart(_points(spark, data_dir), ["temperature"], span, every)
+    return dashboard.chart(_points(spark, data_dir, home, span), ["temperature"], span, _bucket(span, every))
 
 
-def humidity_series(spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta = BUCKET) -> DataFrame:
+def humidity_series(
+    spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta | None = None, home: str | None = None
+) -> DataFrame:
     """The humidity chart: bucket means per sensor and location, with their colours."""
-    return dashboard.chart(_points(spark, data_dir), ["humidity"], span, every)
+    return dashboard.chart(_points(spark, data_dir, home, span), ["humidity"], span, _bucket(span, every))
 
 
-def co2_series(spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta = BUCKET) -> DataFrame:
+def co2_series(
+    spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta | None = None, home: str | None = None
+) -> DataFrame:
     """The carbon dioxide chart: bucket means per sensor and location, with their colours."""
-    return dashboard.chart(_points(spark, data_dir), ["co2_ppm"], span, every)
+    return dashboard.chart(_points(spark, data_dir, home, span), ["co2_ppm"], span, _bucket(span, every))
 
 
-def aqi_series(spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta = BUCKET) -> DataFrame:
+def aqi_series(
+    spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta | None = None, home: str | None = None
+) -> DataFrame:
     """The air-quality chart: bucket means per sensor and location, with their colours."""
-    return dashboard.chart(_points(spark, data_dir), ["aqi"], span, every)
+    return dashboard.chart(_points(spark, data_dir, home, span), ["aqi"], span, _bucket(span, every))
 
 
-def particulate_series(spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta = BUCKET) -> DataFrame:
+def particulate_series(
+    spark: SparkSession, data_dir: str, span: Span = SHOWN, every: timedelta | None = None, home: str | None = None
+) -> DataFrame:
     """The particulate chart: PM2.5 and PM10 as two named results."""
-    return dashboard.particulate_chart(_points(spark, data_dir), span, every)
+    return dashboard.particulate_chart(_points(spark, data_dir, home, span), span, _bucket(span, every))
 
 
-def anomaly_windows(spark: SparkSession, data_dir: str, span: Span = SHOWN) -> DataFrame:
+def anomaly_windows(spark: SparkSession, data_dir: str, span: Span = SHOWN, home: str | None = None) -> DataFrame:
     """The anomaly chart: anomalous readings per location and sliding window."""
-    return dashboard.anomaly_chart(windows_ending_in(sent_readings(read_archive(spark, data_dir)), span), span)
+    return dashboard.anomaly_chart(_windows(spark, data_dir, home, span), span)
 
 
-def temperature_5m_by_30s(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def temperature_5m_by_30s(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, home: str | None = None
+) -> DataFrame:
     """Half-minute temperature means per series over the last five minutes."""
-    return dashboard.chart(_points(spark, data_dir), ["temperature"], Span.trailing(now, CURRENT_SPAN)).drop("band")
+    return temperature_series(spark, data_dir, Span.trailing(now, CURRENT_SPAN), BUCKET, home).drop("band")
 
 
-def legend_summary(spark: SparkSession, data_dir: str, every: timedelta = BUCKET) -> DataFrame:
-    """The legend of every chart series over all time: mean, highest, lowest and latest value."""
-    return dashboard.chart_legends(_points(spark, data_dir), every)
+def legend_summary(
+    spark: SparkSession,
+    data_dir: str,
+    span: Span | None = None,
+    every: timedelta | None = None,
+    home: str | None = None,
+) -> DataFrame:
+    """The legend of every chart series, over a range or all time: mean, highest, lowest and latest value."""
+    return dashboard.chart_legends(_points(spark, data_dir, home, span), _bucket(span, every), span)
 
 
-def anomaly_legend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly chart's legend per location over all time, next to the true number of anomalies."""
-    return dashboard.anomaly_legends(window_statistics(sent_readings(read_archive(spark, data_dir))))
+def anomaly_legend(spark: SparkSession, data_dir: str, span: Span | None = None, home: str | None = None) -> DataFrame:
+    """The anomaly chart's legend per location, over a range or all time, next to the true number of anomalies."""
+    return dashboard.anomaly_legends(_windows(spark, data_dir, home, span))
 
 
-def rank_at_time(spark: SparkSession, data_dir: str, every: timedelta = BUCKET) -> DataFrame:
-    """The order in which a panel's tooltip lists the series at each time."""
-    archive = read_archive(spark, data_dir)
-    return dashboard.tooltip_ranking(points(archive), every, sized_by=archive)
+def rank_at_time(
+    spark: SparkSession,
+    data_dir: str,
+    span: Span | None = None,
+    every: timedelta | None = None,
+    home: str | None = None,
+) -> DataFrame:
+    """The order in which a panel's tooltip lists the series at each time, over a range or all time."""
+    versions = Store(spark, home).readings.versions(span) if home else read_archive(spark, data_dir)
+    return dashboard.tooltip_ranking(_points(spark, data_dir, home, span), _bucket(span, every), span, versions)
 
 
 def answer_panel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series for every viewer's request, each with its own metric, range and bucket width."""
-    return answer_requests(_points(spark, data_dir), read_table(spark, data_dir, "panel_requests"))
+    return answer_requests(points(read_archive(spark, data_dir)), read_table(spark, data_dir, "panel_requests"))
+
+
+def serve_panel_views(
+    spark: SparkSession,
+    data_dir: str,
+    request_id: int | None = None,
+    buckets: int = views.BUCKETS_PER_RANGE,
+    home: str | None = None,
+) -> DataFrame:
+    """Every viewer's whole chart, or one viewer's, from the stored readings: colours, tooltip order and legend."""
+    store, requests = Store(spark, home or new_folder(spark, "store")), read_table(spark, data_dir, "panel_requests")
+    if not home:
+        store.load_archive(read_archive(spark, data_dir))
+    chosen = requests if request_id is None else requests.where(F.col("request_id") == request_id)
+    return views.requested_charts(store, chosen, buckets)
+
+
+def _points(spark: SparkSession, data_dir: str, home: str | None, span: Span | None) -> DataFrame:
+    return Store(spark, home).readings.read(span) if home else points(read_archive(spark, data_dir))
+
+
+def _windows(spark: SparkSession, data_dir: str, home: str | None, span: Span | None) -> DataFrame:
+    if home:
+        return Store(spark, home).windows.read(span)
+    sent = sent_readings(read_archive(spark, data_dir))
+    return windows_ending_in(sent, span) if span else window_statistics(sent)
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return points(read_archive(spark, data_dir))
+def _bucket(span: Span | None, every: timedelta | None) -> timedelta:
+    if every is not None:
+        return every
+    return views.bucket_for(span.stop - span.start) if span else BUCKET

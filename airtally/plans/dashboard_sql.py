@@ -11,6 +11,7 @@ from airtally.plans.common_sql import (
     band,
     bucket,
     by_field,
+    round_decimal,
     utc,
 )
 
@@ -126,3 +127,27 @@ ANSWER_PANEL_REQUESTS = f"""
     FROM requests JOIN {_VALUES} USING (field)
     WHERE event_time >= range_start AND event_time < range_stop
     GROUP BY ALL"""
+
+_BAND_OF_FIELD = " ".join(f"WHEN '{field}' THEN {band('shown', steps)}" for field, steps in BAND_STEPS.items())
+
+SERVE_PANEL_VIEWS = f"""
+    WITH {POINTS},
+    requests AS (
+        SELECT request_id, field, {utc("range_start")} AS range_start, {utc("range_stop")} AS range_stop,
+               (epoch_us(range_stop) - epoch_us(range_start) + 299999999) // 300000000 AS bucket_seconds
+        FROM panel_requests WHERE range_start < range_stop
+    ),
+    means AS (
+        SELECT request_id, sensor_id, location, field, bucket_seconds,
+               least({bucket("event_time", "bucket_seconds")} + to_seconds(bucket_seconds), range_stop) AS time,
+               avg(value) AS value
+        FROM requests JOIN {_VALUES} USING (field)
+        WHERE event_time >= range_start AND event_time < range_stop
+        GROUP BY ALL
+    )
+    SELECT * EXCLUDE (shown), CASE field {_BAND_OF_FIELD} END AS band,
+           row_number() OVER (PARTITION BY request_id, time ORDER BY shown DESC, sensor_id, location) AS position,
+           avg(value) OVER series AS mean_value, max(value) OVER series AS max_value,
+           min(value) OVER series AS min_value, arg_max(value, time) OVER series AS last_value
+    FROM (SELECT *, {round_decimal("value", 6)} AS shown FROM means)
+    WINDOW series AS (PARTITION BY request_id, sensor_id, location)"""

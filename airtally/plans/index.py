@@ -17,7 +17,9 @@ JOB_MODULES = (ingest, streams, storage, dashboard, history, reports, health, es
 
 # How a job's keyword of each type is read from text.
 _PARSERS = {
-    str | None: str,
+    str: str,
+    int: int,
+    Sequence[int]: lambda text: [int(part) for part in text.split(",")],
     date: date.fromisoformat,
     datetime: parse_moment,
     timedelta: parse_seconds,
@@ -25,6 +27,7 @@ _PARSERS = {
     Sequence[datetime]: lambda text: [parse_moment(part) for part in text.split(",")],
     Rules: parse_bounds,
 }
+_PARSERS |= {kind | None: parse for kind, parse in _PARSERS.items()}
 
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:

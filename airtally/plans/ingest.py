@@ -15,6 +15,7 @@ from airtally.sources import files
 from airtally.sources.dataset import read_catalog, read_messages, read_samples, recorded_topic
 from airtally.sources.frames import small_table
 from airtally.sources.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, sort_out
+from airtally.sources.repairs import recover_messages
 from airtally.sources.scratch import new_folder
 from airtally.sources.store import POINT_COLUMNS, Store
 from airtally.sources.tables import KeyedTable
@@ -22,7 +23,7 @@ from airtally.sources.topic import FolderTopic
 from airtally.streaming.deployment import Deployment
 from airtally.streaming.processor import READING_BRANCH, WINDOW_BRANCH, BatchReport, Processor
 from airtally.streaming.replay import Replay
-from airtally.streaming.runner import WITHOUT_PAUSE, await_all
+from airtally.streaming.runner import await_all
 from airtally.streaming.settings import ProcessorSettings
 from airtally.streaming.targets import LINE_FILES_PREFIX
 
@@ -67,6 +68,15 @@ def ingest_readings_stream(spark: SparkSession, data_dir: str, home: str | None
     return Store(spark, home).readings.read().select(*POINT_COLUMNS)
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Store the topic, then add the readings that can still be got out of its quarantined messages, and list them."""
+    home = home or new_folder(spark, "recovery")
+    processor = Processor(spark, _backlog_settings(home, data_dir))
+    await_all(processor.start_readings())
+    recovered = recover_messages(processor.rejects, Store(spark, home).readings)
+    return recovered.select("msg_partition", "msg_offset", "item", *POINT_COLUMNS, "id_from_key", "time_from_arrival")
+
+
 def window_stats_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the topic through the window branch as one backlog, and return the window table."""
     home = home or new_folder(spark, "windows")
@@ -77,7 +87,7 @@ def window_stats_stream(spark: SparkSession, data_dir: str, home: str | None = N
 def window_stats_late_data(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = TOPIC_CUTS) -> DataFrame:
     """Stream the topic through the window branch delivery by delivery, so that closed windows miss late readings."""
     home, replay = new_folder(spark, "late-windows"), Replay(read_messages(spark, data_dir), cuts)
-    replay.play_to(Processor(spark, _replay_settings(home, replay)).start_windows())
+    replay.play_to(Processor(spark, replay.processor_settings(home)).start_windows())
     return Store(spark, home).windows.read()
 
 
@@ -108,7 +118,7 @@ def batch_write_counts(spark: SparkSession, data_dir: str, cuts: Sequence[dateti
         if written:
             counts.append((number, written.pop(READING_BRANCH, 0), written.pop(WINDOW_BRANCH, 0)))
 
-    replay.play_to(*Processor(spark, _replay_settings(home, replay), note_batch).start(), after_each=note_delivery)
+    replay.play_to(*Processor(spark, replay.processor_settings(home), note_batch).start(), after_each=note_delivery)
     return small_table(spark, counts, "delivery int, raw_points bigint, agg_points bigint")
 
 
@@ -129,7 +139,3 @@ def live_topic_to_store(spark: SparkSession, data_dir: str, home: str | None = N
 
 def _backlog_settings(home: str, data_dir: str, **targets: str) -> ProcessorSettings:
     return ProcessorSettings.under(home, recorded_topic(data_dir).path, drain=True, **targets)
-
-
-def _replay_settings(home: str, replay: Replay) -> ProcessorSettings:
-    return ProcessorSettings.under(home, replay.inbox, reading_trigger=WITHOUT_PAUSE, window_trigger=WITHOUT_PAUSE)

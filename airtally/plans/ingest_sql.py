@@ -1,6 +1,17 @@
 """What the jobs in `ingest` return, in DuckDB SQL."""
 
-from airtally.plans.common_sql import MESSAGE_POINTS, MESSAGES, SIX, in_windows, window_statistics
+from airtally.plans.common_sql import (
+    FLAG,
+    INSTANT,
+    MESSAGE_POINTS,
+    MESSAGES,
+    NUMBER,
+    PLACE,
+    SIX,
+    each,
+    in_windows,
+    window_statistics,
+)
 
 
 def _entered(*cuts: str) -> str:
@@ -55,3 +66,27 @@ BATCH_WRITE_COUNTS = f"""
     SELECT delivery, count(*) AS raw_points,
            (SELECT count(DISTINCT (location, window_end)) FROM entered WHERE delivery = d.delivery) AS agg_points
     FROM delivered AS d GROUP BY delivery"""
+
+RECOVER_REJECTED_MESSAGES = f"""
+    WITH {MESSAGES},
+    rejects AS (
+        SELECT msg_partition, msg_offset, decoded.arrived_at, try(decode(msg_key)) AS key_text,
+               try(decode(decoded.payload)::JSON) AS whole
+        FROM decoded JOIN sensor_messages USING (msg_partition, msg_offset)
+        WHERE sensor_id IS NULL OR event_time IS NULL
+    ),
+    items AS (
+        SELECT *, unnest(docs) AS doc, generate_subscripts(docs, 1)::INT - 1 AS item
+        FROM (SELECT *, if(json_type(whole) = 'ARRAY', whole -> '$[*]', [whole]) AS docs FROM rejects)
+    ),
+    candidates AS (
+        SELECT *, {INSTANT} AS sent_time FROM (
+            SELECT *, doc ->> 'sensor_id' AS sent_id, doc ->> 'location' AS location, doc ->> 'timestamp' AS stamp,
+                   {each(NUMBER)}
+            FROM items WHERE json_type(doc) = 'OBJECT'
+        )
+    )
+    SELECT msg_partition, msg_offset, item, coalesce(sent_id, key_text) AS sensor_id, {PLACE} AS location,
+           coalesce(sent_time, arrived_at) AS event_time, {each("coalesce(@, 0) AS @")}, {FLAG} AS is_anomaly,
+           sent_id IS NULL AS id_from_key, sent_time IS NULL AS time_from_arrival
+    FROM candidates WHERE sensor_id IS NOT NULL AND ({each("isfinite(@)", separator=" OR ")})"""

@@ -12,9 +12,10 @@ from airtally.operators.versions import VERSION_COUNT
 from airtally.operators.windows import window_statistics
 from airtally.plans.moments import ARCHIVE_CUTS, NOW
 from airtally.schemas import METRICS, SERIES_TAGS
-from airtally.sources.dataset import read_archive, recorded_topic
-from airtally.sources.line_sinks import write_line_files
+from airtally.sources.dataset import read_archive, read_table, recorded_topic
+from airtally.sources.line_sinks import export_line_files
 from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
+from airtally.sources.repairs import withdraw_temperatures
 from airtally.sources.scratch import materialize, new_folder
 from airtally.sources.store import HOURLY_POINT_TABLE, RETENTION, Store
 from airtally.sources.tables import KeyedTable
@@ -54,6 +55,23 @@ def expire_old_points(
     return store.readings.read().select(*SERIES_TAGS, "event_time", *METRICS)
 
 
+def withdraw_faulty_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings and windows, take out what faulty thermometers sent, and return the repaired windows."""
+    store, archive = Store(spark, new_folder(spark, "store")), read_archive(spark, data_dir)
+    store.fill(archive)
+    return withdraw_temperatures(store, archive, read_table(spark, data_dir, "sensor_inspections")).select(
+        "location",
+        "window_end",
+        "withdrawn_count",
+        "reading_count",
+        "avg_temperature",
+        "max_temperature",
+        "min_temperature",
+        "anomalies_before",
+        "anomaly_count",
+    )
+
+
 def downsample_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Write the hourly means of every series, to be kept after the points expire."""
     home = home or new_folder(spark, "history")
@@ -87,5 +105,5 @@ def export_window_points(spark: SparkSession, data_dir: str, lines_dir: str | No
 def _export(encoded: DataFrame, lines_dir: str | None) -> DataFrame:
     """The lines are computed once, so that those returned are those written, to the last digit."""
     lines = materialize(encoded, "export")
-    write_line_files(lines, lines_dir or f"{new_folder(lines.sparkSession, 'export')}/lines")
+    export_line_files(lines, lines_dir or f"{new_folder(lines.sparkSession, 'export')}/lines")
     return lines

@@ -2,6 +2,7 @@
 
 from airtally.plans.common_sql import (
     ARCHIVE,
+    FLAG,
     MESSAGE_POINTS,
     MESSAGES,
     NOW,
@@ -11,6 +12,7 @@ from airtally.plans.common_sql import (
     SIX,
     WINDOWS,
     each,
+    in_windows,
 )
 
 
@@ -71,3 +73,19 @@ EXPORT_READING_POINTS = f"""
         epoch_us(event_time)::HUGEINT * 1000
     ) AS line
     FROM points"""
+
+WITHDRAW_FAULTY_TEMPERATURES = f"""
+    WITH {ARCHIVE},
+    judged AS (
+        SELECT DISTINCT *, {FLAG} AS flag_before, temperature IS NOT NULL AND EXISTS (
+            FROM sensor_inspections AS finding
+            WHERE finding.sensor_id = identified.sensor_id AND inspected_on = event_time::DATE
+                  AND verdict IN ('stuck', 'offset', 'noisy')
+        ) AS is_withdrawn
+        FROM identified
+    ),
+    repaired AS (SELECT * REPLACE (if(is_withdrawn, NULL, temperature) AS temperature) FROM judged)
+    SELECT location, window_end, count(*) FILTER (is_withdrawn) AS withdrawn_count, count(*) AS reading_count,
+           {each("coalesce(@(temperature), 0) AS @_temperature", ("avg", "max", "min"))},
+           sum(flag_before)::BIGINT AS anomalies_before, sum({FLAG})::BIGINT AS anomaly_count
+    FROM {in_windows("repaired")} GROUP BY location, window_end HAVING withdrawn_count > 0"""

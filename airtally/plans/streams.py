@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.plans.moments import ARCHIVE_CUTS, RESTART_CUTS, TOPIC_CUTS
-from airtally.sources.dataset import read_archive, read_catalog, read_messages, recorded_topic, stream_table
+from airtally.sources.dataset import read_archive, read_catalog, read_messages, read_table, recorded_topic, stream_table
 from airtally.sources.frames import read_or_empty
 from airtally.sources.scratch import new_folder
 from airtally.sources.tables import KeyedTable
@@ -26,7 +26,8 @@ def stream_enrich_samples(spark: SparkSession, data_dir: str, home: str | None =
     """Every device sample with its sensor's place from the catalog."""
     home = home or new_folder(spark, "enriched")
     samples, catalog = stream_table(spark, data_dir, "device_samples"), read_catalog(spark, data_dir)
-    await_all(feeds.start_enrichment(samples, catalog, f"{home}/samples", Run(f"{home}/progress/samples")))
+    run, so_far = Run(f"{home}/progress/samples"), read_table(spark, data_dir, "device_samples")
+    await_all(feeds.start_enrichment(samples, catalog, f"{home}/samples", run, sized_by=so_far))
     return read_or_empty(spark, f"{home}/samples", feeds.ENRICHED_SAMPLES)
 
 

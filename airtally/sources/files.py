@@ -1,5 +1,7 @@
 """The few file-system calls that the jobs need, on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def grandchildren(spark: SparkSession, folder: str, outer: str, inner: str) -> list[tuple[str, str]]:
+    """The names, on both levels, of what matches the glob `inner` in those entries of a folder that match `outer`."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = hadoop_path(spark, f"{literal}/{outer}/{inner}")
+    return sorted(tuple(status.getPath().toString().split("/")[-2:]) for status in system.globStatus(location) or [])
+
+
+def count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their size."""
+    system, location = hadoop_path(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """Size of all the files in and under what a glob pattern matches."""
     system, location = hadoop_path(spark, pattern)

@@ -1,5 +1,6 @@
 """Small helpers for reading and writing DataFrames."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from airtally.sources import files
 
 _ROW_GROUP_BYTES = 32 * 2**20
+_ROWS_PER_WRITER = 500_000
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -60,6 +62,14 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def in_few_files(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """A batch in only as many partitions as its rows need writers, and their number. It is computed at full width."""
+    with held(rows):
+        count = rows.count()
+        yield rows.coalesce(max(math.ceil(count / _ROWS_PER_WRITER), 1)), count
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions at once, so that each fills the cores that the other's last tasks leave idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

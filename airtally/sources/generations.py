@@ -1,32 +1,48 @@
-"""Which day folders of a table count. Spark's overwrite is not atomic, so new days are written beside the old.
+"""Which folders of a table count. Spark's overwrite is not atomic, so new periods are written beside the old.
 
-    appended-2/day=2025-07-09/     upserted since rewrite 2 began
-    rewritten-2/day=2025-07-02/    written by rewrite 2, with one row per key
-    _rewrites/2                    rewrite 2 has begun
-    _rewrites/2_done_2025-07-02    it has finished, and leaves nothing older on the days up to that one
+    appended-2/hour=2025-07-09T23/            upserted since rewrite 2 began
+    rewritten-2/day=2025-07-02/               written by rewrite 2, with one row per key
+    rewritten-2/superseded/day=2025-07-02/    which versions lost there, if the table counts them
+    _rewrites/2                               rewrite 2 has begun
+    _rewrites/2_done_2025-07-02               it has finished, and leaves nothing older on the days up to that one
+    _writers/5                                the fifth job to write has begun, if the table goes by order of writing
 
 A rewrite takes effect when its second marker appears, so an interrupted one changes nothing.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 
+from airtally.functions.clock import Span
 from airtally.sources import files
+from airtally.sources.periods import Period
+
+SUPERSEDED = "superseded"
 
 _APPENDED = "appended"
 _REWRITTEN = "rewritten"
-_DAY_PREFIX = "day="
 
 
 @dataclass(frozen=True)
-class DayFolder:
-    path: str
-    day: date
+class Folder:
+    parent: str
+    name: str
+    period: Period
     generation: int
     rewritten: bool
 
+    @property
+    def path(self) -> str:
+        return f"{self.parent}/{self.name}"
+
+    @property
+    def superseded_path(self) -> str:
+        return f"{self.parent}/{SUPERSEDED}/{self.name}"
+
 
 class Generations:
     """The folders of the table at `root`. Each rewrite begins a new generation."""
@@ -35,78 +51,88 @@ class Generations:
         self.spark = spark
         self.root = root
         self.markers = f"{root}/_rewrites"
+        self.writers = f"{root}/_writers"
 
     def append_path(self) -> str:
-        return f"{self.root}/{_APPENDED}-{self._newest()}"
+        return f"{self.root}/{_APPENDED}-{self._newest(self.markers)}"
 
     def rewrite_path(self, generation: int) -> str:
         return f"{self.root}/{_REWRITTEN}-{generation}"
 
     def begin(self) -> int:
         """Begin a rewrite and return its generation. What is appended from now on is out of its reach."""
-        generation = self._newest() + 1
-        if not files.touch(self.spark, f"{self.markers}/{generation}"):
-            raise RuntimeError(f"another job is rewriting {self.root}")
-        return generation
+        return self._claim_next(self.markers)
 
     def finish(self, generation: int, clears_through: date | None = None) -> None:
-        """Let a rewrite replace the days that it wrote, and also all days up to `clears_through`."""
+        """Let a rewrite replace the periods that it wrote, and also all days up to `clears_through`."""
         files.touch(self.spark, f"{self.markers}/{generation}_done_{clears_through or ''}")
 
-    def live(self) -> list[DayFolder]:
-        """The folders that make up the table."""
-        finished = self._finished()
-        complete = [folder for folder in self._day_folders() if not folder.rewritten or folder.generation in finished]
-        clearings = {generation: through for generation, through in finished.items() if through}
-        last_rewrite = {folder.day: folder.generation for folder in complete if folder.rewritten}
+    def writer_number(self, held: int | None) -> int:
+        """A number above every other writer's: the one `held` if nobody has written since, or else a new one."""
+        return held if held == self._newest(self.writers) else self._claim_next(self.writers)
 
-        def is_replaced(folder: DayFolder) -> bool:
-            cleared = any(folder.generation < by and folder.day <= through for by, through in clearings.items())
-            return cleared or folder.generation < last_rewrite.get(folder.day, 0)
-
-        return [folder for folder in complete if not is_replaced(folder)]
+    def live(self, span: Span | None = None) -> list[Folder]:
+        """The folders that make up the table, or those of them that meet `span`."""
+        finished, folders = self._finished(), self._folders(span)
+        replaced = _replaced(folders, finished)
+        current = (folder for folder in folders if _is_complete(folder, finished) and folder not in replaced)
+        return [folder for folder in current if span is None or folder.period.meets(span)]
 
     def spent(self) -> list[str]:
-        """The folders that no later reader or writer will open."""
-        settled = max(self._finished(), default=0)
-        older = [path for generation, _, path in self._generation_folders() if generation < settled]
-        live = {folder.path for folder in self.live()} if older else set()
-        spent = []
-        for path in older:
-            days = self._day_paths(path)
-            spent += [path] if live.isdisjoint(days) else [day for day in days if day not in live]
-        return spent
-
-    def _newest(self) -> int:
-        return max((int(name.partition("_")[0]) for name in files.children(self.spark, self.markers)), default=0)
+        """The folders that no later reader or writer will open, and the markers of generations that are gone."""
+        finished, folders = self._finished(), self._folders()
+        replaced, settled = _replaced(folders, finished), max(finished, default=0)
+        paths = []
+        for parent, group in groupby((each for each in folders if each.generation < settled), lambda each: each.parent):
+            members = list(group)
+            spent = [folder for folder in members if folder in replaced]
+            paths += [parent] if spent == members else [*(folder.path for folder in spent), *self.superseded(spent)]
+        needed = {settled, *(folder.generation for folder in folders)}
+        gone = (number for number, clears in finished.items() if not clears and number not in needed)
+        return paths + [f"{self.markers}/{number}{suffix}" for number in gone for suffix in ("", "_done_")]
+
+    def superseded(self, folders: list[Folder]) -> list[str]:
+        """The lists of superseded versions that go with some folders."""
+        paths = (folder.superseded_path for folder in folders if folder.rewritten)
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _claim_next(self, markers: str) -> int:
+        number = self._newest(markers) + 1
+        while not files.touch(self.spark, f"{markers}/{number}"):
+            number += 1
+        return number
+
+    def _newest(self, markers: str) -> int:
+        return max((int(name.partition("_")[0]) for name in files.children(self.spark, markers)), default=0)
 
     def _finished(self) -> dict[int, date | None]:
         marks = (name.partition("_done_") for name in files.children(self.spark, self.markers))
         return {int(number): date.fromisoformat(day) if day else None for number, done, day in marks if done}
 
-    def _generation_folders(self) -> list[tuple[int, str, str]]:
-        """Generation, kind and path of each, oldest first."""
-        names = {name: name.partition("-") for name in files.children(self.spark, self.root)}
-        return sorted(
-            (int(number), kind, f"{self.root}/{name}")
-            for name, (kind, _, number) in names.items()
-            if kind in (_APPENDED, _REWRITTEN) and number.isdigit()
-        )
-
-    def _day_paths(self, parent: str) -> list[str]:
-        return [f"{parent}/{name}" for name in files.children(self.spark, parent) if name.startswith(_DAY_PREFIX)]
-
-    def _day_folders(self) -> list[DayFolder]:
-        return [
-            DayFolder(path, _parse_day(path.rpartition(_DAY_PREFIX)[2]), generation, kind == _REWRITTEN)
-            for generation, kind, parent in self._generation_folders()
-            for path in self._day_paths(parent)
-        ]
-
-
-def _parse_day(text: str) -> date:
-    """A wrong clock can name a day beyond either end of Python's calendar; it goes with the day at that end."""
-    try:
-        return date.fromisoformat(text)
-    except ValueError:
-        return date.max if text.startswith("+") else date.min
+    def _folders(self, span: Span | None = None) -> list[Folder]:
+        """The folders of all generations, oldest first. With a `span`, only dates that begin as both its ends do."""
+        ends = (span.start, span.stop) if span else ()
+        dates = commonprefix([end.astimezone(UTC).date().isoformat() for end in ends])
+        found = files.grandchildren(self.spark, self.root, f"{{{_APPENDED},{_REWRITTEN}}}-*", f"*={dates}*")
+        folders = []
+        for parent, name in found:
+            kind, _, number = parent.partition("-")
+            folders.append(Folder(f"{self.root}/{parent}", name, Period.parse(name), int(number), kind == _REWRITTEN))
+        return sorted(folders, key=lambda folder: folder.generation)
+
+
+def _is_complete(folder: Folder, finished: dict[int, date | None]) -> bool:
+    return not folder.rewritten or folder.generation in finished
+
+
+def _replaced(folders: list[Folder], finished: dict[int, date | None]) -> set[Folder]:
+    """Those whose period a later rewrite has written or cleared."""
+    clearings = {generation: through for generation, through in finished.items() if through}
+    rewrites = {each.period: each.generation for each in folders if each.rewritten and each.generation in finished}
+
+    def is_replaced(folder: Folder) -> bool:
+        by_clearing = (by for by, through in clearings.items() if folder.period.day <= through)
+        by_rewrite = (rewrites.get(period, 0) for period in folder.period.enclosing)
+        return folder.generation < max([*by_clearing, *by_rewrite])
+
+    return set(filter(is_replaced, folders))

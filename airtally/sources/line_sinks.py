@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.sources import files
 from airtally.sources.frames import count_while_writing
 
 
@@ -21,6 +22,13 @@ def write_line_files(encoded: DataFrame, folder: str) -> int:
     return count_while_writing(encoded.select("line"), lambda lines: lines.write.mode("append").text(folder))
 
 
+def export_line_files(encoded: DataFrame, folder: str) -> int:
+    """Like `write_line_files`, but refuses a folder that holds anything: a second export would double every line."""
+    if files.children(encoded.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty; export to a new folder")
+    return write_line_files(encoded, folder)
+
+
 @dataclass(frozen=True)
 class WriteEndpoint:
     """The HTTP address at which a store takes line protocol, query string included.

@@ -1,14 +1,14 @@
 """The two stored tables as an external time-series store sees them: measurements made of lines of line protocol."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions import line_protocol
 from airtally.functions.shapes import named
-from airtally.functions.values import or_zero
+from airtally.operators.readings import located
+from airtally.operators.series import last_not_null
 from airtally.operators.windows import WINDOW_COUNTS, WINDOW_VALUES
 from airtally.schemas import METRICS, SERIES_TAGS
 
@@ -33,22 +33,20 @@ class Measurement:
             }
         )
 
+    def has_values(self) -> Column:
+        """Whether a line's `fields` hold a number for any of this measurement's."""
+        return F.coalesce(*map(line_protocol.field_value, self.floats + self.integers)).isNotNull()
+
     def decode(self, lines: DataFrame) -> DataFrame:
-        """The rows behind the `line`s of a store's dump. Other measurements and lines without a time are passed over.
+        """The rows behind this measurement's lines, given in parts and with their `place` in the dump.
 
-        A dump may give each field a line of its own, so lines are merged by tags and time. A store leaves out only
-        floats that are not finite, so a missing one comes back as NaN.
+        A dump may give each field a line of its own, so lines are merged by tags and time. Absent fields are null.
         """
-        text = F.col("line")
-        series, fields, time = line_protocol.split_line(text)
-        parts = lines.where(text.startswith(f"{self.name},")).select(
-            series.alias("series"), fields.alias("fields"), time.alias(self.time)
-        )
-        tags = {tag: line_protocol.tag_value(F.col("series"), tag) for tag in self.tags}
-        found = {name: F.max(line_protocol.field_value(F.col("fields"), name)) for name in self.floats + self.integers}
-        values = {name: F.coalesce(found[name], F.lit(math.nan)) for name in self.floats}
-        values |= {name: or_zero(found[name].try_cast("bigint")) for name in self.integers}
-        return parts.where(F.col(self.time).isNotNull()).groupBy(*named(tags), self.time).agg(*named(values))
+        own = lines.where(F.col("measurement") == self.name).withColumnRenamed("time", self.time)
+        tags = {tag: line_protocol.tag_value(tag) for tag in self.tags}
+        values = {name: line_protocol.field_value(name) for name in self.floats + self.integers}
+        last_values = {name: last_not_null(name, "place") for name in values}
+        return located(own.withColumns(tags | values)).groupBy(*self.tags, self.time).agg(*named(last_values))
 
 
 READING_MEASUREMENT = Measurement("sensor_reading", SERIES_TAGS, METRICS, ("is_anomaly",), "event_time")

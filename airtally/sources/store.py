@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import HOUR
 from airtally.functions.rules import DEFAULT_RULES, Rules
 from airtally.functions.shapes import union_all
 from airtally.functions.values import or_zero
@@ -12,33 +13,37 @@ from airtally.operators.messages import ARRIVAL_ORDER, valid_readings
 from airtally.operators.readings import POINT_KEY, as_points, point_versions, sent_readings
 from airtally.operators.windows import DEFAULT_WINDOWING, WINDOW_VALUES, Windowing, window_statistics
 from airtally.schemas import METRICS, doubles
-from airtally.sources.frames import side_by_side
-from airtally.sources.line_sinks import write_line_files
+from airtally.sources import periods
+from airtally.sources.frames import held, side_by_side
+from airtally.sources.line_sinks import export_line_files
 from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
-from airtally.sources.tables import KeyedTable, Layout
+from airtally.sources.tables import WRITE_ORDER, KeyedTable, Layout
 
 RETENTION = timedelta(days=7)
 POINT_COLUMNS = ("sensor_id", "location", "event_time", *METRICS, "is_anomaly")
 
 # A point comes from a message or from the archive. The archive's has no place in the topic, so any message beats it.
+# A repair is a revision of the version that it mends.
 READING_TABLE = Layout(
     schema=(
         f"sensor_id string, location string, event_time timestamp, {doubles(METRICS)}, is_anomaly int, "
-        "arrived_at timestamp, msg_partition bigint, msg_offset bigint, reading_id bigint"
+        "arrived_at timestamp, msg_partition bigint, msg_offset bigint, reading_id bigint, revision int"
     ),
     key=POINT_KEY,
-    version=(*ARRIVAL_ORDER, "reading_id"),
+    version=(*ARRIVAL_ORDER, "reading_id", "revision"),
     time="event_time",
+    period=HOUR,
+    counted=(*ARRIVAL_ORDER, "reading_id"),
 )
 
-# A window only ever gains readings, so its count orders its versions, whichever batch or run wrote them.
 WINDOW_TABLE = Layout(
     schema=(
         f"location string, window_end timestamp, {doubles(WINDOW_VALUES)}, anomaly_count bigint, reading_count bigint"
     ),
     key=("window_end", "location"),
-    version=("reading_count",),
+    version=WRITE_ORDER,
     time="window_end",
+    period=HOUR,
 )
 
 HOURLY_POINT_TABLE = Layout(
@@ -57,22 +62,26 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, readings: str | None = None, windows: str | None = None) -> None:
         self.spark = spark
+        self.root = root
         self.readings = KeyedTable(spark, readings or f"{root}/readings", READING_TABLE)
         self.windows = KeyedTable(spark, windows or f"{root}/windows", WINDOW_TABLE)
 
     def load_archive(self, archive: DataFrame, rules: Rules = DEFAULT_RULES) -> int:
         """Upsert every version of every archived reading. This needs no shuffle."""
-        return self.readings.upsert(point_versions(archive, rules).select(*POINT_COLUMNS, "reading_id"))
+        versions = point_versions(archive, rules).select(*POINT_COLUMNS, "reading_id")
+        return self.readings.upsert(versions, periods.length_for(archive, "event_time"))
 
     def merge_messages(self, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> int:
-        """Upsert a dump of the topic. Only the days that it mentions get new files."""
-        return self.readings.upsert(as_points(valid_readings(messages), rules))
+        """Upsert a dump of the topic. Only the periods that it mentions get new files."""
+        with held(as_points(valid_readings(messages), rules)) as points:
+            return self.readings.upsert(points, periods.length_for(points, "event_time"))
 
     def rebuild_windows(
         self, archive: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES
     ) -> None:
         """Replace the window table by one computed from the whole archive, however late its readings came."""
-        self.windows.replace(window_statistics(sent_readings(archive), windowing, rules))
+        windows = window_statistics(sent_readings(archive), windowing, rules)
+        self.windows.replace(windows, periods.length_for(archive, "event_time"))
 
     def fill(self, archive: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES) -> None:
         """Build both tables from the archive."""
@@ -83,15 +92,9 @@ class Store:
         )
 
     def export_lines(self, folder: str) -> int:
-        """Write both tables as line protocol under `folder`, and return the number of lines."""
-        points = write_line_files(READING_MEASUREMENT.encode(self.readings.read()), f"{folder}/readings")
-        return points + write_line_files(WINDOW_MEASUREMENT.encode(self.windows.read()), f"{folder}/windows")
-
-    def import_lines(self, folder: str) -> int:
-        """Upsert the history in another store's line-protocol dump. A point that is already here stays as it is."""
-        lines = self.spark.read.text(folder, recursiveFileLookup=True).toDF("line")
-        points = self.readings.upsert(READING_MEASUREMENT.decode(lines))
-        return points + self.windows.upsert(WINDOW_MEASUREMENT.decode(lines))
+        """Write both tables as line protocol under an unused `folder`, and return the number of lines."""
+        points = export_line_files(READING_MEASUREMENT.encode(self.readings.read()), f"{folder}/readings")
+        return points + export_line_files(WINDOW_MEASUREMENT.encode(self.windows.read()), f"{folder}/windows")
 
     def inventory(self) -> DataFrame:
         """Per location: the stored points, the stored windows, and the readings and anomalies in those windows."""

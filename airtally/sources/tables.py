@@ -1,113 +1,178 @@
-"""Keyed tables: plain Parquet partitioned by UTC day, in which the greatest version of a key is the one that counts.
+"""Keyed tables: plain Parquet partitioned by time, in which the greatest version of a key is the one that counts.
 
-An upsert only appends, so it costs as much as its rows, leaves other days alone and can be replayed. Readers resolve
-the versions. One job may upsert while one other compacts or expires.
+An upsert only appends, so it costs as much as its rows, leaves other periods alone and can be replayed. Readers resolve
+the versions. One job may upsert while others compact or expire.
 """
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.functions.clock import DAY, Span, utc_day
+from airtally.functions.clock import DAY, Span
 from airtally.functions.shapes import union_all
 from airtally.operators.versions import VERSION_COUNT, latest, latest_with_count
-from airtally.sources import scratch
-from airtally.sources.frames import count_while_writing, empty
-from airtally.sources.generations import DayFolder, Generations
+from airtally.sources import files, periods, scratch
+from airtally.sources.frames import count_while_writing, empty, held, in_few_files
+from airtally.sources.generations import SUPERSEDED, Folder, Generations
+from airtally.sources.periods import PARTITION_NAMES
+
+WRITE_ORDER = ("writer", "write_number")
+TIDY_EVERY_BATCHES = 120
+
+_MANY_FILES = 4
+_TINY_FILE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key, the columns that order a key's versions, and the time that names a row's day.
+    """A table's columns, its key, the columns that order a key's versions, and the time by which rows are filed.
 
-    A key whose greatest version meets the SQL condition `deleted_when` is absent.
+    With `WRITE_ORDER` as the version, the row that was written last wins. Rows are filed by the `period`, a day or an
+    hour. A key whose greatest version meets the SQL condition `deleted_when` is absent. If the leading version columns
+    are named as `counted`, compaction notes in `version_count` how many values of them each key has ever had.
     """
 
     schema: str
     key: tuple[str, ...]
     version: tuple[str, ...]
     time: str
+    period: timedelta = DAY
     deleted_when: str = "false"
+    counted: tuple[str, ...] = ()
 
     @property
-    def keys_span_days(self) -> bool:
-        """Whether the versions of one key can lie on different days."""
+    def keys_span_periods(self) -> bool:
+        """Whether the versions of one key can lie in different periods."""
         return self.time not in self.key
 
+    @property
+    def stored_schema(self) -> str:
+        return self.schema + "".join(f", {name} bigint" for name in WRITE_ORDER if name in self.version)
+
 
 class KeyedTable:
-    """A table of the given layout at `path`. It need not exist yet."""
+    """A table of the given layout at `path`. It need not exist yet.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    Reads open only the periods that meet their `span`, or that one of their `ranges` from `first` to `last` touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, tidy_every: int = TIDY_EVERY_BATCHES) -> None:
         self.spark = spark
         self.layout = layout
-        self.columns = StructType.fromDDL(layout.schema)
+        self.tidy_every = tidy_every
+        self.columns = StructType.fromDDL(layout.stored_schema)
         self.generations = Generations(spark, path)
+        self._writer, self._writes = None, 0
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, period: timedelta | None = None) -> int:
         """Add `rows` as new versions and return their number. Version columns that they lack are null."""
-        path = self.generations.append_path()
-        dated = self._with_day(self._conform(rows))
-        count = count_while_writing(dated, lambda counted: counted.write.parquet(path, "append", partitionBy="day"))
-        # A rewrite that began in the meantime may replace that folder without having seen these rows.
-        return count if path == self.generations.append_path() else self.upsert(rows)
+        if self.layout.version == WRITE_ORDER:
+            self._writer, self._writes = self.generations.writer_number(self._writer), self._writes + 1
+            rows = rows.withColumns(dict(zip(WRITE_ORDER, map(F.lit, (self._writer, self._writes)), strict=True)))
+        return self._append(rows, period)
+
+    def upsert_batch(self, rows: DataFrame, batch_id: int) -> int:
+        """Upsert a stream's batch with only as many writers as its rows need, and `tidy` every so many batches."""
+        with in_few_files(rows) as (gathered, count):
+            if count:
+                self.upsert(gathered)
+        if (batch_id + 1) % self.tidy_every == 0:
+            self.tidy()
+        return count
+
+    def fill_in(self, rows: DataFrame) -> int:
+        """Add those of `rows`, a stored table with no key twice, whose key is new. Any later upsert beats them."""
+        layout = self.layout
+        known = self.versions(ranges=periods.moments(rows, layout.time))
+        new = rows.drop(*layout.version).join(known, list(layout.key), "left_anti")
+        return self._append(new, periods.length_for(rows, layout.time))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, period: timedelta | None = None) -> None:
         """Make `rows`, which hold no key twice, the table's whole content."""
-        self._rewrite(lambda _: self._with_day(self._conform(rows)), clears_through=date.max)
-
-    def versions(self, span: Span | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """Every stored version, with its `version_count` if it was compacted. Other days are not even listed."""
-        return self._scan(self._folders(span, days), span)
-
-    def read(self, span: Span | None = None) -> DataFrame:
-        """The current row of every key. Days with no upsert since they were rewritten need no shuffle."""
-        layout, folders = self.layout, self._folders(span)
-        open_days = {folder.day for folder in folders} if layout.keys_span_days else _upserted_days(folders)
-        current = self._scan([folder for folder in folders if folder.day not in open_days], span)
-        if open_days:
-            contested = self._scan([folder for folder in folders if folder.day in open_days], span)
-            current = union_all(current, latest(contested, layout.key, layout.version))
-        return current.where(f"NOT ({layout.deleted_when})").drop(VERSION_COUNT)
+        with self._rewriting(clears_through=date.max) as (path, _):
+            self._write(self._conform(rows), path, period)
+
+    def versions(self, span: Span | None = None, ranges: DataFrame | None = None) -> DataFrame:
+        """Every stored version, with its `version_count` if compaction has noted one."""
+        return self._scan(self._folders(span, ranges), span)
+
+    def read(self, span: Span | None = None, ranges: DataFrame | None = None) -> DataFrame:
+        """The current row of every key. Periods with no upsert since they were rewritten need no shuffle."""
+        layout, groups = self.layout, self._rival_groups(self._folders(span, ranges))
+        current = self._scan([folder for group in groups if _is_compact(group) for folder in group], span)
+        if contested := [folder for group in groups if not _is_compact(group) for folder in group]:
+            current = union_all(current, latest(self._scan(contested, span), layout.key, layout.version))
+        return current.where(f"NOT ({layout.deleted_when})").drop(VERSION_COUNT, *WRITE_ORDER)
 
     def compact(self, before: datetime | None = None) -> None:
-        """Rewrite the days with upserts, or those that ended by `before`, with one row per key in few files."""
-        days = {day for day in _upserted_days(self._folders()) if before is None or day < _day_of(before)}
-        if days and self.layout.keys_span_days:
-            self._rewrite(self._compacted, clears_through=date.max)
-        elif days:
-            self._rewrite(lambda folders: self._compacted([folder for folder in folders if folder.day in days]))
+        """Rewrite the periods with upserts, or those that ended by `before`, with one row per key in few files."""
+
+        def ended(folders: list[Folder]) -> list[Folder]:
+            return [folder for folder in folders if before is None or folder.period.ends_by(before)]
+
+        self._compact(ended)
+
+    def tidy(self) -> None:
+        """Compact the periods that consist mostly of tiny files. This rewrites at most a megabyte per file saved."""
+
+        def fragmented(folders: list[Folder]) -> list[Folder]:
+            sizes = defaultdict(list)
+            for folder in folders:
+                sizes[folder.period].append(files.count_and_bytes(self.spark, folder.path))
+            totals = {period: map(sum, zip(*parts, strict=True)) for period, parts in sizes.items()}
+            due = {period for period, (n, size) in totals.items() if n >= max(_MANY_FILES, size / _TINY_FILE_BYTES)}
+            return [folder for folder in folders if folder.period.enclosing & due]
+
+        self._compact(fragmented)
 
     def expire(self, limit: datetime) -> None:
         """Take out the rows older than `limit`. Earlier days go unread, and only the day that it cuts is rewritten."""
-        cut_day, stays = _day_of(limit), F.col(self.layout.time) >= limit
-        cuts_rows = not self.versions(days=[cut_day]).where(~stays).isEmpty()
-        last_day = cut_day if cuts_rows else cut_day - DAY
+        cut_day, stays = limit.astimezone(UTC).date(), F.col(self.layout.time) >= limit
 
-        def survivors(folders: list[DayFolder]) -> DataFrame:
-            return self._compacted([folder for folder in folders if cuts_rows and folder.day == cut_day]).where(stays)
+        def of_cut_day(folders: list[Folder]) -> list[Folder]:
+            return [folder for folder in folders if folder.period.day == cut_day]
 
-        if any(folder.day <= last_day for folder in self._folders()):
-            self._rewrite(survivors, clears_through=last_day)
+        cuts_rows = not self._scan(of_cut_day(self._folders())).where(~stays).isEmpty()
+        last_day = cut_day if cuts_rows else cut_day - DAY
+        if any(folder.period.day <= last_day for folder in self._folders()):
+            with self._rewriting(clears_through=last_day) as (path, folders):
+                self._write_compacted(self._rival_groups(of_cut_day(folders) if cuts_rows else []), path, stays)
 
     def spent_folders(self) -> list[str]:
         """The folders that rewrites have replaced, but that were not this process's to delete."""
         return self.generations.spent()
 
-    def _folders(self, span: Span | None = None, days: Collection[date] | None = None) -> list[DayFolder]:
-        folders = [folder for folder in self.generations.live() if days is None or folder.day in days]
-        return [folder for folder in folders if span is None or _day_of(span.start) <= folder.day <= _day_of(span.stop)]
+    def _folders(self, span: Span | None = None, ranges: DataFrame | None = None) -> list[Folder]:
+        folders = self.generations.live(span)
+        if ranges is None:
+            return folders
+        wanted = periods.touched({folder.period for folder in folders}, ranges)
+        return [folder for folder in folders if folder.period in wanted]
+
+    def _rival_groups(self, folders: list[Folder]) -> list[list[Folder]]:
+        """The folders in groups that share no key: by day where a day is filed whole, and otherwise by hour."""
+        if self.layout.keys_span_periods:
+            return [folders] if folders else []
+        filed, groups = {folder.period for folder in folders}, defaultdict(list)
+        for folder in folders:
+            groups[max(folder.period.enclosing & filed, key=lambda period: period.length)].append(folder)
+        return list(groups.values())
+
+    def _scan(self, folders: list[Folder], span: Span | None = None) -> DataFrame:
+        rows = self._read_paths([folder.path for folder in folders])
+        return rows if span is None else rows.where(span.holds(self.layout.time))
 
-    def _scan(self, folders: list[DayFolder], span: Span | None = None) -> DataFrame:
-        schema = f"{self.layout.schema}, {VERSION_COUNT} bigint"
-        if not folders:
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.layout.stored_schema}, {VERSION_COUNT} bigint"
+        if not paths:
             return empty(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-        return rows if span is None else rows.where(span.holds(self.layout.time))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         missing = set(self.columns.names) - set(self.layout.version) - set(rows.columns)
@@ -115,29 +180,67 @@ class KeyedTable:
             raise ValueError(f"the rows lack these columns: {', '.join(sorted(missing))}")
         return rows.to(self.columns)
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_day(self.layout.time))
-
-    def _compacted(self, folders: list[DayFolder]) -> DataFrame:
-        """Ranges of time give a small day one file and split a large one, so that a short span opens few files."""
-        layout = self.layout
-        fresh = self._scan([folder for folder in folders if not folder.rewritten])
-        earlier = self._scan([folder for folder in folders if folder.rewritten])
-        current = self._with_day(latest_with_count(fresh, earlier, layout.key, layout.version))
-        return current.repartitionByRange(layout.time, *layout.key).sortWithinPartitions("day", layout.time)
-
-    def _rewrite(self, rows_from: Callable[[list[DayFolder]], DataFrame], clears_through: date | None = None) -> None:
+    def _append(self, rows: DataFrame, period: timedelta | None) -> int:
+        path = self.generations.append_path()
+        count = count_while_writing(self._conform(rows), lambda counted: self._write(counted, path, period))
+        # A rewrite that began in the meantime may replace that folder without having seen these rows.
+        return count if path == self.generations.append_path() else self._append(rows, period)
+
+    def _write(self, rows: DataFrame, path: str, period: timedelta | None, in_time_order: bool = False) -> None:
+        length = period or self.layout.period
+        name = PARTITION_NAMES[length]
+        filed = rows.withColumn(name, periods.partition_value(self.layout.time, length))
+        if in_time_order:
+            # Ranges of time give a small period one file and split a large one, so that a short span reads few files.
+            filed = filed.repartitionByRange(self.layout.time, *self.layout.key)
+            filed = filed.sortWithinPartitions(name, self.layout.time)
+        filed.write.parquet(path, "append", partitionBy=name)
+
+    def _compact(self, choose: Callable[[list[Folder]], list[Folder]]) -> None:
+        def due(folders: list[Folder]) -> list[list[Folder]]:
+            chosen = choose(folders)
+            groups = self._rival_groups(folders if chosen and self.layout.keys_span_periods else chosen)
+            return [group for group in groups if not _is_compact(group)]
+
+        if not due(self._folders()):
+            return
+        with self._rewriting(date.max if self.layout.keys_span_periods else None) as (path, folders):
+            self._write_compacted(self._rival_groups(folders) if self.layout.keys_span_periods else due(folders), path)
+
+    def _write_compacted(self, groups: list[list[Folder]], path: str, stays: Column | str = "true") -> None:
+        """Write one row per key, and file each group by the longest period that it has."""
+        layout, by_length = self.layout, defaultdict(list)
+        for group in groups:
+            by_length[max(folder.period.length for folder in group)] += group
+        for length, folders in by_length.items():
+            versions = self._scan(folders).where(stays)
+            if not layout.counted:
+                self._write(latest(versions, layout.key, layout.version), path, length, in_time_order=True)
+                continue
+            versions = union_all(versions, self._read_paths(self.generations.superseded(folders)).where(stays))
+            with held(latest_with_count(versions, layout.key, layout.version, layout.counted)) as current:
+                self._write(current, path, length, in_time_order=True)
+                self._write(_superseded(versions, current, layout), f"{path}/{SUPERSEDED}", length)
+
+    @contextmanager
+    def _rewriting(self, clears_through: date | None) -> Iterator[tuple[str, list[Folder]]]:
+        """Gives the place to write to, and the folders that may be replaced. Nothing changes if the block fails."""
         generation = self.generations.begin()
-        rows = rows_from([folder for folder in self._folders() if folder.generation < generation])
-        rows.write.parquet(self.generations.rewrite_path(generation), partitionBy="day")
+        older = [folder for folder in self._folders() if folder.generation < generation]
+        yield self.generations.rewrite_path(generation), older
         self.generations.finish(generation, clears_through)
         for path in self.generations.spent():
             scratch.discard(self.spark, path)
 
 
-def _upserted_days(folders: list[DayFolder]) -> set[date]:
-    return {folder.day for folder in folders if not folder.rewritten}
+def _is_compact(group: list[Folder]) -> bool:
+    """Whether all the folders come from one rewrite, so that they hold no key twice."""
+    return all(folder.rewritten and folder.generation == group[0].generation for folder in group)
 
 
-def _day_of(moment: datetime) -> date:
-    return moment.astimezone(UTC).date()
+def _superseded(versions: DataFrame, current: DataFrame, layout: Layout) -> DataFrame:
+    """The keys and counted columns of the versions that lost, so that a later compaction knows them again."""
+    stamp = F.struct(*layout.counted)
+    winners = current.where(F.col(VERSION_COUNT) > 1).select(*layout.key, stamp.alias("winner"))
+    stamps = versions.select(*layout.key, *layout.counted)
+    return stamps.join(winners, list(layout.key)).where(stamp != F.col("winner")).drop("winner").distinct()

@@ -5,46 +5,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.bands import METRIC_BANDS, Bands
-from airtally.functions.shapes import union_all
+from airtally.functions.shapes import any_of, union_all
 from airtally.functions.values import is_finite
 from airtally.operators.messages import ARRIVAL_ORDER, valid_readings
 from airtally.operators.ordered import Ordered
 from airtally.operators.readings import READING_KEY
 from airtally.operators.skew import BusyKeys
 from airtally.operators.versions import latest
-from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout
 from airtally.streaming.carry import Carry, start_with_carry
 from airtally.streaming.runner import Run
+from airtally.streaming.timeliness import TRUSTING, Timeliness
 
 _NOTICE = "sensor_id string, event_time timestamp, previous_band string, band string, aqi double"
-_CARRIED = f"{_NOTICE}, is_notice boolean, is_newest boolean"
+_CARRIED = f"{_NOTICE}, arrived_at timestamp, is_notice boolean, is_newest boolean, is_late boolean"
 
 NOTICE_TABLE = Layout(schema=_NOTICE, key=READING_KEY, version=("aqi",), time="event_time")
 
 
 def start_band_changes(
-    messages: DataFrame, table: KeyedTable, run: Run, bands: Bands = METRIC_BANDS["aqi"]
+    messages: DataFrame,
+    table: KeyedTable,
+    run: Run,
+    bands: Bands = METRIC_BANDS["aqi"],
+    timeliness: Timeliness = TRUSTING,
 ) -> StreamingQuery:
     """Append a notice for a sensor's first reading and for each one in another band than the one before it.
 
-    A notice cannot be taken back, so a reading that is not newer than its sensor's state is passed over.
+    A notice cannot be taken back, so no lateness is allowed: a reading that is not newer than its sensor's state is
+    recorded as skipped. So is one that is dated too far ahead, which would pass over all that follow it.
     """
 
     def step(batch: DataFrame, carry: Carry) -> None:
-        with held(batch):
-            followed = carry.save(_follow_bands(batch, carry.load().where("is_newest"), bands))
-        table.upsert(followed.where("is_notice"))
+        ahead, credible = batch.where(timeliness.is_ahead()), batch.where(~timeliness.is_ahead())
+        followed = carry.save(_follow_bands(credible, carry.load().where("is_newest"), bands))
+        timeliness.record(union_all(ahead, followed.where("is_late")), carry.batch_id)
+        table.upsert_batch(followed.where("is_notice"), carry.batch_id)
 
     readings = valid_readings(messages).select(*ARRIVAL_ORDER, *READING_KEY, "aqi")
     return start_with_carry(readings, _CARRIED, step, run)
 
 
 def _follow_bands(batch: DataFrame, state: DataFrame, bands: Bands) -> DataFrame:
-    """The batch's notices, and each sensor's newest reading as the next state."""
+    """The batch's notices and late readings, and each sensor's newest reading as the next state."""
     fresh = latest(batch, READING_KEY, ARRIVAL_ORDER).where(is_finite("aqi"))
+    band = bands.of(F.col("aqi")).alias("band")
     rows = union_all(
-        fresh.select(*READING_KEY, "aqi", bands.of(F.col("aqi")).alias("band"), F.lit(False).alias("is_state")),
+        fresh.select(*READING_KEY, "aqi", band, F.lit(False).alias("is_state"), "arrived_at"),
         state.select(*READING_KEY, "aqi", "band", F.lit(True).alias("is_state")),
     )
     followed = (
@@ -53,5 +60,9 @@ def _follow_bands(batch: DataFrame, state: DataFrame, bands: Bands) -> DataFrame
         .with_previous(previous_band="band")
     )
     changed = ~F.col("band").eqNullSafe(F.col("previous_band"))
-    marked = followed.rows.withColumns({"is_notice": changed & ~F.col("is_past"), "is_newest": F.col("remaining") == 1})
-    return marked.where(F.col("is_notice") | F.col("is_newest"))
+    roles = {
+        "is_notice": changed & ~F.col("is_past"),
+        "is_newest": F.col("remaining") == 1,
+        "is_late": F.col("is_past") & ~F.col("is_state"),
+    }
+    return followed.rows.withColumns(roles).where(any_of(map(F.col, roles)))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airtally.sources import files, scratch
-from airtally.sources.frames import empty
+from airtally.sources.frames import empty, held
 from airtally.streaming.runner import Run
 
 
@@ -56,7 +56,19 @@ def start_with_carry(
     """Call `step` with each batch and its state, which is kept beside the query's offsets."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch.tidying(batch.sparkSession):
-            step(batch, Carry(batch.sparkSession, f"{run.checkpoint}/carry", schema, batch_id))
+        with scratch.tidying(batch.sparkSession), held(batch):
+            step(batch, Carry(batch.sparkSession, _root(run), schema, batch_id))
 
     return run.each_batch(rows, handle)
+
+
+def spent_state(spark: SparkSession, run: Run) -> list[str]:
+    """The folders of state that no batch will load again, but that a later run could not delete."""
+    folders = scratch.find_folders(spark, "batch", _root(run))
+    batches = {folder: int(folder.rsplit("-", 2)[1]) for folder in folders}
+    newest = max(batches.values(), default=0)
+    return [folder for folder, batch_id in batches.items() if batch_id < newest - 1]
+
+
+def _root(run: Run) -> str:
+    return f"{run.checkpoint}/carry"

@@ -15,10 +15,10 @@ from airtally.operators.ordered import Ordered
 from airtally.operators.readings import POINT_KEY
 from airtally.operators.skew import BusyKeys
 from airtally.operators.spans import along_cells, occupied_cells
-from airtally.operators.windows import DEFAULT_WINDOWING
 from airtally.sources.tables import KeyedTable, Layout
 from airtally.streaming.carry import Carry, start_with_carry
 from airtally.streaming.runner import Run
+from airtally.streaming.timeliness import TRUSTING, Timeliness
 
 REACH = timedelta(seconds=60)
 
@@ -35,22 +35,25 @@ def start_corroboration(
     table: KeyedTable,
     run: Run,
     reach: timedelta = REACH,
-    lateness: timedelta = DEFAULT_WINDOWING.lateness,
+    timeliness: Timeliness = TRUSTING,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Judge each alarm at once, and again while later ones can still witness it.
 
-    An alarm that is at most `lateness` behind the newest reopens those within reach of it, which in turn need their
-    own witnesses; all that are older are released. A still later alarm is stored, judged against those that remain.
+    An alarm within the allowed lateness of the newest reopens those within reach of it, which in turn need their own
+    witnesses; all that are older are released. A still later alarm is stored, judged against those that remain. One
+    that is dated too far ahead is recorded as skipped.
     """
 
     def step(batch: DataFrame, carry: Carry) -> None:
         before = carry.load()
-        horizon = before.agg(shifted(F.max("event_time"), -lateness - 2 * reach)).scalar()
-        alarms = carry.save(union_all(batch, before.where(F.col("event_time") >= horizon)).distinct())
-        table.upsert(count_witnesses(alarms, reach))
+        horizon = before.agg(shifted(F.max("event_time"), -timeliness.lateness - 2 * reach)).scalar()
+        timeliness.record(batch.where(timeliness.is_ahead()), carry.batch_id)
+        credible = batch.where(~timeliness.is_ahead()).select(*POINT_KEY)
+        alarms = carry.save(union_all(credible, before.where(F.col("event_time") >= horizon)).distinct())
+        table.upsert_batch(count_witnesses(alarms, reach), carry.batch_id)
 
-    raised = valid_readings(messages).where(is_anomalous(rules) & has_known_location()).select(*POINT_KEY)
+    raised = valid_readings(messages).where(is_anomalous(rules) & has_known_location()).select(*POINT_KEY, "arrived_at")
     return start_with_carry(raised, _ALARMS, step, run)
 
 

@@ -7,39 +7,47 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally import schemas
 from airtally.sources.quarantine import QUARANTINE_TABLE
 from airtally.sources.scratch import shared_root
 from airtally.sources.store import RETENTION, Store
 from airtally.sources.tables import KeyedTable, Layout
 from airtally.sources.topic import open_topic
 from airtally.streaming import band_changes, corroboration, feeds, incidents, live_totals, silence
+from airtally.streaming.carry import spent_state
 from airtally.streaming.processor import Processor
-from airtally.streaming.runner import await_all, await_first
+from airtally.streaming.runner import Run, await_all, await_first
 from airtally.streaming.settings import ProcessorSettings
 from airtally.streaming.targets import table_folder
+from airtally.streaming.timeliness import SKIPPED_TABLE, Timeliness
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table that is derived from the topic. `start` takes the messages, the table and a `Run`."""
+    """A table that is derived from the topic. `start` takes the messages, the table, a `Run` and its `options`."""
 
     start: Callable[..., StreamingQuery]
     layout: Layout
-    applies_rules: bool = False
+    options: tuple[str, ...] = ()
 
 
+# Those without `timeliness` go by the time of arrival, or guard against wrong clocks in their own way.
 FEEDS = {
-    "distinct": Feed(feeds.start_deduplication, feeds.DISTINCT_READING_TABLE),
-    "incidents": Feed(incidents.start_incidents, incidents.INCIDENT_TABLE, applies_rules=True),
-    "alarms": Feed(corroboration.start_corroboration, corroboration.JUDGED_ALARM_TABLE, applies_rules=True),
-    "bands": Feed(band_changes.start_band_changes, band_changes.NOTICE_TABLE),
+    "distinct": Feed(feeds.start_deduplication, feeds.DISTINCT_READING_TABLE, ("timeliness",)),
+    "incidents": Feed(incidents.start_incidents, incidents.INCIDENT_TABLE, ("timeliness", "rules")),
+    "alarms": Feed(corroboration.start_corroboration, corroboration.JUDGED_ALARM_TABLE, ("timeliness", "rules")),
+    "bands": Feed(band_changes.start_band_changes, band_changes.NOTICE_TABLE, ("timeliness",)),
     "silences": Feed(silence.start_silence_alerts, silence.ALERT_TABLE),
-    "totals": Feed(live_totals.start_live_totals, live_totals.FIGURES_TABLE, applies_rules=True),
+    "totals": Feed(live_totals.start_live_totals, live_totals.FIGURES_TABLE, ("rules",)),
+    "latest": Feed(feeds.start_latest_messages, feeds.LATEST_MESSAGE_TABLE, ("rules",)),
+}
+FEED_TABLES = {name: feed.layout for name, feed in FEEDS.items()} | {
+    f"{name}-skipped": SKIPPED_TABLE for name in ("incidents", "alarms", "bands")
 }
 
 
@@ -57,8 +65,9 @@ class Deployment:
             "readings": self.store.readings,
             "windows": self.store.windows,
             "rejects": KeyedTable(spark, settings.rejects_table, QUARANTINE_TABLE),
-            **{name: KeyedTable(spark, f"{home}/{name}", feed.layout) for name, feed in FEEDS.items()},
         }
+        for name, layout in FEED_TABLES.items():
+            self.tables[name] = KeyedTable(spark, f"{home}/{name}", layout, settings.tidy_every)
 
     def process(self) -> None:
         """Run both branches of the processor."""
@@ -74,8 +83,14 @@ class Deployment:
                 started.callback(queries[-1].stop)
             wait(*queries)
 
+    def enrich(self, samples_folder: str, catalog: DataFrame) -> None:
+        """Append the device samples that appear in a folder, with their places, to the Parquet table `samples`."""
+        readers, table = (self.spark.read, self.spark.readStream), f"{self.store.root}/samples"
+        so_far, coming = (reader.schema(schemas.SAMPLES).parquet(samples_folder) for reader in readers)
+        await_all(feeds.start_enrichment(coming, catalog, table, self._run_of("samples"), sized_by=so_far))
+
     def maintain(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
-        """Expire the tables that grow with every message, and compact every table's finished days.
+        """Expire the tables that grow with every message, and compact every table's finished periods.
 
         Returns the folders that are no longer needed, for their owner to delete.
         """
@@ -84,10 +99,21 @@ class Deployment:
             self.tables[name].expire(now - retention)
         for table in self.tables.values():
             table.compact(before=now)
-        return [folder for table in self.tables.values() for folder in table.spent_folders()]
+        return [
+            *(folder for table in self.tables.values() for folder in table.spent_folders()),
+            *(folder for name in FEEDS for folder in spent_state(self.spark, self._run_of(name))),
+            *live_totals.spent_points(self.tables["totals"], self._run_of("totals")),
+        ]
 
     def _start_feed(self, name: str) -> StreamingQuery:
-        feed, settings = FEEDS[name], self.settings
+        """Unless a limit is set, a clock may be ahead by the lateness: any more would make punctual readings late."""
+        feed, settings, lateness = FEEDS[name], self.settings, self.settings.windowing.lateness
+        max_ahead = lateness if settings.max_ahead is None else settings.max_ahead
+        timeliness = Timeliness(lateness, max_ahead, self.tables.get(f"{name}-skipped"))
+        given = {"rules": settings.rules, "timeliness": timeliness}
         messages = open_topic(settings.source, settings.max_per_batch).subscribe(self.spark)
-        rules = {"rules": settings.rules} if feed.applies_rules else {}
-        return feed.start(messages, self.tables[name], settings.run_of(name, settings.window_trigger), **rules)
+        options = {option: given[option] for option in feed.options}
+        return feed.start(messages, self.tables[name], self._run_of(name), **options)
+
+    def _run_of(self, name: str) -> Run:
+        return self.settings.run_of(name, self.settings.window_trigger)

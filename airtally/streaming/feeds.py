@@ -1,25 +1,27 @@
 """Derived feeds: the topic without retries, samples with their place, and each sensor's newest reading."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.clock import interval_text
+from airtally.functions.clock import HOUR, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, anomaly_flag
-from airtally.operators.messages import valid_readings, with_catalog_place
+from airtally.functions.shapes import named, union_all
+from airtally.operators.messages import ARRIVAL_ORDER, valid_readings, with_catalog_place
 from airtally.operators.readings import clock_is_not_ahead, identified
-from airtally.operators.windows import DEFAULT_WINDOWING
+from airtally.operators.skew import shuffle_tasks
 from airtally.schemas import MEASURED_METRICS, METRICS, doubles
 from airtally.sources.tables import KeyedTable, Layout
+from airtally.streaming.carry import Carry, start_with_carry
 from airtally.streaming.runner import Run
+from airtally.streaming.timeliness import TRUSTING, Timeliness
 
 DISTINCT_READING_TABLE = Layout(
     schema=f"sensor_id string, location string, event_time timestamp, {doubles(METRICS)}, first_seen timestamp",
     key=("event_time", "sensor_id", "location", *METRICS),
     version=("first_seen",),
     time="event_time",
+    period=HOUR,
 )
 
 LATEST_STATE_TABLE = Layout(
@@ -32,6 +34,16 @@ LATEST_STATE_TABLE = Layout(
     time="event_time",
 )
 
+LATEST_MESSAGE_TABLE = Layout(
+    schema=(
+        f"sensor_id string, location string, event_time timestamp, {doubles(METRICS)}, is_anomaly int, "
+        "arrived_at timestamp, msg_partition bigint, msg_offset bigint"
+    ),
+    key=("sensor_id",),
+    version=("event_time", *ARRIVAL_ORDER),
+    time="event_time",
+)
+
 ENRICHED_SAMPLES = (
     "sample_id bigint, sensor_id string, sampled_at timestamp, listed boolean, "
     f"location string, latitude double, longitude double, {doubles(MEASURED_METRICS)}"
@@ -39,40 +51,61 @@ ENRICHED_SAMPLES = (
 
 
 def start_deduplication(
-    messages: DataFrame, table: KeyedTable, run: Run, memory: timedelta = DEFAULT_WINDOWING.lateness
+    messages: DataFrame, table: KeyedTable, run: Run, timeliness: Timeliness = TRUSTING
 ) -> StreamingQuery:
-    """Append the first occurrence of each reading. Readings more than `memory` behind the newest are forgotten.
+    """Append the first occurrence of each reading, and forget those more than the lateness behind the newest.
 
-    This aggregates where `dropDuplicates` would shuffle every copy, so a storm of retries is folded where it is read.
-    `current_timestamp` is the batch's time: a reading is new if it was first seen when it was last seen.
+    Nothing is left out. A reading that is too late or too far ahead to be remembered is appended each time it comes,
+    and the table's key folds its repeats. A storm of retries is folded by the aggregation where it is read.
     """
-    seen = (
-        valid_readings(messages)
-        .withColumn("seen", F.current_timestamp())
-        .withWatermark("event_time", interval_text(memory))
-        .groupBy(*DISTINCT_READING_TABLE.key)
-        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
-    )
-    new = seen.where(F.col("first_seen") == F.col("last_seen"))
-    return run.each_batch(new, lambda batch, _: table.upsert(batch), "update")
 
+    def step(batch: DataFrame, carry: Carry) -> None:
+        before = carry.load().where("is_credible")
+        horizon = before.agg(shifted(F.max("event_time"), -timeliness.lateness)).scalar()
+        remembered = before.where(F.col("event_time") >= horizon).withColumn("is_new", F.lit(False))
+        summary = {"first_seen": F.min("first_seen"), "is_new": F.min("is_new"), "is_credible": F.max("is_credible")}
+        seen = carry.save(union_all(batch, remembered).groupBy(*key).agg(*named(summary)))
+        table.upsert_batch(seen.where("is_new"), carry.batch_id)
+
+    key = DISTINCT_READING_TABLE.key
+    marks = {"first_seen": F.col("arrived_at"), "is_new": F.lit(True), "is_credible": ~timeliness.is_ahead()}
+    carried = f"{DISTINCT_READING_TABLE.schema}, is_new boolean, is_credible boolean"
+    return start_with_carry(valid_readings(messages).select(*key, *named(marks)), carried, step, run)
 
-def start_enrichment(samples: DataFrame, catalog: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append each sample with its catalog place to the Parquet table at `path`, exactly once."""
-    return run.append_to(with_catalog_place(samples, catalog), path)
+
+def start_enrichment(
+    samples: DataFrame, catalog: DataFrame, path: str, run: Run, sized_by: DataFrame | None = None
+) -> StreamingQuery:
+    """Append each sample with its catalog place to the Parquet table at `path`, exactly once.
+
+    `sized_by` may name past samples that show which sensors are busy.
+    """
+    return run.append_to(with_catalog_place(samples, catalog, sized_by), path)
 
 
 def start_latest_state(
-    archive: DataFrame, table: KeyedTable, run: Run, rules: Rules = DEFAULT_RULES
+    readings: DataFrame, table: KeyedTable, run: Run, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep each sensor's newest reading. A reading from the future is ignored, or it would block all later ones."""
-    reading = F.struct("event_time", "reading_id", "location", *METRICS)
+    reading = F.struct(*table.layout.version, "location", *METRICS)
     newest = (
-        identified(archive)
+        identified(readings)
         .where(clock_is_not_ahead())
         .groupBy("sensor_id")
         .agg(F.max(reading).alias("newest"))
         .select("sensor_id", "newest.*")
         .withColumn("is_anomaly", anomaly_flag(rules))
     )
-    return run.each_batch(newest, lambda batch, _: table.upsert(batch), "update")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Spark fails to cache a batch that still claims its aggregation's sort order; coalescing drops that claim.
+        table.upsert_batch(batch.coalesce(shuffle_tasks(batch.sparkSession)), batch_id)
+
+    return run.each_batch(newest, upsert, "update")
+
+
+def start_latest_messages(
+    messages: DataFrame, table: KeyedTable, run: Run, rules: Rules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Keep each sensor's newest reading on the topic."""
+    return start_latest_state(valid_readings(messages), table, run, rules)

@@ -12,11 +12,11 @@ from airtally.functions.shapes import union_all
 from airtally.operators.messages import valid_readings
 from airtally.operators.readings import located
 from airtally.operators.skew import join_lookup
-from airtally.operators.windows import DEFAULT_WINDOWING
 from airtally.sources.frames import held
 from airtally.sources.tables import KeyedTable, Layout
 from airtally.streaming.carry import Carry, start_with_carry
 from airtally.streaming.runner import Run
+from airtally.streaming.timeliness import TRUSTING, Timeliness
 
 QUIET_GAP = timedelta(minutes=2)
 
@@ -41,30 +41,32 @@ def start_incidents(
     table: KeyedTable,
     run: Run,
     gap: timedelta = QUIET_GAP,
-    lateness: timedelta = DEFAULT_WINDOWING.lateness,
+    timeliness: Timeliness = TRUSTING,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep a table of incidents, open ones included. An incident ends when no anomaly follows within `gap`.
 
-    Anomalies more than `lateness` behind the newest one of earlier batches are ignored, and an incident that only
-    those could extend is released from the state.
+    Anomalies that are dated too far ahead, or too far behind the newest one of earlier batches, are recorded as
+    skipped. An incident that only the latter could extend is released from the state.
     """
 
     def step(batch: DataFrame, carry: Carry) -> None:
         before = carry.load()
-        horizon = before.agg(shifted(F.max("end_time"), -lateness)).scalar()
+        horizon = before.agg(shifted(F.max("end_time"), -timeliness.lateness)).scalar()
         still_open = before.where(shifted("end_time", gap) >= horizon)
-        on_time = batch.where(F.coalesce(F.col("end_time") >= horizon, F.lit(True)))
-        with held(_shares_per_cell(union_all(on_time, still_open), gap)) as shares:
+        is_on_time = ~timeliness.is_ahead() & F.coalesce(F.col("event_time") >= horizon, F.lit(True))
+        timeliness.record(batch.where(~is_on_time), carry.batch_id)
+        with held(_shares_per_cell(union_all(batch.where(is_on_time), still_open), gap)) as shares:
             merged = carry.save(_merge_into_incidents(shares, gap))
         old_starts = still_open.select("location", "start_time", F.lit(0).alias("anomaly_count"))
-        table.upsert(_summarise(union_all(merged, old_starts)).withColumn("batch_id", F.lit(carry.batch_id)))
+        changed = _summarise(union_all(merged, old_starts))
+        table.upsert_batch(changed.withColumn("batch_id", F.lit(carry.batch_id)), carry.batch_id)
 
     time = F.col("event_time")
     anomalies = (
         located(valid_readings(messages))
         .where(is_anomalous(rules))
-        .select("location", "sensor_id", time.alias("start_time"), time.alias("end_time"))
+        .select("location", "sensor_id", "arrived_at", time, time.alias("start_time"), time.alias("end_time"))
         .withColumn("anomaly_count", F.lit(1))
     )
     return start_with_carry(anomalies, _SHARES, step, run)

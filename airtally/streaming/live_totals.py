@@ -1,20 +1,21 @@
 """The dashboard's headline figures, kept current straight from the topic."""
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.analytics.dashboard import FIGURE_PANELS, TOTALS_SPAN, headline_figures
-from airtally.functions.clock import EPOCH, MINUTE, bucket_index, from_micros, shifted
+from airtally.analytics.dashboard import CURRENT_SPAN, FIGURE_PANELS, TOTALS_SPAN
+from airtally.functions.clock import EPOCH, MINUTE, Span, bucket_index, from_micros, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules
 from airtally.functions.values import or_zero
 from airtally.operators.messages import ARRIVAL_ORDER, decode
 from airtally.operators.readings import POINT_KEY, as_points
 from airtally.operators.versions import latest
 from airtally.sources import files, scratch
-from airtally.sources.frames import empty
+from airtally.sources.frames import held, in_few_files, small_table
 from airtally.sources.tables import KeyedTable, Layout
 from airtally.streaming.runner import Run
 
@@ -22,7 +23,6 @@ _POINTS = (
     "event_time timestamp, sensor_id string, location string, temperature double, aqi double, is_anomaly int, "
     "arrived_at timestamp, msg_partition bigint, msg_offset bigint"
 )
-_SLOT = 30 * MINUTE
 
 FIGURES_TABLE = Layout(
     schema=(
@@ -36,56 +36,74 @@ FIGURES_TABLE = Layout(
 
 
 class RecentPoints:
-    """Points in one folder per half hour. A batch writes only its own, and old ones are released a folder at a time."""
+    """The last hour's points in one folder per minute, and the sums of the minutes that have not changed since.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Points are kept because a correction replaces one that was already counted. A minute is read again only if it gains
+    points or if the edge of a range cuts it. The sums, at most sixty rows, are worked out anew after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, run: Run) -> None:
         self.spark = spark
-        self.this_run = scratch.new_folder(spark, "points", parent=root)
-        self.all_runs = scratch.find_folders(spark, "points", root)
+        self.run = run
+        self.folder = scratch.new_folder(spark, "points", parent=_root(run))
+        self.sums: dict[int, Row] = {}
 
     def add(self, points: DataFrame) -> None:
-        slotted = points.withColumn("slot", bucket_index("event_time", _SLOT))
-        slotted.write.parquet(self.this_run, "append", partitionBy="slot")
-
-    def keep_from(self, start: datetime) -> DataFrame:
-        """Release the slots that ended by `start`, and return the current version of each point in the others."""
-        first_slot, kept = (start - EPOCH) // _SLOT, []
-        for path, slot in self._slots().items():
-            if slot < first_slot:
+        with in_few_files(points.withColumn("minute", _minute())) as (filed, count):
+            if not count:
+                return
+            changed = Observation()
+            summed = F.collect_set(F.when(F.col("minute").isin(list(self.sums)), F.col("minute")))
+            filed.observe(changed, summed.alias("minutes")).write.parquet(self.folder, "append", partitionBy="minute")
+        for minute in changed.get["minutes"]:
+            del self.sums[minute]
+
+    def figures(self, as_of: datetime) -> tuple[int, int, float | None, float | None]:
+        """The four figures at `as_of`, which must not go back in time. Minutes that have left the hour are released."""
+        first, current, last = edges = [_minute_of(as_of - back) for back in (TOTALS_SPAN, CURRENT_SPAN, 0 * MINUTE)]
+        known = {minute: row for minute, row in self.sums.items() if minute > first and minute not in edges}
+        stale = []
+        for path, minute in _minute_folders(self.spark, self.run).items():
+            if minute < first:
                 scratch.discard(self.spark, path)
-            else:
-                kept.append(path)
-        versions = self.spark.read.schema(_POINTS).parquet(*kept) if kept else empty(self.spark, _POINTS)
-        return latest(versions, POINT_KEY, ARRIVAL_ORDER)
-
-    def _slots(self) -> dict[str, int]:
-        return {
-            f"{folder}/{name}": int(name.removeprefix("slot="))
-            for folder in self.all_runs
-            for name in files.children(self.spark, folder)
-            if name.startswith("slot=")
-        }
+            elif minute <= last and minute not in known:
+                stale.append(path)
+        known |= self.read_sums(stale, as_of) if stale else {}
+        self.sums = {minute: row for minute, row in known.items() if minute not in edges}
+
+        def total(name: str, since: int) -> float:
+            return sum(row[name] or 0 for minute, row in known.items() if minute >= since)
+
+        averaged = total("current_count", current)
+        means = (total(name, current) / averaged if averaged else None for name in ("temperature", "aqi"))
+        return total("reading_count", first), total("anomaly_count", first), *means
+
+    def read_sums(self, folders: Collection[str], as_of: datetime) -> dict[int, Row]:
+        """What each minute in `folders` adds to the figures at `as_of`."""
+        in_hour, is_current = (Span.trailing(as_of, back).holds("event_time") for back in (TOTALS_SPAN, CURRENT_SPAN))
+        points = latest(self.spark.read.schema(_POINTS).parquet(*folders).where(in_hour), POINT_KEY, ARRIVAL_ORDER)
+        sums = points.groupBy(_minute().alias("minute")).agg(
+            F.count("*").alias("reading_count"),
+            F.sum("is_anomaly").alias("anomaly_count"),
+            F.count_if(is_current).alias("current_count"),
+            *(F.sum(F.when(is_current, F.col(name))).alias(name) for name in ("temperature", "aqi")),
+        )
+        return {row.minute: row for row in sums.collect()}
 
 
 def start_live_totals(messages: DataFrame, table: KeyedTable, run: Run, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Store the figures as of the latest arrival after every batch.
-
-    The state is the last hour's points rather than running sums, because a correction replaces a point that was
-    already counted and because the hour's edge moves by the millisecond.
-    """
-    recent = RecentPoints(messages.sparkSession, f"{run.checkpoint}/recent")
-    as_of = from_micros(table.versions().agg(F.unix_micros(F.max("as_of"))).first()[0])
+    """Store the figures as of the latest arrival after every batch. No sensor's clock can move that moment."""
+    recent, as_of = RecentPoints(messages.sparkSession, run), _newest_refresh(table)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         nonlocal as_of
-        clock = Observation()
-        timed = batch.observe(clock, F.unix_micros(F.greatest(F.max("arrived_at"), F.lit(as_of))).alias("as_of"))
-        can_count = F.col("reason").isNull() & (F.col("event_time") >= shifted("arrived_at", -TOTALS_SPAN))
-        recent.add(timed.where(can_count).drop("reason"))
-        as_of = from_micros(clock.get["as_of"])
+        with held(batch):
+            as_of = from_micros(batch.agg(F.unix_micros(F.greatest(F.max("arrived_at"), F.lit(as_of)))).first()[0])
+            can_count = F.col("reason").isNull() & (F.col("event_time") >= shifted("arrived_at", -TOTALS_SPAN))
+            recent.add(batch.where(can_count).drop("reason"))
         if as_of is not None:
-            figures = headline_figures(recent.keep_from(as_of - TOTALS_SPAN), as_of)
-            table.upsert(figures.withColumns({"as_of": F.lit(as_of), "batch_id": F.lit(batch_id)}))
+            figures = small_table(table.spark, [(as_of, *recent.figures(as_of), batch_id)], FIGURES_TABLE.schema)
+            table.upsert_batch(figures, batch_id)
 
     columns = (*POINT_KEY, "temperature", "aqi", "is_anomaly", *ARRIVAL_ORDER, "reason")
     return run.each_batch(as_points(decode(messages), rules).select(*columns), refresh)
@@ -96,3 +114,31 @@ def current_figures(table: KeyedTable) -> DataFrame:
     newest = F.max_by(F.struct("as_of", *FIGURE_PANELS), F.struct("as_of", "batch_id"))
     figures = table.versions().agg(newest.alias("figures")).select("figures.*")
     return figures.withColumns({name: or_zero(name) for name in ("reading_count", "anomaly_count")})
+
+
+def spent_points(table: KeyedTable, run: Run) -> list[str]:
+    """The folders of points that have left the hour, but that a later run could not delete."""
+    as_of = _newest_refresh(table)
+    minutes = _minute_folders(table.spark, run) if as_of else {}
+    return [path for path, minute in minutes.items() if minute < _minute_of(as_of - TOTALS_SPAN)]
+
+
+def _newest_refresh(table: KeyedTable) -> datetime | None:
+    return from_micros(table.versions().agg(F.unix_micros(F.max("as_of"))).first()[0])
+
+
+def _root(run: Run) -> str:
+    return f"{run.checkpoint}/recent"
+
+
+def _minute_folders(spark: SparkSession, run: Run) -> dict[str, int]:
+    found = files.grandchildren(spark, _root(run), "*", "minute=*")
+    return {f"{_root(run)}/{folder}/{name}": int(name.removeprefix("minute=")) for folder, name in found}
+
+
+def _minute() -> Column:
+    return bucket_index("event_time", MINUTE)
+
+
+def _minute_of(moment: datetime) -> int:
+    return (moment - EPOCH) // MINUTE

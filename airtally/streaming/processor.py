@@ -41,10 +41,11 @@ class Processor:
     def __init__(
         self, spark: SparkSession, settings: ProcessorSettings, on_batch: Callable[[BatchReport], None] | None = None
     ) -> None:
+        self.spark = spark
         self.settings = settings
         self.on_batch = on_batch
         self.decoded = decode(open_topic(settings.source, settings.max_per_batch).subscribe(spark))
-        self.rejects = KeyedTable(spark, settings.rejects_table, QUARANTINE_TABLE)
+        self.rejects = KeyedTable(spark, settings.rejects_table, QUARANTINE_TABLE, settings.tidy_every)
 
     def run(self) -> None:
         """Run both branches until one stops or fails, or, when draining, until both have caught up."""
@@ -63,12 +64,12 @@ class Processor:
     def start_readings(self) -> StreamingQuery:
         """Upsert every valid reading, however late, and set the other messages aside with their reasons."""
         settings = self.settings
-        write = open_target(settings.readings_target, READING_TABLE, READING_MEASUREMENT, settings.token)
+        write = open_target(self.spark, settings.readings_target, READING_TABLE, READING_MEASUREMENT, settings)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with held(batch):
                 written = write(as_points(accepted(batch), settings.rules), batch_id)
-                self.rejects.upsert(rejected(batch))
+                self.rejects.upsert_batch(rejected(batch), batch_id)
             self._report(BatchReport(READING_BRANCH, batch_id, written))
 
         return settings.run_of(READING_BRANCH, settings.reading_trigger).each_batch(self.decoded, handle)
@@ -76,7 +77,7 @@ class Processor:
     def start_windows(self) -> StreamingQuery:
         """Upsert the windows that each batch changes. A window that has closed ignores further readings."""
         settings = self.settings
-        write = open_target(settings.windows_target, WINDOW_TABLE, WINDOW_MEASUREMENT, settings.token)
+        write = open_target(self.spark, settings.windows_target, WINDOW_TABLE, WINDOW_MEASUREMENT, settings)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._report(BatchReport(WINDOW_BRANCH, batch_id, write(batch, batch_id)))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.functions.clock import from_micros
 from airtally.sources import files
 from airtally.sources.scratch import new_folder
-from airtally.streaming.runner import stop_all
+from airtally.streaming.runner import WITHOUT_PAUSE, stop_all
+from airtally.streaming.settings import ProcessorSettings
 
 
 def deliveries(recording: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
@@ -38,6 +40,15 @@ class Replay:
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
 
+    def processor_settings(self, home: str) -> ProcessorSettings:
+        """For a processor that takes each delivery as soon as it is made."""
+        return ProcessorSettings.under(home, self.inbox, reading_trigger=WITHOUT_PAUSE, window_trigger=WITHOUT_PAUSE)
+
+    def latest_arrival(self) -> datetime | None:
+        """The present, as far as the replay has come."""
+        delivered = self.spark.read.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
+        return from_micros(delivered.agg(F.unix_micros(F.max("arrived_at"))).first()[0])
+
     def deliver(self) -> Iterator[int]:
         """Make one delivery at a time, yielding its number before going on."""
         for number in range(self.length):

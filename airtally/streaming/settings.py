@@ -8,6 +8,7 @@ from datetime import timedelta
 from airtally.functions.clock import parse_seconds
 from airtally.functions.rules import DEFAULT_RULES, Rules, parse_bounds
 from airtally.operators.windows import DEFAULT_WINDOWING, Windowing
+from airtally.sources.tables import TIDY_EVERY_BATCHES
 from airtally.streaming.runner import Run
 
 DEFAULT_SOURCE = "kafka://localhost:9092/sensor-data"
@@ -21,6 +22,7 @@ class ProcessorSettings:
 
     With `drain`, the triggers are ignored and the run ends when the source has nothing new. With `max_ahead`, windows
     ignore readings dated more than that after their arrival; one of those would close them for the whole fleet.
+    After every `tidy_every` batches, a stream compacts the periods that it has filled with tiny files.
     """
 
     source: str
@@ -36,6 +38,7 @@ class ProcessorSettings:
     rules: Rules = DEFAULT_RULES
     windowing: Windowing = DEFAULT_WINDOWING
     max_ahead: timedelta | None = None
+    tidy_every: int = TIDY_EVERY_BATCHES
 
     @classmethod
     def under(cls, home: str, source: str = DEFAULT_SOURCE, **others) -> "ProcessorSettings":
@@ -81,6 +84,7 @@ _VARIABLES = {
     "AIRTALLY_MAX_AHEAD_SECONDS": ("max_ahead", parse_seconds),
     "AIRTALLY_DRAIN": ("drain", _switch),
     "AIRTALLY_MAX_PER_BATCH": ("max_per_batch", int),
+    "AIRTALLY_TIDY_EVERY_BATCHES": ("tidy_every", int),
     "AIRTALLY_TOKEN": ("token", str),
     "AIRTALLY_BOUNDS": ("rules", parse_bounds),
 }

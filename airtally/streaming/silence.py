@@ -42,7 +42,7 @@ def start_silence_alerts(
         pauses = carry.save(_pauses(heard, patience)).withColumn("alert_at", shifted("last_heard", patience))
         clock, clock_before = (rows.agg(F.max("last_heard")).scalar() for rows in (pauses, waiting))
         already_raised = F.col("back_at").isNull() & F.coalesce(F.col("alert_at") < clock_before, F.lit(False))
-        table.upsert(pauses.where((F.col("alert_at") < clock) & ~already_raised))
+        table.upsert_batch(pauses.where((F.col("alert_at") < clock) & ~already_raised), carry.batch_id)
 
     return start_with_carry(valid_readings(messages).select("sensor_id", "arrived_at"), _PAUSES, step, run)
 

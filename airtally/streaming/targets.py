@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.versions import latest
 from airtally.sources import files
 from airtally.sources.line_sinks import WriteEndpoint, write_line_files
 from airtally.sources.measurements import Measurement
 from airtally.sources.tables import KeyedTable, Layout
+from airtally.streaming.settings import ProcessorSettings
 
 LINE_FILES_PREFIX = "lines:"
 _ENDPOINT_PREFIXES = ("http://", "https://")
@@ -22,25 +23,26 @@ def table_folder(address: str) -> str | None:
     return None if address.startswith((LINE_FILES_PREFIX, *_ENDPOINT_PREFIXES)) else address
 
 
-def open_target(address: str, layout: Layout, measurement: Measurement, token: str | None = None) -> Target:
+def open_target(
+    spark: SparkSession, address: str, layout: Layout, measurement: Measurement, settings: ProcessorSettings
+) -> Target:
     """An HTTP write endpoint, a folder of line files (`lines:<folder>`), or else a table folder."""
 
     def as_lines(batch: DataFrame) -> DataFrame:
         # An external store keeps whichever line reaches it last, so a batch may hold only one per point.
         version = [name for name in layout.version if name in batch.columns]
-        return measurement.encode(latest(batch, layout.key, version))
+        return measurement.encode(latest(batch, layout.key, version) if version else batch)
 
     def to_endpoint(batch: DataFrame, _: int) -> int:
-        return WriteEndpoint(address, token).write(as_lines(batch))
+        return WriteEndpoint(address, settings.token).write(as_lines(batch))
 
     def to_files(batch: DataFrame, batch_id: int) -> int:
         folder = f"{address.removeprefix(LINE_FILES_PREFIX)}/batch={batch_id}"
         is_repeat = files.exists(batch.sparkSession, f"{folder}/_SUCCESS")
         return as_lines(batch).count() if is_repeat else write_line_files(as_lines(batch), folder)
 
-    def to_table(batch: DataFrame, _: int) -> int:
-        return KeyedTable(batch.sparkSession, address, layout).upsert(batch)
-
     if address.startswith(_ENDPOINT_PREFIXES):
         return to_endpoint
-    return to_files if address.startswith(LINE_FILES_PREFIX) else to_table
+    if address.startswith(LINE_FILES_PREFIX):
+        return to_files
+    return KeyedTable(spark, address, layout, settings.tidy_every).upsert_batch

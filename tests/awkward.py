@@ -56,6 +56,15 @@ def tables() -> dict[str, list[dict]]:
     }
 
 
+def tables_with_huge_spikes() -> dict[str, list[dict]]:
+    """The same, with a few values so large that any sum that they enter forgets the ordinary ones."""
+    spiked = tables()
+    for row in spiked["sensor_readings"]:
+        if row["reading_id"] % 97 == 5:
+            row |= dict.fromkeys(METRICS, (1e15, 3.4e38)[row["reading_id"] % 2])
+    return spiked
+
+
 def _measurement(dice: Random, sensor: str | None) -> dict:
     def value(metric: str) -> float | None:
         usual = round(ORDINARY[metric] * dice.uniform(0.8, 1.5), 2)

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,11 @@ def awkward_dir(tmp_path_factory, spark) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def spiked_dir(tmp_path_factory, spark) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("spiked"), awkward.tables_with_huge_spikes())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, spark) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})

@@ -53,15 +53,30 @@ def test_a_deployment_from_the_first_load_to_a_move(spark, data_dir, tmp_path, m
     main(["publish", data_dir])
     main(["process"])
     main(["maintain", *now])
-    assert "day=2023-12-02" in capsys.readouterr().out
+    assert "hour=2023-12-02T00" in capsys.readouterr().out
 
     main(["dashboard", *now, "--output", f"{tmp_path}/panels"])
     figures = spark.read.parquet(f"{tmp_path}/panels").where("panel <= 4")
     assert values(figures, "panel", "value") == [(1, 3.0), (2, 1.0), (3, 20.0), (4, 150.0)]
 
+    main(["dashboard", *now, "--panels", "4", "--output", f"{tmp_path}/one-panel"])
+    assert values(spark.read.parquet(f"{tmp_path}/one-panel"), "panel", "band", "label") == [(4, "red", "Nesănătos")]
+
+    main(["recover"])
+    main(["withdraw", data_dir])
+    main(["watch", "latest"])
+    main(["read", "latest", "--output", f"{tmp_path}/latest"])
+    assert values(spark.read.parquet(f"{tmp_path}/latest"), "sensor_id", "event_time") == [("s1", at(30))]
+
     main(["export", f"{tmp_path}/dump"])
     monkeypatch.setenv("AIRTALLY_HOME", f"{tmp_path}/new-home")
     monkeypatch.delenv("AIRTALLY_READINGS_TARGET")
     main(["import", f"{tmp_path}/dump"])
     main(["read", "readings", "--output", f"{tmp_path}/moved"])
     assert values(spark.read.parquet(f"{tmp_path}/moved"), "event_time") == [at(10), at(20), at(30)]
+
+
+def test_samples_that_appear_in_a_folder_get_their_places(spark, data_dir, tmp_path):
+    spark.read.parquet(f"{data_dir}/device_samples.parquet").write.parquet(f"{tmp_path}/uploads")
+    main(["enrich", f"{tmp_path}/uploads", data_dir])
+    assert values(spark.read.parquet(f"{tmp_path}/home/samples"), "sample_id", "location") == [(0, "north")]

@@ -2,11 +2,13 @@
 
 import pytest
 
-from airtally.analytics import dashboard
-from airtally.functions.clock import MINUTE, SECOND, Span
+from airtally.analytics import dashboard, views
+from airtally.functions.clock import DAY, MINUTE, SECOND, Span
 from airtally.operators.readings import points, sent_readings
 from airtally.operators.windows import Windowing, window_statistics
-from tests.support import archive_of, at, reading, values
+from airtally.plans import dashboard as jobs
+from airtally.sources.store import Store
+from tests.support import archive_of, assert_same_rows, at, message, reading, values, write_data_folder
 
 
 @pytest.fixture
@@ -49,3 +51,54 @@ def test_a_chart_needs_a_positive_bucket_width(archive):
 def test_the_anomaly_legend_counts_twice_what_happened_once(archive):
     legend = dashboard.anomaly_legends(window_statistics(sent_readings(archive)))
     assert values(legend, "sum_value", "anomaly_count") == [(2, 1)]
+
+
+def test_buckets_follow_the_range():
+    assert [views.bucket_for(length) / SECOND for length in (MINUTE, 150 * MINUTE, 7 * DAY)] == [30, 30, 2040]
+
+
+def test_each_refresh_shows_what_the_running_processor_has_stored(spark, tmp_path):
+    sent = [message(0, 10), message(1, 20, 25, sensor_id="s2", temperature=40.0), message(2, 40, 61, temperature=30.0)]
+    data_dir = write_data_folder(tmp_path, {"sensor_messages": sent})
+    shown = jobs.live_dashboard(spark, data_dir, cuts=[at(30)], panels=[1, 4, 5, 10])
+    figures = values(shown.where("panel < 5"), "refreshed_at", "value", "band", "label")
+    assert figures == [
+        (at(25), 2.0, "blue", None),
+        (at(25), 75.0, "yellow", "Moderat"),
+        (at(61), 3.0, "blue", None),
+        (at(61), 75.0, "yellow", "Moderat"),
+    ]
+    chart = values(shown.where("refresh = 1 AND panel = 5"), "sensor_id", "time", "band", "position", *views.LEGEND)
+    assert chart == [
+        ("s1", at(30), "green", 2, 25.0, 30.0, 20.0, 30.0),
+        ("s1", at(60), "green", 1, 25.0, 30.0, 20.0, 30.0),
+        ("s2", at(30), "red", 1, 40.0, 40.0, 40.0, 40.0),
+    ]
+    assert values(shown.where("panel = 10"), "refresh", "time", "sum_value") == [(1, at(30), 2.0), (1, at(60), 2.0)]
+
+
+def test_an_unknown_panel_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no panel 11"):
+        views.panels(Store(spark, str(tmp_path)), at(0), shown=[11])
+
+
+def test_single_panels_and_legends_take_a_range_and_a_store(spark, archive, tmp_path):
+    data_dir, home = write_data_folder(tmp_path, {"sensor_readings": archive.toArrow().to_pylist()}), f"{tmp_path}/home"
+    Store(spark, home).fill(archive)
+    span = Span(at(20), at(61))
+    for job in (jobs.temperature_series, jobs.anomaly_windows, jobs.anomaly_legend, jobs.rank_at_time):
+        assert_same_rows(job(spark, "no such folder", span, home=home), job(spark, data_dir, span))
+    legend = jobs.legend_summary(spark, data_dir, span, home=home).where("field = 'temperature'")
+    assert values(legend, "bucket_count", "last_value") == [(1, 20.0)]
+    assert values(jobs.readings_last_hour(spark, "no such folder", at(60), home)) == [3]
+
+
+def test_one_request_reads_only_the_periods_of_its_range(spark, tmp_path):
+    hours = [{"request_id": n, "field": "aqi", "range_start": at(n), "range_stop": at(n + 3600)} for n in (0, 3600)]
+    data_dir, home = write_data_folder(tmp_path, {"panel_requests": hours}), f"{tmp_path}/home"
+    Store(spark, home).load_archive(archive_of(spark, [reading(0, 5), reading(1, 3600)]))
+    # Made-up damage, which any read of the second hour would trip over.
+    next(tmp_path.glob("home/**/hour=*T01/*.parquet")).write_text("damaged")
+    served = jobs.serve_panel_views(spark, data_dir, request_id=0, buckets=7, home=home)
+    bucket_end = at(515 - at(0).timestamp() % 515)
+    assert values(served, "request_id", "bucket_seconds", "time", "band") == [(0, 515, bucket_end, "yellow")]

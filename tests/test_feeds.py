@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from airtally import schemas
+from airtally.operators.messages import valid_readings
+from airtally.operators.readings import as_points
 from airtally.plans import streams, streams_sql
 from airtally.plans.moments import TOPIC_CUTS
+from airtally.sources import scratch
 from airtally.sources.tables import KeyedTable
 from airtally.streaming import feeds
 from airtally.streaming.deployment import Deployment
@@ -16,11 +19,11 @@ from airtally.streaming.live_totals import RecentPoints, current_figures
 from airtally.streaming.runner import Run, await_all
 from tests.streams import Inbox
 from tests.support import (
-    archive_of,
     assert_same_rows,
     at,
     frame,
     message,
+    messages_of,
     query,
     raw_message,
     reading,
@@ -31,12 +34,13 @@ from tests.support import (
 pytestmark = pytest.mark.usefixtures("narrow_shuffles")
 
 
-def deployment_in(spark, home: Path) -> Deployment:
-    return Deployment(spark, {"AIRTALLY_HOME": str(home), "AIRTALLY_SOURCE": f"{home}/inbox", "AIRTALLY_DRAIN": "true"})
+def deployment_in(spark, home: Path, **settings: str) -> Deployment:
+    places = {"AIRTALLY_HOME": str(home), "AIRTALLY_SOURCE": f"{home}/inbox", "AIRTALLY_DRAIN": "true"}
+    return Deployment(spark, places | settings)
 
 
-def feed(spark, home: Path, name: str) -> tuple[Inbox, KeyedTable]:
-    deployment = deployment_in(spark, home)
+def feed(spark, home: Path, name: str, **settings: str) -> tuple[Inbox, KeyedTable]:
+    deployment = deployment_in(spark, home, **settings)
     return Inbox(home, lambda _: deployment.watch([name])), deployment.tables[name]
 
 
@@ -142,11 +146,57 @@ def test_live_totals_follow_corrections_and_the_edge_of_the_hour(spark, tmp_path
     assert values(current_figures(table)) == [(at(3605), 1, 0, None, None)]
 
 
-def test_points_that_have_left_the_hour_are_released(spark, tmp_path):
-    recent = RecentPoints(spark, str(tmp_path))
-    recent.add(archive_of(spark, [reading(0, 0), reading(1, 5000)]))
-    assert values(recent.keep_from(at(1800)), "event_time") == [at(5000)]
-    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+def test_a_small_batch_rereads_only_its_own_minutes_and_the_edges(spark, tmp_path, monkeypatch):
+    def add(*rows: dict) -> None:
+        recent.add(as_points(valid_readings(messages_of(spark, list(rows)))))
+
+    def noting(folders, as_of):
+        opened[:] = sorted(int(folder.rpartition("=")[2]) % 1440 for folder in folders)
+        return RecentPoints.read_sums(recent, folders, as_of)
+
+    recent, opened = RecentPoints(spark, Run(str(tmp_path))), []
+    monkeypatch.setattr(recent, "read_sums", noting)
+    add(*(message(minute, 60 * minute + 20, temperature=minute) for minute in range(62)))
+    assert recent.figures(at(3630)) == (60, 22, 58.0, 75.0) and len(opened) == 61
+    add(message(99, 60 * 40 + 20, arrived=3660, temperature=0))
+    assert recent.figures(at(3690)) == (60, 22, 59.0, 75.0) and opened == [1, 40, 55, 56, 60, 61]
+    assert len(list(tmp_path.glob("**/minute=*"))) == 61
+
+
+@pytest.mark.parametrize("settings", [{}, {"AIRTALLY_MAX_AHEAD_SECONDS": "60"}], ids=["by default", "with a limit"])
+def test_a_clock_a_year_ahead_costs_no_other_reading(spark, tmp_path, settings):
+    deployment, year = deployment_in(spark, tmp_path, **settings), 365 * 86_400
+    inbox = Inbox(tmp_path, lambda _: deployment.watch(["distinct", "incidents", "alarms", "bands"]))
+    inbox.deliver(message(0, year, arrived=0, aqi=200.0))
+    inbox.deliver(alarm(10))
+    inbox.deliver(alarm(20, "s2"), message(30, 30), message(31, 10, arrived=31, aqi=200.0))
+    tables = {name: table.read() for name, table in deployment.tables.items()}
+    assert values(deployment.tables["distinct"].versions(), "event_time") == [at(10), at(20), at(30), at(year)]
+    assert values(tables["incidents"], "start_time", "end_time", "anomaly_count") == [(at(10), at(20), 3)]
+    assert values(tables["alarms"], "event_time", "witness_count") == [(at(10), 1), (at(20), 1)]
+    assert values(tables["bands"], "event_time", "band") == [(at(10), "red"), (at(20), "red"), (at(30), "yellow")]
+    for name, late in {"incidents": [], "alarms": [], "bands": [(at(10), "late")]}.items():
+        assert values(tables[f"{name}-skipped"], "event_time", "reason") == [*late, (at(year), "ahead")]
+
+
+@pytest.mark.parametrize(("lateness", "kept", "skipped"), [("120", [1000], [500]), ("600", [500, 1000], [])])
+def test_the_lateness_setting_decides_which_anomalies_are_skipped(spark, tmp_path, lateness, kept, skipped):
+    inbox, table = feed(spark, tmp_path, "incidents", AIRTALLY_LATENESS_SECONDS=lateness)
+    inbox.deliver(alarm(1000))
+    inbox.deliver(alarm(500))
+    left_out = deployment_in(spark, tmp_path).tables["incidents-skipped"].read()
+    assert values(table.read(), "start_time") == list(map(at, kept))
+    assert values(left_out, "event_time") == list(map(at, skipped))
+
+
+def test_state_that_an_earlier_run_left_behind_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "discard", lambda *_: None)
+    deployment = deployment_in(spark, tmp_path)
+    inbox = Inbox(tmp_path, lambda _: deployment.watch(["bands", "totals"]))
+    for number, seconds in enumerate([0, 4000, 4001]):
+        inbox.deliver(message(number, seconds))
+    state, points = (Path(folder).name for folder in deployment.maintain(at(0)))
+    assert state.startswith("airtally-batch-0-") and points == f"minute={round(at(0).timestamp()) // 60}"
 
 
 def test_late_and_future_readings_cannot_take_over_the_latest_state(spark, tmp_path):

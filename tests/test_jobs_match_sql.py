@@ -31,6 +31,10 @@ WITH_SECOND_PLAN = (
     "stuck_values",
     "peer_deviation",
     "sensor_location_history",
+    "nearest_sensors",
+    "incremental_hourly_rollup",
+    "serve_panel_views",
+    "withdraw_faulty_temperatures",
 )
 
 
@@ -82,6 +86,18 @@ class TestWithEveryKeyHot:
         assert_same_rows(results[name].result(), query(awkward_dir, STATEMENTS[name]))
 
 
+class TestWithHugeValues:
+    folder = "spiked_dir"
+
+    @pytest.mark.parametrize("name", [name for name in WITH_SECOND_PLAN if not name.startswith("stream_")])
+    def test_matches(self, results, spiked_dir, name):
+        assert_same_rows(results[name].result(), query(spiked_dir, STATEMENTS[name]))
+
+
+class TestWithHugeValuesAndEveryKeyHot(TestWithHugeValues):
+    settings = TIGHT_LIMITS
+
+
 class TestOnEmptyTables:
     folder = "empty_dir"
 

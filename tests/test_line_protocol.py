@@ -4,6 +4,7 @@ import gzip
 import math
 import urllib.error
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,10 +12,11 @@ import pytest
 
 from airtally.operators.readings import points
 from airtally.plans import ingest, ingest_sql, storage, storage_sql
+from airtally.sources.line_import import import_lines
 from airtally.sources.line_sinks import WriteEndpoint
 from airtally.sources.measurements import READING_MEASUREMENT
 from airtally.sources.store import POINT_COLUMNS, Store
-from tests.support import NAN, archive_of, assert_same_rows, at, frame, query, reading, values
+from tests.support import NAN, archive_of, assert_same_rows, query, reading, values
 
 # The address and the token are made up for the test.
 URL = "http://store.invalid/write"
@@ -69,23 +71,53 @@ def test_importing_undoes_exporting(spark, tmp_path):
     places = ("north", "a,sensor_id=b", "two\tlines\r\n", 'Ω "x" ', "ends in \\")
     rows = [reading(number, number + 0.000001, location=place) for number, place in enumerate(places)]
     source, copy = Store(spark, f"{tmp_path}/source"), Store(spark, f"{tmp_path}/copy")
-    source.fill(archive_of(spark, [*rows, reading(9, 0, sensor_id="", aqi=NAN, pm10=1e-7)]))
-    assert source.export_lines(f"{tmp_path}/dump") == copy.import_lines(f"{tmp_path}/dump")
+    source.fill(archive_of(spark, [*rows, reading(9, 0, sensor_id="", pm10=1e-7), reading(10, 0, sensor_id="\\")]))
+    assert source.export_lines(f"{tmp_path}/dump") == import_lines(copy, f"{tmp_path}/dump").added
     assert_same_rows(copy.readings.read().select(*POINT_COLUMNS), source.readings.read().select(*POINT_COLUMNS))
     assert_same_rows(copy.windows.read(), source.windows.read())
-
-
-def test_a_dump_with_one_field_per_line_is_merged(spark):
-    dump = [
-        "sensor_reading,location=north,sensor_id=s1 pm10=1.5 1704067201000000999",
-        "sensor_reading,sensor_id=s1,location=north is_anomaly=1i 1704067201000000999",
-        "sensor_reading,location=north,sensor_id=s1 pm10=9",
-        "sensor_readings,location=north pm10=9 1704067201000000000",
-        "# a comment",
-        "",
+    with pytest.raises(FileExistsError):
+        source.export_lines(f"{tmp_path}/dump")
+
+
+def test_every_line_of_a_foreign_dump_is_stored_or_rejected(spark, tmp_path):
+    """The damaged lines are made up for the test."""
+    second = "1704067201000000999"
+    dump = {
+        f"sensor_reading,location=north,sensor_id=a pm10=9 {second}": "used",
+        f"sensor_reading,location=north,sensor_id=a pm10=1.5 {second}": "used",
+        f"sensor_reading,sensor_id=a,location=north is_anomaly=1i {second}": "used",
+        f"sensor_reading,sensor_id=b temperature=45 {second} ": "used",
+        f'sensor_reading,location=north,rack-id=7,sensor_id=c pm10=2u,temperature="warm",ok=T {second}': "used",
+        rf'sensor_reading,sensor_id=d note="a \" b,pm10=7",pm10=3e0 {second}': "used",
+        f"sensor_reading,location=north,sensor_id=s1 pm10=1 {second}": "used",
+        f"sensor_aggregation reading_count=4i {second}": "used",
+        "sensor_reading,sensor_id=e pm10=9": "bad_time",
+        "sensor_reading,sensor_id=e pm10=9 soon": "bad_time",
+        f"sensor_reading,sensor_id=e pm10= {second}": "malformed",
+        f'sensor_reading,sensor_id=e note="open {second}': "malformed",
+        f"sensor_reading,sensor_id pm10=1 {second}": "malformed",
+        "sensor_reading": "malformed",
+        f"sensor_reading,sensor_id=e volts=3.3 {second}": "no_values",
+        f"sensor_readings,location=north pm10=9 {second}": "other_measurement",
+        "# a comment": "comment",
+        "": "comment",
+    }
+    (tmp_path / "dump.txt").write_text("".join(f"{line}\n" for line in dump))
+    store = Store(spark, f"{tmp_path}/store")
+    store.load_archive(archive_of(spark, [reading(0, 1)]))
+    report = import_lines(store, f"{tmp_path}/dump.txt")
+    assert (report.added, report.lines) == (5, Counter(dump.values()))
+    rejects = dict(values(spark.read.parquet(report.rejects), "line", "reason"))
+    assert rejects == {line: outcome for line, outcome in dump.items() if outcome not in ("used", "comment")}
+    assert values(store.readings.read(), "sensor_id", "location", "temperature", "pm10", "is_anomaly") == [
+        ("a", "north", 0.0, 1.5, 1),
+        ("b", "unknown", 45.0, 0.0, 1),
+        ("c", "north", 0.0, 2.0, 0),
+        ("d", "unknown", 0.0, 3.0, 0),
+        ("s1", "north", 20.0, 30.0, 0),
     ]
-    rows = READING_MEASUREMENT.decode(frame(spark, [{"line": line} for line in dump], "line string"))
-    assert values(rows, "sensor_id", "location", "event_time", "pm10", "is_anomaly") == [("s1", "north", at(1), 1.5, 1)]
+    assert values(store.windows.read(), "location", "avg_aqi", "reading_count") == [("unknown", 0.0, 4)]
+    assert import_lines(store, f"{tmp_path}/dump.txt").added == 0
 
 
 def test_executors_post_bounded_requests(spark, tmp_path):

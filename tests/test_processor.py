@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airtally.functions.clock import Span
 from airtally.sources.quarantine import QUARANTINE_TABLE
 from airtally.sources.store import Store
 from airtally.sources.tables import KeyedTable
@@ -12,7 +13,7 @@ from airtally.streaming.processor import BatchReport, Processor
 from airtally.streaming.runner import await_first
 from airtally.streaming.settings import ProcessorSettings
 from tests.streams import Inbox
-from tests.support import at, message, raw_message, values
+from tests.support import archive_of, at, message, raw_message, reading, values
 
 pytestmark = pytest.mark.usefixtures("narrow_shuffles")
 
@@ -56,11 +57,41 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_the_windows(spark, tmp_path)
     assert store.readings.read().count() == 2
 
 
+def test_the_window_that_was_written_last_wins_whatever_its_count(spark, tmp_path):
+    def stored() -> set:
+        return set(values(store.windows.read(), "reading_count", "anomaly_count"))
+
+    store = Store(spark, str(tmp_path))
+    store.fill(archive_of(spark, [reading(number, number) for number in range(3)]))
+    first = processor_inbox(spark, tmp_path)
+    first.deliver(message(0, 10, aqi=200.0), message(1, 11, aqi=200.0))
+    first.repeat_last_batch()
+    assert stored() == {(2, 2)}
+
+    store.windows.compact()
+    (tmp_path / "anew").mkdir()
+    second = processor_inbox(spark, tmp_path / "anew", windows_target=f"{tmp_path}/windows")
+    second.deliver(message(0, 10), message(1, 11))
+    assert stored() == {(2, 0)}
+    first.deliver(message(2, 12))
+    assert stored() == {(3, 2)}
+
+
+def test_a_running_stream_keeps_its_hours_in_few_files(spark, tmp_path):
+    inbox, store = processor_inbox(spark, tmp_path, max_per_batch=2, tidy_every=4), Store(spark, str(tmp_path))
+    for number in range(9):
+        inbox.put(message(number, number))
+    inbox.deliver(message(9, 3600))
+    points = store.readings.read(Span(at(0), at(900)))
+    assert points.count() == 9
+    assert sorted(file.split("/")[-3] for file in points.inputFiles()) == ["appended-1", "rewritten-1"]
+
+
 def test_an_empty_batch_writes_and_reports_nothing(spark, tmp_path):
     reports = []
     inbox = processor_inbox(spark, tmp_path, reports.append)
     inbox.deliver()
-    assert reports == [] and list(tmp_path.glob("**/day=*")) == []
+    assert reports == [] and list(tmp_path.glob("**/*=*")) == []
     inbox.deliver(message(0, 10))
     assert set(reports) == {BatchReport("readings", 1, 1), BatchReport("windows", 1, 2)}
 

@@ -31,8 +31,12 @@ def filled(spark, folder: str) -> Store:
     return store
 
 
-def data_files(folder: str | Path, day: str = "*") -> set[Path]:
-    return set(Path(folder).glob(f"**/day={day}/*.parquet"))
+def data_files(folder: str | Path, day: str = "") -> set[Path]:
+    return set(Path(folder).glob(f"**/*-[0-9]*/*={day}*/*.parquet"))
+
+
+def periods_opened(rows) -> set[str]:
+    return {Path(file).parent.name for file in rows.inputFiles()}
 
 
 def stored_rows(folder: str) -> int:
@@ -76,6 +80,14 @@ def test_compaction_keeps_the_points_and_the_count_of_versions(spark, home):
     assert values(store.readings.versions(), "reading_id", "version_count") == [(3, 1), (4, 3)]
 
 
+def test_a_lower_id_that_comes_after_a_compaction_is_counted_once(spark, home):
+    store = Store(spark, home)
+    for reading_id, count in ((5, 1), (3, 2), (3, 2), (5, 2), (7, 3), (5, 3)):
+        store.load_archive(archive_of(spark, [reading(reading_id, 0)]))
+        store.readings.compact()
+        assert values(store.readings.versions(), "version_count") == [count]
+
+
 def test_compaction_can_spare_the_current_day(spark, home):
     store = filled(spark, home)
     finished, current = data_files(home, "2024-01-02"), data_files(home, "2024-01-03")
@@ -138,13 +150,28 @@ def test_in_a_folder_of_the_caller_spent_files_are_listed_but_not_deleted(spark,
     store.expire(NOW)
     assert values(store.readings.read(), "reading_id") == [2, 3, 4]
     assert data_files(tmp_path) > before
-    assert [Path(folder).name for folder in store.readings.spent_folders()] == ["day=2024-01-01", "day=2024-01-02"]
+    spent = [Path(folder).name for folder in store.readings.spent_folders()]
+    assert spent == ["hour=2024-01-01T00", "hour=2024-01-02T00", "hour=2024-01-02T01"]
 
 
-def test_a_range_opens_only_its_own_days(spark, home):
+def test_a_range_opens_only_its_own_hours(spark, home):
     rows = filled(spark, home).readings.read(Span(at(LIMIT), at(LIMIT + 1)))
     assert values(rows, "reading_id") == [2]
-    assert {Path(file).parent.name for file in rows.inputFiles()} == {"day=2024-01-02"}
+    assert periods_opened(rows) == {"hour=2024-01-02T01"}
+
+
+def test_a_thin_history_is_filed_by_day_and_later_hours_still_override_it(spark, home):
+    store = Store(spark, home)
+    store.load_archive(archive_of(spark, [reading(hour, hour * 3600) for hour in range(72)]))
+    store.readings.compact()
+    store.load_archive(archive_of(spark, [reading(99, DAYS + 3600)]))
+    day, hour = "day=2024-01-02", "hour=2024-01-02T01"
+    for before, opened in ((at(0), {day, hour}), (at(DAYS + 7200), {day, hour}), (at(2 * DAYS), {day})):
+        store.readings.compact(before)
+        rows = store.readings.read(Span(at(DAYS + 3600), at(DAYS + 7201)))
+        assert (values(rows, "reading_id"), periods_opened(rows)) == ([26, 99], opened)
+    assert values(store.readings.versions().where("version_count > 1"), "reading_id", "version_count") == [(99, 2)]
+    assert stored_rows(home) == 72
 
 
 def test_bad_arguments_are_refused(spark, home):
@@ -164,13 +191,15 @@ def test_a_second_run_replaces_the_table(spark, tmp_path, home, job):
 
 def test_the_rollup_follows_corrections_and_rewrites_only_touched_hours(spark, home):
     rollup = HourlyRollup(spark, home)
-    first = archive_of(spark, [reading(0, 0, temperature=-20.0), reading(1, 3600)])
+    first = archive_of(spark, [reading(0, 0, temperature=-20.0), reading(1, 3600), reading(3, 5, location="east")])
     second = archive_of(spark, [reading(2, 0, location="south", temperature=5.0)])
     rollup.load(first)
     rollup.load(second)
-    assert set(values(rollup.hours.versions().where("revision = 2"), "hour_start")) == {at(0)}
+    rewritten = rollup.hours.versions().where("write_number = 2")
+    assert values(rewritten, "location", "hour_start") == [("north", at(0)), ("south", at(0))]
+    assert periods_opened(rollup.earlier_readings(second)) - {"rows"} == {"hour=2024-01-01T00"}
 
-    expected = [("north", at(3600), 1, 20.0), ("south", at(0), 1, 5.0)]
+    expected = [("east", at(0), 1, 20.0), ("north", at(3600), 1, 20.0), ("south", at(0), 1, 5.0)]
     assert values(rollup.read(), "location", "hour_start", "reading_count", "min_temperature") == expected
     rollup.load(first)
     assert values(rollup.read(), "location", "hour_start", "reading_count", "min_temperature") == expected
