@@ -61,15 +61,13 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass computes, each shaped (windows, positions, ...)."""
+    """What the forward pass computes for each window."""
 
     inputs: np.ndarray
+    transposed: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
     context: np.ndarray
-    hidden: np.ndarray
     states: np.ndarray
     joint: np.ndarray
 
@@ -130,30 +128,43 @@ class AttentionModel:
         counted = batch.counted[..., None].astype(self.weights.dtype)
         explained = seen.joint * (counted / _row_sums(seen.joint))
         by_logit = seen.states * counted - explained
-        by_hidden = by_logit @ self._output.T.copy()
-        by_score = by_hidden @ seen.values.mT
-        by_score -= _row_sums(by_hidden * seen.context)
+        matching, reading = self._products()
+        by_context = by_logit @ reading.T.copy()
+        by_score = by_context @ seen.transposed
+        by_score -= _row_sums(by_context * seen.context)
         by_score *= seen.attention
-        by_projected = by_score @ seen.keys, by_score.mT @ seen.queries, seen.attention.mT @ by_hidden
-        by_input = by_hidden
-        for gradient, projection in zip(by_projected, (self._query, self._key, self._value), strict=True):
-            by_input += gradient @ projection.T.copy()
-        by_layer = [by_input, *(seen.inputs.mT @ gradient for gradient in by_projected), seen.hidden.mT @ by_logit]
-        return _flat(explained), _flat(by_input), np.concatenate([by_window.sum(axis=0) for by_window in by_layer])
+        by_query = by_score @ seen.inputs
+        by_input = by_logit @ self._output.T.copy()
+        by_input += by_query @ matching.T.copy()
+        by_input += by_score.mT @ seen.queries
+        by_input += seen.attention.mT @ by_context
+        by_matching, by_reading = (seen.transposed @ by_query).sum(axis=0), (seen.context.mT @ by_logit).sum(axis=0)
+        by_layer = [
+            by_input.sum(axis=0),
+            by_matching @ self._key,
+            by_matching.T @ self._query,
+            by_reading @ self._output.T,
+            self._value.T @ by_reading + (seen.transposed @ by_logit).sum(axis=0),
+        ]
+        return _flat(explained), _flat(by_input), np.concatenate(by_layer)
+
+    def _products(self) -> tuple[np.ndarray, np.ndarray]:
+        """Query times key, and value times output. With these, the inputs serve as keys and values unprojected."""
+        return self._query @ self._key.T, self._value @ self._output
 
     def _forward(self, ids: np.ndarray) -> _Pass:
+        matching, reading = self._products()
         inputs = self.embeddings.take(ids[:, :-1], axis=0)
         inputs += self._positions
-        queries, keys, values = inputs @ self._query, inputs @ self._key, inputs @ self._value
-        attention = _softmax(queries @ keys.mT, self._causal)
-        context = attention @ values
-        hidden = inputs + context
-        states = _softmax(hidden @ self._output)
+        transposed, queries = inputs.mT.copy(), inputs @ matching
+        attention = _softmax(queries @ transposed, self._causal)
+        context = attention @ inputs
+        states = _softmax(inputs @ self._output + context @ reading)
         joint = self.counts.take(ids[:, 1:], axis=0)
         joint += _SMOOTHING
         joint *= np.tile(1 / (self._totals + _SMOOTHING * len(self.counts)), (self.shape.window, 1)).astype(joint.dtype)
         joint *= states
-        return _Pass(inputs, queries, keys, values, attention, context, hidden, states, joint)
+        return _Pass(inputs, transposed, queries, attention, context, states, joint)
 
 
 def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:

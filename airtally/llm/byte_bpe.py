@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from airtally.llm.columns import utf8
 from airtally.llm.perfect_hash import PerfectHash
 from airtally.llm.tasks import Columns, with_computed
-from airtally.llm.token_ids import ID_TYPE, Memo, packed
+from airtally.llm.token_ids import ID_TYPE, packed
 
 # Contractions, then runs of letters, of digits and of other signs with an optional space before, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_REMEMBERED = 600_000
+_LONGEST_REMEMBERED = 40
+
 
 class Vocabulary:
     """Ranked byte strings, which must include all single bytes, and the pattern that splits texts for them."""
@@ -79,8 +82,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("decoded", F.when(is_whole, F.col("decoded")))
 
 
-class _Resolver(Memo):
-    """The two tiers that turn a pre-token into packed ids, the first time that a worker meets it."""
+class _Resolver(dict):
+    """The two tiers that turn a pre-token into packed ids. A worker remembers the first short ones that it meets."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
@@ -91,7 +94,10 @@ class _Resolver(Memo):
     def __missing__(self, pre_token: str) -> bytes:
         piece = pre_token.encode()
         token, rank = self._entries[self._hash.slot(piece)]
-        return self.remember(pre_token, packed([rank] if token == piece else merge_bytes(piece, self._ranks)))
+        ids = packed([rank] if token == piece else merge_bytes(piece, self._ranks))
+        if len(self) < _REMEMBERED and len(piece) <= _LONGEST_REMEMBERED:
+            self[pre_token] = ids
+        return ids
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -1,6 +1,5 @@
 """Subword ids from a ready-made `tokenizers` file, computed once per distinct word."""
 
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -8,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from airtally.llm.token_ids import ID_TYPE, Memo, packed
+from airtally.llm.token_ids import ID_TYPE, packed
 from airtally.llm.words import Words
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 12 * 2**20
 # A word that texts hardly ever hold. Its id shows where one word ends and the next begins.
 _DIVIDER = b"\x01"
 
@@ -23,7 +23,7 @@ class Subwords:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo()
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self._divider = self._ids(_DIVIDER)
         self.size = self._tokenizer.get_vocab_size()
         probe = b" Two  words\n\tand more. "
@@ -32,23 +32,26 @@ class Subwords:
 
     def encode(self, words: Words) -> pa.Array:
         """Each text's ids, as a binary of little-endian unsigned 32-bit integers."""
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._memo.get, distinct))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_each([distinct[place] for place in places]), strict=True):
-                known[place] = self._memo.remember(distinct[place], ids)
-        return pc.binary_join(words.listed(pa.array(known, pa.binary())), b"")
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        rows = words.rows_in(self._known_words)
+        new_words = words.distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
+        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
+        # The frequent words are among the first that a worker meets.
+        if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return pc.binary_join(words.listed(ids.take(rows)), b"")
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         """One call serves many words, unless one of them holds the divider itself."""
-        ids = np.array(self._ids((b" " + _DIVIDER + b" ").join(words)), ID_TYPE)
-        cuts = np.flatnonzero(np.isin(ids, self._divider))
-        if len(self._divider) != 1 or len(cuts) != len(words) - 1:
-            return [packed(self._ids(word)) for word in words]
-        joined, bounds = ids.tobytes(), (np.r_[-1, cuts, len(ids)] * ID_TYPE.itemsize).tolist()
-        return [joined[before + ID_TYPE.itemsize : after] for before, after in pairwise(bounds)]
+        listed = words.to_numpy(zero_copy_only=False)
+        ids = np.array(self._ids((b" " + _DIVIDER + b" ").join(listed)), ID_TYPE)
+        cuts = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else None
+        if cuts is None or len(cuts) != len(words) - 1:
+            return pa.array([packed(self._ids(word)) for word in listed], pa.binary())
+        own = np.delete(ids, cuts)
+        offsets = np.concatenate([[0], cuts - np.arange(len(cuts)), [len(own)]]).astype(np.int32) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(own)])
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids

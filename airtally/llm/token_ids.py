@@ -1,4 +1,4 @@
-"""Token ids as training shards hold them, and a bounded memory of the words that a worker has already tokenized."""
+"""Token ids as training shards hold them."""
 
 import struct
 from collections.abc import Sequence
@@ -7,19 +7,7 @@ import numpy as np
 
 ID_TYPE = np.dtype("<u4")
 
-_ENTRIES = 600_000
-_KEY_LENGTH = 40
-
 
 def packed(ids: Sequence[int]) -> bytes:
     """Little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class Memo(dict):
-    """Keeps the first short keys that it is given, and the frequent ones are among those."""
-
-    def remember(self, key: str | bytes, ids: bytes) -> bytes:
-        if len(self) < _ENTRIES and len(key) <= _KEY_LENGTH:
-            self[key] = ids
-        return ids

@@ -11,7 +11,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +48,7 @@ class WordCounts:
         is_frequent = _octave().isin([row.octave for row in octaves[:fitting]])
         is_frequent &= F.octet_length("word") <= _LONGEST_FREQUENT_WORD
         sums = (sum(row[name] for row in octaves) for name in ("ends", "tokens", "words"))
-        return cls(counts.where(is_frequent).toArrow(), counts.where(~is_frequent), *sums)
+        return cls(counts.where(is_frequent).toArrow().combine_chunks(), counts.where(~is_frequent), *sums)
 
     def complete(self, texts: DataFrame) -> DataFrame:
         """From a unique `row` and its `LOOKUP_COLUMNS`: `n_tokens`, `n_known`, `train_tokens` and `base_score`."""
@@ -69,9 +68,7 @@ class WordCounts:
 
 def look_up(words: Words, frequent: pa.Table) -> Columns:
     """Each text's `LOOKUP_COLUMNS`: the sums over its frequent words, and the words that are still to be looked up."""
-    places = pc.index_in(frequent["word"], words.distinct)
-    counts = np.zeros(len(words.distinct), np.int64)
-    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
+    counts = np.append(frequent["count"].to_numpy(), 0)[words.rows_in(frequent["word"])]
     return np.diff(words.offsets), words.summed(np.log10(counts + 1)), words.only(counts == 0).listed(words.distinct)
 
 
