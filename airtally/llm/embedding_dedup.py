@@ -131,9 +131,11 @@ def near_vector_groups(vectors: DataFrame, search: Search | None = None) -> Data
     """For each row of `vec_id`, `embedding` and `label`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Vectors of equal label and length link if their cosine, in double precision, reaches the threshold. `component_id`
-    is the smallest id reachable by links, and `kept` marks that one. Identical vectors are searched as one, so repeated
-    rows link with each other. A row links with nothing if its id or label is null, or if its vector is null, empty or
-    zero or has a null or non-finite component. Other columns are ignored, and an empty table gives no rows.
+    is the smallest id reachable by links, and `kept` marks that one. Identical vectors are searched as one, under their
+    smallest id: repeated rows link with each other, and an id that leads two vectors has the links of both.
+
+    A row links with nothing if its id or label is null, or if its vector is null, empty or zero or has a null or
+    non-finite component. Other columns are ignored, and an empty table gives no rows.
     """
     search = search or Search()
     keyed = _keyed(vectors)

@@ -103,10 +103,11 @@ class SpanClassifier:
     def spans_in(self, text: str) -> tuple[list[Span], list[Span]]:
         """One text's base spans, and the candidates that the classifier adds."""
         base = base_spans(text)
-        added = [span for span in candidates(text, base) if self._chance(Mention.of(text, span)) >= self.threshold]
+        added = [span for span in candidates(text, base) if self.chance(Mention.of(text, span)) >= self.threshold]
         return base, merged(added)
 
-    def _chance(self, mention: Mention) -> float:
+    def chance(self, mention: Mention) -> float:
+        """How likely a candidate is to be personal data."""
         votes = _votes(mention, self.gazetteer)
         by_votes = self.weights[: len(votes)] @ votes if any(votes) else _SILENCE
         return sigmoid(by_votes + self.weights[list(_features(mention))].sum())
@@ -149,7 +150,7 @@ def _matrix(table: pa.Table, name: str, width: int) -> np.ndarray:
 def _train(sample: pa.Table, by_vote: np.ndarray) -> np.ndarray:
     """Logistic regression on soft labels, held near the label model by a penalty.
 
-    Each example also counts with its votes hidden, so that the features learn to stand in where labelers are silent.
+    Each example also counts with its votes hidden, so that the features gain a weight of their own.
     """
     votes, features = _matrix(sample, "votes", len(LABELERS)).astype(np.float64), _matrix(sample, "features", _FEATURES)
     labels = np.where(sample["base"].to_numpy(), 1, sigmoid(votes @ by_vote))

@@ -118,7 +118,8 @@ def family_name(mention: Mention, gazetteer: Gazetteer) -> int:
 
 
 def impersonal_word(mention: Mention, gazetteer: Gazetteer) -> int:
-    return -int(mention.kind == "name" and any(word in gazetteer.impersonal_words | TITLES for word in mention.words))
+    is_listed = any(word in gazetteer.impersonal_words or word in TITLES for word in mention.words)
+    return -int(mention.kind == "name" and is_listed)
 
 
 def listed_part(mention: Mention, gazetteer: Gazetteer) -> int:

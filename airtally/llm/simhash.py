@@ -28,6 +28,7 @@ BITS = 64
 HASH_SEED = 42
 
 _LINKS_IN_MEMORY = 500_000
+_MAX_BLOCK_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,8 @@ def near_copy_groups(
     prints = materialize(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("uses"))
     distinct = materialize(distinct, "distinct-fingerprints")
-    placed = distinct.select("node", "fingerprint", F.inline(ring.cells(F.col("fingerprint"))))
-    links = map_tiles(placed.where(F.isnotnull("node")), block_rows, partial(_links, ring), "node long, parent long")
+    placed = distinct.dropna().select("node", "fingerprint", F.inline(ring.cells(F.col("fingerprint"))))
+    links = map_tiles(placed, block_rows, partial(_links, ring), "node long, parent long", _MAX_BLOCK_GROWTH)
     groups = materialize(with_components(distinct, materialize(links, "links")), "near-copies")
     members = join_salted(prints, groups, "fingerprint", "uses", "doc_id", "inner")
     return members.select("doc_id", "fingerprint", "component_id")

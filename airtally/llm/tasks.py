@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code in Spark tasks on slices of bounded size."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -38,7 +39,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    path = f"{new_folder(spark, 'library', shared_root(spark))}/{_PACKAGE.name}-workers.zip"
+    path = f"{new_folder(spark, 'library', shared_root(spark))}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     system, location = files.hadoop_path(spark, path)
     stream = system.create(location)
     try:

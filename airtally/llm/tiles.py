@@ -4,6 +4,7 @@ A crowded cell is cut into blocks, and each pair of its blocks is a tile that an
 cell meet in exactly one tile. Pairs exist only inside a task, which reduces them before it emits anything.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -34,11 +35,19 @@ class Tiles:
     stops: np.ndarray
 
 
-def map_tiles(rows: DataFrame, block_rows: int, compare: Callable[[Tiles], Columns], schema: str) -> DataFrame:
-    """Run `compare` over the tiles of `rows`, which have a `cell` and a `node`. Blocks hold about `block_rows`."""
+def map_tiles(
+    rows: DataFrame, block_rows: int, compare: Callable[[Tiles], Columns], schema: str, max_growth: int = 1
+) -> DataFrame:
+    """Run `compare` over the tiles of `rows`, which have a `cell` and a `node`.
+
+    Blocks hold about `block_rows`. A row is copied once per block, so where a cell already has tiles for all tasks, its
+    blocks grow up to `max_growth` times larger before they grow in number.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
     sizes = rows.groupBy("cell").agg(F.count("*").alias("cell_size"))
     crowded = materialize(sizes.where(F.col("cell_size") > block_rows), "crowded-cells")
-    blocks = F.coalesce(F.ceil(F.col("cell_size") / block_rows), F.lit(1))
+    small_blocks = F.coalesce(F.ceil(F.col("cell_size") / block_rows), F.lit(1))
+    blocks = F.greatest(F.least(small_blocks, F.lit(math.isqrt(8 * tasks))), F.ceil(small_blocks / max_growth))
     own, partner = F.pmod(F.xxhash64("node", "cell"), blocks), F.col("partner")
     tiled = (
         join_salted(rows, crowded, "cell", "cell_size", "node")
@@ -46,7 +55,7 @@ def map_tiles(rows: DataFrame, block_rows: int, compare: Callable[[Tiles], Colum
         .withColumn("tile", F.least(own, partner) * blocks + F.greatest(own, partner))
         .withColumn("side", F.sign(own - partner).cast("byte"))
         .drop("cell_size", "partner")
-        .repartition(shuffle_tasks(rows.sparkSession), "cell", "tile")
+        .repartition(tasks, "cell", "tile")
         .sortWithinPartitions("cell", "tile", "side")
     )
     return map_batches(tiled, lambda batches: map(compare, _whole_tiles(batches)), schema)

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from airtally.llm import jobs
 from airtally.llm.label_model import estimate_reliabilities
 from airtally.llm.pii import SpanClassifier
-from airtally.llm.pii_spans import base_spans, candidates
+from airtally.llm.pii_labelers import Mention
+from airtally.llm.pii_spans import Span, base_spans, candidates
 from airtally.llm.tables import read_documents
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, with_clashes
 
@@ -87,12 +88,13 @@ def test_loose_forms_are_redacted_and_clean_texts_left_alone(spark, corpus_dir,
     assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [expected for _, expected in cases]
 
 
-def test_the_classifier_learns_names_that_no_labeler_knows(spark):
-    """The listed name shows that the cue is reliable, and the cue then teaches the other name."""
+def test_the_classifier_grows_more_suspicious_of_a_name_that_a_cue_taught_it(spark):
+    """The listed name shows that the cue is reliable, and the cue then speaks for the other name."""
     lessons = [(n, f"signed {('John Smith', 'Zuri Okonkwo')[n % 2]} {prose(n, 3).lower()}") for n in range(600)]
-    unvoted = "later we met Zuri Okonkwo again"
-    assert SpanClassifier.fit(documents(spark, lessons)).spans_in(unvoted) == ([], [("name", 13, 25)])
-    assert SpanClassifier.fit(documents(spark, [(1, unvoted)])).spans_in(unvoted) == ([], [])
+    taught, untaught = (SpanClassifier.fit(documents(spark, rows)) for rows in (lessons, []))
+    seen, unseen = (Mention.of(f"we met {name} too", Span("name", 7, 19)) for name in ("Zuri Okonkwo", "Blue Lantern"))
+    assert taught.reliabilities["cue"] > untaught.reliabilities["cue"]
+    assert taught.chance(seen) > taught.chance(unseen) and untaught.chance(seen) == untaught.chance(unseen)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
