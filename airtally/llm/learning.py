@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtally.llm.tasks import supply_library
+from airtally.llm.tasks import prepare_workers
 
 
 def summed_changes(
@@ -17,7 +17,7 @@ def summed_changes(
     A shard arrives sorted by `order`, so the outcome depends neither on partitioning nor on retried tasks. Only changed
     rows are shuffled, and the caller receives one matrix however many shards there are.
     """
-    supply_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     shared = examples.sparkSession.sparkContext.broadcast(weights)
     names = [f"change{column}" for column in range(weights.shape[1])]
 

@@ -26,11 +26,19 @@ SLICE_BYTES = 2 * 2**20
 # One sequence of values for each column of a schema: a list, a NumPy array or an Arrow array.
 Columns = Sequence[Sequence]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the library, and keep Arrow batches of texts small unless the session already names a limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Let Python workers import this library where it is not installed. A zip from `--py-files` reaches them anyway."""
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
@@ -58,13 +66,14 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +87,7 @@ def with_computed(rows: DataFrame, inputs: Sequence[Column], compute: Callable[.
 
     `compute` gets an Arrow array per input, a slice at a time, and returns a value per row for each new column.
     """
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
