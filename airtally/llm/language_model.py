@@ -99,7 +99,7 @@ def _fit(texts: DataFrame, vocabulary: int, id_type: np.dtype, training: Trainin
     epochs = min(max(round(training.warm_up_tokens * shards / tokens), 1), training.max_warm_up_epochs)
     warm_up = partial(train, rate=training.rate, epochs=epochs, forget_every=25)
     weights = weights + summed_changes(dealt.where("shard = 0"), weights, warm_up)
-    spread = dealt.repartition(max(2 * shards, shuffle_tasks(texts.sparkSession)), "shard")
+    spread = dealt.repartition(min(2 * shards, 16 * shuffle_tasks(texts.sparkSession)), "shard")
     change = AttentionModel(summed_changes(spread, weights, partial(train, rate=training.rate / 3)), training.shape)
     change.embeddings /= shards
     change.layer /= shards

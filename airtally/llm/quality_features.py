@@ -28,6 +28,7 @@ _STATISTICS = len(_BYTE_CLASSES) + 8
 _KNOTS = 12
 _METADATA_BUCKETS = 2**10
 
+# As many as a 16-bit index can name.
 FEATURES = 2**16
 
 _FIRST_METADATA = _STATISTICS * (_KNOTS + 1)

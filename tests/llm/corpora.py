@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "\n\n",
     "One",
     "Two Words",
-    "ÉCOLE École no break\u0085here\x1c\x00end ΟΔΟΣ é ́İ",
+    "ÉCOLE École\u00a0no\u2003break\u0085here\x1c\x00end ΟΔΟΣ e\u0301 \u0301İ",
     "🙂 𝔘nicode 漢字かな it's we'LL <|endoftext|> 12 345",
     "x" * 30_000,
     "\n".join(prose(seed, 12) for seed in range(3000)),

@@ -16,7 +16,7 @@ from airtally.llm.token_ids import packed
 from airtally.sources.frames import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, with_clashes
 
-AWKWARD_CHARACTERS = "aaabetsST' 01²٣\n\t\r\x0b\x1c\x1f\x85\xa0᠎ 　​.!_é́漢🙂"
+AWKWARD_CHARACTERS = "aaabetsST' 01²٣\n\t\r\x0b\x1c\x1f\x85\xa0\u180e\u2028\u3000\u200b.!_é\u0301漢🙂"
 
 
 @pytest.fixture(scope="module")
