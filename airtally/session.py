@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Late readings leave many tiny files. At Spark's 4 MB each, they crowd the large files into a few tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A week of hourly folders is listed sooner directly than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Every micro-batch runs the same plans; these let all streams of the application share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from airtally.sources import files
 
 _ROW_GROUP_BYTES = 32 * 2**20
 _ROWS_PER_WRITER = 500_000
+_FOLDERS_PER_TASK = 4
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -63,11 +64,17 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def in_few_files(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """A batch in only as many partitions as its rows need writers, and their number. It is computed at full width."""
+def in_few_files(rows: DataFrame, folder: Column) -> Iterator[tuple[DataFrame, int]]:
+    """A batch with only as many writers for each value of `folder` as its rows need, and the number of its rows.
+
+    The batch is computed at full width. Where late rows scatter over many folders, several tasks share those.
+    """
     with held(rows):
-        count = rows.count()
-        yield rows.coalesce(max(math.ceil(count / _ROWS_PER_WRITER), 1)), count
+        count, folders = rows.agg(F.count("*"), F.approx_count_distinct(folder)).first()
+        writers = max(math.ceil(count / _ROWS_PER_WRITER), 1)
+        tasks = min(folders // _FOLDERS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+        share = F.pmod(F.hash(*rows.columns), F.lit(writers))
+        yield rows.repartition(tasks, folder, share) if tasks > writers else rows.coalesce(writers), count
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -4,7 +4,7 @@ An upsert only appends, so it costs as much as its rows, leaves other periods al
 the versions. One job may upsert while others compact or expire.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.functions.clock import DAY, Span
+from airtally.functions.clock import DAY, Span, bucket_index
 from airtally.functions.shapes import union_all
 from airtally.operators.versions import VERSION_COUNT, latest, latest_with_count
 from airtally.sources import files, periods, scratch
@@ -79,7 +79,7 @@ class KeyedTable:
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Upsert a stream's batch with only as many writers as its rows need, and `tidy` every so many batches."""
-        with in_few_files(rows) as (gathered, count):
+        with in_few_files(rows, bucket_index(self.layout.time, self.layout.period)) as (gathered, count):
             if count:
                 self.upsert(gathered)
         if (batch_id + 1) % self.tidy_every == 0:
@@ -122,11 +122,13 @@ class KeyedTable:
         """Compact the periods that consist mostly of tiny files. This rewrites at most a megabyte per file saved."""
 
         def fragmented(folders: list[Folder]) -> list[Folder]:
-            sizes = defaultdict(list)
+            counts, sizes = Counter(), Counter()
             for folder in folders:
-                sizes[folder.period].append(files.count_and_bytes(self.spark, folder.path))
-            totals = {period: map(sum, zip(*parts, strict=True)) for period, parts in sizes.items()}
-            due = {period for period, (n, size) in totals.items() if n >= max(_MANY_FILES, size / _TINY_FILE_BYTES)}
+                count, size = files.count_and_bytes(self.spark, folder.path)
+                counts[folder.period] += count
+                # Rewriting a day takes its hours along.
+                sizes.update(dict.fromkeys(folder.period.enclosing, size))
+            due = {period for period in counts if counts[period] >= max(_MANY_FILES, sizes[period] / _TINY_FILE_BYTES)}
             return [folder for folder in folders if folder.period.enclosing & due]
 
         self._compact(fragmented)

@@ -49,7 +49,7 @@ class RecentPoints:
         self.sums: dict[int, Row] = {}
 
     def add(self, points: DataFrame) -> None:
-        with in_few_files(points.withColumn("minute", _minute())) as (filed, count):
+        with in_few_files(points.withColumn("minute", _minute()), F.col("minute")) as (filed, count):
             if not count:
                 return
             changed = Observation()
