@@ -1,6 +1,6 @@
 """Mending a store afterwards: adding readings that were rejected, and taking out temperatures that were wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions import wire
@@ -60,11 +60,17 @@ def withdraw_temperatures(
     nearby = archive.where(F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in bounds)))
     repaired = materialize(_windows_without(nearby, faulty, windowing, rules), "repaired-windows")
     key, ends = list(WINDOW_TABLE.key), periods.moments(repaired, "window_end")
-    stored = repaired.join(store.windows.versions(ranges=ends), key, "left_semi")
-    store.windows.upsert(stored, periods.length_for(repaired, "window_end"))
+    stored = store.windows.read(ranges=ends).select(*key, _affected_values().alias("stored"))
+    outdated = repaired.join(stored, key).where(_affected_values() != F.col("stored"))
+    store.windows.upsert(outdated, periods.length_for(repaired, "window_end"))
     return store.windows.read(ranges=ends).join(repaired.select(*key, "withdrawn_count", "anomalies_before"), key)
 
 
+def _affected_values() -> Column:
+    """What a withdrawal can change in a window. The mean's last digits depend on the order of summation."""
+    return F.struct(F.round("avg_temperature", 10).alias("mean"), "max_temperature", "min_temperature", "anomaly_count")
+
+
 def _withdraw_from_points(store: Store, faulty: DataFrame, days: DataFrame, rules: Rules) -> None:
     """The repair is a revision of the version that it mends: a replay cannot undo it, but a correction replaces it."""
     points = store.readings.read(ranges=days).withColumn("day", utc_day("event_time"))

@@ -89,6 +89,7 @@ def test_a_withdrawal_repairs_points_and_windows_once_and_for_all(spark, tmp_pat
         points = values(store.readings.versions(), "reading_id", "temperature", "is_anomaly", "version_count")
         assert points == [(0, 0.0, 0, 1), (1, 10.0, 0, 1), (2, 40.0, 1, 1), (3, 0.0, 1, 1)]
         assert_same_rows(store.windows.read().where("reading_count = 1"), untouched)
+        assert store.windows.versions().count() == len(untouched) + 4
 
 
 def test_a_withdrawal_brings_back_nothing_that_has_expired(spark, tmp_path, inspections):

@@ -2,7 +2,9 @@
 
 import pytest
 
-from airtally.plans import health, history, reports
+from airtally.functions.clock import MINUTE
+from airtally.plans import health, history, reports, storage
+from airtally.plans.moments import NOW
 from tests.support import NAN, START, at, raw_message, reading, values, write_data_folder
 
 HOURS, DAYS = 3600, 86_400
@@ -21,6 +23,11 @@ def timeline(field: str, points: dict[float, object]) -> list[dict]:
     return [reading(number, seconds, **{field: value}) for number, (seconds, value) in enumerate(points.items())]
 
 
+def in_turn(field: str, *series: float | None) -> list[dict]:
+    """A reading each second."""
+    return timeline(field, dict(enumerate(series)))
+
+
 def test_a_daily_mean_weighs_hours_and_needs_eighteen_of_them(run):
     first = {hour * HOURS: 14.0 for hour in range(17)} | {17 * HOURS + second: 50.0 for second in range(9)}
     second = {DAYS + hour * HOURS: 99.0 for hour in range(17)}
@@ -60,7 +67,7 @@ def test_the_grid_interpolates_only_across_short_gaps(run):
 
 def test_six_equal_values_are_stuck_even_with_gaps_between_them(run):
     series = [1.0] * 5 + [2.0] * 3 + [None, NAN] + [2.0] * 3 + [1.0]
-    stuck = run(health.stuck_values, timeline("humidity", dict(enumerate(series)))).where("field = 'humidity'")
+    stuck = run(health.stuck_values, in_turn("humidity", *series)).where("field = 'humidity'")
     assert values(stuck, "start_time", "end_time", "value", "value_count") == [(at(5), at(12), 2.0, 6)]
 
 
@@ -80,7 +87,7 @@ def test_only_a_calm_reading_ends_an_episode(run):
 
 def test_a_spike_is_more_than_twice_the_median_of_the_five_before(run):
     series = [10.0, 90.0, 11.0, 12.0, 9.0, 22.0, None, 25.0]
-    spikes = run(reports.spike_readings, timeline("pm10", dict(enumerate(series))))
+    spikes = run(reports.spike_readings, in_turn("pm10", *series))
     assert values(spikes) == [("s1", "pm10", at(7), 25.0, 12.0)]
 
 
@@ -117,3 +124,93 @@ def test_replays_resends_and_conflicts_are_counted_apart(run):
 def test_an_envelope_keeps_the_earliest_of_equal_extremes(run):
     envelope = run(history.chart_envelope, timeline("pm2_5", {1: 5.0, 2: 9.0, 3: 2.0, 4: 9.0, 5: NAN}))
     assert values(envelope) == [("s1", at(0), at(1), 5.0, at(4), 9.0, at(3), 2.0, at(2), 9.0)]
+
+
+def test_bands_begin_at_their_bound_and_labels_leave_gaps(run):
+    rows = in_turn("aqi", None, 50.0, 50.5, 150.0, NAN)
+    bands = run(reports.threshold_band_counts, rows).where("field = 'aqi'")
+    assert values(bands, "band", "share") == [("green", 0.25), ("red", 0.25), ("yellow", 0.5)]
+    labels = run(reports.aqi_category_shares, rows)
+    assert values(labels, "label", "share") == [("Bun", 0.4), ("Nesănătos", 0.2), (None, 0.4)]
+
+
+def test_a_sensor_that_moves_counts_once_in_the_totals(run):
+    report = run(reports.daily_location_report, [reading(0, 0), reading(1, 1, location="south", temperature=40.0)])
+    overall = report.where("location IS NULL")
+    assert values(overall, "level", "sensor_count", "anomaly_count", "avg_temperature") == [
+        ("all", 1, 1, 30.0),
+        ("day", 1, 1, 30.0),
+    ]
+
+
+def test_equally_bad_locations_are_ranked_by_name(run):
+    rows = [reading(n, n, location=place, aqi=aqi) for n, (place, aqi) in enumerate({"b": 9, "C": 9, "a": 1}.items())]
+    assert values(run(reports.worst_locations_daily, rows), "position", "location") == [(1, "C"), (2, "b"), (3, "a")]
+
+
+def test_an_hour_of_the_day_pools_all_days(run):
+    profile = run(reports.hour_of_day_profile, timeline("pm10", {0: 1.0, 9: 1.0, DAYS: 1.0, 2 * DAYS: 9.0}))
+    assert values(profile.where("field = 'pm10'")) == [("north", "pm10", 0, 4, 3.0, 1.0, 4.0)]
+
+
+def test_a_correlation_needs_both_metrics_to_vary(run):
+    rows = [reading(n, n, temperature=a, humidity=b) for n, (a, b) in enumerate([(1, 1), (2, 3), (3, 2), (9, None)])]
+    pairs = run(reports.metric_correlations, rows).where("field_a = 'temperature' AND field_b IN ('aqi', 'humidity')")
+    assert values(pairs, "pair_count", "correlation") == [(3, pytest.approx(0.5)), (4, None)]
+
+
+def test_map_cells_round_down_and_skip_a_receiver_without_a_fix(run):
+    rows = [reading(0, 0, latitude=-0.1, longitude=0.25), reading(1, 1, latitude=0.0, longitude=0.0)]
+    assert values(run(reports.aqi_grid_map, rows), "cell_row", "cell_col") == [(-1, 1)]
+
+
+def test_rules_are_strict_and_a_missing_value_breaks_none(run):
+    rows = [*in_turn("temperature", 38.0, None, NAN), reading(3, 3, temperature=39.0, aqi=151.0)]
+    flags = values(run(reports.flag_anomalies, rows), "reading_id", "is_anomaly", "breaches")
+    assert flags == [(0, False, ""), (1, None, ""), (2, True, "hot"), (3, True, "hot,aqi")]
+    broken = run(reports.anomaly_rule_breakdown, rows).where("breach_count > 0")
+    assert values(broken, "rule", "tested_count", "breach_count", "sole_count") == [("aqi", 4, 1, 0), ("hot", 3, 2, 1)]
+
+
+def test_stored_zeros_drag_a_mean_down(run):
+    quality = run(health.sensor_data_quality, in_turn("humidity", 40.0, 110.0, None, NAN)).where("field = 'humidity'")
+    assert values(quality) == [("s1", "humidity", 4, 1, 1, 1, 75.0, 50.0)]
+
+
+def test_an_index_is_audited_against_its_particulates(run):
+    audit = run(health.aqi_audit, in_turn("aqi", 75.04, 75.1, None))
+    assert values(audit, "aqi", "expected_aqi", "problem") == [(75.1, 75.0, "differs"), (None, 75.0, "missing")]
+
+
+def test_a_longer_allowance_loses_fewer_windows(run):
+    sweep = run(health.watermark_delay_sweep, [reading(0, 160), reading(1, 10, arrived_at=at(200))])
+    losses = values(sweep, "delay_seconds", "missed_one", "missed_both")
+    assert losses == [(0, 0, 1), (30, 0, 1), (120, 1, 0), (600, 0, 0), (3600, 0, 0)]
+
+
+def test_senders_are_compared_with_the_catalog(run):
+    rows = [reading(0, 0), reading(1, 0, sensor_id="s2", arrived_at=NOW - 5 * MINUTE), reading(2, 0, sensor_id="s4")]
+    fleet = run(health.fleet_status, rows, sensor_catalog=[{"sensor_id": f"s{n}"} for n in (1, 2, 3)])
+    statuses = [status for _, status in values(fleet, "sensor_id", "status")]
+    assert statuses == ["silent", "active", "never_seen", "unlisted"]
+
+
+def test_series_are_counted_without_their_repeats(run):
+    counts = run(history.series_counts, [reading(0, 0), reading(1, 0), reading(2, 5), reading(3, 5, location="")])
+    assert values(counts) == [("s1", "north", 2, at(0), at(5), 3), ("s1", "unknown", 1, at(5), at(5), 3)]
+
+
+def test_a_corrected_value_is_neither_the_last_known_nor_a_zero(run):
+    rows = [*in_turn("pm10", 4.0, 8.0), reading(2, 1, pm10=None)]
+    assert values(run(history.last_known_values, rows).where("field = 'pm10'"), "time", "value") == [(at(0), 4.0)]
+    assert values(run(history.location_series, rows), "time", "pm10", "reading_count") == [(at(30), 4.0, 2)]
+
+
+def test_hourly_means_include_stored_zeros(run):
+    hours = run(storage.downsample_history, in_turn("pm10", 4.0, None))
+    assert values(hours, "time", "pm10", "point_count") == [(at(HOURS), 2.0, 2)]
+
+
+def test_the_trailing_day_excludes_its_start(run):
+    days = run(history.rolling_day_particulates, timeline("pm2_5", {0: 9.0, 1: 3.0, DAYS: 1.0}))
+    assert values(days, "event_time", "mean_24h", "max_24h") == [(at(0), 9, 9), (at(1), 6, 9), (at(DAYS), 2, 3)]
