@@ -51,7 +51,7 @@ class QualityModel:
         """Learn from `labels`, a `doc_id` and a `label` of 0 or 1.
 
         Null labels, null ids and labels without a document are ignored, and several labels of one id are averaged.
-        With no labels at all, every text scores 0.5.
+        An id gives one example however many rows have it. With no labels at all, every text scores 0.5.
         """
         training = training or Training()
         examples = materialize(_examples(docs, labels, metadata, training), "quality-examples")
@@ -97,7 +97,8 @@ def _examples(docs: DataFrame, labels: DataFrame, metadata: Sequence[Column], tr
         return [[part.tobytes() for part in parts] for parts in zip(*examples, strict=True)]
 
     featured = with_computed(sample, [F.col("text"), F.col("metadata")], features, "indices binary, values binary")
-    return featured.select("doc_id", "label", "indices", "values")
+    one_each = featured.groupBy("doc_id", "label").agg(F.min(F.struct("indices", "values")).alias("features"))
+    return one_each.select("doc_id", "label", "features.*")
 
 
 def _descend(training: Training, weights: np.ndarray, shard: pa.Table) -> None:

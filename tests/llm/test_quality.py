@@ -75,3 +75,12 @@ def test_nothing_to_learn_from_gives_even_odds(spark):
     model = QualityModel.fit(documents(spark, []), labels(spark, [(1, 1)]))
     assert [row.score for row in model.score(documents(spark, [(1, "text")])).collect()] == [0.5]
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_repeats_of_a_labelled_row_do_not_enlarge_the_sample(spark):
+    rows, marks = [(1, "a calm and clear sentence"), (2, "$$$ !!! $$$")], labels(spark, [(1, 1), (2, 0)])
+    once, repeated = (
+        QualityModel.fit(small_table(spark, docs, "doc_id long, text string"), marks, training=Training(epochs=1))
+        for docs in (rows, rows + rows[:1] * 500)
+    )
+    assert np.array_equal(once.weights, repeated.weights)
