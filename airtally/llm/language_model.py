@@ -18,7 +18,7 @@ from airtally.llm.tasks import Columns, map_batches, slices
 from airtally.llm.token_ids import ID_TYPE
 from airtally.llm.word_counts import LOOKUP_COLUMNS, WordCounts, look_up
 from airtally.llm.words import WORD_SLICE_BYTES, Words
-from airtally.operators.skew import shuffle_tasks
+from airtally.operators.skew import BusyKeys, shuffle_tasks
 from airtally.sources.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords, training:
     id_type, shape = np.min_scalar_type(subwords.size), training.shape
     counts = WordCounts.of(docs.where(~held_out), training.max_frequent_words)
     texts = materialize(_tokenized(docs, held_out, subwords, counts, id_type), "subwords")
-    weights = _fit(texts.where("NOT held_out").select("doc_id", "ids", "n_ids"), subwords.size, id_type, training)
+    weights = _fit(texts.where("NOT held_out"), subwords.size, id_type, training)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -69,6 +69,16 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords, training:
     )
 
 
+def dealt_to_shards(texts: DataFrame, shards: int) -> DataFrame:
+    """Each text's `ids`, its `shard` and its `order` there, drawn from its id and content.
+
+    The repeats of a busy id, or of a missing one, would all fall in one shard, so their unique `row` is drawn from too.
+    """
+    is_busy = BusyKeys.of(texts, ["doc_id"]).test
+    order = F.xxhash64("doc_id", "ids", F.col("row") if is_busy is None else F.when(is_busy, F.col("row")))
+    return texts.select("ids", order.alias("order"), F.pmod(order, F.lit(shards)).alias("shard"))
+
+
 def _tokenized(
     docs: DataFrame, held_out: Column, subwords: Subwords, counts: WordCounts, id_type: np.dtype
 ) -> DataFrame:
@@ -93,8 +103,7 @@ def _fit(texts: DataFrame, vocabulary: int, id_type: np.dtype, training: Trainin
     if not tokens:
         return weights
     shards = math.ceil(tokens / training.shard_tokens)
-    order = F.xxhash64("doc_id", "ids")
-    dealt = texts.select("ids", order.alias("order"), F.pmod(order, F.lit(shards)).alias("shard"))
+    dealt = dealt_to_shards(texts, shards)
     train = partial(_train_shard, training.shape, id_type)
     epochs = min(max(round(training.warm_up_tokens * shards / tokens), 1), training.max_warm_up_epochs)
     warm_up = partial(train, rate=training.rate, epochs=epochs, forget_every=25)

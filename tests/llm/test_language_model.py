@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm import jobs
 from airtally.llm.attention import Architecture, AttentionModel, Windows
-from airtally.llm.language_model import Training, score_texts
+from airtally.llm.language_model import Training, dealt_to_shards, score_texts
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, with_clashes
 
 SHAPE = Architecture(width=4, window=6, stride=4)
@@ -117,3 +117,11 @@ def test_without_training_rows_every_subword_is_equally_likely(spark, subwords):
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
     assert row.score == pytest.approx(-3 * math.log10(subwords.size + 1))
     assert score_texts(documents(spark, []), F.lit(False), subwords).collect() == []
+
+
+@pytest.mark.parametrize("repeated_id", [0, None])
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_all_shards(spark, repeated_id):
+    doc_id = F.when(F.col("id") % 3 == 0, F.lit(repeated_id)).otherwise(F.col("id"))
+    texts = spark.range(180_000).select(F.col("id").alias("row"), doc_id.alias("doc_id"), F.lit(b"ab").alias("ids"))
+    sizes = dict(dealt_to_shards(texts, 30).groupBy("shard").count().collect())
+    assert sum(sizes.values()) == 180_000 and max(sizes.values()) < 6_600
