@@ -1,8 +1,8 @@
-"""Near duplicates among embeddings, screened by randomly rotated binary codes (Gao and Long, "RaBitQ", SIGMOD 2024).
+"""Near duplicates among embeddings, screened by the randomly rotated binary codes of `vector_codes`.
 
-A unit vector's code is the signs of its rotated coordinates, and its correction factor is its inner product with that
-code. The code's product with another vector, divided by the factor, estimates their cosine without bias. Only pairs
-whose confidence bound reaches the threshold are recomputed exactly.
+The search runs twice. First only the sketches meet, and mark the vectors of each pair whose confidence bound reaches
+the threshold. Whole vectors then follow to just the cells in which they were marked, where those pairs are recomputed
+exactly. A vector without a near neighbour is therefore never copied, and no list of pairs is ever stored.
 
 So that a large label costs less than the square of its size, its vectors meet only in cells: in each of several bands,
 those on the same sides of a few random planes. There are enough bands to miss a link less than once in a billion.
@@ -11,7 +11,6 @@ those on the same sides of a few random planes. There are enough bands to miss a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from airtally.llm.components import contract, with_components
 from airtally.llm.joins import join_salted
 from airtally.llm.tasks import Columns, with_computed
 from airtally.llm.tiles import Tiles, map_tiles
+from airtally.llm.vector_codes import SKETCH_COLUMNS, Quantiser, Sketches
 from airtally.sources.scratch import materialize
 
 _MAX_BAND_BITS = 30
@@ -32,9 +32,8 @@ _STRIP_ROWS = 128
 class Search:
     """What counts as a link, and how sure the screening must be.
 
-    `deviations` is the width of the confidence bound in standard deviations; at 8 it cannot fail in up to 65
-    dimensions, and fails less than once in 10^14 beyond. `band_miss` is the chance that a link at the threshold shares
-    no cell. `block_rows` sizes the work of a task.
+    `deviations` is the width of the confidence bound in standard deviations; at 8 it fails less than once in 10^13.
+    `band_miss` is the chance that a link at the threshold shares no cell. `block_rows` sizes the work of a task.
     """
 
     threshold: float = 0.98
@@ -56,75 +55,70 @@ class Search:
         ]
         return min(layouts, key=lambda layout: layout[0] * math.ceil(vectors / 2 ** layout[1] / self.block_rows))
 
-    def rotated(self, units: np.ndarray) -> np.ndarray:
-        return units @ _rotation(units.shape[1], self.seed)
-
-    def quantise(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed codes of unit vectors, and their correction factors."""
-        rotated = self.rotated(units)
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(units.shape[1])
-
-    def margins(self, factors: np.ndarray, dimensions: int) -> np.ndarray:
-        """How far below the truth each code's estimate may lie for a pair that links, rounding included."""
-        spread = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - self.threshold**2)) / factors
-        return spread * self.deviations / math.sqrt(max(dimensions - 1, 1)) + 1e-4
-
     def encode(self, embeddings: pa.Array, group_sizes: pa.Array) -> Columns:
-        """Each vector's code, its factor and its cell in each band."""
+        """Each vector's sketch, and its cell in each band."""
         shapes = np.stack([embeddings.value_lengths().to_numpy(), group_sizes.to_numpy()], axis=1)
         encoded = [None] * len(embeddings)
-        for shape in np.unique(shapes, axis=0):
-            places = np.flatnonzero((shapes == shape).all(axis=1))
-            units, (bands, bits) = _units(embeddings.take(places)), self.bands(shape[1])
-            planes = np.random.default_rng([self.seed, 1]).standard_normal((shape[0], bands * bits))
+        for dimensions, group_size in np.unique(shapes, axis=0).tolist():
+            places = np.flatnonzero((shapes == (dimensions, group_size)).all(axis=1))
+            units, (bands, bits) = _units(embeddings.take(places)), self.bands(group_size)
+            planes = np.random.default_rng([self.seed, 1]).standard_normal((dimensions, bands * bits))
             cells = (units @ planes > 0).reshape(len(units), bands, bits) @ 2 ** np.arange(bits)
-            for place, code, factor, own in zip(places, *self.quantise(units), cells.tolist(), strict=True):
-                encoded[place] = code.tobytes(), factor, own
+            sketches = Quantiser(dimensions, self.seed).sketch(units)
+            for place, code, factor, levels, step, own in zip(places, *sketches, cells.tolist(), strict=True):
+                encoded[place] = code.tobytes(), factor, levels.tobytes(), step, own
         return list(zip(*encoded, strict=True))
 
+    def screen(self, tiles: Tiles) -> Columns:
+        """The `node` and `band` of each sketch that may link with another in these tiles."""
+        marked = np.zeros(len(tiles.rows), bool)
+        for start, tile, left_stop, right_start in tiles.with_pairs():
+            for left, right, possible in self._candidates(tile, left_stop, right_start):
+                marked[start + left[possible.any(axis=1)]] = marked[start + right[possible.any(axis=0)]] = True
+        return tiles.rows.select(["node", "band"]).filter(marked).columns
+
     def compare(self, tiles: Tiles) -> Columns:
         """Each linked vector with its number of links in these tiles and the smallest vector that they lead to."""
         nodes = tiles.rows["node"].to_numpy()
         copies, links = tiles.rows["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
         forests = [np.empty((2, 0), np.int64)]
-        for bounds in zip(tiles.starts, tiles.left_stops, tiles.right_starts, tiles.stops, strict=True):
-            for left, right in self._links(tiles.rows, *bounds):
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                forests.append(np.stack(contract(nodes[left], nodes[right])))
+        for left, right in self._links(tiles):
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            forests.append(np.stack(contract(nodes[left], nodes[right])))
         parents = dict(zip(*(ends.tolist() for ends in contract(*np.hstack(forests))), strict=True))
         linked = nodes[links > 0].tolist()
         return linked, links[links > 0], [parents.get(node) for node in linked]
 
-    def _links(
-        self, rows: pa.RecordBatch, start: int, left_stop: int, right_start: int, stop: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of a tile's linked pairs, a strip at a time. A pair counts in the first band that it shares."""
-        if stop - start < 2 or right_start == stop:
-            return
-        tile, offset = rows[start:stop], right_start - start
-        units, factors = _units(tile["embedding"]), tile["factor"].to_numpy()
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-        earlier_cells = _matrix(tile["cells"])[:, : tile["band"][0].as_py()]
-        queries = self.rotated(units[offset:]).astype(np.float32)
-        floors = self.threshold - self.margins(factors, units.shape[1])
-        for first in range(0, left_stop - start, _STRIP_ROWS):
-            strip = np.arange(first, min(first + _STRIP_ROWS, left_stop - start))
-            possible = estimate_cosines(codes[strip], factors[strip], queries) >= floors[strip, None]
+    def _links(self, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of the candidate pairs whose exact cosine reaches the threshold, a strip at a time."""
+        for start, tile, left_stop, right_start in tiles.with_pairs():
+            units = _units(tile["embedding"])
+            for left, right, possible in self._candidates(tile, left_stop, right_start):
+                down, across = np.nonzero(possible & (units[left] @ units[right].T >= self.threshold))
+                yield start + left[down], start + right[across]
+
+    def _candidates(self, tile: pa.RecordBatch, left_stop: int, right_start: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Strip by strip: some left places, some right places, and which of their pairs the bounds leave open.
+
+        A pair counts only in the first band that it shares.
+        """
+        quantiser, sketches = Quantiser(tile["dimensions"][0].as_py(), self.seed), Sketches.read(tile)
+        codes, queries = quantiser.corrected_codes(sketches), quantiser.rounded(sketches)
+        floors = self.threshold - quantiser.margins(sketches, self.threshold, self.deviations)
+        earlier_cells = _matrix(tile["earlier_cells"])
+        for first in range(0, left_stop, _STRIP_ROWS):
+            strip, offset = np.arange(first, min(first + _STRIP_ROWS, left_stop)), max(first, right_start)
+            possible = codes[strip] @ queries[offset:].T >= floors[strip, None]
             possible &= strip[:, None] < np.arange(offset, len(tile))
             down, across = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
             left, right, possible = strip[down], across + offset, possible[np.ix_(down, across)]
             for cells in earlier_cells.T:
+                if not possible.any():
+                    break
                 possible &= cells[left, None] != cells[right]
-            down, across = np.nonzero(possible & (units[left] @ units[right].T >= self.threshold))
-            yield start + left[down], start + right[across]
-
-
-def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
-    """Unbiased estimates of the cosine of each coded vector with each rotated unit vector."""
-    dimensions = rotated.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dimensions).astype(np.float32) * 2 - 1
-    return (signs / (factors[:, None] * math.sqrt(dimensions))).astype(rotated.dtype) @ rotated.T
+            if possible.any():
+                yield left, right, possible
 
 
 def near_vector_groups(vectors: DataFrame, search: Search | None = None) -> DataFrame:
@@ -141,10 +135,7 @@ def near_vector_groups(vectors: DataFrame, search: Search | None = None) -> Data
     keyed = _keyed(vectors)
     usable, unusable = keyed.where(F.isnotnull("digest")), keyed.where(F.isnull("digest")).select("vec_id")
     coded = materialize(_coded(usable, search), "codes")
-    placed = coded.select("*", F.posexplode("cells").alias("band", "bucket"))
-    placed = placed.withColumn("cell", F.concat_ws(":", "band", "bucket", "group")).drop("bucket", "group", "digest")
-    found = map_tiles(placed, search.block_rows, search.compare, "node long, links long, parent long")
-    found = materialize(found, "links")
+    found = materialize(_linked(coded, search), "links")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = coded.select("digest", "node", "copies").join(degrees, "node", "left")
     groups = materialize(with_components(nodes, found.where(F.isnotnull("parent")).drop("links")), "near-vectors")
@@ -160,8 +151,10 @@ def near_vector_groups(vectors: DataFrame, search: Search | None = None) -> Data
 
 def _keyed(vectors: DataFrame) -> DataFrame:
     """Each vector with its `group` of comparable ones, and a 128-bit `digest` that is null if it cannot link."""
-    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
+    # The search gives null, not false, if a component is null.
+    all_numbers = ~F.array_contains("embedding", F.lit(math.nan).cast("float"))
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    usable = F.isnotnull("vec_id") & F.isnotnull("label") & all_numbers & (largest > 0) & (largest < math.inf)
     group = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))
     digest = F.struct(F.xxhash64(group, "embedding").alias("high"), F.xxhash64("embedding", group).alias("low"))
     return vectors.select("vec_id", "embedding", group.alias("group"), F.when(usable, digest).alias("digest"))
@@ -177,8 +170,30 @@ def _coded(keyed: DataFrame, search: Search) -> DataFrame:
     sizes = materialize(distinct.groupBy("group").agg(F.count("*").alias("group_size")), "label-sizes")
     sized = join_salted(distinct, sizes, "group", "group_size", "node", "inner")
     inputs = [F.col("embedding"), F.col("group_size")]
-    coded = with_computed(sized, inputs, search.encode, "code binary, factor double, cells array<int>")
-    return coded.drop("group_size")
+    coded = with_computed(sized, inputs, search.encode, f"{SKETCH_COLUMNS}, cells array<int>")
+    return coded.withColumn("dimensions", F.size("embedding")).drop("group_size")
+
+
+def _linked(coded: DataFrame, search: Search) -> DataFrame:
+    """Partial counts of each `node`'s `links`, and `parent`s that connect what the links do."""
+    marks = map_tiles(_placed(coded), search.block_rows, search.screen, "node long, band int")
+    marked = materialize(marks.groupBy("node").agg(F.collect_set("band").alias("marked_in")), "marked-vectors")
+    suspects = _placed(coded.join(marked, "node"), "embedding", "copies", "marked_in")
+    suspects = suspects.where(F.array_contains("marked_in", F.col("band"))).drop("marked_in")
+    return map_tiles(suspects, search.block_rows, search.compare, "node long, links long, parent long")
+
+
+def _placed(coded: DataFrame, *carried: str) -> DataFrame:
+    """A row for each sketch in each `band`, with its `cell` there and those that it had in the bands before."""
+    return coded.select("*", F.posexplode("cells").alias("band", "bucket")).select(
+        "node",
+        "band",
+        F.concat_ws(":", "band", "bucket", "group").alias("cell"),
+        F.slice("cells", 1, F.col("band")).alias("earlier_cells"),
+        "dimensions",
+        *Sketches._fields,
+        *carried,
+    )
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -190,10 +205,3 @@ def _units(embeddings: pa.Array) -> np.ndarray:
     vectors = _matrix(embeddings).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-@lru_cache(maxsize=4)
-def _rotation(dimensions: int, seed: int) -> np.ndarray:
-    """A uniformly drawn orthogonal matrix, the same in every task."""
-    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
-    return basis * np.sign(np.diag(triangle))

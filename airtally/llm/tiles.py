@@ -34,6 +34,14 @@ class Tiles:
     right_starts: np.ndarray
     stops: np.ndarray
 
+    def with_pairs(self) -> Iterator[tuple[int, pa.RecordBatch, int, int]]:
+        """Each tile in which rows meet: its start, its rows, and its left stop and right start among those."""
+        for start, left_stop, right_start, stop in zip(
+            self.starts, self.left_stops, self.right_starts, self.stops, strict=True
+        ):
+            if start < left_stop and max(start + 1, right_start) < stop:
+                yield start, self.rows[start:stop], left_stop - start, right_start - start
+
 
 def map_tiles(
     rows: DataFrame, block_rows: int, compare: Callable[[Tiles], Columns], schema: str, max_growth: int = 1

@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from airtally.llm import jobs
-from airtally.llm.embedding_dedup import Search, estimate_cosines, near_vector_groups
+from airtally.llm import embedding_dedup, jobs
+from airtally.llm.embedding_dedup import Search, near_vector_groups
+from airtally.llm.tiles import map_tiles
+from airtally.llm.vector_codes import Quantiser
 from airtally.sources.frames import small_table
 from tests.llm.corpora import ordered, smallest_reachable, with_clashes
 
@@ -43,14 +45,42 @@ def test_estimates_are_unbiased_and_within_their_margins():
     first, other = np.eye(2, 128)
     pair = np.stack([first, 0.98 * first + math.sqrt(1 - 0.98**2) * other])
     errors, margins = [], []
-    for search in (Search(seed=seed) for seed in range(150)):
-        codes, factors = search.quantise(pair[:1])
-        errors.append(estimate_cosines(codes, factors, search.rotated(pair[1:]))[0, 0] - 0.98)
-        margins.append(search.margins(factors, 128)[0])
+    for quantiser in (Quantiser(128, seed) for seed in range(150)):
+        sketches = quantiser.sketch(pair)
+        errors.append(quantiser.corrected_codes(sketches)[0] @ quantiser.rounded(sketches)[1] - 0.98)
+        margins.append(quantiser.margins(sketches, 0.98, Search().deviations)[0])
     assert abs(np.mean(errors)) < 0.004
     assert (np.abs(errors) < margins).all() and max(margins) < 0.15
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 17, 64, 385])
+def test_the_bound_leaves_every_pair_at_the_threshold_open(dimensions):
+    first, other = map(unit, np.random.default_rng(3).standard_normal((2, 20_000, dimensions)))
+    other = unit(other - first * (first * other).sum(axis=1, keepdims=True))
+    quantiser = Quantiser(dimensions, seed=7)
+    sketches = quantiser.sketch(np.vstack([first, 0.98 * first + math.sqrt(1 - 0.98**2) * other]))
+    estimates = (quantiser.corrected_codes(sketches) * np.roll(quantiser.rounded(sketches), 20_000, axis=0)).sum(axis=1)
+    assert (estimates + quantiser.margins(sketches, 0.98, Search().deviations) >= 0.98).all()
+    assert sketches.code[0].nbytes + sketches.levels[0].nbytes == math.ceil(dimensions / 8) + math.ceil(dimensions / 2)
+
+
+def test_whole_vectors_travel_only_to_the_first_cell_shared_with_a_neighbour(spark, monkeypatch):
+    vectors, travelled = np.random.default_rng(2).standard_normal((600, 128)), []
+    vectors[:10] = vectors[10:20] + 0.1 * vectors[:10]
+
+    def watched(rows, *settings):
+        if "embedding" in rows.columns:
+            travelled.extend(row.node for row in rows.select("node").collect())
+        return map_tiles(rows, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", watched)
+    rows = small_table(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    search = Search(block_rows=12)
+    assert search.bands(600)[0] > 10
+    assert near_vector_groups(rows, search).where("n_links = 1").count() == 20
+    assert sorted(travelled) == list(range(20))
+
+
 def test_bands_keep_the_copies_of_a_huge_label_few():
     bands, bits = Search().bands(10**10)
     assert bands < 120 and 10**10 / 2**bits <= 2048
