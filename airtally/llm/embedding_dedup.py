@@ -26,6 +26,8 @@ from airtally.sources.scratch import materialize
 
 _MAX_BAND_BITS = 30
 _STRIP_ROWS = 128
+# Marked vectors are dense in links, which cost far more than rejected pairs, so their blocks start smaller.
+_EXACT_BLOCK_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -180,7 +182,8 @@ def _linked(coded: DataFrame, search: Search) -> DataFrame:
     marked = materialize(marks.groupBy("node").agg(F.collect_set("band").alias("marked_in")), "marked-vectors")
     suspects = _placed(coded.join(marked, "node"), "embedding", "copies", "marked_in")
     suspects = suspects.where(F.array_contains("marked_in", F.col("band"))).drop("marked_in")
-    return map_tiles(suspects, search.block_rows, search.compare, "node long, links long, parent long")
+    block_rows = math.ceil(search.block_rows / _EXACT_BLOCK_GROWTH)
+    return map_tiles(suspects, block_rows, search.compare, "node long, links long, parent long", _EXACT_BLOCK_GROWTH)
 
 
 def _placed(coded: DataFrame, *carried: str) -> DataFrame:
