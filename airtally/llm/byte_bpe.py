@@ -25,6 +25,17 @@ from airtally.llm.token_ids import ID_TYPE, packed
 # Contractions, then runs of letters, of digits and of other signs with an optional space before, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16. tiktoken splits by that version and takes them for signs.
+_RECENT_CODE_POINTS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 "
+    "16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 "
+    "1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 "
+    "1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_RECENT = "[" + regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 40
 
@@ -47,14 +58,22 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        split, resolve = self._pattern.findall, self._resolved.__getitem__
-        return [b"".join(map(resolve, split(text.decode(errors="replace")))) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts.view(pa.string()), _RECENT)
+        splits = map(self._split, texts.to_pylist(), has_recent.to_pylist())
+        return [b"".join(map(self._resolved.__getitem__, pre_tokens)) for pre_tokens in splits]
 
     def decode(self, encoded: list[bytes]) -> pa.Array:
         ids = np.minimum(np.frombuffer(b"".join(encoded), ID_TYPE), len(self._tokens) - 1)
         offsets = np.cumsum([0, *map(len, encoded)]) // ID_TYPE.itemsize
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), b"")
 
+    def _split(self, encoded: bytes, has_recent: bool) -> list[str]:
+        text = encoded.decode(errors="replace")
+        if not has_recent:
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(regex.sub(_RECENT, _NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add `ids` and `n_tokens` for each whole text, and with `verify` also the bytes `decoded` from the ids again.

@@ -1,10 +1,12 @@
 """Byte-pair encoding against the tiktoken library, and its round trip."""
 
 import base64
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +57,14 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library, text):
     assert vocabulary.encode(pa.array([text.encode()])) == [packed(library(text))]
 
 
+def test_every_code_point_splits_as_in_the_library(vocabulary, library):
+    """A contraction stays whole after a letter or digit, but loses its apostrophe to a sign."""
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["'s".join(characters[start : start + 50]) + "'s" for start in range(0, len(characters), 50)]
+    found = vocabulary.encode(pa.array(texts, pa.binary()))
+    assert [ascii(text) for text, ids in zip(texts, found, strict=True) if ids != packed(library(text))] == []
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     rows = [*enumerate(ODD_TEXTS), (4, "One"), (None, "no id")]
     encoded = byte_bpe.encode(with_clashes(documents(spark, rows)), vocabulary)
