@@ -1,20 +1,27 @@
 """Subword ids from a ready-made `tokenizers` file, computed once per distinct word."""
 
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from airtally.llm.token_ids import ID_TYPE, packed
-from airtally.llm.words import Words
+from airtally.llm.words import Words, rows_in
 
 _WORDS_PER_CALL = 256
 _REMEMBERED_BYTES = 12 * 2**20
 # A word that texts hardly ever hold. Its id shows where one word ends and the next begins.
 _DIVIDER = b"\x01"
 
+# The letters of Latin-1, and the signs that usually close a word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+
 
 class Subwords:
     """A tokenizer that drops white space, so that a text's ids are those of its words in a row."""
@@ -29,18 +36,36 @@ class Subwords:
         probe = b" Two  words\n\tand more. "
         if self._ids(probe) != [token for word in probe.split() for token in self._ids(word)]:
             raise ValueError(f"the tokenizer in {path} gives ids to white space")
+        self._plain = _PlainWords(self._tokenizer) if _PlainWords.suits(self._tokenizer) else None
 
     def encode(self, words: Words) -> pa.Array:
         """Each text's ids, as a binary of little-endian unsigned 32-bit integers."""
-        rows = words.rows_in(self._known_words)
-        new_words = words.distinct.filter(rows < 0)
+        if self._plain:
+            stems, mark_ids = self._plain.parts(words.distinct)
+            ids = pc.binary_join_element_wise(self._looked_up(stems), mark_ids, b"")
+        else:
+            ids = self._looked_up(words.distinct)
+        return pc.binary_join(words.listed(ids), b"")
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Only the words that this worker does not remember are tokenized."""
+        coded = words.dictionary_encode()
+        rows = rows_in(self._known_words, coded.dictionary)
+        new_words = coded.dictionary.filter(rows < 0)
         rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
-        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
+        ids = pa.concat_arrays([self._known_ids, self._tokenized(new_words)])
         # The frequent words are among the first that a worker meets.
         if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return pc.binary_join(words.listed(ids.take(rows)), b"")
+        return ids.take(rows[coded.indices])
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        if not self._plain:
+            return _in_calls(self._encode_each, words)
+        is_stem = self._plain.are_stems(words)
+        stems, others = words.filter(is_stem), words.filter(~is_stem)
+        ids = pa.concat_arrays([_in_calls(self._plain.encode, stems), _in_calls(self._encode_each, others)])
+        return ids.take(np.where(is_stem, is_stem.cumsum(), len(stems) + (~is_stem).cumsum()) - 1)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
         """One call serves many words, unless one of them holds the divider itself."""
@@ -50,8 +75,79 @@ class Subwords:
         if cuts is None or len(cuts) != len(words) - 1:
             return pa.array([packed(self._ids(word)) for word in listed], pa.binary())
         own = np.delete(ids, cuts)
-        offsets = np.concatenate([[0], cuts - np.arange(len(cuts)), [len(own)]]).astype(np.int32) * ID_TYPE.itemsize
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(own)])
+        return _cut_at(own, np.append(cuts - np.arange(len(cuts)), len(own)))
 
     def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+        return _ids_by(self._tokenizer, text.decode(errors="replace"))
+
+
+class _PlainWords:
+    """A short way for most words of prose: a stem of `_LETTERS`, and perhaps one of `_MARKS`.
+
+    Normalising and splitting such a word costs the tokenizer more than merging it, yet only respells each letter. So
+    stems are respelt here and handed straight to its model, and all forms of one stem are tokenized together.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {ord(letter): "".join(part for part, _ in split(normalise(letter))) for letter in _LETTERS}
+        self._spellings[ord(" ")] = " "
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+        self._mark_ids = pa.array([packed(_ids_by(tokenizer, mark)) for mark in (*_MARKS, "")], pa.binary())
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether the tokenizer shows the ends of words, ignores case, keeps letters together and splits marks off."""
+        if not getattr(tokenizer.model, "end_of_word_suffix", None):
+            return False
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return False
+        if any(set(token.content) <= {*_LETTERS, *_MARKS} for token in tokenizer.get_added_tokens_decoder().values()):
+            return False
+        plain = cls(tokenizer)
+        return all(
+            _ids_by(tokenizer, stem + mark) == plain._merged(stem.encode().lower()) + _ids_by(tokenizer, mark)
+            and plain._ends_word[plain._merged(stem.encode())].sum() == 1
+            for stem in (*_LETTERS, _LETTERS)
+            for mark in (*_MARKS, "")
+        )
+
+    def parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each plain word's stem, with A to Z lower-cased, and the ids of its mark. Any other word stays whole."""
+        texts = words.view(pa.string())
+        is_plain = pc.match_substring_regex(texts, f"^[{_LETTERS}]+[{_MARKS}]?$")
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(pc.ascii_lower(texts), _MARKS), texts).view(pa.binary())
+        marks = pc.index_in(pc.binary_slice(words, -1), pa.array(_MARKS, pa.binary()))
+        is_shortened = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        return stems, self._mark_ids.take(pc.if_else(is_shortened, marks, len(_MARKS)))
+
+    @staticmethod
+    def are_stems(words: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(words.view(pa.string()), f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+
+    def encode(self, stems: pa.Array) -> pa.Array:
+        ids = np.array(self._merged(b" ".join(stems.to_numpy(zero_copy_only=False))), ID_TYPE)
+        return _cut_at(ids, np.flatnonzero(self._ends_word[ids]) + 1)
+
+    def _merged(self, stems: bytes) -> list[int]:
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        return _ids_by(bare, stems.decode().translate(self._spellings))
+
+
+def _ids_by(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _in_calls(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    calls = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
+    return pa.chunked_array(map(encode, calls), pa.binary()).combine_chunks()
+
+
+def _cut_at(ids: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """A binary of the ids before each stop and since the last."""
+    offsets = np.append(0, stops).astype(np.int32) * ID_TYPE.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])

@@ -18,7 +18,7 @@ from airtally.functions.shapes import named
 from airtally.llm.columns import utf8
 from airtally.llm.joins import join_salted
 from airtally.llm.tasks import Columns, map_batches, slices
-from airtally.llm.words import WORD_SLICE_BYTES, Words
+from airtally.llm.words import WORD_SLICE_BYTES, Words, rows_in
 from airtally.sources.scratch import materialize
 
 LOOKUP_COLUMNS = "n_words long, log_counts double, rare_words array<binary>"
@@ -68,7 +68,7 @@ class WordCounts:
 
 def look_up(words: Words, frequent: pa.Table) -> Columns:
     """Each text's `LOOKUP_COLUMNS`: the sums over its frequent words, and the words that are still to be looked up."""
-    counts = np.append(frequent["count"].to_numpy(), 0)[words.rows_in(frequent["word"])]
+    counts = np.append(frequent["count"].to_numpy(), 0)[rows_in(frequent["word"], words.distinct)]
     return np.diff(words.offsets), words.summed(np.log10(counts + 1)), words.only(counts == 0).listed(words.distinct)
 
 

@@ -32,13 +32,6 @@ class Words(NamedTuple):
         kept = np.flatnonzero(chosen.take(self.places))
         return Words(self.distinct, self.places.take(kept), kept.searchsorted(self.offsets))
 
-    def rows_in(self, table: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The row of each distinct word in a list of unique words; -1 if it is not there."""
-        places = pc.index_in(table, self.distinct).fill_null(len(self.distinct)).to_numpy()
-        rows = np.full(len(self.distinct) + 1, -1)
-        rows[places] = np.arange(len(table))
-        return rows[:-1]
-
     def listed(self, values: pa.Array) -> pa.Array:
         """Given a value per distinct word, each text's list of its words' values."""
         return pa.ListArray.from_arrays(self.offsets, values.take(self.places))
@@ -47,3 +40,11 @@ class Words(NamedTuple):
         """Given a number per distinct word, each text's sum over its words."""
         sums = np.add.reduceat(np.append(values.take(self.places), 0), self.offsets[:-1])
         return sums * (np.diff(self.offsets) > 0)
+
+
+def rows_in(table: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    """The row of each `distinct` word in a longer list of unique words; -1 if it is not there."""
+    places = pc.index_in(table, distinct).fill_null(len(distinct)).to_numpy()
+    rows = np.full(len(distinct) + 1, -1)
+    rows[places] = np.arange(len(table))
+    return rows[:-1]

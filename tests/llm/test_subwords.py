@@ -4,13 +4,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from airtally.llm.subwords import Subwords
 from airtally.llm.tables import vocabulary_file
 from airtally.llm.token_ids import packed
 from airtally.llm.words import Words
 
-FRAGMENTS = [*" \n\x0b\x01\x1c\x85\xa0 \u0301aeΣİ1.'🙂", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\x0b\x01\x1c\x85\xa0 \u0301aeJÉßΣİ1.,?'🙂", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -21,6 +22,33 @@ def test_any_slice_of_texts_gets_the_ids_of_the_whole_texts(subwords, tokenizer,
     assert subwords.encode(words).to_pylist() == expected
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens(["ord"]),
+    ],
+    ids=["as given", "cased", "marks stay on their words", "an added word"],
+)
+def test_the_forms_of_a_stem_share_ids_only_where_the_tokenizer_agrees(tokenizer, tmp_path, change):
+    changed = Tokenizer.from_str(tokenizer.to_str())
+    change(changed)
+    changed.save(str(tmp_path / "tokenizer.json"))
+    subwords = Subwords(tmp_path / "tokenizer.json")
+    for texts in (["", " "], ["word Word WORD, word. word?! Été; été ÿß: . 1. o'ér."], ["Word! other"]):
+        expected = [packed(changed.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert subwords.encode(Words.of(pa.array(texts, pa.binary()))).to_pylist() == expected
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(subwords, tokenizer):
+    # Damaged text, made up for the test.
+    text = b"caf\xc3 caf\xc3. \xff \xe9t\xe9,"
+    expected = packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    assert subwords.encode(Words.of(pa.array([text]))).to_pylist() == [expected]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         Subwords(vocabulary_file("byte_bpe_50k.json"))
