@@ -61,15 +61,18 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass computes for each window."""
+    """What the forward pass computes for each window.
+
+    Dividing long rows is slow, so `attention` is still to be multiplied by `scale` and `states` divided by their sum.
+    """
 
     inputs: np.ndarray
     transposed: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     context: np.ndarray
     states: np.ndarray
-    joint: np.ndarray
 
 
 class AttentionModel:
@@ -99,11 +102,14 @@ class AttentionModel:
     def log10_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Of each whole text and its end. After the first window, a token sees at least `window - stride` before it."""
         windows = Windows.over(texts, self.boundary, self.shape.window, self.shape.stride)
-        sums = [
-            (np.log10(_row_sums(self._forward(batch.ids).joint)[..., 0]) * batch.counted).sum(axis=1, dtype=np.float64)
-            for batch in windows.batches(np.arange(len(windows.ids)))
-        ]
-        return np.bincount(windows.text, np.concatenate(sums))
+        sums, opens_text = np.zeros(len(texts)), np.diff(windows.text, prepend=-1) > 0
+        for chosen, overlap in ((opens_text, 0), (~opens_text, self.shape.window - self.shape.stride)):
+            for batch in windows.batches(np.flatnonzero(chosen)):
+                states = self._forward(batch.ids, overlap).states
+                chances = _row_sums(self._joint(states, batch.ids[:, overlap + 1 :])) / _row_sums(states)
+                logs = np.log10(chances[..., 0]) * batch.counted[:, overlap:]
+                np.add.at(sums, batch.text, logs.sum(axis=1, dtype=np.float64))
+        return sums
 
     def train(self, texts: Sequence[np.ndarray], rate: float, epochs: int = 1, forget_every: int | None = None) -> None:
         """Learn from every token of `texts`. The counts are halved after every `forget_every` steps."""
@@ -114,10 +120,10 @@ class AttentionModel:
         for step, batch in enumerate(windows.batches(order), 1):
             explained, by_input, by_layer = self.gradients(batch)
             embeddings.step(*sum_by_row(batch.ids[:, :-1].ravel(), by_input))
-            layer.step(slice(None), by_layer)
+            layer.step(np.arange(len(by_layer)), by_layer)
             targets, counts = sum_by_row(batch.ids[:, 1:].ravel(), explained)
-            self.counts[targets] += counts
-            self._totals += counts.sum(axis=0)
+            self.counts[targets] = self.counts.take(targets, axis=0) + counts
+            self._totals += _column_sums(counts)
             if forget_every and step % forget_every == 0:
                 self.counts *= 0.5
                 self._totals *= 0.5
@@ -126,25 +132,29 @@ class AttentionModel:
         """Each state's share of each target, and the gradients of the loss by each input vector and by the layer."""
         seen = self._forward(batch.ids)
         counted = batch.counted[..., None].astype(self.weights.dtype)
-        explained = seen.joint * (counted / _row_sums(seen.joint))
-        by_logit = seen.states * counted - explained
+        explained = self._joint(seen.states, batch.ids[:, 1:])
+        explained *= counted / _row_sums(explained)
+        by_logit = seen.states
+        by_logit *= counted / _row_sums(by_logit)
+        by_logit -= explained
         matching, reading = self._products()
-        by_context = by_logit @ reading.T.copy()
+        by_context = _times(by_logit, reading.T)
+        by_context *= seen.scale
         by_score = by_context @ seen.transposed
         by_score -= _row_sums(by_context * seen.context)
         by_score *= seen.attention
         by_query = by_score @ seen.inputs
-        by_input = by_logit @ self._output.T.copy()
-        by_input += by_query @ matching.T.copy()
-        by_input += by_score.mT @ seen.queries
+        by_input = by_score.mT @ seen.queries
         by_input += seen.attention.mT @ by_context
-        by_matching, by_reading = (seen.transposed @ by_query).sum(axis=0), (seen.context.mT @ by_logit).sum(axis=0)
+        by_input += _times(by_query, matching.T)
+        by_input += _times(by_logit, self._output.T)
+        by_matching, by_reading = _summed_outer(seen.inputs, by_query), _summed_outer(seen.context, by_logit)
         by_layer = [
-            by_input.sum(axis=0),
+            _column_sums(by_input),
             by_matching @ self._key,
             by_matching.T @ self._query,
             by_reading @ self._output.T,
-            self._value.T @ by_reading + (seen.transposed @ by_logit).sum(axis=0),
+            self._value.T @ by_reading + _summed_outer(seen.inputs, by_logit),
         ]
         return _flat(explained), _flat(by_input), np.concatenate(by_layer)
 
@@ -152,34 +162,54 @@ class AttentionModel:
         """Query times key, and value times output. With these, the inputs serve as keys and values unprojected."""
         return self._query @ self._key.T, self._value @ self._output
 
-    def _forward(self, ids: np.ndarray) -> _Pass:
+    def _forward(self, ids: np.ndarray, overlap: int = 0) -> _Pass:
+        """The first `overlap` places of each window are only attended to; an earlier window predicts from them."""
         matching, reading = self._products()
         inputs = self.embeddings.take(ids[:, :-1], axis=0)
         inputs += self._positions
-        transposed, queries = inputs.mT.copy(), inputs @ matching
-        attention = _softmax(queries @ transposed, self._causal)
+        predicting = np.ascontiguousarray(inputs[:, overlap:])
+        transposed, queries = inputs.mT.copy(), _times(predicting, matching)
+        attention = _exponentiated(queries @ transposed)
+        attention *= self._causal[overlap:]
+        scale = (1 / _row_sums(attention)).repeat(self.shape.width, axis=-1)
         context = attention @ inputs
-        states = _softmax(inputs @ self._output + context @ reading)
-        joint = self.counts.take(ids[:, 1:], axis=0)
+        context *= scale
+        logits = _times(context, reading)
+        logits += _times(predicting, self._output)
+        return _Pass(inputs, transposed, queries, attention, scale, context, _exponentiated(logits))
+
+    def _joint(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Each state's weight times the chance that it gives the target."""
+        joint = self.counts.take(targets, axis=0)
         joint += _SMOOTHING
-        joint *= np.tile(1 / (self._totals + _SMOOTHING * len(self.counts)), (self.shape.window, 1)).astype(joint.dtype)
+        shares = (1 / (self._totals + _SMOOTHING * len(self.counts))).astype(joint.dtype)
+        joint *= shares[None].repeat(targets.shape[1], axis=0)
         joint *= states
-        return _Pass(inputs, transposed, queries, attention, context, states, joint)
+        return joint
 
 
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+def _exponentiated(logits: np.ndarray) -> np.ndarray:
     """In place. Clipping prevents overflow at a fraction of the cost of finding each short row's maximum."""
-    np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-    if mask is not None:
-        logits *= mask
-    logits *= 1 / _row_sums(logits)
-    return logits
+    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
 def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
 
+def _times(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """As one product, where `@` would make one for each window."""
+    return (_flat(vectors) @ square).reshape(vectors.shape)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _flat(left).T @ _flat(right)
+
+
 def _row_sums(vectors: np.ndarray) -> np.ndarray:
     """As a product, which is several times faster than `sum` along short rows."""
     return (_flat(vectors) @ np.ones(vectors.shape[-1], vectors.dtype)).reshape(*vectors.shape[:-1], 1)
+
+
+def _column_sums(rows: np.ndarray) -> np.ndarray:
+    return (np.ones(len(rows), rows.dtype) @ rows.reshape(len(rows), -1)).reshape(rows.shape[1:])

@@ -37,13 +37,19 @@ def summed_changes(
 
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `rows`, and for each the sum of its lines of `values`."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    # `reduceat` pays for every group and column, so two columns at a time are added as one complex number.
+    """The distinct `rows` of a matrix of weights, and for each the sum of its lines of `values`."""
+    rows = rows.astype(np.intp)
+    is_used = np.zeros(rows.max() + 1, bool)
+    is_used[rows] = True
+    distinct, places = np.flatnonzero(is_used), np.empty(len(is_used), np.int32)
+    places[distinct] = np.arange(len(distinct))
+    # `add.at` is fast only on flat arrays and pays per element, so two columns are added as one complex number.
     summand = np.result_type(values.dtype, np.complex64) if values.shape[1] % 2 == 0 else values.dtype
-    return rows[starts], np.add.reduceat(values.take(order, axis=0).view(summand), starts).view(values.dtype)
+    lines = np.ascontiguousarray(values).view(summand)
+    sums = np.zeros((len(distinct), lines.shape[1]), summand)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places.take(rows), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), lines.ravel())
+    return distinct, sums.view(values.dtype)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -61,7 +67,7 @@ class Adagrad:
         self._rate = rate
         self._squares = np.full_like(weights, caution)
 
-    def step(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-        squares = self._squares[rows] + gradient * gradient
+    def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        squares = self._squares.take(rows, axis=0) + gradient * gradient
         self._squares[rows] = squares
-        self._weights[rows] -= self._rate * gradient / np.sqrt(squares)
+        self._weights[rows] = self._weights.take(rows, axis=0) - self._rate * gradient / np.sqrt(squares)

@@ -162,7 +162,7 @@ def _train(sample: pa.Table, by_vote: np.ndarray) -> np.ndarray:
         evidence = for_features[places].sum(axis=1)
         error, blind_error = sigmoid(votes @ for_votes + evidence) - labels, sigmoid(evidence) - labels
         by_feature = np.bincount(places.ravel(), (error + blind_error).repeat(_FEATURES), len(used))
-        optimiser.step(slice(None), np.append(error @ votes, by_feature) + _PENALTY * (learnt - start))
+        optimiser.step(np.arange(len(learnt)), np.append(error @ votes, by_feature) + _PENALTY * (learnt - start))
     weights = np.append(for_votes, np.zeros(_BUCKETS))
     weights[used] = for_features
     return weights.astype(np.float32)
