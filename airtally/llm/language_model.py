@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from airtally.llm.attention import Architecture, AttentionModel
 from airtally.llm.columns import utf8
-from airtally.llm.learning import summed_changes
+from airtally.llm.learning import spread_evenly, summed_changes
 from airtally.llm.subwords import Subwords
 from airtally.llm.tasks import Columns, map_batches, slices
 from airtally.llm.token_ids import ID_TYPE
 from airtally.llm.word_counts import LOOKUP_COLUMNS, WordCounts, look_up
 from airtally.llm.words import WORD_SLICE_BYTES, Words
-from airtally.operators.skew import BusyKeys, shuffle_tasks
+from airtally.operators.skew import BusyKeys
 from airtally.sources.scratch import materialize
 
 
@@ -108,7 +108,7 @@ def _fit(texts: DataFrame, vocabulary: int, id_type: np.dtype, training: Trainin
     epochs = min(max(round(training.warm_up_tokens * shards / tokens), 1), training.max_warm_up_epochs)
     warm_up = partial(train, rate=training.rate, epochs=epochs, forget_every=25)
     weights = weights + summed_changes(dealt.where("shard = 0"), weights, warm_up)
-    spread = dealt.repartition(min(2 * shards, 16 * shuffle_tasks(texts.sparkSession)), "shard")
+    spread = spread_evenly(dealt, shards)
     change = AttentionModel(summed_changes(spread, weights, partial(train, rate=training.rate / 3)), training.shape)
     change.embeddings /= shards
     change.layer /= shards

@@ -7,6 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.llm.tasks import prepare_workers
+from airtally.operators.skew import shuffle_tasks
+
+_MOST_WAVES = 16
+
+
+def spread_evenly(examples: DataFrame, shards: int) -> DataFrame:
+    """Deal the shards to tasks in turn. Hashing them would give some tasks several and most of the others none."""
+    tasks = min(shards, _MOST_WAVES * shuffle_tasks(examples.sparkSession))
+    return examples.withColumn("shard", examples["shard"].cast("int")).repartitionById(tasks, "shard")
 
 
 def summed_changes(

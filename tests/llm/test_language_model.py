@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airtally.llm import jobs
 from airtally.llm.attention import Architecture, AttentionModel, Windows
 from airtally.llm.language_model import Training, dealt_to_shards, score_texts
+from airtally.llm.learning import spread_evenly
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, with_clashes
 
 SHAPE = Architecture(width=4, window=6, stride=4)
@@ -125,3 +126,9 @@ def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_all_shards(spa
     texts = spark.range(180_000).select(F.col("id").alias("row"), doc_id.alias("doc_id"), F.lit(b"ab").alias("ids"))
     sizes = dict(dealt_to_shards(texts, 30).groupBy("shard").count().collect())
     assert sum(sizes.values()) == 180_000 and max(sizes.values()) < 6_600
+
+
+def test_each_shard_is_grouped_in_a_task_of_its_own(spark):
+    examples = spread_evenly(spark.range(1_400).select((F.col("id") % 14).alias("shard")), 14)
+    groups = examples.groupBy("shard").count().withColumn("task", F.spark_partition_id())
+    assert ordered(groups) == ordered((shard, 100, shard) for shard in range(14))
