@@ -22,6 +22,7 @@ POINT_FIELDS = (*METRICS, "is_anomaly")
 
 # Smoothing sums over periods of this many half-lives. What is a whole period old weighs less than 1e-77.
 _HALF_LIVES_PER_PERIOD = 256
+_ECHOES = (0, 1)
 
 
 def point_series(points: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
@@ -130,8 +131,9 @@ def trailing_statistics(archive: DataFrame, metric: str, length: timedelta = DAY
     every reading is also echoed one period later, where the readings before it pick it up.
     """
     value, own = F.col(metric), F.col("echo") == 0
+    order = [clock.micros_into("event_time", length), "event_time"]
     totals = (
-        timelines(archive, [metric], is_finite(metric), order=[clock.micros_into("event_time", length), "event_time"])
+        timelines(archive, [metric], is_finite(metric), order, growth=len(_ECHOES))
         .transform(lambda rows: _with_echo(rows, length), also_by=["period"])
         .running(sums={"count": own.cast("int"), "sum": F.when(own, value)}, maxima={"max": F.when(own, value)})
         .running(
@@ -177,4 +179,4 @@ def smooth(archive: DataFrame, metric: str, half_life: timedelta = 10 * MINUTE)
 def _with_echo(readings: DataFrame, period: timedelta) -> DataFrame:
     """Each reading twice: in its own `period` with `echo` 0, and in the next one with `echo` 1."""
     own_period = clock.bucket_index("event_time", period)
-    return readings.select("*", row_per("echo", {echo: {"period": own_period + echo} for echo in (0, 1)}))
+    return readings.select("*", row_per("echo", {echo: {"period": own_period + echo} for echo in _ECHOES}))

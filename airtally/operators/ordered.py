@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.shapes import named, union_all
-from airtally.operators.skew import BusyKeys, max_group_rows, shuffle_tasks
+from airtally.operators.skew import BusyKeys, max_group_rows, shuffle_tasks, tasks_for
 from airtally.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -28,13 +28,15 @@ Step = Callable[[DataFrame], DataFrame]
 class Ordered:
     """Rows in rising `order` within each key: `whole` has the quiet keys, `cut` the busy ones in numbered blocks.
 
-    A block can end anywhere, so `order` must tell apart all rows whose sequence matters.
+    A block can end anywhere, so `order` must tell apart all rows whose sequence matters. The blocks are shared among
+    `block_tasks` tasks.
     """
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     whole: DataFrame | None
     cut: DataFrame | None
+    block_tasks: int
 
     @classmethod
     def by(
@@ -44,23 +46,26 @@ class Ordered:
         order: Sequence[Column | str],
         busy: BusyKeys | None = None,
         prepare: Step = lambda rows: rows,
+        growth: int = 1,
     ) -> "Ordered":
         """Order what `prepare` makes of `rows`, with the busy keys cut into blocks of about equal size.
 
         `prepare` must not mix the keys of `busy`. Quiet keys are shuffled before it, so it needs no shuffle of its own.
+        The tasks follow the number of rows, each of which `prepare` and later steps may turn into `growth` rows.
         """
         busy = busy or BusyKeys.of(rows, keys)
         whole, cut = busy.split(rows)
+        tasks = max(shuffle_tasks(rows.sparkSession), tasks_for(rows.sparkSession, busy.row_count * growth))
         if whole is not None:
-            whole = prepare(whole.repartition(*busy.keys))
+            whole = prepare(busy.gather(whole, growth))
         if cut is not None:
-            cut = _cut_into_blocks(prepare(cut), [*keys, *order], busy.row_count)
-        return cls(tuple(keys), tuple(order), whole, cut)
+            cut = _cut_into_blocks(prepare(cut), [*keys, *order], busy.row_count, tasks)
+        return cls(tuple(keys), tuple(order), whole, cut, tasks)
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column) -> "Ordered":
         """Cut every key by `block`, which must not fall along `order` and must bound the rows of a block."""
-        return cls(tuple(keys), tuple(order), None, rows.withColumn(_BLOCK, block))
+        return cls(tuple(keys), tuple(order), None, rows.withColumn(_BLOCK, block), shuffle_tasks(rows.sparkSession))
 
     @property
     def rows(self) -> DataFrame:
@@ -132,7 +137,7 @@ class Ordered:
 
     def _seeded(self, cut: DataFrame, seeds: DataFrame) -> DataFrame:
         rows = union_all(cut.withColumn(_SEED, F.lit(False)), seeds.withColumn(_SEED, F.lit(True)))
-        return rows.repartition(shuffle_tasks(cut.sparkSession), *self.keys, _BLOCK)
+        return rows.repartition(self.block_tasks, *self.keys, _BLOCK)
 
     def _tails(self, cut: DataFrame, reach: int) -> DataFrame:
         """The last `reach` rows of each block, copied into the next `reach` blocks in case those are very short."""
@@ -147,11 +152,9 @@ class Ordered:
         )
 
 
-def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str], row_count: int) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str], row_count: int, tasks: int) -> DataFrame:
     """Number consecutive blocks. A sort's ranges come from a sample, so the numbers are written down once."""
-    spark = rows.sparkSession
-    tasks = shuffle_tasks(spark)
-    size = min(math.ceil(row_count / (tasks * _BLOCKS_PER_TASK)), max_group_rows(spark))
+    size = min(math.ceil(row_count / (tasks * _BLOCKS_PER_TASK)), max_group_rows(rows.sparkSession))
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
     return materialize(in_order.withColumn(_BLOCK, block), "blocks")

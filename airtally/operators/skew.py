@@ -1,8 +1,9 @@
 """Guards against keys that hold a large share of the rows, and against lookups too large to broadcast.
 
-Both limits are session settings. They choose between plans and never change a result.
+The limits are session settings. They choose between plans and never change a result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from airtally.functions.shapes import union_all
 from airtally.functions.values import or_zero
 
 GROUP_ROWS_SETTING = "spark.airtally.maxGroupRows"
+TASK_ROWS_SETTING = "spark.airtally.rowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.airtally.maxBroadcastBytes"
 MAX_LISTED_KEYS = 10_000
 SALTS = 32
@@ -31,6 +33,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About the most rows that one task should sort or aggregate."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to give each at most `rows_per_task`: a few for a small input, or else whole waves of all cores.
+
+    Spark sizes tasks by their compressed shuffle bytes, a small fraction of what their rows take once sorted.
+    """
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task(spark))
+    worthwhile = min(math.ceil(needed / cores) * cores, math.ceil(row_count / _SMALL_GROUP_ROWS))
+    return max(needed, worthwhile, 1)
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
 
@@ -40,12 +57,13 @@ class BusyKeys:
     """The values of `keys` that hold more than a task's fair share of the rows, or more than `max_group_rows`.
 
     `row_count` is the number of their rows and `test` finds those. If they are too many to list, `test` is None and
-    every key is treated as busy.
+    every key is treated as busy. `quiet_count` is the number of all other rows.
     """
 
     keys: tuple[Column | str, ...]
     test: Column | None
     row_count: int
+    quiet_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "BusyKeys":
@@ -65,7 +83,7 @@ class BusyKeys:
         busy = {key: size for key, size in largest.items() if size > limit}
         if len(busy) > MAX_LISTED_KEYS:
             return cls(tuple(keys), None, total)
-        return cls(tuple(keys), key_hash.isin(list(busy)), sum(busy.values()))
+        return cls(tuple(keys), key_hash.isin(list(busy)), sum(busy.values()), total - sum(busy.values()))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
         """The rows of quiet keys and those of busy keys; None stands for a side that is known to be empty.
@@ -78,6 +96,13 @@ class BusyKeys:
             return None, rows
         return rows.where(~self.test), rows.where(self.test)
 
+    def gather(self, quiet: DataFrame, growth: int = 1) -> DataFrame:
+        """Bring each quiet key into one task, with enough tasks for every row to become `growth` rows there."""
+        spark, row_count = quiet.sparkSession, self.quiet_count * growth
+        if row_count <= rows_per_task(spark):
+            return quiet.repartition(*self.keys)
+        return quiet.repartition(tasks_for(spark, row_count), *self.keys)
+
     def route(
         self, rows: DataFrame, quiet: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

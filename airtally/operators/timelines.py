@@ -19,14 +19,18 @@ def timelines(
     columns: Sequence[Column | str],
     keep: Column | None = None,
     order: Sequence[Column | str] = ("event_time",),
+    growth: int = 1,
 ) -> Ordered:
-    """`columns` of the current readings that pass `keep`, in `order` within each sensor."""
+    """`columns` of the current readings that pass `keep`, in `order` within each sensor.
+
+    `growth` is the number of rows that later steps make of each reading.
+    """
 
     def kept_readings(versions: DataFrame) -> DataFrame:
         readings = current_readings(versions)
         return (readings if keep is None else readings.where(keep)).select("sensor_id", "event_time", *columns)
 
-    return Ordered.by(identified(archive), ["sensor_id"], order, prepare=kept_readings)
+    return Ordered.by(identified(archive), ["sensor_id"], order, prepare=kept_readings, growth=growth)
 
 
 def runs(backwards: Ordered, value: str) -> DataFrame:
