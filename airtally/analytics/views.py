@@ -14,8 +14,9 @@ from airtally.functions.clock import SECOND, Span, floor_div, micros, micros_bet
 from airtally.functions.shapes import by_label, union_all
 from airtally.operators import series
 from airtally.operators.ordered import Ordered
+from airtally.operators.skew import BusyKeys
 from airtally.schemas import SERIES_TAGS, doubles
-from airtally.sources.frames import empty
+from airtally.sources.frames import empty, in_small_scans
 from airtally.sources.scratch import materialize
 from airtally.sources.store import Store
 
@@ -60,7 +61,7 @@ def panels(
     if ANOMALY_PANEL in shown:
         charts.append(dashboard.anomaly_chart(store.windows.read(span), span).withColumn("panel", F.lit(ANOMALY_PANEL)))
     nothing = empty(store.spark, _PANEL_COLUMNS)
-    parts = [_annotated(union_all(nothing, *charts), "panel")] if charts else []
+    parts = [_with_position(_with_legend(union_all(nothing, *charts), "panel"), "panel")] if charts else []
     if set(shown) & set(FIGURE_PANELS.values()):
         parts.append(_figures(store, now).where(F.col("panel").isin(*shown)))
     return union_all(nothing, *parts)
@@ -69,15 +70,23 @@ def panels(
 def requested_charts(store: Store, requests: DataFrame, buckets: int = BUCKETS_PER_RANGE) -> DataFrame:
     """The chart of each request's field and range, in about `buckets` buckets of whole seconds.
 
-    Only the stored periods that some range touches are read, so a single request costs little.
+    Only the stored periods that some range touches are read, so a single request costs little. One shuffle by
+    series serves to resolve versions, take means and sum up legends; a busy series shrinks to its means beforehand.
     """
     if buckets < 1:
         raise ValueError("a range needs at least one bucket")
     seconds = -floor_div(micros_between("range_stop", "range_start"), buckets * micros(SECOND))
     sized = usable_requests(requests.withColumn("every_seconds", seconds))
     ranges = sized.select("range_start", shifted("range_stop", -timedelta.resolution)).toDF("first", "last")
-    means = answer_requests(store.readings.read(ranges=ranges), sized, also_by=["every_seconds"])
-    return _annotated(dashboard.with_band(means), "request_id").select(
+
+    def charts(some_series: DataFrame) -> DataFrame:
+        means = answer_requests(store.readings.resolve(some_series), sized, also_by=["every_seconds"])
+        return _with_legend(means, "request_id").drop("sum_value")
+
+    versions = store.readings.versions(ranges=ranges)
+    busy = BusyKeys.of(versions, SERIES_TAGS)
+    summarised = busy.route(versions, lambda quiet: charts(busy.gather(quiet)), charts)
+    return dashboard.with_band(_with_position(summarised, "request_id")).select(
         "request_id",
         *SERIES_TAGS,
         "field",
@@ -98,11 +107,20 @@ def _figures(store: Store, now: datetime) -> DataFrame:
     return figures.withColumns({"band": band, "label": label})
 
 
-def _annotated(values: DataFrame, chart: str) -> DataFrame:
-    """Add the legend and `position`. A series has few values, but one moment of a chart can hold the whole fleet."""
+def _with_legend(values: DataFrame, chart: str) -> DataFrame:
+    """Add the legend of each value's series, which has few values."""
     summaries = F.avg("value"), F.max("value"), F.min("value"), F.max_by("value", "time"), F.sum("value")
     own_series = Window.partitionBy(chart, *SERIES_TAGS, "field")
     legend = {name: summary.over(own_series) for name, summary in zip((*LEGEND, "sum_value"), summaries, strict=True)}
-    summarised = materialize(values.withColumns(legend | {"settled": bands.settled("value")}), "charts")
+    return values.withColumns(legend)
+
+
+def _with_position(values: DataFrame, chart: str) -> DataFrame:
+    """Add each value's `position` in the tooltip. One moment of a chart can hold the whole fleet."""
+
+    def with_settled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("settled", bands.settled("value"))
+
     order = [*series.highest_first(F.col("settled")), *SERIES_TAGS, "field"]
-    return Ordered.by(summarised, ["time", chart], order).running(sums={"position": F.lit(1)}).rows.drop("settled")
+    moments = Ordered.by(in_small_scans(materialize(values, "charts")), ["time", chart], order, prepare=with_settled)
+    return moments.running(sums={"position": F.lit(1)}).rows.drop("settled")

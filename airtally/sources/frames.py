@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airtally.functions.shapes import union_all
 from airtally.sources import files
 
 _ROW_GROUP_BYTES = 32 * 2**20
 _ROWS_PER_WRITER = 500_000
 _FOLDERS_PER_TASK = 4
+_FILES_PER_TASK = 2
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -46,6 +49,19 @@ def dealt_out_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
     return rows.repartition(cores, by) if is_small else rows
 
 
+def in_small_scans(stored: DataFrame) -> DataFrame:
+    """A whole Parquet folder, read with only a few files to a task.
+
+    Spark packs files into tasks by their bytes. Repetitive rows compress so well that a task could not hold its share.
+    """
+    spark, paths = stored.sparkSession, sorted(map(unquote, stored.inputFiles()))
+    step = _FILES_PER_TASK * spark.sparkContext.defaultParallelism
+    if len(paths) <= step:
+        return stored
+    shares = (paths[start : start + step] for start in range(0, len(paths), step))
+    return union_all(*(spark.read.schema(stored.schema).parquet(*share) for share in shares))
+
+
 def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run `write` and return the number of rows that went through it, without a second pass."""
     written = Observation()

@@ -110,6 +110,11 @@ class KeyedTable:
             current = union_all(current, latest(self._scan(contested, span), layout.key, layout.version))
         return current.where(f"NOT ({layout.deleted_when})").drop(VERSION_COUNT, *WRITE_ORDER)
 
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        """The current rows among some `versions`, which may have been filtered or repartitioned by key columns."""
+        current = latest(versions, self.layout.key, self.layout.version)
+        return current.where(f"NOT ({self.layout.deleted_when})").drop(VERSION_COUNT, *WRITE_ORDER)
+
     def compact(self, before: datetime | None = None) -> None:
         """Rewrite the periods with upserts, or those that ended by `before`, with one row per key in few files."""
 

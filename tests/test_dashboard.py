@@ -5,10 +5,13 @@ import pytest
 from airtally.analytics import dashboard, views
 from airtally.functions.clock import DAY, MINUTE, SECOND, Span
 from airtally.operators.readings import points, sent_readings
+from airtally.operators.skew import GROUP_ROWS_SETTING
 from airtally.operators.windows import Windowing, window_statistics
 from airtally.plans import dashboard as jobs
+from airtally.session import session_settings
+from airtally.sources.frames import in_small_scans
 from airtally.sources.store import Store
-from tests.support import archive_of, assert_same_rows, at, message, reading, values, write_data_folder
+from tests.support import archive_of, assert_same_rows, at, message, plan_of, reading, values, write_data_folder
 
 
 @pytest.fixture
@@ -102,3 +105,28 @@ def test_one_request_reads_only_the_periods_of_its_range(spark, tmp_path):
     served = jobs.serve_panel_views(spark, data_dir, request_id=0, buckets=7, home=home)
     bucket_end = at(515 - at(0).timestamp() % 515)
     assert values(served, "request_id", "bucket_seconds", "time", "band") == [(0, 515, bucket_end, "yellow")]
+
+
+@pytest.mark.parametrize(("group_rows", "shuffles"), [("1000", 1), ("3", 4)], ids=["quiet", "one busy series"])
+def test_quiet_series_reach_their_legends_in_one_shuffle(spark, tmp_path, monkeypatch, group_rows, shuffles):
+    sent = [reading(0, 5, aqi=900.0), reading(1, 5, aqi=10.0), reading(2, 6, aqi=20.0), reading(3, 40, aqi=105.0)]
+    request = {"request_id": 0, "field": "aqi", "range_start": at(0), "range_stop": at(60)}
+    tables = {"sensor_readings": [*sent, reading(4, 5, sensor_id="s2")], "panel_requests": [request]}
+    plans, write = [], views.materialize
+    monkeypatch.setattr(views, "materialize", lambda rows, label: plans.append(plan_of(rows)) or write(rows, label))
+    with session_settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        served = jobs.serve_panel_views(spark, write_data_folder(tmp_path, tables), buckets=2)
+    assert values(served, "sensor_id", "value", "band", "position", "mean_value") == [
+        ("s1", 15.0, "green", 2, 60.0),
+        ("s1", 105.0, "orange", 1, 60.0),
+        ("s2", 75.0, "yellow", 1, 75.0),
+    ]
+    assert [plan.count(") Exchange") for plan in plans] == [shuffles]
+
+
+def test_well_compressed_files_are_not_packed_into_few_tasks(spark, tmp_path):
+    folder, count = f"{tmp_path}/chart values", 5 * spark.sparkContext.defaultParallelism
+    spark.range(count, numPartitions=count).write.parquet(folder)
+    scanned = in_small_scans(spark.read.parquet(folder))
+    assert values(scanned) == list(range(count))
+    assert scanned.rdd.getNumPartitions() >= count / 2
