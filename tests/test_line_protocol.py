@@ -12,11 +12,13 @@ import pytest
 
 from airtally.operators.readings import points
 from airtally.plans import ingest, ingest_sql, storage, storage_sql
+from airtally.session import session_settings
+from airtally.sources import line_import
 from airtally.sources.line_import import import_lines
 from airtally.sources.line_sinks import WriteEndpoint
 from airtally.sources.measurements import READING_MEASUREMENT
 from airtally.sources.store import POINT_COLUMNS, Store
-from tests.support import NAN, archive_of, assert_same_rows, query, reading, values
+from tests.support import NAN, archive_of, assert_same_rows, plan_of, query, reading, values
 
 # The address and the token are made up for the test.
 URL = "http://store.invalid/write"
@@ -145,3 +147,18 @@ def test_only_passing_failures_are_retried(monkeypatch, status, tries):
     with pytest.raises(urllib.error.HTTPError):
         WriteEndpoint(URL, attempts=3, first_pause_seconds=0).send(["a line"])
     assert len(requests) == tries
+
+
+def test_lines_merge_in_file_order_without_a_sort_or_array_lambdas(spark, tmp_path, monkeypatch):
+    (tmp_path / "dump").mkdir()
+    for name, numbers in {"a": range(50), "b": range(100, 300), "c": range(500, 600)}.items():
+        field = "aqi" if name == "a" else "humidity"
+        lines = (f"sensor_reading,sensor_id=s pm10={number},{field}={number} 1000\n" for number in numbers)
+        (tmp_path / "dump" / name).write_text("".join(lines))
+    plans, write = [], line_import.materialize
+    monkeypatch.setattr(line_import, "materialize", lambda rows, name: plans.append(plan_of(rows)) or write(rows, name))
+    store = Store(spark, f"{tmp_path}/store")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        import_lines(store, f"{tmp_path}/dump")
+    assert values(store.readings.read(), "pm10", "humidity", "aqi") == [(599.0, 599.0, 49.0)]
+    assert not any(step in plan for plan in plans for step in ("SortAggregate", "lambdafunction", "split("))
