@@ -1,21 +1,26 @@
 """Statistics per location over sliding event-time windows, for batch and streaming input."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import Span, interval_text
+from airtally.functions.clock import Span, bucket_index, floor_div, interval_text, micros, shifted
 from airtally.functions.rules import DEFAULT_RULES, Rules, is_anomalous
 from airtally.functions.shapes import named
 from airtally.functions.values import or_zero
-from airtally.operators.readings import located
+from airtally.operators.readings import identified, located
+from airtally.operators.skew import tasks_for
+from airtally.operators.versions import without_copies
 
 _AVERAGED = ("temperature", "humidity", "co2_ppm", "aqi")
 WINDOW_VALUES = (*(f"avg_{metric}" for metric in _AVERAGED), "max_temperature", "min_temperature")
 WINDOW_COUNTS = ("anomaly_count", "reading_count")
 
+_WINDOW_SIZES_PER_STRETCH = 10
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -38,23 +43,56 @@ def window_statistics(
     """
     if readings.isStreaming:
         readings = readings.withWatermark("event_time", interval_text(windowing.lateness))
-    values = [*(F.avg(metric) for metric in _AVERAGED), F.max("temperature"), F.min("temperature")]
     return (
         located(readings)
         .groupBy(F.window("event_time", interval_text(windowing.size), interval_text(windowing.slide)), "location")
-        .agg(
-            *(or_zero(value).alias(name) for name, value in zip(WINDOW_VALUES, values, strict=True)),
-            F.count_if(is_anomalous(rules)).alias("anomaly_count"),
-            F.count("*").alias("reading_count"),
-            *named(others),
-        )
+        .agg(*_statistics(rules), *named(others))
         .select("location", F.col("window.end").alias("window_end"), *WINDOW_VALUES, *WINDOW_COUNTS, *others)
     )
 
 
+def archive_windows(
+    archive: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES, **others: Column
+) -> DataFrame:
+    """The `window_statistics` of an archive's sent readings, in a single shuffle.
+
+    Windows are numbered by their start and grouped into short stretches. A task gets all that a location's stretch
+    needs, so it drops the replays and sums up the windows by itself. Only readings near a border are sent twice.
+    """
+    size, slide = windowing.size, windowing.slide
+    if not timedelta(0) < slide <= size:
+        raise ValueError("the step of the windows must be positive and no longer than they are")
+    overlap = math.ceil(size / slide)
+    length, stretch = _WINDOW_SIZES_PER_STRETCH * overlap, F.col("stretch")
+    first, last = bucket_index(shifted("event_time", -size), slide) + 1, bucket_index("event_time", slide)
+    gathered = (
+        located(identified(archive))
+        .withColumn("stretch", F.explode(F.sequence(floor_div(first, length), floor_div(last, length))))
+        .repartitionByRange(tasks_for(archive.sparkSession, archive.count() * overlap), "stretch", "location")
+    )
+    entered = F.sequence(F.greatest(first, stretch * length), F.least(last, (stretch + 1) * length - 1))
+    end = F.timestamp_micros(F.col("window") * micros(slide) + micros(size))
+    return (
+        without_copies(gathered, ["reading_id", "event_time", "stretch", "location"])
+        .withColumn("window", F.explode(entered))
+        .groupBy("window", "stretch", "location")
+        .agg(*_statistics(rules), *named(others))
+        .select("location", end.alias("window_end"), *WINDOW_VALUES, *WINDOW_COUNTS, *others)
+    )
+
+
 def windows_ending_in(
     readings: DataFrame, span: Span, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The windows that end within `span`, computed from only the readings that can fall into them."""
     feeding = readings.where(Span(span.start - windowing.size, span.stop).holds("event_time"))
     return window_statistics(feeding, windowing, rules).where(span.holds("window_end"))
+
+
+def _statistics(rules: Rules) -> list[Column]:
+    values = [*(F.avg(metric) for metric in _AVERAGED), F.max("temperature"), F.min("temperature")]
+    return [
+        *(or_zero(value).alias(name) for name, value in zip(WINDOW_VALUES, values, strict=True)),
+        F.count_if(is_anomalous(rules)).alias("anomaly_count"),
+        F.count("*").alias("reading_count"),
+    ]

@@ -10,8 +10,8 @@ from airtally.functions.rules import DEFAULT_RULES, Rules
 from airtally.functions.shapes import union_all
 from airtally.functions.values import or_zero
 from airtally.operators.messages import ARRIVAL_ORDER, valid_readings
-from airtally.operators.readings import POINT_KEY, as_points, point_versions, sent_readings
-from airtally.operators.windows import DEFAULT_WINDOWING, WINDOW_VALUES, Windowing, window_statistics
+from airtally.operators.readings import POINT_KEY, as_points, point_versions
+from airtally.operators.windows import DEFAULT_WINDOWING, WINDOW_VALUES, Windowing, archive_windows
 from airtally.schemas import METRICS, doubles
 from airtally.sources import periods
 from airtally.sources.frames import held, side_by_side
@@ -80,7 +80,7 @@ class Store:
         self, archive: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES
     ) -> None:
         """Replace the window table by one computed from the whole archive, however late its readings came."""
-        windows = window_statistics(sent_readings(archive), windowing, rules)
+        windows = archive_windows(archive, windowing, rules)
         self.windows.replace(windows, periods.length_for(archive, "event_time"))
 
     def fill(self, archive: DataFrame, windowing: Windowing = DEFAULT_WINDOWING, rules: Rules = DEFAULT_RULES) -> None:

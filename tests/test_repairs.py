@@ -4,8 +4,14 @@ import math
 
 import pytest
 
+from airtally.functions.clock import SECOND
+from airtally.operators.readings import sent_readings
+from airtally.operators.skew import TASK_ROWS_SETTING
+from airtally.operators.windows import Windowing, archive_windows, window_statistics
 from airtally.plans.ingest import recover_rejected_messages
 from airtally.schemas import INSPECTIONS
+from airtally.session import session_settings
+from airtally.sources import repairs
 from airtally.sources.quarantine import QUARANTINE_TABLE
 from airtally.sources.repairs import withdraw_temperatures
 from airtally.sources.store import Store
@@ -18,6 +24,7 @@ from tests.support import (
     frame,
     message,
     messages_of,
+    plan_of,
     raw_message,
     reading,
     values,
@@ -98,3 +105,30 @@ def test_a_withdrawal_brings_back_nothing_that_has_expired(spark, tmp_path, insp
     store.expire(at(30 * DAYS))
     assert withdraw_temperatures(store, archive, inspections).isEmpty()
     assert store.inventory().isEmpty()
+
+
+def test_a_withdrawal_recomputes_only_the_places_and_days_that_it_can_reach(spark, tmp_path, inspections, monkeypatch):
+    neighbour, elsewhere = reading(1, -5, sensor_id="s2", temperature=8.0), reading(2, 5, sensor_id="s2", location="x")
+    archive = archive_of(spark, [reading(0, 5), neighbour, neighbour, elsewhere, reading(3, DAYS + 5)])
+    store, recomputed = Store(spark, str(tmp_path)), []
+    store.fill(archive)
+
+    def recording(readings, *settings, **counts):
+        recomputed.extend(values(readings, "reading_id"))
+        return archive_windows(readings, *settings, **counts)
+
+    monkeypatch.setattr(repairs, "archive_windows", recording)
+    repaired = withdraw_temperatures(store, archive, inspections)
+    assert values(repaired, "window_end", "reading_count", "avg_temperature") == [(at(30), 2, 8.0), (at(60), 1, 0.0)]
+    assert set(recomputed) == {0, 1}
+
+
+@pytest.mark.parametrize(("size", "slide"), [(60, 30), (60, 60), (50, 7)])
+def test_an_archive_gives_its_windows_in_one_shuffle(spark, size, slide):
+    moments = [*range(-700, 700, 10), -START.timestamp() - 1, -START.timestamp()]
+    rows = [reading(n, second, location=("a", "", None)[n % 3], aqi=float(n)) for n, second in enumerate(moments)]
+    archive, windowing = archive_of(spark, rows + rows[::2]), Windowing(size * SECOND, slide * SECOND)
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        windows = archive_windows(archive, windowing)
+    assert plan_of(windows).count(") Exchange") == 1
+    assert_same_rows(windows, window_statistics(sent_readings(archive), windowing))
