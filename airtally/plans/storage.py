@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics.history import hourly_points
 from airtally.analytics.rollup import HourlyRollup
-from airtally.operators.readings import points, sent_readings
+from airtally.operators.readings import points
 from airtally.operators.versions import VERSION_COUNT
-from airtally.operators.windows import window_statistics
+from airtally.operators.windows import archive_windows
 from airtally.plans.moments import ARCHIVE_CUTS, NOW
 from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.dataset import read_archive, read_table, recorded_topic
 from airtally.sources.line_sinks import export_line_files
-from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT
+from airtally.sources.measurements import READING_MEASUREMENT, WINDOW_MEASUREMENT, Measurement
 from airtally.sources.repairs import withdraw_temperatures
 from airtally.sources.scratch import materialize, new_folder
-from airtally.sources.store import HOURLY_POINT_TABLE, RETENTION, Store
+from airtally.sources.store import HOURLY_POINT_TABLE, POINT_COLUMNS, RETENTION, Store
 from airtally.sources.tables import KeyedTable
 from airtally.streaming.replay import deliveries
 
@@ -92,18 +92,18 @@ def incremental_hourly_rollup(
 
 def export_reading_points(spark: SparkSession, data_dir: str, lines_dir: str | None = None) -> DataFrame:
     """Write every point as a line of line protocol."""
-    stored = points(read_archive(spark, data_dir))
-    return _export(READING_MEASUREMENT.encode(stored).select(*SERIES_TAGS, "event_time", "line"), lines_dir)
+    stored = points(read_archive(spark, data_dir)).select(*POINT_COLUMNS)
+    return _export(READING_MEASUREMENT, stored, lines_dir).select(*SERIES_TAGS, "event_time", "line")
 
 
 def export_window_points(spark: SparkSession, data_dir: str, lines_dir: str | None = None) -> DataFrame:
     """Write every sliding window as a line of line protocol."""
-    encoded = WINDOW_MEASUREMENT.encode(window_statistics(sent_readings(read_archive(spark, data_dir))))
-    return _export(encoded.select("location", "window_end", "series", "time_ns", "line"), lines_dir)
+    lines = _export(WINDOW_MEASUREMENT, archive_windows(read_archive(spark, data_dir)), lines_dir)
+    return lines.select("location", "window_end", "series", "time_ns", "line")
 
 
-def _export(encoded: DataFrame, lines_dir: str | None) -> DataFrame:
-    """The lines are computed once, so that those returned are those written, to the last digit."""
-    lines = materialize(encoded, "export")
+def _export(measurement: Measurement, rows: DataFrame, lines_dir: str | None) -> DataFrame:
+    """The numbers are computed once, so that the lines returned are those written, to the last digit."""
+    lines = measurement.encode(materialize(rows, "export"))
     export_line_files(lines, lines_dir or f"{new_folder(lines.sparkSession, 'export')}/lines")
     return lines

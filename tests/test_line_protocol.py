@@ -162,3 +162,9 @@ def test_lines_merge_in_file_order_without_a_sort_or_array_lambdas(spark, tmp_pa
         import_lines(store, f"{tmp_path}/dump")
     assert values(store.readings.read(), "pm10", "humidity", "aqi") == [(599.0, 599.0, 49.0)]
     assert not any(step in plan for plan in plans for step in ("SortAggregate", "lambdafunction", "split("))
+
+
+def test_an_export_writes_its_text_only_once(spark, awkward_dir, tmp_path):
+    exported = storage.export_window_points(spark, awkward_dir, str(tmp_path))
+    assert lines_in(tmp_path) == sorted(values(exported, "line"))
+    assert {"line", "series"}.isdisjoint(spark.read.parquet(*exported.inputFiles()).columns)
