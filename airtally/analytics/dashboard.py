@@ -11,7 +11,9 @@ from airtally.functions.clock import Span, bucket_end
 from airtally.functions.shapes import by_label, row_per, union_all
 from airtally.operators import series
 from airtally.operators.ordered import Ordered
+from airtally.operators.readings import POINT_KEY
 from airtally.operators.skew import BusyKeys
+from airtally.operators.versions import latest
 from airtally.schemas import METRICS, SERIES_TAGS
 from airtally.sources.store import Store
 
@@ -134,23 +136,31 @@ def anomaly_legends(windows: DataFrame, windows_per_reading: int = 2) -> DataFra
 
 
 def tooltip_ranking(
-    points: DataFrame, every: timedelta = BUCKET, span: Span | None = None, sized_by: DataFrame | None = None
+    points: DataFrame,
+    every: timedelta = BUCKET,
+    span: Span | None = None,
+    sized_by: DataFrame | None = None,
+    version: Sequence[str] = (),
 ) -> DataFrame:
     """The `position` of every series in its panel at every time, highest value first.
 
-    `sized_by` may name rows that are cheaper to count than `points` and at least as many at any time.
+    `sized_by` may name rows that are cheaper to count than `points` and at least as many at any time. If a point can
+    come in several versions, `version` names the columns that order them; choosing the greatest takes no extra shuffle.
     """
+    bucket = bucket_end("event_time", every)
     plotted = {field: {"panel": F.lit(panel), "value": F.col(field)} for field, panel in CHART_PANELS.items()}
 
     def plotted_values(some_points: DataFrame) -> DataFrame:
-        means = series.downsample(some_points, METRICS, every, span)
+        current = latest(some_points, [*POINT_KEY, bucket], version) if version else some_points
+        means = series.downsample(current, METRICS, every, span)
         values = means.select(*SERIES_TAGS, "time", row_per("field", plotted))
         return values.withColumn("shown", F.rint(F.col("value") * 10**_RANKED_DECIMALS))
 
     counted = points if sized_by is None else sized_by
-    busy = BusyKeys.of(counted.where(span.holds("event_time")) if span else counted, [bucket_end("event_time", every)])
+    busy = BusyKeys.of(counted.where(span.holds("event_time")) if span else counted, [bucket])
     order = [*series.highest_first(F.col("shown")), *SERIES_TAGS, "field"]
-    ranked = Ordered.by(points, ["time", "panel"], order, busy, plotted_values).running(sums={"position": F.lit(1)})
+    moments = Ordered.by(points, ["time", "panel"], order, busy, plotted_values, growth=len(plotted))
+    ranked = moments.running(sums={"position": F.lit(1)})
     return ranked.rows.select("panel", *SERIES_TAGS, "field", "time", "value", "position")
 
 

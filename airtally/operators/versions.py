@@ -9,7 +9,11 @@ VERSION_COUNT = "version_count"
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str = "position"
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    count: int,
+    position: str = "position",
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1.
 
@@ -20,7 +24,7 @@ def top_per_group(
     return rows.withColumn(position, number).where(F.col(position) <= count)
 
 
-def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
     """For each key, the whole row with the greatest version. It sorts fastest with a time or a number first."""
     return top_per_group(rows, key, [F.desc(name) for name in version], 1, "_age").drop("_age")
 

@@ -11,12 +11,12 @@ from airtally.analytics.dashboard import BUCKET, CHART_SPAN, CURRENT_SPAN, TOTAL
 from airtally.analytics.panel_requests import answer_requests
 from airtally.functions.clock import Span
 from airtally.functions.shapes import union_all
-from airtally.operators.readings import points, sent_readings
+from airtally.operators.readings import point_versions, points, sent_readings
 from airtally.operators.windows import window_statistics, windows_ending_in
 from airtally.plans.moments import NOW, RESTART_CUTS
 from airtally.sources.dataset import read_archive, read_messages, read_table
 from airtally.sources.scratch import materialize, new_folder
-from airtally.sources.store import Store
+from airtally.sources.store import READING_TABLE, Store
 from airtally.streaming.processor import Processor
 from airtally.streaming.replay import Replay
 
@@ -145,8 +145,9 @@ def rank_at_time(
     home: str | None = None,
 ) -> DataFrame:
     """The order in which a panel's tooltip lists the series at each time, over a range or all time."""
-    versions = Store(spark, home).readings.versions(span) if home else read_archive(spark, data_dir)
-    return dashboard.tooltip_ranking(_points(spark, data_dir, home, span), _bucket(span, every), span, versions)
+    versions = Store(spark, home).readings.versions(span) if home else point_versions(read_archive(spark, data_dir))
+    order = READING_TABLE.version if home else ["reading_id"]
+    return dashboard.tooltip_ranking(versions, _bucket(span, every), span, version=order)
 
 
 def answer_panel_requests(spark: SparkSession, data_dir: str) -> DataFrame:

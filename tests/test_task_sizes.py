@@ -31,3 +31,9 @@ def largest_task(spark, job) -> int:
 def test_trailing_days_are_shared_among_enough_tasks(spark, sensors):
     archive = archive_of(spark, fleet(sensors))
     assert largest_task(spark, lambda: history.trailing_statistics(archive, "pm2_5")) < 200
+
+
+def test_rankings_take_one_shuffle_to_enough_tasks(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, {"sensor_readings": fleet(400)})
+    assert largest_task(spark, lambda: dashboard.rank_at_time(spark, data_dir)) < 400
+    assert plan_of(dashboard.rank_at_time(spark, data_dir)).count(") Exchange") == 1
