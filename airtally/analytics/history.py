@@ -167,7 +167,7 @@ def smooth(archive: DataFrame, metric: str, half_life: timedelta = 10 * MINUTE)
     contribution = (1 - or_zero(decay(clock.micros_between("previous_time", "event_time")))) * F.col(metric)
     to_period_end = decay((F.col("period") + 1) * clock.micros(period) - F.unix_micros("event_time"))
     totals = (
-        timelines(archive, [metric], is_finite(metric))
+        timelines(archive, [metric], is_finite(metric), growth=len(_ECHOES))
         .with_previous(previous_time="event_time")
         .transform(lambda rows: _with_echo(rows, period), also_by=["period"])
         .running(sums={"total": contribution * to_period_end})

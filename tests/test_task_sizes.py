@@ -37,3 +37,8 @@ def test_rankings_take_one_shuffle_to_enough_tasks(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, {"sensor_readings": fleet(400)})
     assert largest_task(spark, lambda: dashboard.rank_at_time(spark, data_dir)) < 400
     assert plan_of(dashboard.rank_at_time(spark, data_dir)).count(") Exchange") == 1
+
+
+def test_smoothing_is_shared_among_enough_tasks(spark):
+    archive = archive_of(spark, fleet(400))
+    assert largest_task(spark, lambda: history.smooth(archive, "pm2_5")) < 200
