@@ -42,3 +42,8 @@ def test_rankings_take_one_shuffle_to_enough_tasks(spark, tmp_path):
 def test_smoothing_is_shared_among_enough_tasks(spark):
     archive = archive_of(spark, fleet(400))
     assert largest_task(spark, lambda: history.smooth(archive, "pm2_5")) < 200
+
+
+def test_stays_are_found_by_enough_tasks(spark):
+    archive = archive_of(spark, fleet(400))
+    assert largest_task(spark, lambda: runs(timelines(archive, ["location"], order=[newest_first()]), "location")) < 400
