@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.shapes import named, union_all
-from airtally.operators.skew import BusyKeys, max_group_rows, shuffle_tasks, tasks_for
+from airtally.operators.skew import BusyKeys, max_group_rows, rows_per_task, shuffle_tasks, tasks_for
+from airtally.sources.frames import in_small_scans
 from airtally.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -75,6 +76,11 @@ class Ordered:
         """Apply a row-by-row step that keeps the other columns. `also_by` extends the key."""
         return replace(self._each(step, step), keys=(*self.keys, *also_by))
 
+    def with_order_columns(self) -> "Ordered":
+        """Keep the order in columns, so that successive windows share a sort. Spark sorts anew for an expression."""
+        columns = {f"_order_{n}": F.col(by) if isinstance(by, str) else by for n, by in enumerate(self.order)}
+        return replace(self.transform(lambda rows: rows.withColumns(columns)), order=tuple(columns))
+
     def with_previous(self, **columns: Column | str) -> "Ordered":
         """Add, under each given name, the value that the column has in the row before."""
         lags = {name: F.lag(value) for name, value in columns.items()}
@@ -124,6 +130,33 @@ class Ordered:
         per_key = Window.partitionBy(*self.keys).orderBy(*order)
         return with_inputs._each(lambda whole: accumulate(whole, per_key), over_blocks)
 
+    def last_rows(self, stretch: str) -> DataFrame:
+        """The last row of each stretch, with its number of rows as `length`. `stretch` numbers them along the order.
+
+        Grouping `rows` instead would shuffle the stretches of all keys into tasks that Spark sizes by compressed bytes.
+        """
+
+        def last_within(rows: DataFrame, *block: str) -> DataFrame:
+            window = Window.partitionBy(*self.keys, *block).orderBy(*self.order)
+            return (
+                rows.withColumns({"_place": F.row_number().over(window), "_next": F.lead(stretch).over(window)})
+                .where(~F.col(stretch).eqNullSafe(F.col("_next")))
+                .withColumn("length", (F.col("_place") - F.lag("_place", default=0).over(window)).cast("long"))
+                .drop("_place", "_next")
+            )
+
+        def over_blocks(cut: DataFrame) -> DataFrame:
+            pieces = Window.partitionBy(*self.keys, stretch)
+            return (
+                last_within(cut, _BLOCK)
+                .repartition(self.block_tasks, *self.keys, stretch)
+                .withColumns({"length": F.sum("length").over(pieces), "_last": F.max(_BLOCK).over(pieces)})
+                .where(F.col(_BLOCK) == F.col("_last"))
+                .drop("_last")
+            )
+
+        return self._each(last_within, over_blocks).rows
+
     def _each(self, on_whole: Step, on_cut: Step) -> "Ordered":
         whole = None if self.whole is None else on_whole(self.whole)
         return replace(self, whole=whole, cut=None if self.cut is None else on_cut(self.cut))
@@ -154,10 +187,13 @@ class Ordered:
 
 def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str], row_count: int, tasks: int) -> DataFrame:
     """Number consecutive blocks. A sort's ranges come from a sample, so the numbers are written down once."""
-    size = min(math.ceil(row_count / (tasks * _BLOCKS_PER_TASK)), max_group_rows(rows.sparkSession))
+    spark = rows.sparkSession
+    size = min(math.ceil(row_count / (tasks * _BLOCKS_PER_TASK)), max_group_rows(spark))
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
-    return materialize(in_order.withColumn(_BLOCK, block), "blocks")
+    blocks = materialize(in_order.withColumn(_BLOCK, block), "blocks")
+    fits_one_wave = row_count <= rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    return blocks if fits_one_wave else in_small_scans(blocks)
 
 
 def _without_seeds(rows: DataFrame) -> DataFrame:

@@ -39,16 +39,10 @@ def runs(backwards: Ordered, value: str) -> DataFrame:
     It has `start_time`, `end_time`, `length` and `next_time` (of the reading that ended it, null if none did).
     Walking back in time lets one pass find both the end of a run and the reading after it.
     """
-    followed = backwards.with_previous(next_time="event_time", next_value=value)
-    ends_run = ~F.col(value).eqNullSafe(F.col("next_value"))
-    numbered = followed.running(sums={"run": ends_run.cast("long")})
-    return (
-        numbered.rows.groupBy(*backwards.keys, "run", value)
-        .agg(
-            F.min("event_time").alias("start_time"),
-            F.max("event_time").alias("end_time"),
-            F.count("*").alias("length"),
-            F.max(F.when(ends_run, F.col("next_time"))).alias("next_time"),
-        )
-        .drop("run")
+    followed = backwards.with_order_columns().with_previous(next_time="event_time", next_value=value)
+    ends_run = F.col("next_time").isNull() | ~F.col(value).eqNullSafe(F.col("next_value"))
+    end = F.struct(F.col("event_time").alias("end_time"), "next_time")
+    numbered = followed.running(sums={"run": ends_run.cast("long")}, nearest={"_end": F.when(ends_run, end)})
+    return numbered.last_rows("run").select(
+        *backwards.keys, value, F.col("event_time").alias("start_time"), "_end.end_time", "length", "_end.next_time"
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from airtally.analytics import history
 from airtally.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from airtally.operators.timelines import newest_first, runs, timelines
-from airtally.plans import dashboard
+from airtally.plans import dashboard, health, health_sql
 from airtally.session import session_settings
-from tests.support import archive_of, assert_same_rows, plan_of, reading, write_data_folder
+from tests.support import archive_of, assert_same_rows, at, plan_of, query, reading, values, write_data_folder
 
 
 def fleet(sensors: int) -> list[dict]:
@@ -47,3 +47,34 @@ def test_smoothing_is_shared_among_enough_tasks(spark):
 def test_stays_are_found_by_enough_tasks(spark):
     archive = archive_of(spark, fleet(400))
     assert largest_task(spark, lambda: runs(timelines(archive, ["location"], order=[newest_first()]), "location")) < 400
+
+
+def test_stays_are_shared_among_enough_tasks_beside_a_busy_sensor(spark, tmp_path):
+    busy = [reading(2000 + n, n, sensor_id="busy", location=f"place {min(n, 900) % 7}") for n in range(1200)]
+    catalog = [{"sensor_id": "busy", "location": "place 4"}]
+    data_dir = write_data_folder(tmp_path, {"sensor_readings": fleet(400) + busy, "sensor_catalog": catalog})
+    assert largest_task(spark, lambda: health.sensor_location_history(spark, data_dir)) < 400
+    expected = query(data_dir, health_sql.SENSOR_LOCATION_HISTORY)
+    assert_same_rows(health.sensor_location_history(spark, data_dir), expected)
+
+
+def test_the_blocks_of_a_busy_sensor_are_read_by_enough_tasks(spark):
+    archive = archive_of(spark, [reading(n, n) for n in range(1200 * spark.sparkContext.defaultParallelism)])
+    assert largest_task(spark, lambda: timelines(archive, ["location"]).rows) < 800
+
+
+def test_runs_sort_a_timeline_only_once(spark):
+    backwards = timelines(archive_of(spark, fleet(400)), ["location"], order=[newest_first()])
+    assert plan_of(runs(backwards, "location")).count(") Sort") == plan_of(backwards.rows).count(") Sort") + 1
+
+
+def test_runs_of_missing_values_count_like_any_other(spark, either_plan):
+    levels = [None, None, 1.0, 1.0, 1.0, 2.0, None, None]
+    archive = archive_of(spark, [reading(n, n, aqi=level) for n, level in enumerate(levels)])
+    found = runs(timelines(archive, ["aqi"], order=[newest_first()]), "aqi")
+    assert values(found, "start_time", "end_time", "next_time", "aqi", "length") == [
+        (at(0), at(1), at(2), None, 2),
+        (at(2), at(4), at(5), 1.0, 3),
+        (at(5), at(5), at(6), 2.0, 1),
+        (at(6), at(7), None, None, 2),
+    ]
